@@ -68,16 +68,12 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def date_array_sql(dates: Iterable[date]) -> str:
-    """SQL for an array of dates."""
-    return f"CAST(array({_date_list(dates)}) AS array<date>)"
-
-
 def is_one_of(column: str, dates: Iterable[date]) -> Column:
     """A filter on a date column that lets Spark skip the partitions and files of all other dates."""
-    listed = _date_list(dates)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
-def _date_list(dates: Iterable[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+def epoch_ms(day: date) -> int:
+    """The start of a UTC date in epoch milliseconds."""
+    return (day - date(1970, 1, 1)).days * DAY_MS

@@ -9,9 +9,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.functions.times import date_array_sql, is_one_of
+from trackmart.functions.times import is_one_of
 from trackmart.operators.conform import conform
 from trackmart.operators.merge import new_keys, upserted
+from trackmart.session import literal_rows
 from trackmart.storage import Table, TableSpec
 from trackmart.storage.files import Folder
 
@@ -92,6 +93,6 @@ class DateRewrites:
         if not self.table.is_written:
             self.table.replace(rows, load_no)
             return
-        listed = self.table.spark.sql(f"SELECT explode({date_array_sql(dates)}) AS {self._date}, true AS _date_only")
+        listed = literal_rows(self.table.spark, [(day, True) for day in dates], {self._date: "date", "_date_only": "boolean"})
         self._journal.replace(rows.unionByName(listed, allowMissingColumns=True), load_no)
         self.recover()

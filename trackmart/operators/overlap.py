@@ -1,0 +1,250 @@
+"""Exact overlap mining: items that share baskets, frequent item sets, and sets with similar members.
+
+Pairing the members of a group takes time quadratic in its size. Each operator therefore first proves that the largest
+groups cannot produce a result alone, keeps them out of the pairing, and adds their share back exactly. Whatever large
+groups remain are paired in blocks of bounded size, spread over the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trackmart.operators.joins import lookup_join, task_count
+from trackmart.operators.ordering import number_rows, top_per_group
+from trackmart.session import literal_rows
+from trackmart.storage import materialize, materialize_measured
+
+BLOCK_SIZE = 512
+# Giant baskets are kept as the bits of one bigint per item.
+_MASK_BITS = 63
+
+
+def _pair_counts(members: DataFrame, group: Sequence[str], large: DataFrame | None, condition: str = "true") -> DataFrame:
+    """The number of groups that two members share, once per pair that meets the condition.
+
+    Members have an `id` and any further columns, which come back as `a_...` and `b_...`. `large` gives the number of
+    `blocks` for each group that needs more than one.
+    """
+    columns = [name for name in members.columns if name not in group]
+    left, right = (", ".join(f"{side}_{name}" for name in columns) for side in "ab")
+    tasks = task_count(members)
+    if large is None:
+        members = members.withColumn("blocks", F.lit(1))
+    else:
+        members = lookup_join(members, large, group).fillna({"blocks": 1})
+    blocks = (
+        members.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        .repartition(tasks, *group, "block")
+        .groupBy(*group, "block", "blocks")
+        .agg(F.collect_list(F.struct(*columns)).alias("left"))
+    )
+    tiles = blocks.selectExpr("left", "left AS right", "true AS diagonal")
+    if large is not None:
+        split = blocks.where("blocks > 1")
+        others = split.selectExpr(*group, "block AS other_block", "left AS right")
+        off_diagonal = (
+            split.where("block > 0")
+            .selectExpr(*group, "block", "left", "explode(sequence(0L, block - 1)) AS other_block")
+            .join(others, [*group, "other_block"])
+            .repartition(tasks, *group, "block", "other_block")
+        )
+        tiles = tiles.union(off_diagonal.selectExpr("left", "right", "false"))
+    pairs = (
+        tiles.selectExpr(f"inline(left) AS ({left})", "right", "diagonal")
+        .selectExpr(*left.split(", "), f"inline(right) AS ({right})", "diagonal")
+        .where(f"(a_id < b_id OR NOT diagonal) AND {condition}")
+    )
+    if large is not None:
+        swapped = {"a": "b", "b": "a"}
+        pairs = pairs.selectExpr(
+            *(f"if(a_id < b_id, {s}_{name}, {swapped[s]}_{name}) AS {s}_{name}" for s in "ab" for name in columns)
+        )
+    return pairs.groupBy(*left.split(", "), *right.split(", ")).agg(F.count("*").alias("shared"))
+
+
+def _large_groups(sizes: DataFrame, block_size: int) -> DataFrame:
+    return sizes.where(f"size > {block_size}").withColumn("blocks", F.expr(f"ceil(size / {block_size})")).drop("size")
+
+
+class _Baskets(NamedTuple):
+    """Baskets whose items are numbered in the order of their names.
+
+    `items` has each frequent item's `id`, its `support`, and a `mask` with a bit for each of the `giants` baskets
+    that holds it. `members` lists the item ids of all other baskets, of which `large` need several blocks.
+    """
+
+    items: DataFrame
+    members: DataFrame
+    large: DataFrame | None
+    giants: int
+    min_support: int
+
+
+def _encode(
+    rows: DataFrame,
+    basket: Sequence[str],
+    item: Sequence[str],
+    min_count: int,
+    min_share: float,
+    block_size: int,
+    giants_may_suffice: bool,
+) -> _Baskets:
+    contents = materialize(rows.select(*basket, *item).distinct())
+    sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
+    baskets, oversized = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
+    min_support = max(min_count, math.ceil(baskets * Fraction(str(min_share))))
+    giants = min(oversized, _MASK_BITS, _MASK_BITS if giants_may_suffice else min_support - 1)
+
+    large = _large_groups(sizes, block_size) if oversized > giants else None
+    if giants:
+        largest = sizes.orderBy(F.desc("size"), *basket).limit(giants)
+        bits = [(*row[:-1], 1 << position) for position, row in enumerate(largest.collect())]
+        bit_of = literal_rows(rows.sparkSession, bits, dict(largest.dtypes)).withColumnRenamed("size", "bit")
+        contents = contents.join(F.broadcast(bit_of), list(basket), "left").fillna({"bit": 0})
+    else:
+        contents = contents.withColumn("bit", F.expr("0L"))
+
+    counted = contents.groupBy(*item).agg(F.expr("count(*) AS support"), F.expr("bit_or(bit) AS mask"))
+    items = number_rows(counted.where(f"support >= {min_support}"), item, "id")
+    members = lookup_join(contents.where("bit = 0"), items, item, "inner").select(*basket, "id")
+    return _Baskets(items, members, large, giants, min_support)
+
+
+def _add_giants(counts: DataFrame, baskets: _Baskets, ids: Sequence[str]) -> DataFrame:
+    """Add the giant baskets that hold all of `ids` to `shared`, and keep the rows that are then frequent."""
+    if baskets.giants:
+        for name in ids:
+            counts = lookup_join(counts, baskets.items.selectExpr(f"id AS {name}", f"mask AS {name}_mask"), [name], "inner")
+        in_all = " & ".join(f"{name}_mask" for name in ids)
+        counts = counts.selectExpr(*ids, f"shared + bit_count({in_all}) AS shared")
+    return counts.where(f"shared >= {baskets.min_support}")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a_id, b_id, b_id, a_id) AS (id, other_id)", "shared")
+
+
+def top_partners(
+    rows: DataFrame,
+    basket: Sequence[str],
+    item: Sequence[str],
+    count: int,
+    min_shared: int = 2,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """For each item, the `count` others that share the most baskets with it, ties going by name. No input may be null.
+
+    Returns the item, `position`, the partner as `other_...`, `shared`, and the `support` and `other_support` of both.
+    """
+    baskets = _encode(rows, basket, item, min_shared, 0, block_size, giants_may_suffice=True)
+    pairs = _both_ways(_add_giants(_pair_counts(baskets.members, basket, baskets.large), baskets, ["a_id", "b_id"]))
+    best = top_per_group(pairs, ["id"], [F.desc("shared"), "other_id"], count)
+    if baskets.giants >= min_shared:
+        candidates = best.drop("position").unionByName(_best_through_giants(baskets, count, block_size))
+        merged = candidates.groupBy("id", "other_id").agg(F.max("shared").alias("shared"))
+        best = top_per_group(merged, ["id"], [F.desc("shared"), "other_id"], count)
+    named = baskets.items.select("id", *item, "support")
+    others = named.toDF(*(f"other_{name}" for name in named.columns))
+    return lookup_join(best.join(named, "id"), others, ["other_id"], "inner").drop("id", "other_id")
+
+
+def _best_through_giants(baskets: _Baskets, count: int, block_size: int) -> DataFrame:
+    """Each item's best partners by giant baskets alone, which covers the partners that it meets nowhere else.
+
+    Items with the same mask differ only by name here, so the first `count + 1` of each mask stand for all of them.
+    """
+    in_giants = baskets.items.where(f"bit_count(mask) >= {baskets.min_support}").select("id", "mask")
+    deputies = materialize(top_per_group(in_giants, ["mask"], ["id"], count + 1))
+    members = deputies.selectExpr("id", "mask", f"explode(sequence(0, {baskets.giants - 1})) AS giant")
+    members = members.where("bit_get(mask, giant) = 1").drop("mask")
+    large = _large_groups(members.groupBy("giant").agg(F.count("*").alias("size")), block_size)
+    pairs = _both_ways(_pair_counts(members, ["giant"], large).where(f"shared >= {baskets.min_support}"))
+
+    firsts = deputies.where("position = 1").select("id", "mask")
+    with_itself = firsts.selectExpr("mask", "id AS other_id", "bigint(bit_count(mask)) AS shared")
+    per_mask = pairs.join(firsts, "id").drop("id").unionByName(with_itself)
+    best = top_per_group(per_mask, ["mask"], [F.desc("shared"), "other_id"], count + 1)
+    return lookup_join(in_giants, best, ["mask"], "inner").where("id != other_id").select("id", "other_id", "shared")
+
+
+def frequent_sets(
+    rows: DataFrame, basket: Sequence[str], item: str, min_count: int, min_share: float = 0, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The pairs and triples of items that at least `min_count` baskets, and the share `min_share` of all, contain.
+
+    Returns the items in order as `<item>_1` to `<item>_3`, the last being null for a pair, and the count `shared`.
+    """
+    baskets = _encode(rows, basket, [item], min_count, min_share, block_size, giants_may_suffice=False)
+    pairs = materialize(_add_giants(_pair_counts(baskets.members, basket, baskets.large), baskets, ["a_id", "b_id"]))
+
+    def if_frequent(candidates: DataFrame, one: str, other: str) -> DataFrame:
+        return candidates.join(pairs.selectExpr(f"a_id AS {one}", f"b_id AS {other}"), [one, other], "left_semi")
+
+    # A list holds only frequent items, of which there are at most the mean basket size over `min_share`.
+    lists = baskets.members.repartition(task_count(rows), *basket).groupBy(*basket)
+    lists = lists.agg(F.sort_array(F.collect_list("id")).alias("rest")).where("size(rest) >= 3")
+    # Only a frequent pair is extended, and only by an item that forms a frequent pair with both of its own.
+    after = "slice(rest, index + 2, size(rest)) AS rest"
+    singles = lists.selectExpr("rest", "posexplode(rest) AS (index, a_id)").selectExpr("a_id", after)
+    doubles = if_frequent(singles.selectExpr("*", "posexplode(rest) AS (index, b_id)"), "a_id", "b_id")
+    triples = doubles.selectExpr("a_id", "b_id", after).selectExpr("a_id", "b_id", "explode(rest) AS c_id")
+    triples = if_frequent(if_frequent(triples, "a_id", "c_id"), "b_id", "c_id")
+    ids = ["a_id", "b_id", "c_id"]
+    triples = _add_giants(triples.groupBy(*ids).agg(F.count("*").alias("shared")), baskets, ids)
+
+    sets = pairs.unionByName(triples, allowMissingColumns=True)
+    names = [f"{item}_{position}" for position in (1, 2, 3)]
+    for column, name in zip(ids, names):
+        sets = lookup_join(sets, baskets.items.selectExpr(f"id AS {column}", f"{item} AS {name}"), [column])
+    return sets.select(*names, "shared")
+
+
+def similar_sets(
+    rows: DataFrame, name: str, member: str, threshold: float, min_size: int = 1, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """All pairs of sets whose Jaccard similarity reaches the threshold. No input may be null.
+
+    Returns `<name>_a` before `<name>_b`, `shared` and `similarity`. This is prefix filtering: a qualifying pair shares
+    at least the threshold's part of each set, so each set can leave a smaller part, its most widespread members, out
+    of the search. Those members cause most of the pairs. They are looked up only for pairs that may still qualify.
+    """
+    if not 0.05 <= threshold <= 1:
+        raise ValueError("the threshold must lie between 0.05 and 1")
+    contents = materialize(rows.select(name, member).distinct())
+    reach, widest = materialize_measured(contents.groupBy(member).agg(F.count("*").alias("size")), size=F.max("size"))
+    contents = lookup_join(contents, reach.withColumnRenamed("size", "reach"), [member], "inner")
+
+    # The percentile's rank is off by at most 0.1%, which the bound on the left-out part allows for.
+    left_out, left_out_bound = 0.84 * threshold, 0.84 * threshold + 0.002
+    described = contents.groupBy(name).agg(
+        F.expr("count(*) AS size"), F.expr(f"percentile_approx(reach, {1 - left_out}, 1000) AS max_reach")
+    )
+    sets = materialize(described.where(f"size >= {min_size}").withColumn("id", F.monotonically_increasing_id()))
+    members = materialize(lookup_join(contents, sets, [name], "inner").drop(name))
+
+    searched = members.where("reach <= max_reach").drop("reach")
+    large = _large_groups(reach, block_size) if (widest["size"] or 0) > block_size else None
+    sizes_fit = f"least(a_size, b_size) / greatest(a_size, b_size) >= {threshold}D"
+    at_best = f"shared + floor({left_out_bound}D * if(a_max_reach <= b_max_reach, a_size, b_size))"
+    candidates = materialize(
+        _pair_counts(searched, [member], large, sizes_fit)
+        .withColumn("at_best", F.expr(f"least({at_best}, a_size, b_size)"))
+        .where(f"at_best / (a_size + b_size - at_best) >= {threshold}D")
+    )
+
+    pair = ["a_id", "b_id", "a_size", "b_size"]
+    stricter = "if(a_max_reach <= b_max_reach, a_id, b_id) AS id"
+    unsearched = members.where("reach > max_reach").select("id", member)
+    sought = candidates.selectExpr(*pair, stricter).join(unsearched, "id").withColumn("id", F.expr("if(id = a_id, b_id, a_id)"))
+    found = sought.join(members.select("id", member), ["id", member], "left_semi").selectExpr(*pair, "1L AS shared")
+    totals = candidates.select(*pair, "shared").union(found).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    similar = totals.withColumn("similarity", F.expr("shared / (a_size + b_size - shared)")).where(f"similarity >= {threshold}D")
+    for side in "ab":
+        similar = similar.join(sets.selectExpr(f"id AS {side}_id", f"{name} AS {side}"), f"{side}_id")
+    return similar.selectExpr(f"least(a, b) AS {name}_a", f"greatest(a, b) AS {name}_b", "shared", "similarity")

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart import schemas
-from trackmart.functions.text import sql_literal
 from trackmart.functions.times import days_between, is_one_of
 from trackmart.operators.conform import conform
 from trackmart.operators.loads import load_dimension
 from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.schemas import MAX_TEXT_BYTES, SONG_QUARANTINE, USERS, retyped
-from trackmart.session import run_together
+from trackmart.session import literal_rows, run_together
 from trackmart.sources.json_records import parse_json
 from trackmart.sources.lines import matching_prefix, read_lines
 from trackmart.sources.records import bad_records, incomplete_rows, valid_records
@@ -105,9 +104,8 @@ def dated_lines(spark: SparkSession, log_folder: str, template: str, dates: Sequ
     if len(date_of) < len(dates):
         raise ValueError(f"the template {template!r} gives several dates the same files")
     lines = read_lines(spark, log_folder, JSON_SUFFIX, prefixes=list(date_of))
-    rows = ", ".join(f"({sql_literal(prefix)}, DATE '{day}')" for prefix, day in date_of.items())
     # One row per requested date.
-    calendar = F.broadcast(spark.sql(f"SELECT * FROM VALUES {rows} AS dates(prefix, ds)"))
+    calendar = F.broadcast(literal_rows(spark, date_of.items(), {"prefix": "string", "ds": "date"}))
     return lines.withColumn("prefix", matching_prefix(F.col("file_path"), list(date_of))).join(calendar, "prefix").drop("prefix")
 
 

@@ -1,13 +1,17 @@
-"""Creating a Spark session, and running independent Spark actions side by side."""
+"""Creating a Spark session, and small helpers for working with one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trackmart.functions.text import sql_name
 
 # Adaptive execution sizes shuffles and splits hot join keys; the jobs count on both at scale.
 SESSION_DEFAULTS = {
@@ -32,3 +36,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: Mapping[str, str]) -> DataFrame:
+    """A handful of rows as a constant in the plan. Unlike `createDataFrame`, reading it starts no Python workers."""
+    document = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    schema = f"array<struct<{', '.join(f'{sql_name(name)}: {data_type}' for name, data_type in columns.items())}>>"
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), schema, {"mode": "FAILFAST"})))

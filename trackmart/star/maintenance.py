@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackmart.functions.times import utc_date
 from trackmart.operators.loads import DateRewrites
 from trackmart.schemas import HASHED_SONGPLAYS
+from trackmart.session import literal_rows
 from trackmart.star.events import plays
 from trackmart.star.facts import STORED_DECIMALS, catalog_lookup, dimension_lookup, look_up_songs
 from trackmart.storage import Table, TableSpec, Warehouse, materialize_measured
@@ -104,6 +105,6 @@ def add_to_daily_plays(warehouse: Warehouse, load_id: str, events: DataFrame) ->
         return stored.unionByName(counts).groupBy(*DAILY_PLAYS.key).agg(*sums, F.max("last_log_date").alias("last_log_date"))
 
     # The id is noted under the load's number first; it counts only once the summary has reached that number.
-    loads.append(warehouse.spark.range(1, numPartitions=1).select(F.lit(load_id).alias("load_id")), applied + 1)
+    loads.append(literal_rows(warehouse.spark, [(load_id,)], loads.spec.columns), applied + 1)
     summary.apply(applied + 1, touched["dates"], merged)
     return True

@@ -34,6 +34,13 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._fs.create(self._new_path(self.path(name))).close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry within the folder."""
+        target = self._new_path(self.path(new_name))
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._new_path(self.path(name)), target):
+            raise OSError(f"cannot move {self.path(name)} to {new_name}")
+
     def size(self) -> int:
         """The bytes of all files at or below the location."""
         return self._fs.getContentSummary(self._new_path(self.location)).getLength()

@@ -132,6 +132,11 @@ class Table:
                 self._no_rows().drop(column).write.mode("overwrite").parquet(self._home.path(partition))
         self._published()
 
+    def dates(self) -> list[date]:
+        """The dates for which a partitioned table has a folder."""
+        pattern = f"{self.spec.partition_by}=????-??-??"
+        return [date.fromisoformat(name[-10:]) for write in self._current() for name in self._home.glob(f"{write.folder}/{pattern}")]
+
     def compact(self) -> None:
         """Rewrite the small files of many appends as one folder of well-sized files."""
         rows = self.read()
