@@ -64,10 +64,11 @@ def read_lines(
         return text.where(path.between(*between)) if between else text
 
     lines = _split_contents(scan(True).select(path.alias("file_path"), F.col("value").alias("content")))
+    lines = lines.withColumn("line", _without_return("line"))
     large = scan(False)
     if not large.isEmpty():
         lines = lines.union(number_lines(located_lines(large, folder)))
-    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    return lines
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
@@ -91,7 +92,7 @@ def located_lines(text: DataFrame, folder: Folder) -> DataFrame:
     return text.select(
         relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+        _without_return("value").alias("line"),
     )
 
 
@@ -136,6 +137,11 @@ def matching_prefix(path: Column, prefixes: Sequence[str]) -> Column:
     return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
+def _without_return(column: str) -> Column:
+    """A line without the carriage return that a CRLF line end leaves on it."""
+    return F.expr(rf"if(endswith({column}, '\r'), left({column}, length({column}) - 1), {column})")
+
+
 def _split_contents(files: DataFrame) -> DataFrame:
     """Lines end at line feeds; a last line feed starts no new line, so an empty file has none."""
     pieces = files.selectExpr("file_path", r"split(content, '\n') AS pieces")

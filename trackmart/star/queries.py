@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart import schemas
+from trackmart.functions.text import play_hash
+from trackmart.functions.times import utc_second, utc_time
 from trackmart.operators import loads
 from trackmart.operators.conform import conform
 from trackmart.session import run_together
@@ -45,16 +47,48 @@ def _with_quarantine(spark: SparkSession, load: Callable[[], None], rows: DataFr
     run_together(spark, load, lambda: quarantine.append(incomplete_rows(rows, required)))
 
 
+def staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged events that are plays."""
+    return plays(read_table(spark, data_dir, "activity_log"))
+
+
+def play_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each play says about its user: the rows offered to the users dimension."""
+    return dimensions.user_columns(staged_plays(spark, data_dir))
+
+
+def catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each catalog record says about its song: the rows offered to the songs dimension."""
+    return dimensions.song_columns(read_table(spark, data_dir, "song_catalog"))
+
+
+def catalog_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each catalog record says about its artist: the rows offered to the artists dimension."""
+    return dimensions.artist_columns(read_table(spark, data_dir, "song_catalog"))
+
+
+def play_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play's time in the forms that the star schemas use, and its hashed id: a bridge for joining them."""
+    second = utc_second(F.col("ts"))
+    return staged_plays(spark, data_dir).select(
+        "arrival_id",
+        "ts",
+        utc_time(F.col("ts")).alias("played_at"),
+        second.alias("start_time"),
+        play_hash(F.col("session_id"), second).alias("songplay_id"),
+    )
+
+
 def songplays_catalog_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with each catalog record that has exactly its title, artist name and length."""
     catalog = read_table(spark, data_dir, "song_catalog")
-    matched = facts.join_catalog(plays(read_table(spark, data_dir, "activity_log")), catalog, ["record_id"])
+    matched = facts.join_catalog(staged_plays(spark, data_dir), catalog, ["record_id"])
     return matched.selectExpr("arrival_id", "record.record_id", "ts AS start_time", *facts.FACT_DETAILS)
 
 
 def _looked_up(spark: SparkSession, data_dir: str, decimals: int | None) -> DataFrame:
     songs, artists = read_table(spark, data_dir, "stored_songs"), read_table(spark, data_dir, "stored_artists")
-    played = plays(read_table(spark, data_dir, "activity_log"))
+    played = staged_plays(spark, data_dir)
     matched = facts.look_up_songs(played, facts.dimension_lookup(songs, artists), decimals)
     return matched.selectExpr("arrival_id", "ts AS start_time", *facts.FACT_DETAILS)
 
@@ -88,7 +122,7 @@ def songplays_numbered(spark: SparkSession, data_dir: str, first_id: int = 1, st
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the staged plays are appended to it."""
     table = scratch_table(spark, schemas.HASHED_SONGPLAYS, read_table(spark, data_dir, "stored_plays"))
-    played = plays(read_table(spark, data_dir, "activity_log"))
+    played = staged_plays(spark, data_dir)
     _with_quarantine(
         spark, lambda: loads.load_fact(table, songplays_hashed(spark, data_dir)), played, facts.HASHED_FACT_NEEDS
     )

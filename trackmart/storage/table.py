@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.functions.text import sql_literal, sql_name
@@ -98,7 +98,7 @@ class Table:
         if load_no is not None and (self.spec.partition_by or (latest.version and load_no <= current[0].load_no)):
             raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
         if self.spec.partition_by and current:
-            self._writer(rows).mode("append").parquet(self._home.path(latest.folder))
+            self._laid_out(rows).write.parquet(self._home.path(latest.folder), "append", self.spec.partition_by)
             self._published()
         else:
             self._write(rows, _Write(latest.version, latest.load_no + 1 if load_no is None else load_no))
@@ -123,9 +123,8 @@ class Table:
             return
         folder = current[0].folder
         written = Observation()
-        rows = rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("dates"))
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._home.path(folder))
+        rows = self._laid_out(rows).observe(written, F.collect_set(F.col(column).cast("string")).alias("dates"))
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._home.path(folder), "overwrite", column)
         for day in sorted({day.isoformat() for day in dates}.difference(written.get["dates"])):
             partition = f"{folder}/{column}={day}"
             if self._home.glob(partition):
@@ -178,11 +177,11 @@ class Table:
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _write(self, rows: DataFrame, write: _Write) -> None:
-        self._writer(rows).mode("overwrite").parquet(self._home.path(write.folder))
+        self._laid_out(rows).write.parquet(self._home.path(write.folder), "overwrite", self.spec.partition_by)
         self._home.touch(f"{write.folder}/{MARKER}")
         self._published()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         rows = rows.selectExpr(*(self._checked_column(name) for name in spec.columns))
         partition = [spec.partition_by] if spec.partition_by else []
@@ -191,7 +190,7 @@ class Table:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif partition:
             rows = rows.hint("rebalance", *partition)
-        return rows.write.partitionBy(partition)
+        return rows
 
     def _checked_column(self, name: str) -> str:
         value = f"CAST({sql_name(name)} AS {self.spec.columns[name]})"
