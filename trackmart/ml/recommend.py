@@ -89,5 +89,5 @@ def _cluster_listeners(heard: DataFrame, tastes: int, seed: int) -> DataFrame:
     if tastes < 2:
         return listeners.selectExpr("user_id", "0 AS taste")
     vectors = HashingTF(inputCol="artists", outputCol="features", numFeatures=_ARTIST_BUCKETS, binary=True).transform(listeners)
-    clustering = KMeans(k=tastes, seed=seed, maxIter=10, distanceMeasure="cosine", initMode="random", predictionCol="taste")
+    clustering = KMeans(k=tastes, seed=seed, maxIter=10, distanceMeasure="cosine", initMode="random", solver="row", predictionCol="taste")
     return clustering.fit(vectors).transform(vectors)

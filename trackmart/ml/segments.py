@@ -31,7 +31,7 @@ def learn_centres(shares: DataFrame, centres: Table, segments: int = 4, starts:
     points = []
     if not shares.isEmpty():
         vectors = shares.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"))
-        fits = (partial(KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3).fit, vectors) for seed in range(starts))
+        fits = (partial(KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, solver="row").fit, vectors) for seed in range(starts))
         best = min(run_together(shares.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
         points = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
     centres.replace(literal_rows(shares.sparkSession, [(index, *point) for index, point in enumerate(points)], centres.spec.columns))
