@@ -11,14 +11,13 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rounding = Literal["half_up", "cut"]
+from trackmart.functions.sql_text import let
 
-WHOLE_TYPES = ("int", "bigint")
-NUMBER_TYPES = (*WHOLE_TYPES, "double")
+Rounding = Literal["half_up", "cut"]
 
 # A decimal number. The groups are its whole digits, its fraction digits and its exponent.
 _DECIMAL = r"r'\A[+-]?(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z'"
-_DIGITS = r"r'\A-?\d+\z'"
+_DIGITS = r"r'\A-?\d{1,18}\z'"
 _ZERO = r"r'\A[+-]?[0.]+(?:[eE]|\z)'"
 
 
@@ -26,31 +25,37 @@ def _is_whole(text: str) -> str:
     """Judged on the digits, so that no fraction is too small to be noticed."""
     whole, fraction, exponent = (f"regexp_extract({text}, {_DECIMAL}, {group})" for group in (1, 2, 3))
     decimals = f"length(trim(TRAILING '0' FROM concat({whole}, {fraction}))) - length({whole})"
-    return f"({decimals} <= double(if({exponent} = '', '0', {exponent})) OR {text} RLIKE {_ZERO})"
+    return f"({decimals} <= double(if({exponent} = '', '0', {exponent})))"
+
 
+def double_sql(text: str) -> str:
+    """SQL for the finite double that the SQL expression `text` spells, or null."""
+    finite = let("if(abs(_value) < double('inf'), _value, NULL)", _value=f"try_cast({text} AS double)")
+    return f"if({text} RLIKE {_DECIMAL}, {finite}, NULL)"
 
-def number_sql(text: str, data_type: str) -> str:
-    """SQL for the number that the SQL expression `text` spells, or null if it does not fit the type.
 
-    Whole types take any spelling of a whole number in range, such as `8.0` or `1.7E+3`. Doubles must be finite.
+def bigint_sql(text: str) -> str:
+    """SQL for the bigint that the SQL expression `text` spells in any way, such as `8.0` or `1.7E+3`, or null.
+
+    The common spellings are tried first. A double holds 15 digits exactly, so it can judge any text that short.
     """
-    if data_type == "double":
-        value = f"try_cast({text} AS double)"
-        return f"CASE WHEN {text} RLIKE {_DECIMAL} AND abs({value}) < double('inf') THEN {value} END"
-    if data_type not in WHOLE_TYPES:
-        raise ValueError(f"a number field must be one of {NUMBER_TYPES}, not {data_type!r}")
     return f"""CASE
-        WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS {data_type})
-        WHEN {text} NOT RLIKE {_DECIMAL} THEN NULL
+        WHEN {text} RLIKE {_DIGITS} THEN bigint({text})
+        WHEN {text} IS NULL OR {text} NOT RLIKE {_DECIMAL} THEN NULL
+        WHEN length({text}) <= 15 AND double({text}) BETWEEN 1 AND 1e15
+            THEN if(double({text}) % 1 = 0, bigint(double({text})), NULL)
         WHEN {text} RLIKE {_ZERO} THEN 0
-        WHEN {_is_whole(text)} THEN try_cast(try_cast({text} AS decimal(19, 0)) AS {data_type})
+        WHEN {_is_whole(text)} THEN try_cast(try_cast({text} AS decimal(19, 0)) AS bigint)
     END"""
 
 
-def misfit_reason_sql(text: str, data_type: str) -> str:
-    """SQL for the reason why `number_sql` gave null for text that is not empty."""
-    fraction = f"WHEN NOT {_is_whole(text)} THEN 'not_whole'" if data_type in WHOLE_TYPES else ""
-    return f"CASE WHEN {text} NOT RLIKE {_DECIMAL} THEN 'not_a_number' {fraction} ELSE 'out_of_range' END"
+def misfit_reason_sql(text: str, must_be_whole: str) -> str:
+    """SQL for the reason why text that is not empty gave no number of its type."""
+    return f"""CASE
+        WHEN {text} NOT RLIKE {_DECIMAL} THEN 'not_a_number'
+        WHEN {must_be_whole} AND NOT {_is_whole(text)} THEN 'not_whole'
+        ELSE 'out_of_range'
+    END"""
 
 
 def whole_part(value: Column) -> Column:

@@ -28,13 +28,3 @@ def play_hash(session_id: Column, start_time: Column) -> Column:
     The time is cast to text because `date_format` shifts wall-clock times that the session's zone skips.
     """
     return F.md5(F.concat(session_id.cast("string"), start_time.cast("string")))
-
-
-def sql_literal(text: str) -> str:
-    """The text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_name(name: str) -> str:
-    """The name as a quoted Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.errors import QualityError
-from trackmart.functions.text import sql_name
+from trackmart.functions.sql_text import sql_name
 
 
 class Check(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.errors import ConstraintError
-from trackmart.functions.text import sql_literal, sql_name
+from trackmart.functions.sql_text import sql_literal, sql_name
 from trackmart.storage import TableSpec
 
 NOT_NULL, UNIQUE_KEY, MAX_LENGTH = "not_null", "unique_key", "max_length"

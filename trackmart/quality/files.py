@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.errors import RejectedRecordsError
-from trackmart.functions.text import is_blank, sql_literal
+from trackmart.functions.sql_text import sql_literal
+from trackmart.functions.text import is_blank
 from trackmart.schemas import ORIGIN_COLUMNS, Field
 from trackmart.sources.json_records import json_key_types
 from trackmart.sources.lines import list_files, read_lines

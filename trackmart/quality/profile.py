@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.functions.text import sql_literal, sql_name
+from trackmart.functions.sql_text import sql_literal, sql_name
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:

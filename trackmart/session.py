@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.functions.text import sql_name
+from trackmart.functions.sql_text import sql_name
 
 # Adaptive execution sizes shuffles and splits hot join keys; the jobs count on both at scale.
 SESSION_DEFAULTS = {

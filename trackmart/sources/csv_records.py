@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.functions.text import is_blank, sql_literal
+from trackmart.functions.sql_text import let, sql_literal
+from trackmart.functions.text import is_blank
 from trackmart.schemas import Field
-from trackmart.sources.records import typed_records, with_computed
+from trackmart.sources.records import typed_records
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,9 @@ def parse_csv(
     options = rf"map('sep', {delimiter}, 'quote', {quote}, 'escape', {quote}, 'charToEscapeQuoteEscaping', '\n')"
     split = f"from_csv(line, '{schema}', {options})"
     well_formed = f"line RLIKE {sql_literal(csv_format.line_pattern(len(fields)))}"
-    parsed = with_computed(data, _fields=f"if({well_formed}, {split}, NULL)")
-    texts = [f"coalesce(_fields._{position}, '')" for position in range(len(fields))]
-    carried = [name for name in lines.columns if name != "line"]
-    return typed_records(parsed, carried, fields, texts, "_fields IS NULL", max_text_bytes)
+    texts = let(f"array({', '.join(f'_row._{position}' for position in range(len(fields)))})", _row=split)
+    texts = f"transform({texts}, _text -> coalesce(_text, ''))"
+    return typed_records(data, fields, f"if({well_formed}, {texts}, NULL)", max_text_bytes)
 
 
 def write_quoted_csv(rows: DataFrame, folder: str) -> None:

@@ -9,18 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.functions.text import is_blank, sql_literal, sql_name
+from trackmart.functions.sql_text import let, sql_literal, sql_name
+from trackmart.functions.text import is_blank
 from trackmart.schemas import Field
-from trackmart.sources.records import typed_records, with_computed
+from trackmart.sources.records import typed_records
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'
 )"""
-_OBJECT = "get(_json.items, 0)"
-_MALFORMED = f"""(
-    _json.error IS NULL AND _json.closed AND size(_json.items) = 2
-    AND {_OBJECT} IS NOT NULL AND get(_json.items, 1) IS NULL
-) IS NOT TRUE"""
 _PATH_STEP = re.compile(r"""\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[(\d+)\]""")
 
 
@@ -32,43 +28,38 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int |
     """
     paths = [path_steps(field.source) for field in fields]
     keys = list(dict.fromkeys(steps[0] for steps in paths))
-    text = _with_fractions_quoted([steps[-1] for steps in paths if isinstance(steps[-1], str)])
-    parsed = _parse_object(lines, text, f"struct<{', '.join(f'{sql_name(key)}: string' for key in keys)}>")
+    text = _with_fractions_quoted(fields)
+    parsed = _only_object(text, f"struct<{', '.join(f'{sql_name(key)}: string' for key in keys)}>")
     # Spark resolves names without regard to case, so the members are addressed by position.
     by_position = f"struct<{', '.join(f'_{position}: string' for position in range(len(keys)))}>"
-    parsed = parsed.selectExpr("*", f"CAST({_OBJECT} AS {by_position}) AS _members")
 
-    texts, nested = [], {}
-    for position, steps in enumerate(paths):
+    def text_at(steps: Sequence[str | int]) -> str:
         member = f"_members._{keys.index(steps[0])}"
-        if len(steps) > 1:
-            nested[f"_nested_{position}"] = f"if({member} IS NULL, NULL, {_nested_text(text, steps)})"
-        texts.append(member if len(steps) == 1 else f"_nested_{position}")
-    if nested:
-        parsed = with_computed(parsed, **nested)
-    carried = [name for name in lines.columns if name != "line"]
-    return typed_records(parsed, carried, fields, texts, _MALFORMED, max_text_bytes)
+        return member if len(steps) == 1 else f"if({member} IS NULL, NULL, {_nested_text(text, steps)})"
+
+    texts = f"if(_members IS NULL, NULL, array({', '.join(map(text_at, paths))}))"
+    texts = let(texts, _members=f"CAST({parsed} AS {by_position})")
+    return typed_records(lines.where(~is_blank(F.col("line"))), fields, texts, max_text_bytes)
 
 
 def json_key_types(lines: DataFrame) -> DataFrame:
     """One row per top-level key of each well-formed line, with the `json_type` of its (last) value."""
     # A mark at the start of every string keeps "1" apart from 1 once both are read as text.
     marked = r"""regexp_replace(line, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
-    objects = _parse_object(lines, marked, "map<string, string>").where(f"NOT ({_MALFORMED})")
-    carried = [name for name in lines.columns if name != "line"]
-    members = objects.selectExpr(*carried, f"map_keys({_OBJECT}) AS keys", f"map_values({_OBJECT}) AS texts")
-    members = members.selectExpr("*", "size(array_distinct(keys)) = size(keys) AS unique_keys")
-    return (
-        members.selectExpr(*carried, "keys", "unique_keys", "posexplode(texts) AS (index, text)")
-        .where("unique_keys OR NOT array_contains(slice(keys, index + 2, size(keys)), keys[index])")
-        .selectExpr(
-            *carried,
-            "substr(keys[index], 2) AS json_key",
-            """CASE left(coalesce(text, 'null'), 1)
-                WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-                WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
-            END AS json_type""",
-        )
+    carried = [sql_name(name) for name in lines.columns if name != "line"]
+    last_of_each_key = let(
+        """if(size(array_distinct(_keys)) = size(_keys), _all,
+            filter(_all, (_one, _at) -> NOT array_contains(slice(_keys, _at + 2, size(_keys)), _one.key)))""",
+        _all=f"map_entries({_only_object(marked, 'map<string, string>')})",
+        _keys="_all.key",
+    )
+    return lines.selectExpr(*carried, f"inline({last_of_each_key})").selectExpr(
+        *carried,
+        "substr(key, 2) AS json_key",
+        """CASE left(coalesce(value, 'null'), 1)
+            WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+        END AS json_type""",
     )
 
 
@@ -105,26 +96,31 @@ def write_json_paths(spark: SparkSession, paths: Sequence[str], folder: str) ->
     return folder
 
 
-def _parse_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
-    """Parse each line into `_json`.
+def _only_object(text: str, object_type: str) -> str:
+    """SQL for the one JSON object that the text is, or null.
 
-    `from_json` stops after the first value and would accept junk behind it. So the line is parsed as the first of
-    two array items: anything but exactly one value breaks the array or changes its size.
+    `from_json` stops after the first value and would accept junk behind it. So the text is parsed as the first of two
+    array items: anything but exactly one value breaks the array or changes its size.
     """
     wrapped = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
     schema = sql_literal(f"items array<{object_type}>, closed boolean, error string")
-    return with_computed(lines.where(~is_blank(F.col("line"))), _json=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
+    intact = "_json.error IS NULL AND _json.closed AND size(_json.items) = 2 AND get(_json.items, 1) IS NULL"
+    return let(f"if({intact}, _json.items[0], NULL)", _json=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
 
 
-def _with_fractions_quoted(keys: Sequence[str]) -> str:
-    """SQL for the line with quotes around these keys' numbers that have a fraction or an exponent.
+def _with_fractions_quoted(fields: Sequence[Field]) -> str:
+    """SQL for the line with quotes around the fields' numbers that have a fraction or an exponent.
 
-    Spark would pass them through a double on their way to text, and lose the last digits of a 64-bit id.
+    Spark would pass them through a double on their way to text, and lose the last digits of a 64-bit id. That does no
+    harm to a plain fraction in a double field, so a quick search lets nearly all lines through as they are.
     """
-    names = "|".join(re.escape(key) for key in keys)
+    keys = [(re.escape(str(path_steps(field.source)[-1])), field.type) for field in fields]
+    exact = {key for key, data_type in keys if data_type != "double"}
+    lenient = "|".join(key for key, _ in keys if key not in exact)
+    needs_quotes = rf':(?:(?=\s*+-?[\d.]++[eE])|(?=\s*+-?\d++\.)(?<!"(?:{lenient})":))'
     number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-    pattern = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({number})(?=\s*[,}}])'
-    return f"""regexp_replace(line, {sql_literal(pattern)}, '$1"$2"')"""
+    member = rf'([{{,]\s*+"(?:{"|".join(key for key, _ in keys)})"\s*+:\s*+)({number})(?=\s*[,}}])'
+    return f"""if(line RLIKE {sql_literal(needs_quotes)}, regexp_replace(line, {sql_literal(member)}, '$1"$2"'), line)"""
 
 
 def _nested_text(text: str, steps: Sequence[str | int]) -> str:

@@ -7,63 +7,47 @@ in `record`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmart.functions.numbers import misfit_reason_sql, number_sql
-from trackmart.functions.text import sql_literal, sql_name
+from trackmart.functions.numbers import bigint_sql, double_sql, misfit_reason_sql
+from trackmart.functions.sql_text import let, sql_literal, sql_name
 from trackmart.schemas import ORIGIN_COLUMNS, QUARANTINE, Field
 
-
-def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly SQL expressions so that each is computed once per row.
-
-    Spark copies a plain projection into every filter on its result, which would parse each line several times. It
-    does not look through a generator.
-    """
-    members = ", ".join(f"{sql_literal(name)}, {expression}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline_outer(array(named_struct({members})))")
-
-
-def _problem(field: str, raw_value: str, reason: str) -> str:
-    return f"named_struct('field', {sql_literal(field)}, 'raw_value', string({raw_value}), 'reason', {reason})"
+_WHOLE_TYPES = ("int", "bigint")
+_FIELD_TYPES = (*_WHOLE_TYPES, "double", "string")
 
 
 def typed_records(
-    parsed: DataFrame,
-    carried: Sequence[str],
-    fields: Sequence[Field],
-    texts: Sequence[str],
-    malformed: str,
-    max_text_bytes: int | None = None,
+    lines: DataFrame, fields: Sequence[Field], texts: str, max_text_bytes: int | None = None
 ) -> DataFrame:
-    """Finish a parser's work. `texts` holds SQL for the text of each field, `malformed` for an unreadable line."""
-    values, rules = [], []
-    for position, (field, text) in enumerate(zip(fields, texts, strict=True)):
-        column = sql_name(field.column)
-        if field.type != "string":
-            raw = f"_raw_{position}"
-            values += [f"{number_sql(text, field.type)} AS {column}", f"{text} AS {raw}"]
-            problem = _problem(field.source, raw, misfit_reason_sql(raw, field.type))
-            rules.append((f"{column} IS NULL AND {raw} != ''", problem))
-        else:
-            values.append(f"{text} AS {column}")
-            if max_text_bytes is not None:
-                problem = _problem(field.source, column, "'too_long'")
-                rules.append((f"octet_length({column}) > {max_text_bytes}", problem))
-
-    problems = f"WHEN _malformed THEN array({_problem('*', 'line', sql_literal('malformed'))})"
-    if rules:
-        any_broken = " OR ".join(f"({broken})" for broken, _ in rules)
-        listed = ", ".join(f"if({broken}, {problem}, NULL)" for broken, problem in rules)
-        problems += f" WHEN {any_broken} THEN array_compact(array({listed}))"
-
-    carried = [sql_name(name) for name in carried]
-    kept = [*carried, *(sql_name(field.column) for field in fields)]
-    typed = parsed.selectExpr(*carried, "line", f"{malformed} AS _malformed", *values)
-    judged = with_computed(typed, problems=f"CASE {problems} END")
-    return judged.selectExpr(*kept, "if(problems IS NULL, NULL, line) AS record", "problems")
+    """Finish a parser's work. `texts` is SQL for the array of a line's field texts, or null if it is malformed."""
+    unsupported = sorted({field.type for field in fields}.difference(_FIELD_TYPES))
+    if unsupported:
+        raise ValueError(f"a field's type must be one of {_FIELD_TYPES}, not {unsupported}")
+    whole = [index for index, field in enumerate(fields) if field.type in _WHOLE_TYPES]
+    real = [index for index, field in enumerate(fields) if field.type == "double"]
+
+    def value(index: int) -> str:
+        if index in whole:
+            return f"try_cast(_whole[{whole.index(index)}] AS {fields[index].type})"
+        return f"_real[{real.index(index)}]" if index in real else f"_texts[{index}]"
+
+    is_bad = {index: f"({value(index)} IS NULL AND _texts[{index}] != '')" for index in whole + real}
+    if max_text_bytes is not None:
+        is_bad = {index: f"octet_length(_texts[{index}]) > {max_text_bytes}" for index in range(len(fields))} | is_bad
+
+    members = [f"{sql_literal(field.column)}, {value(index)}" for index, field in enumerate(fields)]
+    record = f"named_struct({', '.join(members)}, 'problems', {_problems(fields, is_bad)})"
+    record = let(record, _texts=texts, _whole=_read_each(whole, bigint_sql), _real=_read_each(real, double_sql))
+
+    # Spark would copy a projection into every filter on its result, and parse each line several times. It does not
+    # look through a generator.
+    carried = [sql_name(name) for name in lines.columns if name != "line"]
+    return lines.selectExpr("*", f"inline_outer(array({record}))").selectExpr(
+        *carried, *(sql_name(field.column) for field in fields), "nvl2(problems, line, NULL) AS record", "problems"
+    )
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -88,8 +72,34 @@ def incomplete_rows(rows: DataFrame, required: Sequence[str], *also: str) -> Dat
         for name, data_type in ORIGIN_COLUMNS.items()
     ]
     missing = ", ".join(
-        f"if({sql_name(name)} IS NULL, {_problem(name, 'NULL', sql_literal('missing'))}, NULL)" for name in required
+        f"""nvl2({sql_name(name)}, NULL, {_problem(sql_literal(name), "string(NULL)", "'missing'")})"""
+        for name in required
     )
     return rows.where(" OR ".join(f"{sql_name(name)} IS NULL" for name in required)).selectExpr(
         *also, *origin, "to_json(struct(*)) AS record", f"array_compact(array({missing})) AS problems"
     )
+
+
+def _read_each(indexes: Sequence[int], read: Callable[[str], str]) -> str:
+    """One reader over an array keeps the plan small. A copy per field grows too large for the JVM to optimise."""
+    chosen = ", ".join(f"_texts[{index}]" for index in indexes)
+    return f"transform(CAST(array({chosen}) AS array<string>), _text -> {read('_text')})"
+
+
+def _problem(field: str, raw_value: str, reason: str) -> str:
+    return f"named_struct('field', {field}, 'raw_value', {raw_value}, 'reason', {reason})"
+
+
+def _problems(fields: Sequence[Field], is_bad: dict[int, str]) -> str:
+    cases = f"""WHEN _texts IS NULL THEN array({_problem("'*'", "line", "'malformed'")})"""
+    if is_bad:
+        judged = ", ".join(
+            f"named_struct('source', {sql_literal(fields[index].source)}, 'type', '{fields[index].type}', "
+            f"'text', _texts[{index}], 'is_bad', {condition})"
+            for index, condition in sorted(is_bad.items())
+        )
+        reason = f"""if(_f.type = 'string', 'too_long', {misfit_reason_sql("_f.text", "_f.type != 'double'")})"""
+        problem = _problem("_f.source", "_f.text", reason)
+        listed = f"transform(filter(array({judged}), _f -> _f.is_bad), _f -> {problem})"
+        cases += f" WHEN {' OR '.join(is_bad.values())} THEN {listed}"
+    return f"CASE {cases} END"

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.functions.text import sql_literal, sql_name
+from trackmart.functions.sql_text import sql_literal, sql_name
 from trackmart.storage.files import Folder, escape_glob
 
 MARKER = "_COMPLETE"

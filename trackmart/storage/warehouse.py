@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.functions.text import sql_literal, sql_name
+from trackmart.functions.sql_text import sql_literal, sql_name
 from trackmart.storage.files import Folder
 from trackmart.storage.table import MARKER_PATTERN, Table, TableSpec
 
