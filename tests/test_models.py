@@ -11,7 +11,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.samples import FIRST_DAY, activity
+from tests.samples import FIRST_DAY, activity, awkward_tables, write_data_dir
 from tests.support import rows_of, run_sql
 from trackmart.functions.times import DAY_MS, HOUR_MS, epoch_ms
 from trackmart.ml import churn, queries, recommend, segments, unusual, vectors
@@ -56,18 +56,24 @@ def test_recommendations_beat_popularity_on_the_following_week(spark, large_dir)
     listeners = Counter(track for heard in known.values() for track in heard)
     popular = sorted(listeners, key=lambda track: (-listeners[track], track))
     baseline = sum(len(later[user].intersection(islice((t for t in popular if t not in heard), 10))) for user, heard in known.items())
-    assert sum(len(later[user] & tracks) for user, tracks in chosen.items()) > 1.3 * baseline
+    assert sum(len(later[user] & tracks) for user, tracks in chosen.items()) > 1.8 * baseline
 
 
 def test_recommendations_are_well_formed_on_awkward_data(spark, awkward_dir):
     checked_recommendations(spark, awkward_dir)
 
 
+def test_later_plays_and_row_order_do_not_change_recommendations(spark, tmp_path_factory, awkward_dir):
+    earlier = [event for event in awkward_tables(seed=7)["activity_log"] if (event["ts"] or 0) < NEW_WEEK]
+    shorter_dir = write_data_dir(tmp_path_factory.mktemp("earlier"), activity_log=earlier[::-1])
+    whole, shorter = (queries.song_recommendations(spark, data_dir) for data_dir in (awkward_dir, shorter_dir))
+    assert rows_of(whole) == rows_of(shorter)
+
+
 def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark, warehouse):
     events = [{"user_id": user, "artist": "A", "song": str(song)} for user, songs in ((1, 5000), (2, 4998)) for song in range(songs)]
-    heard = recommend.heard_tracks(activity(spark, *events))
-    recommend.train(heard, warehouse)
-    assert rows_of(recommend.recommend(heard, warehouse).select("user_id", "song")) == [(2, "4998"), (2, "4999")]
+    recommend.train(activity(spark, *events), warehouse)
+    assert rows_of(recommend.recommend(warehouse).select("user_id", "song")) == [(2, "4998"), (2, "4999")]
 
 
 def test_churn_is_predicted_for_held_out_users(spark, large_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 from trackmart.operators import loads
 from trackmart.operators.conform import conform
-from trackmart.operators.graph import connected_components, page_rank
+from trackmart.operators.graph import communities, connected_components, page_rank
 from trackmart.operators.joins import fan_out_join, lookup_join
 from trackmart.operators.ordering import number_rows, running_totals, top_per_group, value_runs, with_next
 from trackmart.operators.overlap import frequent_sets, similar_sets, top_partners
@@ -190,6 +190,14 @@ def test_components_follow_long_chains_and_stars(spark):
     assert rows_of(found.groupBy("component", "size").count()) == [(0, 200, 200), (250, 51, 51), (400, 1, 1)]
 
 
+def test_a_hub_does_not_merge_the_communities_that_it_touches(spark):
+    links = [pair for start in (10, 20, 30) for pair in combinations(range(start, start + 6), 2)]
+    links += [(0, node) for node in {node for pair in links for node in pair}]
+    both_ways = spark.createDataFrame([*links, *((b, a) for a, b in links)], "node int, neighbour int")
+    labels = communities(both_ways.withColumn("weight", F.lit(1)), iterations=3).where("node > 0")
+    assert sorted(rows_of(labels.groupBy("label").agg(F.min("node"), F.count("*")).drop("label"))) == [(10, 6), (20, 6), (30, 6)]
+
+
 @pytest.mark.parametrize("dead_ends", [0, 4])
 def test_page_rank_equals_plain_iteration(spark, dead_ends):
     draw, count = random.Random(9), 12
@@ -200,5 +208,6 @@ def test_page_rank_equals_plain_iteration(spark, dead_ends):
         for node, target, share in edges:
             received[target] += scores[node] * share
         scores = [0.15 / count + 0.85 * (received[node] + sum(scores[:dead_ends]) / count) for node in range(count)]
-    graph = spark.createDataFrame(edges, "node bigint, target bigint, share double")
-    assert_same_rows(page_rank(spark.range(count).toDF("node"), graph, iterations=9).collect(), enumerate(scores))
+    edges += [(node, None, 1.0) for node in range(dead_ends)]
+    graph = spark.createDataFrame(edges, "node bigint, target bigint, weight double")
+    assert_same_rows(page_rank(graph, iterations=9).collect(), enumerate(scores))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +14,8 @@ from trackmart import schemas
 from trackmart.operators.loads import DateRewrites, load_dimension, load_fact
 from trackmart.plans.queries import warehouse_reset
 from trackmart.plans.reset import reset_warehouse
-from trackmart.storage import Table, TableSpec, Warehouse, scratch_folder
+from trackmart.session import run_together
+from trackmart.storage import Table, TableSpec, Warehouse, materialize, scratch_folder, temporary_steps
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, required=("id",))
 DATED = TableSpec("dated", {"day": "date", "id": "bigint"}, partition_by="day")
@@ -68,13 +70,30 @@ def test_a_numbered_load_can_be_repeated_and_hidden(spark, warehouse):
         table.append(spark.range(1), load_no=2)
 
 
-def test_only_versions_before_the_previous_one_are_superseded(spark, warehouse):
+def test_a_table_removes_only_superseded_versions_that_it_wrote_itself(spark, warehouse, tmp_path):
+    warehouse.table(NUMBERS).replace(spark.range(1))
     table = warehouse.table(NUMBERS)
-    for size in (1, 2, 3):
+    for size in (2, 3, 4):
         table.replace(spark.range(size))
+    assert sorted(path.name for path in (tmp_path / "warehouse" / "numbers").iterdir()) == ["v1", "v3", "v4"]
     assert table.superseded() == [f"{table.location}/v1"]
 
 
+def test_repeated_attempts_at_a_load_keep_the_version_before_it(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    for load_no in (1, 2, 2, 2):
+        table.replace(spark.range(load_no), load_no)
+    assert ids(table.read(as_of=1)) == [0]
+
+
+def test_temporary_steps_are_removed_also_from_other_threads(spark):
+    kept = materialize(spark.range(3))
+    with temporary_steps():
+        (step,) = run_together(spark, lambda: materialize(spark.range(3)))
+        assert step.count() == 3
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (kept, step)] == [True, False]
+
+
 def test_replacing_partitions_empties_named_dates_and_spares_the_rest(spark, tmp_path, namespace):
     table = Warehouse(spark, str(tmp_path), namespace).table(DATED)
     table.replace_partitions(dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))

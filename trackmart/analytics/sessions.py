@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmart.operators.graph import page_rank
 from trackmart.operators.joins import lookup_join
 from trackmart.operators.ordering import with_next
-from trackmart.star.events import IS_PLAY, SESSION, SESSION_ITEM, TRACK, latest_items, plays
+from trackmart.star.events import IS_PLAY, SESSION, TRACK, latest_items, plays
 from trackmart.storage import materialize
 
 
@@ -27,27 +27,24 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def _successions(items: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """How often each value of `columns` is followed by each `next_...`, and with what probability."""
-    linked = with_next(items, SESSION, "item_in_session", columns).where("next IS NOT NULL")
-    following = [F.col(f"next.{name}").alias(f"next_{name}") for name in columns]
-    counts = materialize(linked.groupBy(*columns, *following).agg(F.expr("count(*) AS transitions")))
-    leaving = counts.groupBy(*columns).agg(F.expr("sum(transitions) AS leaving"))
-    return lookup_join(counts, leaving, columns, "inner").selectExpr(*counts.columns, "transitions / leaving AS probability")
-
-
 def track_transitions(events: DataFrame) -> DataFrame:
     """How often each track directly follows another within a session, and with what probability."""
-    return _successions(latest_items(plays(events, *TRACK), *TRACK), TRACK)
+    linked = with_next(latest_items(plays(events, *TRACK), *TRACK), SESSION, "item_in_session", TRACK)
+    steps = linked.where("next IS NOT NULL").selectExpr(*TRACK, "next.artist AS next_artist", "next.song AS next_song")
+    counts = materialize(steps.groupBy(*steps.columns).agg(F.expr("count(*) AS transitions")))
+    leaving = counts.groupBy(*TRACK).agg(F.expr("sum(transitions) AS leaving"))
+    with_totals = lookup_join(counts, leaving, TRACK, "inner")
+    return with_totals.selectExpr(*counts.columns, "transitions / leaving AS probability")
 
 
 def flow_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each track's PageRank `score` in the graph of transitions."""
-    items = materialize(latest_items(plays(events, *TRACK), *TRACK))
-    tracks = materialize(items.select(*TRACK).distinct().withColumn("node", F.monotonically_increasing_id()))
-    numbered = lookup_join(items, tracks, TRACK, "inner").select(*SESSION_ITEM, "node")
-    edges = _successions(numbered, ("node",)).selectExpr("node", "next_node AS target", "probability AS share")
-    return tracks.join(page_rank(tracks.select("node"), edges, iterations, damping), "node").drop("node")
+    played = plays(events, *TRACK)
+    tracks = materialize(played.select(*TRACK).distinct().withColumn("node", F.monotonically_increasing_id()))
+    items = latest_items(lookup_join(played, tracks, TRACK, "inner"), "node")
+    steps = with_next(items, SESSION, "item_in_session", ["node"]).selectExpr("node", "next.node AS target")
+    edges = steps.groupBy("node", "target").agg(F.expr("count(*) AS weight"))
+    return tracks.join(page_rank(edges, iterations, damping), "node").drop("node")
 
 
 def skip_rates(events: DataFrame) -> DataFrame:

@@ -17,10 +17,9 @@ _log = logging.getLogger(__name__)
 
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)) -> DataFrame:
     """Ten unheard tracks for each listener, learned from the plays before the cutoff."""
-    heard = recommend.heard_tracks(read_table(spark, data_dir, "activity_log").where(f"ts < {epoch_ms(cutoff)}"))
     model = Warehouse(spark, scratch_folder(spark, "taste_model"))
-    recommend.train(heard, model)
-    return scratch_table(spark, recommend.RECOMMENDATIONS, recommend.recommend(heard, model)).read()
+    recommend.train(read_table(spark, data_dir, "activity_log").where(f"ts < {epoch_ms(cutoff)}"), model)
+    return scratch_table(spark, recommend.RECOMMENDATIONS, recommend.recommend(model)).read()
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 30)) -> DataFrame:

@@ -1,26 +1,30 @@
-"""Recommendations from taste groups.
+"""Recommendations from tastes.
 
-Listeners are clustered by the artists that they hear. A track's score for a listener is the share of their group that
-has heard it. Because a whole group ranks tracks alike, the best unheard tracks are found exactly, among all tracks, by
-walking down one list; no user is ever scored against the whole catalog.
+A taste is a community of artists that people play next to each other. Each listener belongs to the taste that their
+tracks lean to most, and a track's score is how many listeners of that taste have heard it. Because a whole taste ranks
+tracks alike, the best unheard ones are found exactly by walking down one list; nobody is scored against the whole
+catalog. The number of tastes is not fixed, so it grows with the catalog.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.operators.graph import communities, most_telling_label
 from trackmart.operators.joins import lookup_join, task_count
 from trackmart.operators.ordering import number_rows, top_per_group
-from trackmart.star.events import TRACK, plays
-from trackmart.storage import TableSpec, Warehouse, materialize, materialize_measured
+from trackmart.session import run_together
+from trackmart.star.events import TRACK, nearby_plays, plays
+from trackmart.storage import TableSpec, Warehouse, temporary_steps
 
-# The saved model: each listener's group, and each group's tracks as a run of consecutive `place` numbers.
-TASTES = TableSpec("tastes", {"user_id": "bigint", "taste": "int"}, key=("user_id",))
+# The saved model: what each listener has heard, their taste, and each taste's tracks as a run of consecutive places.
+HEARD = TableSpec("heard", {"user_id": "bigint", "artist": "string", "song": "string"}, key=("user_id", *TRACK))
+TASTES = TableSpec("tastes", {"user_id": "bigint", "taste": "bigint"}, key=("user_id",))
 TASTE_TRACKS = TableSpec(
-    "taste_tracks", {"place": "bigint", "taste": "int", "artist": "string", "song": "string", "score": "double"}
+    "taste_tracks",
+    {"place": "bigint", "taste": "bigint", "artist": "string", "song": "string", "score": "double"},
+    key=("place",),
 )
 RECOMMENDATIONS = TableSpec(
     "recommendations",
@@ -28,66 +32,57 @@ RECOMMENDATIONS = TableSpec(
     key=("user_id", "position"),
 )
 
-# The list of all tracks by overall popularity, for listeners who have no group or have exhausted theirs.
+# The list of all tracks by overall popularity, for listeners who have no taste or have exhausted its tracks.
 _EVERYONE = -1
-_ARTIST_BUCKETS = 1 << 14
-_LISTENERS_PER_TASTE = 20
-_PLACES_PER_TASK = 4096
+# Never negative. Two artists with one hash would merely share a taste.
+_ARTIST_NODE = "shiftrightunsigned(xxhash64(artist), 1) AS node"
+_PLACES_PER_ROW = 4096
 
 
-def heard_tracks(events: DataFrame) -> DataFrame:
-    """Each user's distinct tracks. Repeats carry no weight, so one account on a loop cannot push a track."""
-    return materialize(plays(events, "user_id", *TRACK).select("user_id", *TRACK).distinct())
+@temporary_steps()
+def train(events: DataFrame, model: Warehouse, iterations: int = 3) -> None:
+    """Learn the tastes and their rankings, and save them as tables of `model`.
 
+    Only distinct listeners are ever counted, so one account on a loop cannot push a track.
+    """
+    played = plays(events, "user_id", *TRACK)
 
-def train(heard: DataFrame, model: Warehouse, tastes: int = 24, seed: int = 1) -> None:
-    """Learn the groups and their rankings from `heard_tracks`, and save them as tables of `model`."""
-    members = model.table(TASTES)
-    members.replace(_cluster_listeners(heard, tastes, seed))
-    # One row per group.
-    sizes = dict(members.read().groupBy("taste").count().collect())
-    everyone = max(sum(sizes.values()), 1)
-    size = F.lit([sizes.get(taste, 0) for taste in range(tastes)])[F.col("taste")]
+    def artist_tastes() -> DataFrame:
+        near = nearby_plays(played.selectExpr("*", _ARTIST_NODE), "node", window=1).where("node != neighbour")
+        links = near.groupBy("node", "neighbour").agg(F.expr("count(DISTINCT user_id) AS weight"))
+        return communities(links, iterations)
 
-    in_group = lookup_join(heard, members.read(), ["user_id"], "inner").groupBy("taste", *TRACK).count()
-    overall = heard.groupBy(*TRACK).agg((F.count("*") / (everyone + 1)).alias("popularity"))
-    # Popularity is below 1, so it only breaks ties, and keeps the fallback list below every group's own tracks.
-    scored = in_group.join(overall, list(TRACK)).select(
-        "taste", *TRACK, ((F.col("count") + F.col("popularity")) / (size + 1)).alias("score")
+    of_artist, _ = run_together(
+        model.spark, artist_tastes, lambda: model.table(HEARD).replace(played.select(*HEARD.columns).distinct())
     )
-    fallback = overall.selectExpr(str(_EVERYONE), *TRACK, f"popularity / {everyone + 1}")
-    model.table(TASTE_TRACKS).replace(number_rows(scored.union(fallback), ["taste", F.desc("score"), *TRACK], "place"))
+    heard = model.table(HEARD).read()
+    leanings = lookup_join(heard.selectExpr("user_id", _ARTIST_NODE), of_artist, ["node"], "inner")
+    of_user = most_telling_label(leanings.selectExpr("user_id AS node", "label", "1 AS weight"))
+    model.table(TASTES).replace(of_user.toDF(*TASTES.columns))
 
+    # Popularity stays below 1, so it only breaks ties, and keeps the fallback list below every taste's own tracks.
+    overall = heard.groupBy(*TRACK).agg(F.expr("1 - 1 / count(*) AS popularity"))
+    in_taste = lookup_join(heard, model.table(TASTES).read(), ["user_id"], "inner").groupBy("taste", *TRACK).count()
+    scored = lookup_join(in_taste, overall, TRACK, "inner").selectExpr("taste", *TRACK, "count + popularity AS score")
+    lists = scored.union(overall.selectExpr(str(_EVERYONE), *TRACK, "popularity"))
+    model.table(TASTE_TRACKS).replace(number_rows(lists, ["taste", F.desc("score"), *TRACK], "place"))
 
-def recommend(heard: DataFrame, model: Warehouse, count: int = 10) -> DataFrame:
-    """For each user in `heard_tracks`, the saved model's best `count` tracks that they have not heard."""
-    ranking = model.table(TASTE_TRACKS).read()
-    # One row per group.
-    lists = F.broadcast(ranking.groupBy("taste").agg(F.expr("min(place) AS first"), F.expr("max(place) AS last")))
+
+def recommend(model: Warehouse, count: int = 10) -> DataFrame:
+    """For each listener of the saved model, its best `count` tracks that they have not heard."""
+    heard, tastes, ranking = (model.table(spec).read() for spec in (HEARD, TASTES, TASTE_TRACKS))
+    lists = ranking.groupBy("taste").agg(F.expr("min(place) AS first"), F.expr("max(place) AS last"))
     # However the heard tracks lie in a list, its first `depth` places hold enough others.
-    users = heard.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    users = users.join(model.table(TASTES).read(), "user_id", "left").join(lists, "taste", "left")
+    users = heard.groupBy("user_id").agg((F.count("*") + count).alias("depth")).join(tastes, "user_id", "left")
     needed = f"if(last - first + 1 >= depth, array(taste), array(taste, {_EVERYONE}))"
+    walks = lookup_join(users, lists, ["taste"]).selectExpr("user_id", "depth", f"explode({needed}) AS taste")
     places = (
-        users.selectExpr("user_id", "depth", f"explode({needed}) AS taste")
-        .join(lists, "taste")
+        lookup_join(walks, lists, ["taste"], "inner")
         .selectExpr("user_id", "first", "least(last, first + depth - 1) AS last")
-        .selectExpr("user_id", "last", f"explode(sequence(first, last, {_PLACES_PER_TASK}L)) AS start")
+        .selectExpr("user_id", "last", f"explode(sequence(first, last, {_PLACES_PER_ROW}L)) AS start")
         .repartition(task_count(heard), "user_id", "start")
-        .selectExpr("user_id", f"explode(sequence(start, least(last, start + {_PLACES_PER_TASK - 1}))) AS place")
+        .selectExpr("user_id", f"explode(sequence(start, least(last, start + {_PLACES_PER_ROW - 1}))) AS place")
     )
-    unheard = lookup_join(places, ranking, ["place"], "inner").join(heard, ["user_id", *TRACK], "left_anti")
-    candidates = unheard.groupBy("user_id", *TRACK).agg(F.max("score").alias("score"))
+    unheard = lookup_join(places, ranking, ["place"], "inner").join(heard, list(HEARD.key), "left_anti")
+    candidates = unheard.groupBy(*HEARD.key).agg(F.max("score").alias("score"))
     return top_per_group(candidates, ["user_id"], [F.desc("score"), *TRACK], count).select(*RECOMMENDATIONS.columns)
-
-
-def _cluster_listeners(heard: DataFrame, tastes: int, seed: int) -> DataFrame:
-    # Hashing first bounds both a listener's list and the cluster centres, however many artists there are.
-    buckets = heard.groupBy("user_id").agg(F.expr(f"collect_set(pmod(xxhash64(artist), {4 * _ARTIST_BUCKETS})) AS artists"))
-    listeners, found = materialize_measured(buckets, count=F.count("*"))
-    tastes = min(tastes, found["count"] // _LISTENERS_PER_TASTE)
-    if tastes < 2:
-        return listeners.selectExpr("user_id", "0 AS taste")
-    vectors = HashingTF(inputCol="artists", outputCol="features", numFeatures=_ARTIST_BUCKETS, binary=True).transform(listeners)
-    clustering = KMeans(k=tastes, seed=seed, maxIter=10, distanceMeasure="cosine", initMode="random", solver="row", predictionCol="taste")
-    return clustering.fit(vectors).transform(vectors)

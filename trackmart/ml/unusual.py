@@ -37,7 +37,7 @@ _P90_DEVIATIONS = 1.2816
 _PLAYS_OF_DOUBT = 20
 
 
-def score_listeners(events: DataFrame, threshold: float = 4.0) -> DataFrame:
+def score_listeners(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each user's signals, their combined `score`, the `main_signal`, and whether the score marks them `is_unusual`."""
     percentiles = {name: F.expr(f"percentile_approx({signal.scaled}, array(0.5, 0.9))") for name, signal in SIGNALS.items()}
     users, population = materialize_measured(_signals(events), **percentiles)

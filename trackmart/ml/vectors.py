@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackmart.operators.joins import lookup_join
 from trackmart.operators.ordering import number_rows
-from trackmart.star.events import SESSION, SESSION_ITEM, TRACK, latest_items, plays
+from trackmart.star.events import TRACK, nearby_plays, plays
 from trackmart.storage import TableSpec, materialize_measured
 
 TRACK_VECTORS = TableSpec(
@@ -21,18 +21,15 @@ TRACK_VECTORS = TableSpec(
 _PAIRS_PER_BLOCK = 5_000_000
 
 
-def learn_vectors(events: DataFrame, size: int = 24, window: int = 3, iterations: int = 5, seed: int = 1) -> DataFrame:
+def learn_vectors(events: DataFrame, size: int = 16, window: int = 2, iterations: int = 5, seed: int = 1) -> DataFrame:
     """A unit `vector` for every played track, from the plays at most `window` items away in the same session.
 
     A track's artist counts as one more neighbour, which places even a track that was only ever played alone.
     """
     played = plays(events, *TRACK)
     tracks = number_rows(played.groupBy(*TRACK).agg(F.count("*").alias("plays")), TRACK, "id", first=0)
-    items = lookup_join(latest_items(played, *TRACK), tracks, TRACK, "inner").select(*SESSION_ITEM, "id")
-    ahead = items.selectExpr("*", f"explode(sequence(1, {window})) AS distance").selectExpr(
-        *SESSION, "try_add(item_in_session, distance) AS item_in_session", "id AS earlier", "1 / distance AS weight"
-    )
-    near = ahead.join(items, list(SESSION_ITEM)).selectExpr("stack(2, id, earlier, earlier, id) AS (id, context)", "weight")
+    near = nearby_plays(lookup_join(played, tracks, TRACK, "inner"), "id", window)
+    near = near.selectExpr("id", "neighbour AS context", "1 / distance AS weight")
     by_artist = tracks.selectExpr("id", f"-1 - pmod(xxhash64(artist), {1 << 30}) AS context", "1D AS weight")
     pairs = near.union(by_artist).groupBy("id", "context").agg(F.expr("float(log1p(sum(weight))) AS strength"))
     pairs, found = materialize_measured(pairs, count=F.count("*"))

@@ -47,31 +47,63 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return lookup_join(rows, mapping, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def communities(links: DataFrame, iterations: int) -> DataFrame:
+    """A `label` for each `node`, shared with the nodes that it is most densely linked to (label propagation).
+
+    `links` has `node`, `neighbour` and `weight`, and holds each link in both directions.
+    """
+    links = materialize(links)
+    labels = most_telling_label(links.withColumnRenamed("neighbour", "label"))
+    for _ in range(iterations - 1):
+        labels = most_telling_label(lookup_join(links, labels.toDF("neighbour", "label"), ["neighbour"], "inner"))
+    return labels
+
+
+def most_telling_label(votes: DataFrame) -> DataFrame:
+    """For each `node`, the `label` whose summed `weight` most exceeds what chance would give it.
+
+    That is the gain in modularity. Plain majorities would let the most common label swallow all others.
+    """
+    summed = votes.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+    summed, found = materialize_measured(summed, total=F.sum("weight"))
+    weighed = summed
+    for key in ("node", "label"):
+        totals = summed.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight"))
+        weighed = lookup_join(weighed, totals, [key], "inner")
+    gain = f"weight - node_weight * (label_weight / {found['total'] or 1})"
+    return weighed.groupBy("node").agg(F.expr(f"max(struct({gain}, label)).label AS label"))
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node`, a bigint from 0, after so many iterations from an even start.
 
-    `edges` has `node`, `target` and the `share` of the node's score that the edge carries. A node without edges
+    `edges` has `node`, `target` and `weight`. Every node needs a row; one without successors has a null target, and
     spreads its score over all nodes.
 
     What all nodes receive alike would take a separate action per iteration to total. Instead an extra hub node holds
     that amount, and is fed by the edges into nodes without successors. An iteration is then one join and one sum, and
     several run as one plan that shuffles the edges once.
     """
-    count = nodes.count()
-    if not count:
-        return nodes.selectExpr("node", "double(NULL) AS score")
-    edges = materialize(edges.selectExpr("node", "target", f"{damping}D * share AS share"))
-    flows = edges.union(nodes.selectExpr(f"{_HUB}L", "node", "1D"))
-    into_dead_ends = lookup_join(flows, edges.selectExpr("node AS target").distinct(), ["target"], "left_anti")
-    into_hub = into_dead_ends.groupBy("node").agg(F.expr(f"{_HUB}L"), F.expr(f"sum(share) * {damping}D / {count}"))
-    hub = nodes.sparkSession.range(_HUB, _HUB + 1, numPartitions=1)
+    edges = materialize(edges)
+    leaving = edges.groupBy("node").agg(F.expr("sum(weight) FILTER (WHERE target IS NOT NULL) AS leaving"))
+    nodes, found = materialize_measured(leaving, count=F.count("*"))
+    count = max(found["count"], 1)
+
+    shares = lookup_join(edges.where("target IS NOT NULL"), nodes, ["node"], "inner")
+    flows = shares.selectExpr("node", "target", f"{damping}D * weight / leaving AS share")
+    flows = flows.union(nodes.selectExpr(f"{_HUB}L", "node", "1D"))
+    dead_ends = nodes.where("leaving IS NULL").selectExpr("node AS target")
+    into_hub = lookup_join(flows, dead_ends, ["target"], "left_semi").groupBy("node")
+    into_hub = into_hub.agg(F.expr(f"{_HUB}L"), F.expr(f"sum(share) * {damping}D / {count}"))
+    hub = edges.sparkSession.range(_HUB, _HUB + 1, numPartitions=1)
     flows = materialize(flows.union(into_hub).union(hub.selectExpr("id", "id", "0D")))
 
     # From the hub alone, one step gives every node its even starting score.
     scores = hub.selectExpr("id AS node", f"1D / {count} AS score")
-    received = F.expr(f"sum(score * share) + if(target = {_HUB}, (1 - {damping}D) / {count}, 0) AS score")
+    received = F.expr(f"sum(score * share) + if(target = {_HUB}, (1 - {damping}D) / {count}, 0)")
     for step in range(1, iterations + 2):
-        scores = lookup_join(flows, scores, ["node"], "inner").groupBy("target").agg(received).toDF("node", "score")
+        sent = lookup_join(flows, scores.hint("shuffle_hash"), ["node"], "inner")
+        scores = sent.groupBy("target").agg(received).toDF("node", "score")
         if step % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.where(f"node != {_HUB}")

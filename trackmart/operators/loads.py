@@ -53,10 +53,17 @@ def upsert(
     table.replace(upserted(table.read(), rows, key or table.spec.key, order, update))
 
 
-def next_id(stored: DataFrame, column: str, first: int = 1, step: int = 1) -> int:
-    """The serial id that follows the largest stored one, or `first` in an empty table."""
-    largest = stored.agg(F.max(column)).first()[0]
-    return first if largest is None else largest + step
+def next_id(table: Table, column: str, first: int = 1, step: int = 1, as_of: int | None = None) -> int:
+    """The serial id that follows the table's largest, or `first` if it is empty.
+
+    Ids rise from load to load, so the rest of the table is read only if the latest load has no rows.
+    """
+    latest = table.last_load if as_of is None else as_of
+    for since in (latest, 0) if table.is_written else ():
+        largest = table.read(as_of, since).agg(F.max(column)).first()[0]
+        if largest is not None:
+            return largest + step
+    return first
 
 
 class DateRewrites:

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 def fold_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], latest: Sequence[str]) -> DataFrame:
     """One row per key: the columns `latest` from its last row, all others from its first. Nulls count as values."""
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     earliest = [name for name in rows.columns if name not in key and name not in latest]
-    picks = {
-        alias: pick(F.struct(*names), position).alias(alias)
-        for alias, pick, names in (("_first", F.min_by, earliest), ("_last", F.max_by, latest))
-        if names
-    }
-    if not picks:
+    sides = [(pick, names) for pick, names in ((F.min_by, earliest), (F.max_by, latest)) if names]
+    if not sides:
         return rows.distinct()
-    return rows.groupBy(*key).agg(*picks.values()).select(*key, *(f"{alias}.*" for alias in picks)).select(*rows.columns)
+    if len(order) == 1:
+        # Picked one by one, columns of numbers aggregate in a hash table, and unused ones are pruned.
+        picks = [pick(name, order[0]).alias(name) for pick, names in sides for name in names]
+        return rows.groupBy(*key).agg(*picks).select(*rows.columns)
+    picks = {f"_{pick.__name__}": pick(F.struct(*names), F.struct(*order)) for pick, names in sides}
+    folded = rows.groupBy(*key).agg(*(value.alias(alias) for alias, value in picks.items()))
+    return folded.select(*key, *(f"{alias}.*" for alias in picks)).select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

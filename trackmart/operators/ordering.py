@@ -43,16 +43,18 @@ def with_next(
 ) -> DataFrame:
     """Add `next`, a struct of `columns` from the group's row with the next higher position; null on its last row.
 
-    Positions must be whole numbers, unique within a group. A slice then holds at most `slice_width` rows, and only
-    its first and last row meet those of the group's other slices.
+    Positions must be whole numbers, unique within a group, so `slice_width` bounds the size of a slice. Only its first
+    and last row meet those of the group's other slices, and only if any group has more than one.
     """
-    value = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, floor_to(F.col(position).cast("bigint"), slice_width)).orderBy(position)
-    linked = rows.withColumns({"next": F.lead(value).over(in_slice), "_first": F.lag(position).over(in_slice).isNull()})
-    ends = linked.where("_first OR next IS NULL").withColumns(
-        {"_last": F.col("next").isNull(), "next": F.lead(value).over(Window.partitionBy(*keys).orderBy(position))}
-    )
-    return linked.where("next IS NOT NULL").unionByName(ends.where("_last").drop("_last")).drop("_first")
+    value, in_slice = F.struct(*columns), Window.partitionBy(*keys, "_slice").orderBy(position)
+    sliced = rows.withColumn("_slice", F.expr(f"{position} DIV {slice_width}"))
+    linked = sliced.withColumn("next", F.lead(value).over(in_slice))
+    if rows.where(f"{position} >= {slice_width} OR {position} <= {-slice_width}").isEmpty():
+        return linked.drop("_slice")
+    ends = linked.withColumn("_before", F.lag(position).over(in_slice)).where("_before IS NULL OR next IS NULL")
+    across_slices = F.lead(value).over(Window.partitionBy(*keys).orderBy(position))
+    stitched = ends.withColumn("_after", across_slices).where("next IS NULL").select(*rows.columns, "_after")
+    return linked.where("next IS NOT NULL").drop("_slice").union(stitched)
 
 
 def running_totals(

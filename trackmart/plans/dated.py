@@ -29,7 +29,7 @@ from trackmart.sources.records import bad_records, incomplete_rows, valid_record
 from trackmart.sources.staging import JSON_SUFFIX
 from trackmart.star import dimensions, facts
 from trackmart.star.events import plays
-from trackmart.storage import TableSpec, Warehouse, materialize
+from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
 
 _log = logging.getLogger(__name__)
 
@@ -119,6 +119,7 @@ class DatedRun:
         self.warehouse = Warehouse(spark, config.warehouse, config.namespace)
         self._table = self.warehouse.table
 
+    @temporary_steps()
     def stage_events(self) -> None:
         """Replace the dates' staged events, and their quarantined records and incomplete plays."""
         lines = dated_lines(self.spark, self.config.log_folder, self.config.log_template, self.dates)
@@ -132,6 +133,7 @@ class DatedRun:
             lambda: self._table(EVENT_QUARANTINE).replace_partitions(rejected, self.dates),
         )
 
+    @temporary_steps()
     def stage_songs(self) -> None:
         """Replace the staged catalog and its quarantine."""
         lines = read_lines(self.spark, self.config.song_folder, JSON_SUFFIX)

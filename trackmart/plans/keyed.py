@@ -27,7 +27,7 @@ from trackmart.sources.records import bad_records, incomplete_rows, valid_record
 from trackmart.sources.staging import JSON_SUFFIX, first_records
 from trackmart.star import dimensions, facts
 from trackmart.star.events import plays
-from trackmart.storage import TableSpec, Warehouse, materialize, materialize_measured
+from trackmart.storage import TableSpec, Warehouse, materialize, materialize_measured, temporary_steps
 
 LOADED_SONG_FILES = TableSpec("loaded_song_files", {"file_path": "string"})
 LOADED_LOG_FILES = TableSpec("loaded_log_files", {"file_path": "string"})
@@ -57,6 +57,7 @@ class KeyedStar:
         ledger = LOADED_SONG_FILES if spec in _CATALOG_TABLES else LOADED_LOG_FILES
         return self._tables[spec.name].read(as_of=self._tables[ledger.name].last_load)
 
+    @temporary_steps()
     def load(
         self, song_folder: str, log_folder: str, files_per_commit: int | None = None, max_commits: int | None = None
     ) -> None:
@@ -101,7 +102,8 @@ class KeyedStar:
         def songplays() -> DataFrame:
             matched = facts.look_up_songs(played, facts.dimension_lookup(self.read(SONGS), self.read(ARTISTS)))
             rows = matched.selectExpr(*LOAD_ORDER, "ts AS start_time", *facts.FACT_DETAILS)
-            return number_rows(rows, LOAD_ORDER, "songplay_id", next_id(self.read(SONGPLAYS), "songplay_id"))
+            first = next_id(self._tables[SONGPLAYS.name], "songplay_id", as_of=batch.load_no - 1)
+            return number_rows(rows, LOAD_ORDER, "songplay_id", first)
 
         self._commit(
             batch,

@@ -21,7 +21,7 @@ from trackmart.session import run_together
 from trackmart.sources.csv_records import parse_csv, write_quoted_csv
 from trackmart.sources.lines import read_lines
 from trackmart.sources.records import bad_records, complete_rows, incomplete_rows, valid_records
-from trackmart.storage import TableSpec, Warehouse, materialize
+from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
 
 _log = logging.getLogger(__name__)
 
@@ -93,6 +93,7 @@ class ServingTables:
         namespace = namespace or f"serving_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
         self.warehouse = Warehouse(spark, location, namespace)
 
+    @temporary_steps()
     def load(self, csv_folder: str, tables: tuple[TableSpec, ...] = TABLES) -> None:
         """Upsert the files' records in file and line order, the last whole record per key winning."""
         records = materialize(parse_heard(read_lines(self.spark, csv_folder)))

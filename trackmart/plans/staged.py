@@ -19,7 +19,7 @@ from trackmart.sources.records import incomplete_rows
 from trackmart.sources.staging import refuse_any, stage_json
 from trackmart.star import dimensions, facts
 from trackmart.star.events import plays
-from trackmart.storage import Warehouse, materialize_measured
+from trackmart.storage import Warehouse, materialize_measured, temporary_steps
 
 DEFAULT_LOG_PATHS = tuple(f"$['{field.source}']" for field in schemas.LOG_FIELDS)
 
@@ -44,6 +44,7 @@ class StagedConfig:
         return cls(**{**parser["load"], "strict": parser["load"].getboolean("strict", False)})
 
 
+@temporary_steps()
 def load(spark: SparkSession, config: StagedConfig) -> Warehouse:
     """Stage all `.json` files and append what they bring to the fact table and the four dimensions.
 
@@ -74,7 +75,7 @@ def load(spark: SparkSession, config: StagedConfig) -> Warehouse:
         rows = matched.selectExpr("ts AS start_time", *facts.FACT_DETAILS, "monotonically_increasing_id() AS stamp")
         # Ids may have gaps, so they need no sort. Shifting the written stamps makes them start at the next free id.
         stamped, found = materialize_measured(rows, lowest=F.min("stamp"))
-        shift = next_id(songplays.read(), "songplay_id", first=0) - (found["lowest"] or 0)
+        shift = next_id(songplays, "songplay_id", first=0) - (found["lowest"] or 0)
         load_fact(songplays, stamped.withColumn("songplay_id", F.col("stamp") + shift))
 
     run_together(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from trackmart.functions.sql_text import sql_name
 
-# Adaptive execution sizes shuffles and splits hot join keys; the jobs count on both at scale.
 SESSION_DEFAULTS = {
+    # Recording the Python line of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution sizes shuffles and splits hot join keys; the jobs count on both at scale.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -34,7 +37,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action ends before this returns or raises, so a caller that retries never races an earlier attempt.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

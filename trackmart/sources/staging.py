@@ -16,11 +16,12 @@ from trackmart.sources.csv_records import CsvFormat, parse_csv
 from trackmart.sources.json_records import fields_from_paths, parse_json, read_json_paths
 from trackmart.sources.lines import read_lines
 from trackmart.sources.records import bad_records, valid_records
-from trackmart.storage import Table, materialize
+from trackmart.storage import Table, materialize, temporary_steps
 
 JSON_SUFFIX = ".json"
 
 
+@temporary_steps()
 def stage(records: DataFrame, table: Table, quarantine: Table, strict: bool = False) -> None:
     """Append valid records to the table and bad ones to the quarantine.
 

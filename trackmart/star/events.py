@@ -31,6 +31,20 @@ def latest_items(events: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(items, SESSION_ITEM, ["arrival_id"]).drop("arrival_id")
 
 
+def nearby_plays(played: DataFrame, column: str, window: int) -> DataFrame:
+    """Each play's `column` with that of every play at most `window` items before or after it in the session.
+
+    Returns `user_id`, the column, its `neighbour` and their `distance`. The join is on exact item numbers, so the
+    length of a session does not matter.
+    """
+    items = latest_items(played, column)
+    ahead = items.selectExpr("*", f"explode(sequence(1, {window})) AS distance").selectExpr(
+        *SESSION, "try_add(item_in_session, distance) AS item_in_session", f"{column} AS earlier", "distance"
+    )
+    both_ways = f"stack(2, {column}, earlier, earlier, {column}) AS ({column}, neighbour)"
+    return ahead.join(items, list(SESSION_ITEM)).selectExpr("user_id", both_ways, "distance")
+
+
 def deliveries(events: DataFrame, cuts: Sequence[str]) -> list[DataFrame]:
     """The events split into consecutive loads by `log_date`; each of the ISO dates `cuts` starts a new load."""
     starts = ["true", *(f"log_date >= DATE '{cut}'" for cut in cuts)]

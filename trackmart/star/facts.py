@@ -21,7 +21,7 @@ from trackmart.operators.ordering import number_rows
 from trackmart.schemas import HASHED_SONGPLAYS
 from trackmart.sources.records import complete_rows
 from trackmart.star.events import plays
-from trackmart.storage import Table
+from trackmart.storage import Table, temporary_steps
 
 # What a play must have to become a fact row.
 FACT_NEEDS = ("ts", "user_id")
@@ -101,9 +101,10 @@ def look_up_songs(played: DataFrame, lookup: DataFrame, decimals: int | None = N
     return lookup_join(played.withColumn("seconds", _rounded(F.col("length"), decimals)), lookup, MATCH_KEY).drop("seconds")
 
 
+@temporary_steps()
 def append_numbered(table: Table, rows: DataFrame, order: Sequence[str], first: int = 1, step: int = 1) -> None:
     """Append fact rows with a gapless `songplay_id` that continues after the largest one in the table."""
     if step < 1:
         raise ValueError("step must be at least 1")
-    start = next_id(table.read(), "songplay_id", first, step)
+    start = next_id(table, "songplay_id", first, step)
     table.append(number_rows(rows, order, "songplay_id", start, step))

@@ -13,7 +13,7 @@ from trackmart.schemas import HASHED_SONGPLAYS
 from trackmart.session import literal_rows
 from trackmart.star.events import plays
 from trackmart.star.facts import STORED_DECIMALS, catalog_lookup, dimension_lookup, look_up_songs
-from trackmart.storage import Table, TableSpec, Warehouse, materialize_measured
+from trackmart.storage import Table, TableSpec, Warehouse, materialize_measured, temporary_steps
 
 REPAIRED_SONGPLAYS = replace(
     HASHED_SONGPLAYS,
@@ -89,6 +89,7 @@ def daily_play_counts(events: DataFrame) -> DataFrame:
     )
 
 
+@temporary_steps()
 def add_to_daily_plays(warehouse: Warehouse, load_id: str, events: DataFrame) -> bool:
     """Merge one load into the daily summary, rewriting only the dates that it touches.
 

@@ -1,7 +1,16 @@
 """Where jobs put their results: Parquet tables, warehouses of them, and shared scratch space."""
 
-from trackmart.storage.scratch import materialize, materialize_measured, scratch_folder, scratch_table
+from trackmart.storage.scratch import materialize, materialize_measured, scratch_folder, scratch_table, temporary_steps
 from trackmart.storage.table import Table, TableSpec
 from trackmart.storage.warehouse import Warehouse
 
-__all__ = ["Table", "TableSpec", "Warehouse", "materialize", "materialize_measured", "scratch_folder", "scratch_table"]
+__all__ = [
+    "Table",
+    "TableSpec",
+    "Warehouse",
+    "materialize",
+    "materialize_measured",
+    "scratch_folder",
+    "scratch_table",
+    "temporary_steps",
+]

@@ -44,3 +44,16 @@ class Folder:
     def size(self) -> int:
         """The bytes of all files at or below the location."""
         return self._fs.getContentSummary(self._new_path(self.location)).getLength()
+
+
+class OwnFolder(Folder):
+    """A folder that does not exist yet and that this run is about to write: the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if self._fs.exists(self._new_path(self.location)):
+            raise FileExistsError(self.location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._fs.delete(self._new_path(self.location), True)

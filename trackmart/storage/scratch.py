@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from trackmart.storage.files import OwnFolder
 from trackmart.storage.table import Table, TableSpec
 
+_steps: ContextVar[list[OwnFolder] | None] = ContextVar("steps", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,6 +42,22 @@ def scratch_table(spark: SparkSession, spec: TableSpec, rows: DataFrame | None =
     return table
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove what `materialize` writes within a block, or a decorated function, once it ends.
+
+    It suits jobs whose results are written tables. A returned DataFrame would lose the steps that it reads.
+    """
+    steps: list[OwnFolder] = []
+    token = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            step.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into scratch space and return them read back.
 
@@ -44,6 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    if (steps := _steps.get()) is not None:
+        steps.append(OwnFolder(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.functions.sql_text import sql_literal, sql_name
-from trackmart.storage.files import Folder, escape_glob
+from trackmart.storage.files import Folder, OwnFolder, escape_glob
 
 MARKER = "_COMPLETE"
 MARKER_PATTERN = f"v[0-9]*/load=[0-9]*/{MARKER}"
@@ -67,6 +67,7 @@ class Table:
         self.spec = spec
         self._home = Folder(spark, location)
         self.location = self._home.location
+        self._own_versions: dict[str, OwnFolder] = {}
 
     @property
     def is_written(self) -> bool:
@@ -104,9 +105,16 @@ class Table:
             self._write(rows, _Write(latest.version, latest.load_no + 1 if load_no is None else load_no))
 
     def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Swap in new contents, which may be computed from the old. The old stay readable throughout."""
-        latest = max(self._current(), default=_Write(0, 0))
-        self._write(rows, _Write(self._unused_version(), latest.load_no if load_no is None else load_no))
+        """Swap in new contents, which may be computed from the old. The old stay readable throughout.
+
+        Superseded versions that this object wrote are removed, so that a stream does not keep a copy per batch.
+        """
+        write = _Write(self._unused_version(), self.last_load if load_no is None else load_no)
+        version = OwnFolder(self.spark, self._home.path(f"v{write.version}"))
+        self._write(rows, write)
+        self._own_versions[version.location] = version
+        for folder in self._own_versions.keys() & set(self.superseded()):
+            self._own_versions.pop(folder).remove()
 
     def replace_partitions(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Overwrite the dates that occur in `rows`, and empty those of `dates` that do not.
@@ -147,9 +155,13 @@ class Table:
         self._published()
 
     def superseded(self) -> list[str]:
-        """The folders of versions before the previous one, which a retention job can safely expire."""
+        """The folders of old versions that a retention job can expire.
+
+        The previous version is not among them, as readers may still be on it; nor is the one before the last load.
+        """
         versions = sorted({write.version for write in self._complete()})
-        return [self._home.path(f"v{version}") for version in versions[:-2]]
+        before_last_load = {write.version for write in self._current(as_of=self.last_load - 1)}
+        return [self._home.path(f"v{version}") for version in versions[:-2] if version not in before_last_load]
 
     def data_folder(self) -> str:
         """The folder below which any Parquet reader finds the current rows."""

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmart.storage import Warehouse
+from trackmart.storage import Warehouse, temporary_steps
 
 
 class StreamJob(ABC):
@@ -33,8 +33,12 @@ class StreamJob(ABC):
         """Start, or resume from the saved progress. Without an `interval` the query ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
+            stream.writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.warehouse.location}/progress/{type(self).__name__}")
             .trigger(**trigger)
             .start()
         )
+
+    @temporary_steps()
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id + 1)
