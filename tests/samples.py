@@ -15,7 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from trackmart.functions.times import DAY_MS, epoch_ms
+from trackmart.functions.times import epoch_ms
 from trackmart.schemas import CSV_FIELDS, LOG_FIELDS
 from trackmart.sources.dataset import TYPED_TABLES, table_path
 
@@ -59,7 +59,7 @@ def frame(spark, name: str, rows):
 def activity(spark, *events: dict):
     """An activity log of plays that arrive in the given order; each states only what sets it apart."""
     usual = {"log_date": FIRST_DAY, "page": "NextSong", "user_id": 1, "session_id": 1, "ts": epoch_ms(FIRST_DAY)}
-    numbered = ({"arrival_id": number, "item_in_session": number, **usual, **event} for number, event in enumerate(events))
+    numbered = ({"arrival_id": n, "item_in_session": n, **usual, **event} for n, event in enumerate(events))
     return frame(spark, "activity_log", numbered)
 
 
@@ -101,13 +101,15 @@ def _with_nulls(draw: random.Random, row: dict, share: float = 0.04) -> dict:
 def _respelt(draw: random.Random, text: str | None) -> str | None:
     if text is None or draw.random() < 0.85:
         return text
-    return draw.choice([text.upper(), f" {text}", text.replace(" ", "  "), unicodedata.normalize("NFD", text), text[1:], f"{text}x"])
+    decomposed = unicodedata.normalize("NFD", text)
+    return draw.choice([text.upper(), f" {text}", text.replace(" ", "  "), decomposed, text[1:], f"{text}x"])
 
 
 def _catalog(draw: random.Random) -> list[dict]:
-    names = ["Tavrith Ensemble", "Émile Ó", 'The "Quoted", Band', "back\\slash", "", "null", "𝄞 Clef", "～ Wave", "1:2"]
-    names += [f"Act {letter}" for letter in "ABCDEFGHIJKL"]
-    titles = ["Lanterns Over Velmora", "Café Noir", "a", "b", "ab", "", "null", "aab", "𝄞", "～", "é" * 129, "Two  Spaces"]
+    names = ["Tavrith Ensemble", "Émile Ó", 'The "Quoted", Band', "back\\slash", "", "null"]
+    names += ["𝄞 Clef", "～ Wave", "1:2", *(f"Act {letter}" for letter in "ABCDEFGHIJKL")]
+    titles = ["Lanterns Over Velmora", "Café Noir", "a", "b", "ab", "", "null", "aab"]
+    titles += ["𝄞", "～", "é" * 129, "Two  Spaces"]
     durations = [187.3171, 218.93175, 218.9318, 218.93179, 200.5, 200.002, 0.0, 0.4, 1800.0, 999999.99995, 2.5e8]
     degrees = [-90.045, -90.6, 35.145, 0.0, -0.004, 1e9]
     records: list[dict] = []
@@ -152,12 +154,15 @@ def _log(draw: random.Random, catalog: list[dict], count: int) -> list[dict]:
             "session_id": draw.choice([182, 338, 2**40, -3, *range(day, day + 4)]),
             "song": _respelt(draw, record["title"]),
             "status": 200,
-            "ts": epoch_ms(FIRST_DAY) + day * DAY_MS + draw.choice([-1, 0, 1, 2, 3, 12, 24, 36, 47]) * 1_800_000 + draw.choice([0, 0, -1, 1, 100_001, 200_000]),
+            "ts": epoch_ms(FIRST_DAY + timedelta(day))
+            + draw.choice([-1, 0, 1, 2, 3, 12, 24, 36, 47]) * 1_800_000
+            + draw.choice([0, 0, -1, 1, 100_001, 200_000]),
             "user_agent": draw.choice(['"Skiffel/6.0"', "Skiffel/7.0"]),
             "user_id": draw.choice(users),
         }
         event = draw.choice(events) if events and draw.random() < 0.1 else _with_nulls(draw, fresh)
-        events.append({**event, "arrival_id": arrival_id, "log_date": FIRST_DAY + timedelta(day + draw.choice([0, 0, 0, 1, 15]))})
+        log_date = FIRST_DAY + timedelta(day + draw.choice([0, 0, 0, 1, 15]))
+        events.append({**event, "arrival_id": arrival_id, "log_date": log_date})
     return events
 
 
@@ -171,11 +176,13 @@ def _numbered(files: dict[str, list[str]]) -> list[dict]:
 
 def _json_line(draw: random.Random, record: dict, number_keys: list[str]) -> str:
     if draw.random() < 0.1:
-        record = {**record, draw.choice(number_keys): draw.choice(["", "12", "8.0", "1.7E+3", 2.5, "n/a", True, [1], "9" * 20])}
+        spellings = ["", "12", "8.0", "1.7E+3", 2.5, "n/a", True, [1], "9" * 20]
+        record = {**record, draw.choice(number_keys): draw.choice(spellings)}
     if draw.random() < 0.03:
         record = {key.upper() if draw.random() < 0.2 else key: value for key, value in record.items()}
     line = json.dumps(record, ensure_ascii=draw.random() < 0.5)
-    return draw.choice(["", " \t", "[]", "null", "17", line[:-9], line + line, f"{line} x"]) if draw.random() < 0.06 else line
+    broken = ["", " \t", "[]", "null", "17", line[:-9], line + line, f"{line} x"]
+    return draw.choice(broken) if draw.random() < 0.06 else line
 
 
 def _log_lines(draw: random.Random, log: list[dict]) -> list[dict]:
@@ -207,11 +214,13 @@ def _csv_lines(draw: random.Random, log: list[dict]) -> list[dict]:
 
 def _song_files(draw: random.Random, catalog: list[dict]) -> list[dict]:
     def content() -> str:
-        lines = [_json_line(draw, draw.choice(catalog), ["year", "num_songs"]) for _ in range(draw.choice([0, 1, 1, 1, 1, 2]))]
+        count = draw.choice([0, 1, 1, 1, 1, 2])
+        lines = [_json_line(draw, draw.choice(catalog), ["year", "num_songs"]) for _ in range(count)]
         return draw.choice(["", "", "\n"]) + "\n".join(lines) + draw.choice(["", "\n", "\n\n"])
 
     endings = [".json"] * 12 + [".txt", ".json.bak"]
-    return [{"file_path": f"song_data/{draw.choice('AB')}/TR{number}{draw.choice(endings)}", "content": content()} for number in range(220)]
+    paths = (f"song_data/{draw.choice('AB')}/TR{number}{draw.choice(endings)}" for number in range(220))
+    return [{"file_path": path, "content": content()} for path in paths]
 
 
 def _stored(draw: random.Random, catalog: list[dict], log: list[dict]) -> dict[str, list[dict]]:
@@ -221,9 +230,14 @@ def _stored(draw: random.Random, catalog: list[dict], log: list[dict]) -> dict[s
     def keyed(rows, key: str) -> list[dict]:
         return list({row[key]: row for row in rows if row[key] is not None}.values())
 
+    def some_ids() -> dict[str, str]:
+        return {"song_id": f"SO{draw.randrange(120)}", "artist_id": f"AR{draw.randrange(40)}"}
+
+    songs = ({**record, "duration": four_decimals(record["duration"])} for record in catalog[:90])
+    artists = ({"artist_id": record["artist_id"], "name": record["artist_name"]} for record in catalog[:40])
     plays = [
         {
-            **_with_nulls(draw, {**draw.choice(log), "song_id": f"SO{draw.randrange(120)}", "artist_id": f"AR{draw.randrange(40)}"}),
+            **_with_nulls(draw, {**draw.choice(log), **some_ids()}),
             "songplay_id": hashlib.md5(str(draw.randrange(400)).encode()).hexdigest(),
             "start_time": datetime(2024, 3, 10, 2, 30) + timedelta(days=draw.choice([0, 1, 7, 8, 29])),
             "user_id": draw.randrange(15, 50),
@@ -233,6 +247,6 @@ def _stored(draw: random.Random, catalog: list[dict], log: list[dict]) -> dict[s
     return {
         "stored_plays": plays + plays[:80],
         "stored_users": keyed(log[:25], "user_id"),
-        "stored_songs": keyed(({**record, "duration": four_decimals(record["duration"])} for record in catalog[:90]), "song_id"),
-        "stored_artists": keyed(({"artist_id": record["artist_id"], "name": record["artist_name"]} for record in catalog[:40]), "artist_id"),
+        "stored_songs": keyed(songs, "song_id"),
+        "stored_artists": keyed(artists, "artist_id"),
     }

@@ -32,7 +32,7 @@ def assert_same_rows(actual, expected) -> None:
 
     if len(actual) != len(expected) or not all(all(map(close, *pair)) for pair in zip(actual, expected)):
         extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-        raise AssertionError(f"{len(actual)} rows for {len(expected)}; extra {list(extra)[:3]}, missing {list(missing)[:3]}")
+        raise AssertionError(f"extra rows such as {list(extra)[:3]}, missing rows such as {list(missing)[:3]}")
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:

@@ -29,7 +29,8 @@ def test_weekly_listeners_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_real_lengths_of_nearly_the_right_rank(spark, data_dir):
-    lengths = dict(run_sql(f"SELECT log_date, list(length ORDER BY length) FROM {plays_sql('length')} GROUP BY 1", data_dir)[1])
+    statement = f"SELECT log_date, list(length ORDER BY length) FROM {plays_sql('length')} GROUP BY 1"
+    lengths = dict(run_sql(statement, data_dir)[1])
     found = queries.approx_length_quantiles(spark, data_dir).collect()
     assert len(found) == 6 * len(lengths)
     for day, percent, plays, length in found:

@@ -15,6 +15,7 @@ from trackmart import schemas
 from trackmart.errors import ConstraintError, QualityError, RejectedRecordsError
 from trackmart.plans import dated, keyed, queries, serving, sql, staged
 from trackmart.quality.checks import Check
+from trackmart.sources.csv_records import CsvFormat
 from trackmart.storage import Table, Warehouse
 
 DAYS = [date(2024, 12, 29), date(2024, 12, 30), date(2024, 12, 31)]
@@ -81,7 +82,9 @@ def test_keyed_load_resumes_wherever_it_stopped(spark, folders, tmp_path, monkey
         patch.setattr(Table, "append", append_or_stop)
         keyed.load(spark, location=location, files_per_commit=1, **folders)
     visible = keyed_tables(keyed.KeyedStar(Warehouse(spark, location)))
-    assert (len(visible["songplays"]), [row[4] for row in visible["users"]]) == ((2, ["free"]) if failing_load == 2 else (0, []))
+    first_file_is_in = failing_load == 2
+    assert len(visible["songplays"]) == (2 if first_file_is_in else 0)
+    assert [row[4] for row in visible["users"]] == (["free"] if first_file_is_in else [])
 
     resumed = keyed_tables(keyed.load(spark, location=location, **folders))
     assert resumed == keyed_tables(keyed.load(spark, location=str(tmp_path / "unbroken"), **folders))
@@ -129,7 +132,8 @@ def test_staged_load_appends_from_a_configuration_file(spark, folders, tmp_path)
     specs = (*schemas.STAGING_TABLES, *schemas.STAR_TABLES[:4], schemas.TIME_BY_SECOND, schemas.EVENT_QUARANTINE)
     for runs in (1, 2):
         warehouse = staged.load(spark, config)
-        assert [warehouse.table(spec).read().count() for spec in specs] == [runs * rows for rows in (6, 3, 7, 3, 3, 1, 2, 2)]
+        sizes = [warehouse.table(spec).read().count() for spec in specs]
+        assert sizes == [runs * rows for rows in (6, 3, 7, 3, 3, 1, 2, 2)]
     assert warehouse.table(schemas.SONGPLAYS).read().select("songplay_id").distinct().count() == 14
     assert {row.weekday for row in warehouse.table(schemas.TIME_BY_SECOND).read().collect()} == {0}
 
@@ -167,6 +171,22 @@ def test_a_date_whose_files_are_gone_ends_up_empty_and_others_stay_untouched(spa
     assert other_files <= set(songplays.read().inputFiles())
 
 
+def test_a_dated_run_can_read_csv_logs_or_follow_a_paths_file(spark, config, tmp_path):
+    paths = [f"$.event.{field.source}" for field in schemas.LOG_FIELDS]
+    files = {
+        f"{DAYS[0]}.csv": f"Vyr;;Ann;;0;;200.9;free;;;NextSong;;7;Kite;200;{SUNDAY};1",
+        f"nested/{DAYS[0]}.json": f'{{"event": {play().strip()}}}',
+        "paths.txt": json.dumps({"jsonpaths": paths}),
+    }
+    config = replace(config, log_folder=write_files(tmp_path / "formats", files))
+    for options in (
+        {"log_template": "{ds}", "log_csv_format": CsvFormat(delimiter=";", header_lines=0)},
+        {"log_template": "nested/{ds}", "log_paths_file": f"{config.log_folder}/paths.txt"},
+    ):
+        songplays = dated.run(spark, replace(config, **options), DAYS[0], "fact").table(dated.SONGPLAYS).read()
+        assert rows_of(songplays.select("song_id", "session_id")) == [("S0", 7), ("S1", 7)]
+
+
 @pytest.mark.parametrize(("failures", "succeeds"), [(3, True), (4, False)])
 def test_a_task_is_retried_three_times(spark, config, monkeypatch, failures, succeeds):
     attempts = []

@@ -55,7 +55,9 @@ def test_recommendations_beat_popularity_on_the_following_week(spark, large_dir)
     known, later = tracks_by_user(large_dir, f"ts < {NEW_WEEK}"), tracks_by_user(large_dir, f"ts >= {NEW_WEEK}")
     listeners = Counter(track for heard in known.values() for track in heard)
     popular = sorted(listeners, key=lambda track: (-listeners[track], track))
-    baseline = sum(len(later[user].intersection(islice((t for t in popular if t not in heard), 10))) for user, heard in known.items())
+    baseline = 0
+    for user, heard in known.items():
+        baseline += len(later[user].intersection(islice((track for track in popular if track not in heard), 10)))
     assert sum(len(later[user] & tracks) for user, tracks in chosen.items()) > 1.8 * baseline
 
 
@@ -71,7 +73,8 @@ def test_later_plays_and_row_order_do_not_change_recommendations(spark, tmp_path
 
 
 def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark, warehouse):
-    events = [{"user_id": user, "artist": "A", "song": str(song)} for user, songs in ((1, 5000), (2, 4998)) for song in range(songs)]
+    heard = {1: range(5000), 2: range(4998)}
+    events = [{"user_id": user, "artist": "A", "song": str(song)} for user in heard for song in heard[user]]
     recommend.train(activity(spark, *events), warehouse)
     assert rows_of(recommend.recommend(warehouse).select("user_id", "song")) == [(2, "4998"), (2, "4999")]
 
@@ -79,7 +82,8 @@ def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark, war
 def test_churn_is_predicted_for_held_out_users(spark, large_dir):
     scored = queries.churn_prediction(spark, large_dir)
     held_out = scored.where("held_out").collect()
-    left, stayed = (np.array([row.probability for row in held_out if row.churned == outcome]) for outcome in (True, False))
+    left = np.array([row.probability for row in held_out if row.churned])
+    stayed = np.array([row.probability for row in held_out if not row.churned])
     area = (np.sign(left[:, None] - stayed).mean() + 1) / 2
     assert area >= 0.68
     assert churn.held_out_auc(scored) == pytest.approx(area)
@@ -112,7 +116,8 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
 
 
 def test_fewer_habits_than_segments_are_no_problem(spark, warehouse):
-    shares = segments.day_part_shares(activity(spark, {"ts": -1}, {"user_id": 2, "ts": 18 * HOUR_MS}, {"user_id": 3, "ts": 0}))
+    events = activity(spark, {"ts": -1}, {"user_id": 2, "ts": 18 * HOUR_MS}, {"user_id": 3, "ts": 0})
+    shares = segments.day_part_shares(events)
     centres = warehouse.table(segments.SEGMENT_CENTRES)
     segments.learn_centres(shares, centres)
     found = segments.assign_segments(shares, centres.read()).select("user_id", "evening", "segment")
@@ -130,7 +135,7 @@ def test_vectors_rank_the_real_next_track_above_another_played_one(spark, large_
     later = [row for row in later if row[1] in vector]
     steps = [(one[1], other[1]) for one, other in zip(later, later[1:]) if one[0] == other[0] and one[1] != other[1]]
     draw = random.Random(1)
-    wins = [vector[track] @ vector[following] > vector[track] @ vector[draw.choice(later)[1]] for track, following in steps]
+    wins = [vector[track] @ (vector[following] - vector[draw.choice(later)[1]]) > 0 for track, following in steps]
     assert np.mean(wins) > 0.6
 
 
@@ -148,7 +153,7 @@ def test_planted_bots_and_shared_accounts_stand_out(spark, sample_dir):
     start, track = epoch_ms(FIRST_DAY), {"artist": "A"}
     looping = [{**track, "user_id": -1, "song": "Loop", "ts": start + n // 9 * DAY_MS + n * 200_000} for n in range(90)]
     sleepless = [{**track, "user_id": -2, "song": str(n), "ts": start + n * 240_000} for n in range(720)]
-    shared = [{**track, "user_id": -3, "song": str(n), "session_id": n % 6, "ts": start + n * 200_000} for n in range(36)]
+    shared = [{"user_id": -3, "song": str(n), "session_id": n % 6, "ts": start + n * 200_000} for n in range(36)]
     events = read_table(spark, sample_dir, "activity_log").union(activity(spark, *looping, *sleepless, *shared))
     scores = unusual.score_listeners(events)
     flagged = {row.user_id: row.main_signal for row in scores.where("is_unusual").collect()}

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 from trackmart.operators import loads
+from trackmart.operators.baskets import frequent_sets, top_partners
 from trackmart.operators.conform import conform
 from trackmart.operators.graph import communities, connected_components, page_rank
 from trackmart.operators.joins import fan_out_join, lookup_join
 from trackmart.operators.ordering import number_rows, running_totals, top_per_group, value_runs, with_next
-from trackmart.operators.overlap import frequent_sets, similar_sets, top_partners
+from trackmart.operators.similarity import similar_sets
 from trackmart.operators.spelling import within_one_edit
 from trackmart.storage import TableSpec
 
@@ -47,7 +48,7 @@ def test_merges_give_one_table_however_the_rows_are_batched(spark, warehouse, me
 
 
 def test_conform_rounds_or_cuts_the_shortest_decimal_text(spark):
-    rows = spark.createDataFrame([(218.93175,), (-90.04505,), (0.00009999999999999999,), (999999.99995,), (None,)], "x double")
+    rows = spark.createDataFrame([218.93175, -90.04505, 0.00009999999999999999, 999999.99995, None], "double").toDF("x")
 
     def fitted(**options):
         return [tuple(row) for row in conform(rows, {"x": "decimal(10,4)"}, overflow_flag="lost", **options).collect()]
@@ -105,7 +106,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS key", "sha2(string(id), 256) AS load")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id) AS key", "sha2(string(id), 256)")
     lookup = spark.range(1000).groupBy(F.expr("id % 100 AS key")).count()
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -195,7 +196,8 @@ def test_a_hub_does_not_merge_the_communities_that_it_touches(spark):
     links += [(0, node) for node in {node for pair in links for node in pair}]
     both_ways = spark.createDataFrame([*links, *((b, a) for a, b in links)], "node int, neighbour int")
     labels = communities(both_ways.withColumn("weight", F.lit(1)), iterations=3).where("node > 0")
-    assert sorted(rows_of(labels.groupBy("label").agg(F.min("node"), F.count("*")).drop("label"))) == [(10, 6), (20, 6), (30, 6)]
+    groups = labels.groupBy("label").agg(F.min("node"), F.count("*"))
+    assert rows_of(groups.drop("label")) == [(10, 6), (20, 6), (30, 6)]
 
 
 @pytest.mark.parametrize("dead_ends", [0, 4])

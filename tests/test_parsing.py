@@ -40,8 +40,9 @@ def outcomes(records, column):
 @pytest.mark.parametrize("archive", ARCHIVES)
 def test_a_folder_and_its_archive_give_the_same_lines(spark, awkward_dir, tmp_path, archive):
     folder = unpack(awkward_dir, archive, tmp_path / "a b+c [1]%")
-    assert_same_rows(read_lines(spark, folder).collect(), read_lines(spark, table_path(awkward_dir, archive)).collect())
-    assert rows_of(manifest(spark, folder, ".json")) == rows_of(manifest(spark, table_path(awkward_dir, archive), ".json"))
+    packed = table_path(awkward_dir, archive)
+    assert_same_rows(read_lines(spark, folder).collect(), read_lines(spark, packed).collect())
+    assert rows_of(manifest(spark, folder, ".json")) == rows_of(manifest(spark, packed, ".json"))
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
@@ -89,7 +90,8 @@ def test_text_fields_keep_the_json_text_of_other_values(spark):
 @pytest.mark.parametrize(
     ("data_type", "cases"),
     [
-        ("int", {"8": 8, '"8"': 8, '"+8"': 8, "8.0": 8, '"1.7E+3"': 1700, "800e-2": 8, "-0.0": 0, "0e99": 0, '""': None}),
+        ("int", {"8": 8, '"8"': 8, '"+8"': 8, "8.0": 8, '"1.7E+3"': 1700, "800e-2": 8}),
+        ("int", {"-8.0": -8, "1.0000000000000000001": "not_whole", "-0.0": 0, "0e99": 0, '""': None}),
         ("int", {"2.5": "not_whole", "1e-40": "not_whole", "2147483648": "out_of_range", "1e400": "out_of_range"}),
         ("int", {'" 8"': "not_a_number", '"8d"': "not_a_number", '"."': "not_a_number", "[8]": "not_a_number"}),
         ("bigint", {"9007199254740993.0": 2**53 + 1, "9223372036854775807": 2**63 - 1, "9.3e18": "out_of_range"}),
@@ -109,7 +111,8 @@ def test_paths_give_null_for_any_other_shape(spark):
         '{"c":"{\\"f\\":[{},{\\"v\\":1}]}"}': None,
         '{"c":null}': None,
     }
-    assert outcomes(parse_json(lines(spark, cases), [Field("$['c'].f[1].v", "v", "string")]), "v") == list(cases.values())
+    records = parse_json(lines(spark, cases), [Field("$['c'].f[1].v", "v", "string")])
+    assert outcomes(records, "v") == list(cases.values())
 
 
 @pytest.mark.parametrize("path", ["$", "$[0]", "$.a[*]", "$..a", "$.a["])
@@ -160,7 +163,8 @@ def test_bad_records_are_quarantined_and_fail_a_strict_load(spark, warehouse, tm
 
 
 def test_a_paths_file_must_have_one_path_per_column(warehouse, tmp_path):
-    folder = write_files(tmp_path / "in", {"logs/day.json": '{"ts":1}', "paths.json": '{"jsonpaths": ["$.ts", "$.page"]}'})
+    folder = write_files(tmp_path, {"logs/day.json": '{"ts":1}', "paths.json": '{"jsonpaths": ["$.ts", "$.page"]}'})
+    quarantine = warehouse.table(schemas.QUARANTINE)
     table = warehouse.table(TableSpec("narrow", {"ts": "bigint"}))
     with pytest.raises(ValueError, match="2 JSON paths cannot fill 1 columns"):
-        staging.stage_json_by_paths(f"{folder}/logs", f"{folder}/paths.json", table, warehouse.table(schemas.QUARANTINE))
+        staging.stage_json_by_paths(f"{folder}/logs", f"{folder}/paths.json", table, quarantine)

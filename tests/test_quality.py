@@ -36,7 +36,8 @@ def test_all_checks_run_and_one_error_names_every_failure(spark):
 
 
 def test_the_constraint_gate_stops_on_nulls_and_on_request_on_repeated_keys(spark):
-    rows = spark.createDataFrame([(1, "é" * 129), (1, "é" * 128), (None, None), (None, "")], "user_id long, level string")
+    users = [(1, "é" * 129), (1, "é" * 128), (None, None), (None, "")]
+    rows = spark.createDataFrame(users, "user_id bigint, level string")
     report = check_constraints(rows, schemas.USERS)
     assert [row[1:] for row in rows_of(report)] == [("max_length", 4, 1), ("not_null", 4, 2), ("unique_key", 4, 1)]
     with pytest.raises(ConstraintError, match="2 rows of users break not_null$"):

@@ -130,7 +130,8 @@ def test_the_catalog_follows_every_write(spark, tmp_path, namespace):
 
 def test_reset_drops_tables_with_their_data_and_nothing_else(spark, tmp_path, namespace):
     location = tmp_path / "my star"
-    warehouse, neighbour = Warehouse(spark, str(location), namespace), Warehouse(spark, str(tmp_path / "next"), f"{namespace}_2")
+    warehouse = Warehouse(spark, str(location), namespace)
+    neighbour = Warehouse(spark, str(tmp_path / "next"), f"{namespace}_2")
     for table in (warehouse.table(NUMBERS), warehouse.table(NUMBERS), neighbour.table(NUMBERS)):
         table.replace(spark.range(3))
     spark.sql(f"CREATE VIEW {namespace}.a_view AS SELECT 1 AS id")

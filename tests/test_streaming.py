@@ -34,7 +34,7 @@ def test_batches_may_be_out_of_order_empty_or_offered_twice(spark, warehouse, aw
     assert_matches_sql(job.result(), statement, awkward_dir)
 
 
-def test_files_are_ingested_once_across_a_crash_between_the_two_tables(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+def test_files_are_ingested_once_across_a_crash_in_mid_batch(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     folder, append = unpack(awkward_dir, "log_lines", tmp_path / "logs"), Table.append
 
     def append_or_crash(table, rows, load_no):

@@ -84,7 +84,8 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     return (
         every_week.join(active, ["cohort_week", "week"], "left")
         .fillna(0)
-        .selectExpr("cohort_week", "week_offset", "cohort_users", "active_users", "active_users / cohort_users AS retention")
+        .select("cohort_week", "week_offset", "cohort_users", "active_users")
+        .withColumn("retention", F.expr("active_users / cohort_users"))
     )
 
 

@@ -33,11 +33,12 @@ def weekly_chart(facts: DataFrame, artists: DataFrame, places: int = 20) -> Data
     chart = top_per_group(weekly, ["week_start"], [F.desc("plays"), "artist_id"], places)
 
     # The earlier place may lie far outside the chart. Counting who was ahead finds it without sorting a whole week.
+    # What is broadcast has at most `places` rows per week.
     week_before = weekly.selectExpr("date_add(week_start, 7) AS week_start", "artist_id", "plays")
-    rivals = week_before.toDF("week_start", "rival_id", "rival_plays")
+    charted_before = week_before.join(F.broadcast(chart), ["week_start", "artist_id"], "left_semi")
     previous = (
-        week_before.join(chart, ["week_start", "artist_id"], "left_semi")
-        .join(rivals, "week_start")
+        week_before.toDF("week_start", "rival_id", "rival_plays")
+        .join(F.broadcast(charted_before), "week_start")
         .where("rival_plays > plays OR rival_plays = plays AND rival_id <= artist_id")
         .groupBy("week_start", "artist_id")
         .agg(F.expr("int(count(*)) AS previous_position"))
@@ -54,10 +55,11 @@ def weekly_chart(facts: DataFrame, artists: DataFrame, places: int = 20) -> Data
 def calendar_cube(events: DataFrame) -> DataFrame:
     """Plays and listeners by weekday, hour and level, with all subtotals; `rolled_up` has a bit per summed column."""
     time = utc_time(F.col("ts"))
+    timed = plays(events, "ts").withColumns({"weekday": F.weekday(time), "hour": F.hour(time)})
     axes = ("weekday", "hour", "level")
     # Reduced to a row per user and cell before the cube copies each row eight times.
-    per_user = plays(events, "ts").groupBy(F.weekday(time).alias("weekday"), F.hour(time).alias("hour"), "level", "user_id")
-    cube = per_user.count().cube(*axes).agg(
+    per_user = timed.groupBy(*axes, "user_id").count()
+    cube = per_user.cube(*axes).agg(
         F.expr("int(grouping_id()) AS rolled_up"),
         F.expr("sum(count) AS plays"),
         F.expr("count(DISTINCT user_id) AS listeners"),

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.text import composed, fold
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.graph import connected_components
 from trackmart.operators.joins import lookup_join
 from trackmart.operators.spelling import within_one_edit
 from trackmart.session import run_together
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import TRACK, plays
 from trackmart.storage import materialize
 
@@ -21,29 +21,30 @@ def match_loosely(events: DataFrame, catalog: DataFrame, tolerance_seconds: floa
     After folding case, spacing and Unicode form, a candidate has the same artist name, a title at most one edit away
     and a duration within the tolerance. The closest title wins, then the smallest song id.
     """
-    heard = plays(events, *TRACK, "length").select(*TRACK, "length").distinct()
-    heard = heard.withColumns({"name": fold(composed(F.col("artist"))), "title": fold(composed(F.col("song")))})
-    records = complete_rows(catalog, ["song_id", "artist_name", "title", "duration"]).select(
-        fold(composed(F.col("artist_name"))).alias("name"), fold(composed(F.col("title"))).alias("title"), "duration", "song_id"
-    )
+    heard = plays(events, *TRACK, "length").select(*TRACK, "length").distinct().withColumns(_folded("artist", "song"))
+    records = complete_rows(catalog, ["song_id", "artist_name", "title", "duration"])
+    records = records.select("song_id", "artist_name", "title", "duration").withColumns(_folded("artist_name", "title"))
     heard, records = run_together(
         events.sparkSession, lambda: materialize(heard), lambda: materialize(_contenders(records, tolerance_seconds))
     )
 
-    neighbouring = F.explode(F.array(*(_duration_slot("length", tolerance_seconds) + shift for shift in (-1, 0, 1))))
-    probes = lookup_join(heard, within_one_edit(heard, records, "name", "title"), ["name", "title"])
-    candidates = lookup_join(
-        probes.withColumn("slot", neighbouring), records.withColumnRenamed("title", "known_title"), ["name", "known_title", "slot"]
-    )
+    near_slots = F.explode(F.array(*(_duration_slot("length", tolerance_seconds) + shift for shift in (-1, 0, 1))))
+    near_titles = within_one_edit(heard, records, "name", "title")
+    probes = lookup_join(heard, near_titles, ["name", "title"]).withColumn("slot", near_slots)
+    candidates = lookup_join(probes, records.withColumnRenamed("title", "known_title"), ["name", "known_title", "slot"])
     # Rounded, so that the noise of double arithmetic cannot pull a difference of exactly the tolerance below it.
-    best = f"min(struct(distance, song_id)) FILTER (WHERE round(abs(duration - length), 9) < {tolerance_seconds}) AS best"
+    is_close = f"round(abs(duration - length), 9) < {tolerance_seconds}"
     return (
         candidates.groupBy(*TRACK, "length")
-        .agg(F.expr(best))
+        .agg(F.expr(f"min(struct(distance, song_id)) FILTER (WHERE {is_close}) AS best"))
         .selectExpr(*TRACK, "length", "best.song_id", "best.distance AS title_distance")
     )
 
 
+def _folded(name: str, title: str) -> dict[str, Column]:
+    return {"name": fold(composed(F.col(name))), "title": fold(composed(F.col(title)))}
+
+
 def _duration_slot(column: str, width: float) -> Column:
     return F.rint(F.col(column) / width)
 

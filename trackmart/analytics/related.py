@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trackmart.operators.overlap import frequent_sets, similar_sets, top_partners
+from trackmart.operators.baskets import frequent_sets, top_partners
+from trackmart.operators.similarity import similar_sets
 from trackmart.star.events import SESSION, TRACK, plays
 
 

@@ -20,7 +20,7 @@ LISTENER_SKETCHES = TableSpec(
 
 
 def daily_listener_sketches(events: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of each artist's listeners per day. At 14 bits it is at most 16 KB, and off by about 0.8%."""
+    """A HyperLogLog sketch of each artist's listeners per day: at 14 bits at most 16 KB, and off by about 0.8%."""
     days = plays(events, "artist", "user_id", "ts").groupBy(utc_date(F.col("ts")).alias("play_date"), "artist")
     return days.agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", precision_bits).alias("listeners"))
 

@@ -12,16 +12,13 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackmart.functions.numbers import floor_to
+
 SECOND_MS = 1_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 
-def floor_to(value: Column, unit: int) -> Column:
-    """Round a whole number down to a multiple of `unit`, also below zero."""
-    return value - F.pmod(value, F.lit(unit))
-
-
 def utc_time(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp that keeps the fraction; null beyond what a timestamp can hold."""
     elapsed = F.try_multiply(F.expr("INTERVAL '0.001' SECOND"), millis)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.functions.times import DAY_MS, epoch_ms
+from trackmart.session import literal_rows
 from trackmart.star.events import IS_PLAY
+from trackmart.storage import Table, TableSpec
+
+_log = logging.getLogger(__name__)
+
+EVALUATIONS = TableSpec("churn_evaluations", {"cutoff": "date", "held_out_auc": "double"})
 
 # Each feature is an aggregate over a user's days before the cutoff; `age` counts days back from it, from 0.
 FEATURES = {
@@ -37,11 +44,13 @@ def describe_users(events: DataFrame, cutoff: date) -> DataFrame:
         F.expr("count_if(page = 'Error') AS errors"),
         F.expr("count_if(page IN ('Downgrade', 'Submit Downgrade')) AS downgrades"),
     )
-    users = days.groupBy("user_id").agg(F.expr(f"array({', '.join(FEATURES.values())}) AS features"), F.expr("sum(plays) AS plays"))
-    return users.where("plays > 0").drop("plays")
+    features = F.expr(f"array({', '.join(FEATURES.values())}) AS features")
+    return days.groupBy("user_id").agg(features, F.expr("sum(plays) AS plays")).where("plays > 0").drop("plays")
 
 
-def label_users(users: DataFrame, events: DataFrame, cutoff: date, horizon_days: int = 14, hold_out_every: int = 5) -> DataFrame:
+def label_users(
+    users: DataFrame, events: DataFrame, cutoff: date, horizon_days: int = 14, hold_out_every: int = 5
+) -> DataFrame:
     """Add `churned`, for no play in the days from the cutoff, and `held_out`, for users kept out of training."""
     end = cutoff + timedelta(days=horizon_days)
     stayed = events.where(f"{IS_PLAY} AND ts >= {epoch_ms(cutoff)} AND ts < {epoch_ms(end)}")
@@ -53,14 +62,15 @@ def train(labelled: DataFrame, model_folder: str) -> None:
     """Fit the model on the users who are not held out, and save it to a new folder."""
     examples = labelled.where("NOT held_out").selectExpr("features", "double(churned) AS label", "1D AS weight")
     # A faint example of each outcome acts as a prior, and keeps the fit defined if the users show one or none.
-    prior = labelled.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(FEATURES)})", "double(id)", "0.01D")
-    examples = examples.union(prior).withColumn("features", array_to_vector("features"))
-    LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight").fit(examples).save(model_folder)
+    prior = [([0.0] * len(FEATURES), label, 0.01) for label in (0.0, 1.0)]
+    examples = examples.union(literal_rows(labelled.sparkSession, prior, dict(examples.dtypes)))
+    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight")
+    regression.fit(_as_vectors(examples)).save(model_folder)
 
 
 def score(users: DataFrame, model_folder: str) -> DataFrame:
     """Replace the users' features with their `probability` of churning under the saved model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(users.withColumn("features", array_to_vector("features")))
+    scored = LogisticRegressionModel.load(model_folder).transform(_as_vectors(users))
     kept = [name for name in users.columns if name != "features"]
     return scored.select(*kept, vector_to_array("probability")[1].alias("probability"))
 
@@ -71,3 +81,14 @@ def held_out_auc(scored: DataFrame) -> float | None:
     if held_out.select("label").distinct().count() < 2:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(held_out)
+
+
+def report(scored: DataFrame, cutoff: date, evaluations: Table) -> None:
+    """Log the held-out area under the curve, and add it to a table of `EVALUATIONS`."""
+    area = held_out_auc(scored)
+    _log.info("the churn model for %s has a held-out AUC of %s", cutoff, area)
+    evaluations.append(literal_rows(evaluations.spark, [(cutoff, area)], EVALUATIONS.columns))
+
+
+def _as_vectors(users: DataFrame) -> DataFrame:
+    return users.withColumn("features", array_to_vector("features"))

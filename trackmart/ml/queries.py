@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from trackmart.ml import churn, recommend, segments, unusual, vectors
 from trackmart.sources.dataset import read_table
 from trackmart.storage import Warehouse, materialize, scratch_folder, scratch_table
 
-_log = logging.getLogger(__name__)
-
 
 def song_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)) -> DataFrame:
     """Ten unheard tracks for each listener, learned from the plays before the cutoff."""
@@ -28,7 +25,7 @@ def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(202
     users = materialize(churn.label_users(churn.describe_users(events, cutoff), events, cutoff))
     churn.train(users, model_folder)
     scored = churn.score(users, model_folder)
-    _log.info("churn model %s has a held-out AUC of %s", model_folder, churn.held_out_auc(scored))
+    churn.report(scored, cutoff, scratch_table(spark, churn.EVALUATIONS))
     return scored.select("user_id", "held_out", "churned", "probability")
 
 

@@ -16,7 +16,7 @@ from trackmart.storage import Table, TableSpec
 
 # The quarters of the UTC day, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
-SEGMENT_CENTRES = TableSpec("segment_centres", {"segment": "int", **dict.fromkeys(DAY_PARTS, "double")}, key=("segment",))
+SEGMENT_CENTRES = TableSpec("segment_centres", {"segment": "int", **dict.fromkeys(DAY_PARTS, "double")})
 
 
 def day_part_shares(events: DataFrame) -> DataFrame:
@@ -31,16 +31,19 @@ def learn_centres(shares: DataFrame, centres: Table, segments: int = 4, starts:
     points = []
     if not shares.isEmpty():
         vectors = shares.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"))
-        fits = (partial(KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, solver="row").fit, vectors) for seed in range(starts))
+        # The block solver fails when there are fewer different users than segments.
+        kmeans = partial(KMeans, k=segments, maxIter=40, tol=1e-3, solver="row")
+        fits = (partial(kmeans(seed=seed).fit, vectors) for seed in range(starts))
         best = min(run_together(shares.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
         points = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    centres.replace(literal_rows(shares.sparkSession, [(index, *point) for index, point in enumerate(points)], centres.spec.columns))
+    numbered = [(segment, *point) for segment, point in enumerate(points)]
+    centres.replace(literal_rows(shares.sparkSession, numbered, centres.spec.columns))
 
 
 def assign_segments(shares: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `segment` whose centre is nearest."""
-    distances = [
-        f"named_struct('distance', {' + '.join(f'pow({part} - {centre[part]!r}D, 2)' for part in DAY_PARTS)}, 'segment', {centre.segment})"
-        for centre in centres.collect()
-    ]
-    return shares.withColumn("segment", F.expr(f"array_min(array({', '.join(distances)})).segment" if distances else "0"))
+    choices = []
+    for centre in centres.collect():
+        distance = sum((F.col(part) - centre[part]) ** 2 for part in DAY_PARTS)
+        choices.append(F.struct(distance.alias("distance"), F.lit(centre.segment).alias("segment")))
+    return shares.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(0))

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.functions.times import DAY_MS, HOUR_MS, floor_to
+from trackmart.functions.numbers import floor_to
+from trackmart.functions.times import DAY_MS, HOUR_MS
 from trackmart.operators.joins import lookup_join
 from trackmart.star.events import SESSION, TRACK, plays
 from trackmart.storage import materialize_measured
@@ -39,7 +40,7 @@ _PLAYS_OF_DOUBT = 20
 
 def score_listeners(events: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each user's signals, their combined `score`, the `main_signal`, and whether the score marks them `is_unusual`."""
-    percentiles = {name: F.expr(f"percentile_approx({signal.scaled}, array(0.5, 0.9))") for name, signal in SIGNALS.items()}
+    percentiles = {name: F.percentile_approx(F.expr(signal.scaled), [0.5, 0.9]) for name, signal in SIGNALS.items()}
     users, population = materialize_measured(_signals(events), **percentiles)
     excess = {}
     for name, signal in SIGNALS.items():

@@ -50,7 +50,8 @@ def learn_vectors(events: DataFrame, size: int = 16, window: int = 2, iterations
         numItemBlocks=blocks,
         seed=seed,
     )
-    factors = als.fit(pairs).userFactors.selectExpr("*", "sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x)) AS norm")
+    norm = F.expr("sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x))")
+    factors = als.fit(pairs).userFactors.withColumn("norm", norm)
     return tracks.join(factors, "id").selectExpr(
         *TRACK, "plays", "transform(features, x -> float(coalesce(try_divide(x, norm), 0))) AS vector"
     )

@@ -49,7 +49,7 @@ def upsert(
     update: Sequence[str] | None = None,
     key: Sequence[str] | None = None,
 ) -> None:
-    """Insert new keys and update the columns `update` of known ones. The defaults are all columns and the table's key."""
+    """Insert new keys, and change the columns `update` (by default all) of known ones."""
     table.replace(upserted(table.read(), rows, key or table.spec.key, order, update))
 
 
@@ -100,6 +100,7 @@ class DateRewrites:
         if not self.table.is_written:
             self.table.replace(rows, load_no)
             return
-        listed = literal_rows(self.table.spark, [(day, True) for day in dates], {self._date: "date", "_date_only": "boolean"})
+        columns = {self._date: "date", "_date_only": "boolean"}
+        listed = literal_rows(self.table.spark, [(day, True) for day in dates], columns)
         self._journal.replace(rows.unionByName(listed, allowMissingColumns=True), load_no)
         self.recover()

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.functions.times import floor_to
+from trackmart.functions.numbers import floor_to
 from trackmart.storage import materialize
 
 # `monotonically_increasing_id` keeps the position within a partition in this many low bits.

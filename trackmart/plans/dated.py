@@ -23,7 +23,8 @@ from trackmart.operators.loads import load_dimension
 from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.schemas import MAX_TEXT_BYTES, SONG_QUARANTINE, USERS, retyped
 from trackmart.session import literal_rows, run_together
-from trackmart.sources.json_records import parse_json
+from trackmart.sources.csv_records import CsvFormat, parse_csv
+from trackmart.sources.json_records import fields_from_paths, parse_json, read_json_paths
 from trackmart.sources.lines import matching_prefix, read_lines
 from trackmart.sources.records import bad_records, incomplete_rows, valid_records
 from trackmart.sources.staging import JSON_SUFFIX
@@ -64,7 +65,8 @@ STEPS = ("stage", "fact", "dimensions", "checks")
 class DatedConfig:
     """Where the dated load reads and writes, and how it deals with failures.
 
-    `log_template` gives, for a date `ds`, the start of its log files' paths below `log_folder`.
+    `log_template` gives, for a date `ds`, the start of its log files' paths below `log_folder`. The logs are `.json`
+    files read by key name, unless a JSON-paths file or a CSV format is given.
     """
 
     log_folder: str
@@ -72,6 +74,8 @@ class DatedConfig:
     warehouse: str
     namespace: str | None = None
     log_template: str = LOG_TEMPLATE
+    log_paths_file: str | None = None
+    log_csv_format: CsvFormat | None = None
     checks: Sequence[Check] = KEY_CHECKS
     retries: int = 3
     retry_delay_seconds: float = 300
@@ -82,7 +86,9 @@ def run(spark: SparkSession, config: DatedConfig, ds: date, stop_after: str = ST
     return backfill(spark, config, ds, ds, stop_after)
 
 
-def backfill(spark: SparkSession, config: DatedConfig, first: date, last: date, stop_after: str = STEPS[-1]) -> Warehouse:
+def backfill(
+    spark: SparkSession, config: DatedConfig, first: date, last: date, stop_after: str = STEPS[-1]
+) -> Warehouse:
     """Load the dates from `first` to `last` in one pass, up to and including the step `stop_after`."""
     if first > last:
         raise ValueError(f"the first date, {first}, is after the last, {last}")
@@ -98,15 +104,16 @@ def backfill(spark: SparkSession, config: DatedConfig, first: date, last: date,
     return job.warehouse
 
 
-def dated_lines(spark: SparkSession, log_folder: str, template: str, dates: Sequence[date]) -> DataFrame:
-    """The lines of the dates' `.json` files, each with the `ds` of its file, whatever day its event is from."""
+def dated_lines(spark: SparkSession, folder: str, template: str, dates: Sequence[date], suffix: str = "") -> DataFrame:
+    """The lines of the dates' files, each with the `ds` of its file, whatever day its event is from."""
     date_of = {template.format(ds=day): day for day in dates}
     if len(date_of) < len(dates):
         raise ValueError(f"the template {template!r} gives several dates the same files")
-    lines = read_lines(spark, log_folder, JSON_SUFFIX, prefixes=list(date_of))
-    # One row per requested date.
+    prefixes = list(date_of)
+    lines = read_lines(spark, folder, suffix, prefixes)
     calendar = F.broadcast(literal_rows(spark, date_of.items(), {"prefix": "string", "ds": "date"}))
-    return lines.withColumn("prefix", matching_prefix(F.col("file_path"), list(date_of))).join(calendar, "prefix").drop("prefix")
+    with_prefix = lines.withColumn("prefix", matching_prefix(F.col("file_path"), prefixes))
+    return with_prefix.join(calendar, "prefix").drop("prefix")
 
 
 class DatedRun:
@@ -122,8 +129,7 @@ class DatedRun:
     @temporary_steps()
     def stage_events(self) -> None:
         """Replace the dates' staged events, and their quarantined records and incomplete plays."""
-        lines = dated_lines(self.spark, self.config.log_folder, self.config.log_template, self.dates)
-        records = materialize(parse_json(lines, schemas.LOG_FIELDS, MAX_TEXT_BYTES))
+        records = materialize(self._log_records())
         events = valid_records(records)
         staged = conform(events, STAGING_EVENTS.columns, rounding="cut")
         rejected = bad_records(records, "ds").union(incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, "ds"))
@@ -173,6 +179,16 @@ class DatedRun:
         tables = {spec.name: self._table(spec).read() for spec in TABLES}
         enforce_checks(run_checks(self.spark, self.config.checks, tables))
 
+    def _log_records(self) -> DataFrame:
+        config = self.config
+        lines = partial(dated_lines, self.spark, config.log_folder, config.log_template, self.dates)
+        if config.log_csv_format:
+            return parse_csv(lines(), schemas.CSV_FIELDS, config.log_csv_format, MAX_TEXT_BYTES)
+        fields = schemas.LOG_FIELDS
+        if config.log_paths_file:
+            fields = fields_from_paths(read_json_paths(self.spark, config.log_paths_file), schemas.EVENT_COLUMNS)
+        return parse_json(lines(JSON_SUFFIX), fields, MAX_TEXT_BYTES)
+
 
 def _with_retries(task: Callable[[], None], config: DatedConfig) -> None:
     for retries_left in range(config.retries, 0, -1):

@@ -19,7 +19,7 @@ from trackmart.operators.loads import next_id
 from trackmart.operators.merge import new_keys, upserted
 from trackmart.operators.ordering import number_rows
 from trackmart.quality.constraints import check_constraints, enforce_constraints
-from trackmart.schemas import ARTISTS, EVENT_QUARANTINE, LOAD_ORDER, SONG_QUARANTINE, SONGPLAYS, SONGS, TIME, USERS
+from trackmart.schemas import ARTISTS, EVENT_QUARANTINE, LOAD_ORDER, SONGPLAYS, SONGS, SONG_QUARANTINE, TIME, USERS
 from trackmart.session import run_together
 from trackmart.sources.json_records import parse_json
 from trackmart.sources.lines import list_files, read_lines
@@ -97,7 +97,7 @@ class KeyedStar:
 
     def _load_logs(self, batch: _Batch) -> None:
         events = valid_records(batch.records)
-        played = plays(events, *facts.FACT_NEEDS)
+        played, incomplete = plays(events, *facts.FACT_NEEDS), incomplete_rows(plays(events), facts.FACT_NEEDS)
 
         def songplays() -> DataFrame:
             matched = facts.look_up_songs(played, facts.dimension_lookup(self.read(SONGS), self.read(ARTISTS)))
@@ -110,7 +110,7 @@ class KeyedStar:
             (SONGPLAYS, songplays),
             (USERS, lambda: upserted(self.read(USERS), played, USERS.key, LOAD_ORDER, update=["level"])),
             (TIME, lambda: dimensions.new_instants(played, self.read(TIME))),
-            (EVENT_QUARANTINE, lambda: bad_records(batch.records).union(incomplete_rows(plays(events), facts.FACT_NEEDS))),
+            (EVENT_QUARANTINE, lambda: bad_records(batch.records).union(incomplete)),
         )
 
     def _next_batch(

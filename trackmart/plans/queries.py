@@ -84,7 +84,9 @@ def dated_star_retry(spark: SparkSession, data_dir: str, ds: date = YEAR_END) ->
     return row_counts({spec.name: warehouse.table(spec).read() for spec in dated.TABLES})
 
 
-def dated_star_backfill(spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE) -> DataFrame:
+def dated_star_backfill(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
+) -> DataFrame:
     """The fact table after one job has loaded a whole range of dates."""
     return dated.backfill(spark, _dated_config(spark, data_dir), first, last).table(dated.SONGPLAYS).read()
 
@@ -133,9 +135,9 @@ def _serving_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> servi
     return tables
 
 
-def session_item_lookup(spark: SparkSession, data_dir: str, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
+def session_item_lookup(spark: SparkSession, data_dir: str, session_id: int = 338, item: int = 4) -> DataFrame:
     """The artist, song and length heard at one position of one session."""
-    return _serving_table(spark, data_dir, serving.SESSION_ITEMS).session_item(session_id, item_in_session)
+    return _serving_table(spark, data_dir, serving.SESSION_ITEMS).session_item(session_id, item)
 
 
 def user_session_playlist(spark: SparkSession, data_dir: str, user_id: int = 10, session_id: int = 182) -> DataFrame:

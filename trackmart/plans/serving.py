@@ -12,15 +12,16 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import upsert
 from trackmart.schemas import CSV_FIELDS, EVENT_COLUMNS, EVENT_QUARANTINE, LOAD_ORDER
 from trackmart.session import run_together
-from trackmart.sources.csv_records import parse_csv, write_quoted_csv
+from trackmart.sources.csv_records import count_csv_records, parse_csv, write_quoted_csv
 from trackmart.sources.lines import read_lines
-from trackmart.sources.records import bad_records, complete_rows, incomplete_rows, valid_records
+from trackmart.sources.records import bad_records, incomplete_rows, valid_records
 from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
 
 _log = logging.getLogger(__name__)
@@ -64,12 +65,9 @@ def compact_events(lines: DataFrame) -> DataFrame:
     return valid_records(parse_csv(lines, as_text)).where("artist != ''").select(*COMPACT_HEADER)
 
 
-def export_compact_csv(spark: SparkSession, csv_folder: str, output_folder: str) -> int:
-    """Merge the daily CSV files into the compact CSV in a new folder, and return its number of records."""
-    written = Observation()
-    rows = compact_events(read_lines(spark, csv_folder)).observe(written, F.count("*").alias("records"))
-    write_quoted_csv(rows, output_folder)
-    return written.get["records"]
+def export_compact_csv(spark: SparkSession, csv_folder: str, output_folder: str) -> None:
+    """Merge the daily CSV files into the compact CSV in a new folder."""
+    write_quoted_csv(compact_events(read_lines(spark, csv_folder)), output_folder)
 
 
 def parse_heard(lines: DataFrame) -> DataFrame:
@@ -144,8 +142,11 @@ def load(spark: SparkSession, csv_folder: str, location: str, namespace: str | N
     """Write a new compact CSV below `location`, and load the three tables there."""
     tables = ServingTables(spark, location, namespace)
     compact_csv = f"{tables.warehouse.location}/compact_csv/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    records, _ = run_together(
-        spark, lambda: export_compact_csv(spark, csv_folder, compact_csv), lambda: tables.load(csv_folder)
-    )
+
+    def export() -> int:
+        export_compact_csv(spark, csv_folder, compact_csv)
+        return count_csv_records(spark, compact_csv)
+
+    records, _ = run_together(spark, export, lambda: tables.load(csv_folder))
     _log.info("wrote %d records to %s", records, compact_csv)
     return ServingLoad(tables, compact_csv, records)

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from trackmart.schemas import CSV_FIELDS, LOG_FIELDS, SONG_FIELDS, Field
-from trackmart.sources.sql import FIRST_SONG_RECORDS_SQL, STAGE_LOG_FILES_SQL, STAGE_SONG_FILES_SQL, csv_records_sql, valid_sql
+from trackmart.sources.sql import (
+    FIRST_SONG_RECORDS_SQL,
+    STAGE_LOG_FILES_SQL,
+    STAGE_SONG_FILES_SQL,
+    csv_records_sql,
+    valid_sql,
+)
 from trackmart.star.sql import FACT_DETAILS, PLAY_HASH, SAME_TRACK, UTC_SECOND, decimal_sql, plays_sql
 
 _NUMBERED_PLAYS = f"""
@@ -23,7 +29,8 @@ KEYED_STAR_LOAD_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY songplay_id ORDER BY song_id) = 1"""
 
 KEYED_STAR_RESUME_SQL = f"""
-    SELECT user_id, first(first_name ORDER BY songplay_id) AS first_name, first(last_name ORDER BY songplay_id) AS last_name,
+    SELECT user_id, first(first_name ORDER BY songplay_id) AS first_name,
+           first(last_name ORDER BY songplay_id) AS last_name,
            first(gender ORDER BY songplay_id) AS gender, last(level ORDER BY songplay_id) AS level,
            count(*) AS plays, min(songplay_id) AS first_songplay_id, max(songplay_id) AS last_songplay_id
     FROM ({_NUMBERED_PLAYS}) GROUP BY user_id"""
@@ -73,7 +80,8 @@ DATED_STAR_RETRY_SQL = f"""{_dated_tables("2024-12-30", "2024-12-31")}
     UNION ALL SELECT 'users', count(DISTINCT (user_id, first_name, last_name, gender, level)) FROM plays
     UNION ALL SELECT 'songs', count(DISTINCT (song_id, title, artist_id, year, duration))
               FROM staging_songs WHERE song_id IS NOT NULL
-    UNION ALL SELECT 'artists', count(DISTINCT (artist_id, artist_name, artist_location, artist_latitude, artist_longitude))
+    UNION ALL SELECT 'artists',
+    count(DISTINCT (artist_id, artist_name, artist_location, artist_latitude, artist_longitude))
               FROM staging_songs WHERE artist_id IS NOT NULL"""
 
 _CSV_TEXTS = valid_sql(csv_records_sql([Field(field.source, field.source, "string") for field in CSV_FIELDS]))
@@ -82,11 +90,14 @@ COMPACT_EVENTS_SQL = f"""
     FROM ({_CSV_TEXTS}) WHERE artist != ''"""
 
 COMPACT_CSV_EXPORT_SQL = f"""
-    SELECT array_to_string(list_transform([*COLUMNS(*)], lambda text: '"' || replace(text, '"', '""') || '"'), ',') AS line
+    SELECT array_to_string(list_transform([*COLUMNS(*)], lambda text: '"' || replace(text, '"', '""') || '"'),
+           ',') AS line
     FROM ({COMPACT_EVENTS_SQL})"""
 
 _UNCHECKED = ("registration", "status", "ts")
-_CSV_TYPED = csv_records_sql([field._replace(type="string") if field.source in _UNCHECKED else field for field in CSV_FIELDS])
+_CSV_TYPED = csv_records_sql(
+    [field._replace(type="string") if field.source in _UNCHECKED else field for field in CSV_FIELDS]
+)
 TYPED_COMPACT_EVENTS_SQL = f"""
     SELECT * EXCLUDE (auth, method, page, registration, status, ts) FROM ({valid_sql(_CSV_TYPED)})
     WHERE artist != '' AND user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL
@@ -100,7 +111,8 @@ def _last_per_key(key: str, values: str) -> str:
 
 _SERVING_TABLES = f"""
     WITH heard AS MATERIALIZED ({TYPED_COMPACT_EVENTS_SQL}),
-    session_item_hist AS {_last_per_key("session_id, item_in_session", "user_id, artist, song, CAST(length AS FLOAT) AS length")},
+    session_item_hist AS
+        {_last_per_key("session_id, item_in_session", "user_id, artist, song, CAST(length AS FLOAT) AS length")},
     user_session_hist AS {_last_per_key("user_id, session_id, item_in_session", "artist, song, first_name, last_name")},
     song_title AS {_last_per_key("song, user_id", "first_name, last_name")}"""
 

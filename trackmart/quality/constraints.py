@@ -23,7 +23,9 @@ def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
     too_long = " OR ".join(f"octet_length({sql_name(name)}) > {spec.max_text_bytes}" for name in texts) or "false"
 
     per_key = rows.groupBy(*spec.key).agg(
-        F.expr("count(*) AS _rows"), F.expr(f"count_if({lacks_value}) AS _null"), F.expr(f"count_if({too_long}) AS _long")
+        F.expr("count(*) AS _rows"),
+        F.expr(f"count_if({lacks_value}) AS _null"),
+        F.expr(f"count_if({too_long}) AS _long"),
     )
     totals = per_key.selectExpr(
         "coalesce(sum(_rows), 0) AS checked",
@@ -40,4 +42,5 @@ def enforce_constraints(report: DataFrame, unique_keys: bool = False) -> None:
     rules = [NOT_NULL, UNIQUE_KEY] if unique_keys else [NOT_NULL]
     broken = sorted(row for row in report.collect() if row.violations and row.rule in rules)
     if broken:
-        raise ConstraintError("; ".join(f"{row.violations} rows of {row.table_name} break {row.rule}" for row in broken))
+        details = (f"{row.violations} rows of {row.table_name} break {row.rule}" for row in broken)
+        raise ConstraintError("; ".join(details))

@@ -43,7 +43,7 @@ def item_gaps(events: DataFrame) -> DataFrame:
     """Each run of item numbers that a session lacks between 0 and its largest: the trace of lost events."""
     numbered = events.where("session_id IS NOT NULL AND item_in_session >= 0")
     # Walking downwards, every item finds the one below it, and the lowest finds none.
-    items = numbered.selectExpr("session_id", "item_in_session AS item").distinct().withColumn("downwards", -F.col("item"))
+    items = numbered.selectExpr("session_id", "item_in_session AS item", "-item_in_session AS downwards").distinct()
     return (
         with_next(items, ["session_id"], "downwards", ["item"])
         .selectExpr("session_id", "coalesce(next.item + 1, 0) AS first_missing", "item - 1 AS last_missing")

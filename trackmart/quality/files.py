@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from trackmart.errors import RejectedRecordsError
 from trackmart.functions.sql_text import sql_literal
 from trackmart.functions.text import is_blank
+from trackmart.operators.filters import complete_rows
 from trackmart.schemas import ORIGIN_COLUMNS, Field
 from trackmart.sources.json_records import json_key_types
 from trackmart.sources.lines import list_files, read_lines
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import SESSION_ITEM
 from trackmart.storage import Table, TableSpec
 

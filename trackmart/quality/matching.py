@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from trackmart.functions.numbers import whole_part
 from trackmart.functions.sql_text import sql_literal
 from trackmart.functions.text import fold
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.joins import lookup_join
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import TRACK, plays
 from trackmart.star.facts import STORED_DECIMALS
 

@@ -41,11 +41,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Every cell becomes a narrow row, so all columns of all tables share one scan each and one shuffle by value.
     """
-    columns = [(table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes]
+    columns: list[tuple[str, str]] = []
     cells = []
     for table, rows in tables.items():
-        own = [_cell(index, name, data_type) for index, (owner, name, data_type) in enumerate(columns) if owner == table]
+        own = [_cell(index, *column) for index, column in enumerate(rows.dtypes, start=len(columns))]
         cells.append(rows.selectExpr(f"inline(array({', '.join(own)})) AS (index, text, whole, fraction)"))
+        columns += [(table, name) for name in rows.columns]
     values = reduce(DataFrame.union, cells).groupBy("index", "text", "whole", "fraction").count()
     # A count of zero per column keeps the columns of empty tables in the result.
     every_column = cells[0].sparkSession.range(len(columns), numPartitions=1)
@@ -58,10 +59,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("sum(if(text = '', count, 0)) AS empty_count"),
         F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
     )
-    table_names, column_names = (", ".join(sql_literal(column[part]) for column in columns) for part in (0, 1))
-    return totals.selectExpr(
-        f"array({table_names})[index] AS table_name", f"array({column_names})[index] AS column_name", *totals.columns[1:]
-    )
+    table_name, column_name = (f"array({', '.join(map(sql_literal, names))})[index]" for names in zip(*columns))
+    return totals.selectExpr(f"{table_name} AS table_name", f"{column_name} AS column_name", *totals.columns[1:])
 
 
 def _cell(index: int, name: str, data_type: str) -> str:

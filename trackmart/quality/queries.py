@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart import schemas
-from trackmart.functions.times import SECOND_MS, floor_to
+from trackmart.functions.numbers import floor_to
+from trackmart.functions.times import SECOND_MS
 from trackmart.quality import deliveries, files, matching, profile
 from trackmart.quality.checks import Check, run_checks
 from trackmart.quality.constraints import check_constraints

@@ -22,7 +22,8 @@ FILE_MANIFEST_SQL = rf"""
            CAST(coalesce(sum(strlen(line)), 0) AS BIGINT) AS text_bytes
     FROM (SELECT 'log' AS source, * FROM log_lines
           UNION ALL SELECT 'csv', * FROM csv_lines
-          UNION ALL SELECT 'song', file_path, line_no, line FROM song_files LEFT JOIN ({files.ALL_SONG_LINES}) USING (file_path))
+          UNION ALL SELECT 'song', file_path, line_no, line FROM song_files LEFT JOIN ({files.ALL_SONG_LINES})
+            USING (file_path))
     GROUP BY source, file_path"""
 
 LOAD_REJECTS_SQL = _UNION(
@@ -44,18 +45,23 @@ LOG_SCHEMA_DRIFT_SQL = f"""
 CSV_JSON_RECONCILE_SQL = f"""
     WITH sides AS (
         SELECT user_id, session_id, item_in_session, side, count(*) AS records,
-               list_sort(list(DISTINCT (nullif(page, ''), nullif(artist, ''), nullif(song, ''), length, nullif(level, '')))) AS contents
+               list_sort(list(DISTINCT (nullif(page, ''), nullif(artist, ''), nullif(song, ''), length,
+                   nullif(level, '')))) AS contents
         FROM (SELECT 'json' AS side, * FROM ({files.STAGE_LOG_FILES_SQL})
               UNION ALL BY NAME SELECT 'csv' AS side, * FROM ({files.STAGE_CSV_FILES_SQL}))
         WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL GROUP BY ALL)
-    SELECT user_id, session_id, item_in_session, coalesce(j.records, 0) AS json_rows, coalesce(c.records, 0) AS csv_rows,
+    SELECT user_id, session_id, item_in_session, coalesce(j.records, 0) AS json_rows,
+           coalesce(c.records, 0) AS csv_rows,
            CASE WHEN c.records IS NULL THEN 'json_only' WHEN j.records IS NULL THEN 'csv_only'
                 WHEN j.contents IS DISTINCT FROM c.contents THEN 'content_differs'
                 WHEN j.records != c.records THEN 'count_differs' END AS problem
-    FROM (FROM sides WHERE side = 'json') j FULL JOIN (FROM sides WHERE side = 'csv') c USING (user_id, session_id, item_in_session)
+    FROM (FROM sides WHERE side = 'json') j FULL JOIN (FROM sides WHERE side = 'csv') c
+      USING (user_id, session_id, item_in_session)
     WHERE problem IS NOT NULL"""
 
-TABLE_ROW_COUNTS_SQL = _UNION(f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in TYPED_TABLES)
+TABLE_ROW_COUNTS_SQL = _UNION(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in TYPED_TABLES
+)
 
 COLUMN_NULL_COUNTS_SQL = _UNION(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) - count({column}) AS null_count FROM {table}"
@@ -64,23 +70,26 @@ COLUMN_NULL_COUNTS_SQL = _UNION(
 
 COLUMN_PROFILE_SQL = _UNION(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-               count(*) - count({column}) AS null_count, count(*) FILTER (CAST({column} AS VARCHAR) = '') AS empty_count,
+               count(*) - count({column}) AS null_count,
+               count(*) FILTER (CAST({column} AS VARCHAR) = '') AS empty_count,
                count(DISTINCT {column}) AS distinct_count
         FROM {table}"""
     for table, column in _COLUMNS
 )
 
 QUALITY_GATE_SQL = """
-    SELECT check_name, CAST(actual AS BIGINT) AS actual, CAST(0 AS BIGINT) AS expected, coalesce(actual = 0, false) AS passed
+    SELECT check_name, CAST(actual AS BIGINT) AS actual, CAST(0 AS BIGINT) AS expected,
+           coalesce(actual = 0, false) AS passed
     FROM (VALUES ('users_null_id', (SELECT count(*) - count(user_id) FROM stored_users)),
                  ('songs_null_id', (SELECT count(*) - count(song_id) FROM stored_songs)),
                  ('plays_null_level', (SELECT count(*) - count(level) FROM stored_plays)),
                  ('plays_extra_ids', (SELECT count(*) - count(DISTINCT songplay_id) FROM stored_plays)),
                  ('songs_min_year', (SELECT min(year) FROM stored_songs)),
-                 ('probe_song_year', (SELECT year FROM stored_songs WHERE song_id = 'SO_PROBE'))) checks(check_name, actual)"""
+                 ('probe_song_year', (SELECT year FROM stored_songs
+                                      WHERE song_id = 'SO_PROBE'))) checks(check_name, actual)"""
 
 
-def _violations(table: str, candidates: str, key: tuple[str, ...], also_required: str, texts: str) -> str:
+def _violations(table: str, candidates: str, key: tuple[str, ...], texts: str, also_required: str = "true") -> str:
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
     counts = {
         "not_null": f"count(*) FILTER (NOT ({has_key} AND {also_required}))",
@@ -88,17 +97,22 @@ def _violations(table: str, candidates: str, key: tuple[str, ...], also_required
         "max_length": f"count(*) FILTER (list_max(list_transform([{texts}], lambda text: strlen(text))) > 256)",
     }
     return _UNION(
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS checked, {count} AS violations FROM ({candidates})"
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS checked, {count} AS violations
+            FROM ({candidates})"""
         for rule, count in counts.items()
     )
 
 
+_USERS = f"SELECT DISTINCT user_id, first_name, last_name, gender, level FROM {plays_sql()}"
+_SONGS = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog"
+_ARTISTS = "SELECT DISTINCT COLUMNS('artist_') FROM song_catalog"
+_PLAY_KEY = ("session_id", "floor(ts / 1000)")
 CONSTRAINT_REPORT_SQL = _UNION(
     [
-        _violations("users", f"SELECT DISTINCT user_id, first_name, last_name, gender, level FROM {plays_sql()}", ("user_id",), "true", "first_name, last_name, gender, level"),
-        _violations("songs", "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog", ("song_id",), "true", "song_id, title, artist_id"),
-        _violations("artists", "SELECT DISTINCT COLUMNS('artist_') FROM song_catalog", ("artist_id",), "true", "artist_id, artist_name, artist_location"),
-        _violations("songplays", plays_sql(), ("session_id", "floor(ts / 1000)"), "user_id IS NOT NULL", "level, location, user_agent"),
+        _violations("users", _USERS, ("user_id",), "first_name, last_name, gender, level"),
+        _violations("songs", _SONGS, ("song_id",), "song_id, title, artist_id"),
+        _violations("artists", _ARTISTS, ("artist_id",), "artist_id, artist_name, artist_location"),
+        _violations("songplays", plays_sql(), _PLAY_KEY, "level, location, user_agent", "user_id IS NOT NULL"),
     ]
 )
 
@@ -132,7 +146,8 @@ UNMATCHED_PLAY_REASONS_SQL = f"""
                 WHEN EXISTS (FROM song_catalog WHERE {SAME_TRACK}) THEN 'length_differs'
                 WHEN EXISTS (FROM song_catalog WHERE {fold_sql("title")} = {fold_sql("song")}
                              AND {fold_sql("artist_name")} = {fold_sql("artist")}) THEN 'spelling_differs'
-                WHEN EXISTS (FROM song_catalog WHERE {fold_sql("artist_name")} = {fold_sql("artist")}) THEN 'title_unknown'
+                WHEN EXISTS (FROM song_catalog
+                             WHERE {fold_sql("artist_name")} = {fold_sql("artist")}) THEN 'title_unknown'
                 ELSE 'artist_unknown' END AS reason
     FROM {plays_sql()} ANTI JOIN song_catalog ON {SAME_TRACK} AND duration = length"""
 
@@ -158,13 +173,15 @@ HASH_ID_COLLISIONS_SQL = f"""
 DAILY_DELIVERY_AUDIT_SQL = f"""
     WITH days AS (
         SELECT log_date, count(*) AS events, count(*) FILTER (copy > 1) AS resent, count(*) - count(ts) AS undated,
-               count(*) FILTER (delay > 0) AS late, CAST(coalesce(max(delay) FILTER (delay > 0), 0) AS INT) AS max_days_late
+               count(*) FILTER (delay > 0) AS late,
+               CAST(coalesce(max(delay) FILTER (delay > 0), 0) AS INT) AS max_days_late
         FROM (SELECT *, log_date - {UTC_DATE} AS delay,
                      row_number() OVER (PARTITION BY {", ".join(EVENT_COLUMNS)} ORDER BY arrival_id) AS copy
               FROM activity_log)
         GROUP BY log_date)
     SELECT *, CASE WHEN log_date - 7 >= (SELECT min(log_date) FROM days) THEN events / (
-                  SELECT sum(events) / 7 FROM days earlier WHERE earlier.log_date BETWEEN d.log_date - 7 AND d.log_date - 1
+                  SELECT sum(events) / 7 FROM days earlier WHERE earlier.log_date BETWEEN d.log_date - 7
+                    AND d.log_date - 1
               ) END AS volume_ratio
     FROM days d"""
 

@@ -111,7 +111,9 @@ SONGS = _star_table("songs", song_id="string", title="string", artist_id="string
 ARTISTS = _star_table(
     "artists", artist_id="string", name="string", location="string", latitude="decimal(10,2)", longitude="decimal(10,2)"
 )
-TIME = _star_table("time", start_time="bigint", hour="int", day="int", week="int", month="int", year="int", weekday="int")
+TIME = _star_table(
+    "time", start_time="bigint", hour="int", day="int", week="int", month="int", year="int", weekday="int"
+)
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.functions.sql_text import let, sql_literal
 from trackmart.functions.text import is_blank
 from trackmart.schemas import Field
 from trackmart.sources.records import typed_records
+from trackmart.storage.files import escape_glob
 
 
 @dataclass(frozen=True)
@@ -66,3 +67,9 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def count_csv_records(spark: SparkSession, folder: str) -> int:
+    """The number of records in a folder from `write_quoted_csv`: its lines less one header per file."""
+    lines = spark.read.text(escape_glob(folder), lineSep="\r\n")
+    return lines.count() - len(lines.inputFiles())

@@ -120,7 +120,8 @@ def _with_fractions_quoted(fields: Sequence[Field]) -> str:
     needs_quotes = rf':(?:(?=\s*+-?[\d.]++[eE])|(?=\s*+-?\d++\.)(?<!"(?:{lenient})":))'
     number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
     member = rf'([{{,]\s*+"(?:{"|".join(key for key, _ in keys)})"\s*+:\s*+)({number})(?=\s*[,}}])'
-    return f"""if(line RLIKE {sql_literal(needs_quotes)}, regexp_replace(line, {sql_literal(member)}, '$1"$2"'), line)"""
+    quoted = f"""regexp_replace(line, {sql_literal(member)}, '$1"$2"')"""
+    return f"if(line RLIKE {sql_literal(needs_quotes)}, {quoted}, line)"
 
 
 def _nested_text(text: str, steps: Sequence[str | int]) -> str:

@@ -60,11 +60,6 @@ def bad_records(records: DataFrame, *also: str) -> DataFrame:
     return records.where("record IS NOT NULL").select(*also, *QUARANTINE.columns)
 
 
-def complete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows that have all required values. Unlike `dropna`, this filter reaches a Parquet scan."""
-    return rows.where(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in required) or "true")
-
-
 def incomplete_rows(rows: DataFrame, required: Sequence[str], *also: str) -> DataFrame:
     """The rows that `complete_rows` leaves out, as quarantine rows that hold each as JSON."""
     origin = [

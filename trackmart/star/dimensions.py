@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trackmart.functions.times import calendar_parts, utc_second, utc_time
 from trackmart.operators.conform import conform
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.ordering import value_runs
 from trackmart.schemas import ARTISTS, SONGS, USERS
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import plays
 from trackmart.storage import TableSpec
 
@@ -66,8 +66,10 @@ def distinct_artists(catalog: DataFrame, spec: TableSpec = ARTISTS) -> DataFrame
 
 def new_instants(events: DataFrame, stored_time: DataFrame) -> DataFrame:
     """A calendar row, Monday being 0, for each millisecond with a play that the time table lacks."""
-    instants = plays(events, "ts").selectExpr("ts AS start_time").distinct()
-    unseen = instants.join(stored_time.select("start_time"), "start_time", "left_anti")
+    instants = plays(events, "ts").selectExpr("ts AS start_time")
+    # The earliest new instant reaches the scan, which then skips the files of all older loads.
+    recent = stored_time.select("start_time").where(F.col("start_time") >= instants.agg(F.min("start_time")).scalar())
+    unseen = instants.distinct().join(recent, "start_time", "left_anti")
     return unseen.select("start_time", *calendar_parts(utc_time(F.col("start_time")), "monday"))
 
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.merge import last_per_key
-from trackmart.sources.records import complete_rows
 
 PLAY_PAGE = "NextSong"
 UPGRADE_PAGE = "Upgrade"

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from trackmart.functions.numbers import whole_part
 from trackmart.functions.text import play_hash
 from trackmart.functions.times import utc_second
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.joins import fan_out_join, lookup_join
 from trackmart.operators.loads import next_id
 from trackmart.operators.merge import first_per_key
 from trackmart.operators.ordering import number_rows
 from trackmart.schemas import HASHED_SONGPLAYS
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import plays
 from trackmart.storage import Table, temporary_steps
 
@@ -38,7 +38,14 @@ def _rounded(seconds: Column, decimals: int | None) -> Column:
     return seconds if decimals is None else F.round(seconds, decimals)
 
 
-def join_catalog(played: DataFrame, catalog: DataFrame, identity: Sequence[str], whole_seconds: bool = False) -> DataFrame:
+def _by_match_key(catalog: DataFrame, seconds: Column, identity: Column | str) -> DataFrame:
+    names = (F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+    return catalog.select(*names, seconds.alias("seconds"), "song_id", "artist_id", identity)
+
+
+def join_catalog(
+    played: DataFrame, catalog: DataFrame, identity: Sequence[str], whole_seconds: bool = False
+) -> DataFrame:
     """Add `song_id` and `artist_id` of every matching catalog record, or nulls if there is none.
 
     `identity` names the columns that tell catalog records apart; they come back in the struct `record`. With
@@ -47,14 +54,7 @@ def join_catalog(played: DataFrame, catalog: DataFrame, identity: Sequence[str],
     length, duration = F.col("length"), F.col("duration")
     if whole_seconds:
         length, duration = whole_part(length), whole_part(duration)
-    records = catalog.select(
-        F.col("title").alias("song"),
-        F.col("artist_name").alias("artist"),
-        duration.alias("seconds"),
-        "song_id",
-        "artist_id",
-        F.struct(*identity).alias("record"),
-    )
+    records = _by_match_key(catalog, duration, F.struct(*identity).alias("record"))
     return fan_out_join(played.withColumn("seconds", length), records, MATCH_KEY).drop("seconds")
 
 
@@ -86,10 +86,8 @@ def dimension_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 def catalog_lookup(catalog: DataFrame, decimals: int | None = None) -> DataFrame:
     """For each title, artist name and (rounded) duration in the catalog, the first record that has a song id."""
-    candidates = catalog.selectExpr("title AS song", "artist_name AS artist", "*").select(
-        "song", "artist", _rounded(F.col("duration"), decimals).alias("seconds"), "song_id", "artist_id", "record_id"
-    )
-    return first_per_key(complete_rows(candidates, [*MATCH_KEY, "song_id"]), MATCH_KEY, ["record_id"]).drop("record_id")
+    candidates = complete_rows(_by_match_key(catalog, _rounded(F.col("duration"), decimals), "record_id"), MATCH_KEY)
+    return first_per_key(candidates.where("song_id IS NOT NULL"), MATCH_KEY, ["record_id"]).drop("record_id")
 
 
 def look_up_songs(played: DataFrame, lookup: DataFrame, decimals: int | None = None) -> DataFrame:
@@ -98,7 +96,8 @@ def look_up_songs(played: DataFrame, lookup: DataFrame, decimals: int | None = N
     Lengths have five decimals and stored durations four, so most plays miss their own stored song unless
     `decimals` rounds the length in the same way.
     """
-    return lookup_join(played.withColumn("seconds", _rounded(F.col("length"), decimals)), lookup, MATCH_KEY).drop("seconds")
+    probes = played.withColumn("seconds", _rounded(F.col("length"), decimals))
+    return lookup_join(probes, lookup, MATCH_KEY).drop("seconds")
 
 
 @temporary_steps()

@@ -103,7 +103,8 @@ def add_to_daily_plays(warehouse: Warehouse, load_id: str, events: DataFrame) ->
 
     def merged(stored: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("plays", "paid_plays", "late_plays")]
-        return stored.unionByName(counts).groupBy(*DAILY_PLAYS.key).agg(*sums, F.max("last_log_date").alias("last_log_date"))
+        latest = F.max("last_log_date").alias("last_log_date")
+        return stored.unionByName(counts).groupBy(*DAILY_PLAYS.key).agg(*sums, latest)
 
     # The id is noted under the load's number first; it counts only once the summary has reached that number.
     loads.append(literal_rows(warehouse.spark, [(load_id,)], loads.spec.columns), applied + 1)

@@ -203,7 +203,8 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """A songs dimension made of the distinct song tuples of the staged catalog."""
     table, catalog = scratch_table(spark, schemas.SONGS), read_table(spark, data_dir, "song_catalog")
-    _with_quarantine(spark, lambda: loads.load_dimension(table, dimensions.distinct_songs(catalog)), catalog, ["song_id"])
+    rows = dimensions.distinct_songs(catalog)
+    _with_quarantine(spark, lambda: loads.load_dimension(table, rows), catalog, ["song_id"])
     return table.read()
 
 

@@ -66,7 +66,8 @@ FACT_REMATCH_SONGS_SQL = f"""
                 ELSE 'none' END AS matched_in
     FROM ({SONGPLAYS_ROUNDED_LOOKUP_SQL}) first JOIN activity_log USING (arrival_id)
     LEFT JOIN (SELECT * FROM song_catalog WHERE song_id IS NOT NULL) later
-      ON {SAME_TRACK} AND {decimal_sql("duration", 38, 4)} = if(first.song_id IS NULL, {decimal_sql("length", 38, 4)}, NULL)
+      ON {SAME_TRACK} AND {decimal_sql("duration", 38, 4)} = if(first.song_id IS NULL, {decimal_sql("length", 38, 4)},
+          NULL)
     QUALIFY row_number() OVER (PARTITION BY arrival_id ORDER BY record_id) = 1"""
 
 DAILY_PLAYS_INCREMENTAL_SQL = f"""
@@ -94,7 +95,8 @@ USERS_DISTINCT_SQL = f"SELECT DISTINCT * FROM ({PLAY_USERS_SQL}) WHERE user_id I
 USERS_DIMENSION_REPLACE_SQL = USERS_DISTINCT_SQL
 
 USERS_CURRENT_SQL = f"""
-    SELECT user_id, first(first_name ORDER BY arrival_id) AS first_name, first(last_name ORDER BY arrival_id) AS last_name,
+    SELECT user_id, first(first_name ORDER BY arrival_id) AS first_name,
+           first(last_name ORDER BY arrival_id) AS last_name,
            first(gender ORDER BY arrival_id) AS gender, last(level ORDER BY arrival_id) AS level
     FROM {plays_sql("user_id")} GROUP BY user_id"""
 
@@ -109,7 +111,8 @@ USER_LEVEL_HISTORY_SQL = """
         SELECT *, level IS DISTINCT FROM lag(level) OVER (PARTITION BY user_id ORDER BY ts, arrival_id) AS changed
         FROM activity_log WHERE user_id IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
     numbered AS (
-        SELECT *, CAST(count_if(changed) OVER (PARTITION BY user_id ORDER BY ts, arrival_id) AS INT) AS version FROM marked)
+        SELECT *, CAST(count_if(changed) OVER (PARTITION BY user_id ORDER BY ts, arrival_id) AS INT) AS version
+        FROM marked)
     SELECT user_id, version, level, min(ts) AS valid_from,
            lead(min(ts)) OVER (PARTITION BY user_id ORDER BY version) AS valid_to,
            valid_to IS NULL AS is_current, count(*) AS events
@@ -129,7 +132,8 @@ ARTISTS_KEYED_SQL = f"""
 SONGS_INSERT_IGNORE_SQL = f"""
     SELECT * FROM stored_songs UNION ALL SELECT * FROM ({SONGS_KEYED_SQL}) ANTI JOIN stored_songs USING (song_id)"""
 ARTISTS_INSERT_IGNORE_SQL = f"""
-    SELECT * FROM stored_artists UNION ALL SELECT * FROM ({ARTISTS_KEYED_SQL}) ANTI JOIN stored_artists USING (artist_id)"""
+    SELECT * FROM stored_artists UNION ALL SELECT * FROM ({ARTISTS_KEYED_SQL}) ANTI JOIN stored_artists
+      USING (artist_id)"""
 
 TIME_KEYED_SQL = f"SELECT DISTINCT ts AS start_time, {_calendar(UTC_TIME, 'isodow({}) - 1')} FROM {plays_sql('ts')}"
 TIME_DISTINCT_SQL = f"""
@@ -137,7 +141,8 @@ TIME_DISTINCT_SQL = f"""
 TIME_FROM_FACT_SQL = f"SELECT start_time, {_calendar('start_time', 'dayofweek({})')} FROM stored_plays"
 
 CATALOG_CONFORM_SQL = f"""
-    SELECT * EXCLUDE (given), given > len(list_filter([duration, latitude, longitude], lambda x: x IS NOT NULL)) AS overflow
+    SELECT * EXCLUDE (given), given > len(list_filter([duration, latitude, longitude], lambda x: x IS NOT NULL))
+           AS overflow
     FROM (SELECT record_id, song_id,
                  {decimal_sql("c.duration", 10, 4)} AS duration,
                  {decimal_sql("artist_latitude", 10, 2)} AS latitude,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -25,10 +26,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
-    def glob(self, pattern: str) -> list[str]:
-        """The entries that match a pattern, sorted."""
+    def glob(self, pattern: str, limit: int | None = None) -> list[str]:
+        """The entries that match a pattern, or any `limit` of them, sorted."""
         found = self._fs.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in found)
+        return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in islice(found, limit))
 
     def touch(self, name: str) -> None:
         """Create an empty file, and the folders above it."""

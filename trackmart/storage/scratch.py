@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trackmart.storage.files import OwnFolder
 from trackmart.storage.table import Table, TableSpec
@@ -73,7 +73,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning aggregates over all rows that the same pass computes."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return written, observation.get
+    """`materialize`, also returning aggregates over the written rows.
+
+    They come from a second, narrow read. An `Observation` would save it, but waits forever if a busy cluster drops the
+    listener event that carries it.
+    """
+    written = materialize(rows)
+    return written, written.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()

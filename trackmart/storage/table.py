@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.functions.sql_text import sql_literal, sql_name
 from trackmart.storage.files import Folder, OwnFolder, escape_glob
@@ -130,19 +129,19 @@ class Table:
             self.replace(rows)
             return
         folder = current[0].folder
-        written = Observation()
-        rows = self._laid_out(rows).observe(written, F.collect_set(F.col(column).cast("string")).alias("dates"))
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self._home.path(folder), "overwrite", column)
-        for day in sorted({day.isoformat() for day in dates}.difference(written.get["dates"])):
-            partition = f"{folder}/{column}={day}"
-            if self._home.glob(partition):
-                self._no_rows().drop(column).write.mode("overwrite").parquet(self._home.path(partition))
+        # Spark names its files afresh in each write, so a date that keeps an old file was not overwritten.
+        old_files = [name for day in dates for name in self._home.glob(f"{folder}/{column}={day}/part-*", limit=1)]
+        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._home.path(folder), "overwrite", column)
+        for name in old_files:
+            if self._home.glob(name):
+                self._no_rows().drop(column).write.parquet(self._home.path(name.rpartition("/")[0]), "overwrite")
         self._published()
 
     def dates(self) -> list[date]:
         """The dates for which a partitioned table has a folder."""
-        pattern = f"{self.spec.partition_by}=????-??-??"
-        return [date.fromisoformat(name[-10:]) for write in self._current() for name in self._home.glob(f"{write.folder}/{pattern}")]
+        partitions = Folder(self.spark, self.data_folder()).glob(f"{self.spec.partition_by}=????-??-??")
+        return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as one folder of well-sized files."""

@@ -8,9 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.functions.sql_text import sql_literal, sql_name
+from trackmart.session import literal_rows
 from trackmart.storage.files import Folder
 from trackmart.storage.table import MARKER_PATTERN, Table, TableSpec
 
+_DESCRIPTION = {
+    "table_name": "string",
+    "position": "int",
+    "column_name": "string",
+    "data_type": "string",
+    "row_count": "bigint",
+}
+
 
 def _catalog_details(spark: SparkSession, identifier: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {identifier}").collect()}
@@ -88,11 +97,7 @@ class Warehouse:
 
     def describe(self) -> DataFrame:
         """One row per column of each table in the namespace, as the catalog reports it, with the table's size."""
-        reports = [
-            self.spark.createDataFrame(
-                [], "table_name string, position int, column_name string, data_type string, row_count bigint"
-            ).limit(0)
-        ]
+        reports = [literal_rows(self.spark, [], _DESCRIPTION)]
         for name in sorted(self._published_names()):
             rows = self.spark.table(self._identifier(name))
             columns = ", ".join(

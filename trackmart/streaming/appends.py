@@ -30,7 +30,9 @@ LIVE_SONGPLAYS = TableSpec(
     },
     key=("arrival_id",),
 )
-DISTINCT_EVENTS = TableSpec("distinct_events", {**schemas.EVENT_COLUMNS, "event_date": "date"}, partition_by="event_date")
+DISTINCT_EVENTS = TableSpec(
+    "distinct_events", {**schemas.EVENT_COLUMNS, "event_date": "date"}, partition_by="event_date"
+)
 
 
 def _append_once(load_no: int, *outputs: tuple[Table, DataFrame]) -> None:
@@ -48,9 +50,9 @@ class LogIngest(StreamJob):
         self.rejects = warehouse.table(schemas.EVENT_QUARANTINE)
 
     def watch(self, log_folder: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        """Start on the `.json` files that are in a folder tree or land there."""
-        options = {"pathGlobFilter": f"*{JSON_SUFFIX}", "recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-        text = self.spark.readStream.options(**options).text(log_folder, lineSep="\n")
+        """Start on the `.json` files that are in a folder tree or land there, however old their timestamps."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+        text = reader.text(log_folder, lineSep="\n", pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True)
         return self.start(located_lines(text, Folder(self.spark, log_folder)), interval)
 
     def process(self, batch: DataFrame, load_no: int) -> None:

@@ -11,10 +11,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.merge import last_per_key
 from trackmart.plans.serving import SONG_LISTENERS
 from trackmart.schemas import USERS
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import plays
 from trackmart.storage import Warehouse
 from trackmart.streaming.job import StreamJob

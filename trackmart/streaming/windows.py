@@ -8,10 +8,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.functions.times import DAY_MS, HOUR_MS, floor_to, utc_date, utc_time
+from trackmart.functions.numbers import floor_to
+from trackmart.functions.times import DAY_MS, HOUR_MS, utc_date, utc_time
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import DateRewrites
 from trackmart.operators.ordering import top_per_group
-from trackmart.sources.records import complete_rows
 from trackmart.star.events import IS_PLAY, SUBMIT_UPGRADE_PAGE, TRACK, UPGRADE_PAGE, plays
 from trackmart.storage import TableSpec, Warehouse, materialize_measured
 from trackmart.streaming.job import StreamJob
@@ -135,7 +136,7 @@ class UpgradeAttribution(PeriodView):
     PARTS = TableSpec("upgrade_steps", {"period": "bigint", "user_id": "bigint", "ts": "bigint", "is_view": "boolean"})
     VIEW = TableSpec(
         "upgrades",
-        {"user_id": "bigint", "submit_ts": "bigint", "views": "bigint", "last_view_ts": "bigint", "submit_date": "date"},
+        {**dict.fromkeys(("user_id", "submit_ts", "views", "last_view_ts"), "bigint"), "submit_date": "date"},
         partition_by="submit_date",
     )
     period_ms = DAY_MS
@@ -153,7 +154,9 @@ class UpgradeAttribution(PeriodView):
         end of the one before, and a marker in each of the two reads off a running count.
         """
         markers = parts.distinct().selectExpr(
-            "*", f"explode(if(is_view, array(ts), array(ts, ts - {self.lookback_ms}))) AS at", "if(is_view, ts, NULL) AS view_ts"
+            "*",
+            f"explode(if(is_view, array(ts), array(ts, ts - {self.lookback_ms}))) AS at",
+            "if(is_view, ts, NULL) AS view_ts",
         )
         slot = Window.partitionBy("user_id", floor_to(F.col("at"), self.lookback_ms))
         in_own_slot = F.col("at") == F.col("ts")
@@ -177,7 +180,7 @@ class ListeningSpells(StreamJob):
 
     SPELLS = TableSpec(
         "listening_spells",
-        {"user_id": "bigint", "start_ts": "bigint", "end_ts": "bigint", "events": "bigint", "plays": "bigint", "end_date": "date"},
+        {**dict.fromkeys(("user_id", "start_ts", "end_ts", "events", "plays"), "bigint"), "end_date": "date"},
         partition_by="end_date",
     )
     gap_ms = HALF_HOUR_MS
@@ -185,10 +188,12 @@ class ListeningSpells(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.spells = warehouse.table(self.SPELLS)
+        self._rewrites = DateRewrites(self.spells)
 
     def process(self, batch: DataFrame, load_no: int) -> None:
         # The events of one slot are closer than the gap. So a user has at most 48 pieces a day, however active.
-        slots = complete_rows(batch, ["user_id", "ts"]).groupBy("user_id", floor_to(F.col("ts"), self.gap_ms).alias("slot"))
+        slot = floor_to(F.col("ts"), self.gap_ms).alias("slot")
+        slots = complete_rows(batch, ["user_id", "ts"]).groupBy("user_id", slot)
         pieces, found = materialize_measured(
             slots.agg(
                 F.expr("min(ts) AS start_ts"),
@@ -199,7 +204,7 @@ class ListeningSpells(StreamJob):
             earliest=utc_date(F.min("start_ts") - self.gap_ms),
         )
         dates = [day for day in self.spells.dates() if found["earliest"] and day >= found["earliest"]]
-        DateRewrites(self.spells).apply(load_no, dates, lambda stored: self._merged(pieces.unionByName(stored.drop("end_date"))))
+        self._rewrites.apply(load_no, dates, lambda stored: self._merged(pieces.unionByName(stored.drop("end_date"))))
 
     def result(self) -> DataFrame:
         return self.spells.read().drop("end_date")
