@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # The jobs are tiny, so the JVM and Spark do best by compiling quickly and only once.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

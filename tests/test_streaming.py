@@ -30,6 +30,7 @@ def test_batches_may_be_out_of_order_empty_or_offered_twice(spark, warehouse, aw
     events = read_table(spark, awkward_dir, "activity_log")
     for load_no, share in ((1, 2), (2, None), (3, 0), (3, 0), (4, 1)):
         job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
+        job.batches_per_compaction = 3
         job.process(events.where("false" if share is None else f"pmod(hash(arrival_id), 3) = {share}"), load_no)
     assert_matches_sql(job.result(), statement, awkward_dir)
 

@@ -40,6 +40,12 @@ def utc_date(millis: Column) -> Column:
     return utc_time(millis).cast("date")
 
 
+def partition_date(millis: Column) -> Column:
+    """The UTC date for laying out a table. Times from a broken clock share the first or last date of a sane range."""
+    first, last = epoch_ms(date(1970, 1, 1)), epoch_ms(date(2099, 12, 31))
+    return utc_date(F.when(millis < first, first).when(millis > last, last).otherwise(millis))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a date's week."""
     return F.date_sub(day, F.weekday(day))
@@ -65,9 +71,9 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def is_one_of(column: str, dates: Iterable[date]) -> Column:
+def is_one_of(column: str, dates: Iterable[date | str]) -> Column:
     """A filter on a date column that lets Spark skip the partitions and files of all other dates."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 

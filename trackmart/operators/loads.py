@@ -87,12 +87,12 @@ class DateRewrites:
         entry = Folder(self.table.spark, self._journal.data_folder())
         if self._journal.is_written and not entry.glob(self._COPIED):
             journal = self._journal.read()
-            dates = [day for (day,) in journal.where("_date_only").select(self._date).collect()]
+            dates = [day for (day,) in journal.where("_date_only").selectExpr(f"string({self._date})").collect()]
             self.table.replace_partitions(journal.where("_date_only IS NULL"), dates)
             entry.touch(self._COPIED)
         return max(self.table.last_load, self._journal.last_load)
 
-    def apply(self, load_no: int, dates: Sequence[date], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    def apply(self, load_no: int, dates: Sequence[date | str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `dates` with `rewrite(those rows)`, unless this load is already in."""
         if load_no <= self.recover():
             return

@@ -64,7 +64,7 @@ ORIGIN_COLUMNS = {"file_path": "string", "line_no": "bigint"}
 LOAD_ORDER = tuple(ORIGIN_COLUMNS)
 
 STAGING_EVENTS = TableSpec("staging_events", {**ORIGIN_COLUMNS, **EVENT_COLUMNS})
-STAGING_SONGS = TableSpec("staging_songs", {**ORIGIN_COLUMNS, **CATALOG_COLUMNS})
+STAGING_SONGS = TableSpec("staging_songs", {**ORIGIN_COLUMNS, **CATALOG_COLUMNS}, packed=True)
 STAGING_CSV_EVENTS = TableSpec("staging_csv_events", {**ORIGIN_COLUMNS, **columns_of(CSV_FIELDS)})
 
 QUARANTINE = TableSpec(

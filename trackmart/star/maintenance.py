@@ -99,7 +99,8 @@ def add_to_daily_plays(warehouse: Warehouse, load_id: str, events: DataFrame) ->
     applied = summary.recover()
     if applied and not loads.read(as_of=applied).where(F.col("load_id") == load_id).isEmpty():
         return False
-    counts, touched = materialize_measured(daily_play_counts(events), dates=F.collect_set("play_date"))
+    # As text, because a broken clock can give a year that Python's dates cannot hold.
+    counts, touched = materialize_measured(daily_play_counts(events), dates=F.expr("collect_set(string(play_date))"))
 
     def merged(stored: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("plays", "paid_plays", "late_plays")]

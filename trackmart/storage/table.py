@@ -7,7 +7,7 @@ which counts once a marker file is in it. The table is the marked folders of the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -28,7 +28,8 @@ class TableSpec:
     `columns` maps names to Spark SQL types. A write fails if a `required` column holds a null. `key` names the
     columns that should identify a row; merges use it, and `trackmart.quality.constraints` checks it together with
     `max_text_bytes`. `partition_by` names a date column that splits the table into folders. `cluster_by` orders
-    rows across and within files, so that a lookup on its leading columns skips nearly all of them.
+    rows across and within files, so that a lookup on its leading columns skips nearly all of them. `packed` gathers
+    rows that come from many small tasks into few, well-sized files.
     """
 
     name: str
@@ -38,6 +39,7 @@ class TableSpec:
     max_text_bytes: int | None = None
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    packed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -115,7 +117,7 @@ class Table:
         for folder in self._own_versions.keys() & set(self.superseded()):
             self._own_versions.pop(folder).remove()
 
-    def replace_partitions(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | str] = ()) -> None:
         """Overwrite the dates that occur in `rows`, and empty those of `dates` that do not.
 
         Other dates are not touched. A stop can leave these dates incomplete until the call is repeated, so `rows`
@@ -143,10 +145,14 @@ class Table:
         partitions = Folder(self.spark, self.data_folder()).glob(f"{self.spec.partition_by}=????-??-??")
         return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
 
-    def compact(self) -> None:
-        """Rewrite the small files of many appends as one folder of well-sized files."""
-        rows = self.read()
-        self.replace(rows if self.spec.partition_by or self.spec.cluster_by else rows.hint("rebalance"))
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Rewrite the small files of many appends as one folder of well-sized files, sorted by `order` if given."""
+        rows, spec = self.read(), self.spec
+        if order:
+            rows = rows.orderBy(*order)
+        elif not (spec.partition_by or spec.cluster_by or spec.packed):
+            rows = rows.hint("rebalance")
+        self.replace(rows)
 
     def clear(self) -> None:
         """Empty the table and start its load numbers afresh."""
@@ -199,7 +205,7 @@ class Table:
         if spec.cluster_by:
             order = [*partition, *spec.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition:
+        elif partition or spec.packed:
             rows = rows.hint("rebalance", *partition)
         return rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackmart import schemas
-from trackmart.functions.times import is_one_of, utc_date, utc_time
+from trackmart.functions.times import is_one_of, partition_date, utc_time
 from trackmart.session import run_together
 from trackmart.sources.json_records import parse_json
 from trackmart.sources.lines import located_lines, number_lines
@@ -105,7 +105,7 @@ class ResendFilter(StreamJob):
         self.events = warehouse.table(DISTINCT_EVENTS)
 
     def process(self, batch: DataFrame, load_no: int) -> None:
-        dated = batch.withColumn("event_date", utc_date(F.col("ts"))).select(*DISTINCT_EVENTS.columns)
+        dated = batch.withColumn("event_date", partition_date(F.col("ts"))).select(*DISTINCT_EVENTS.columns)
         new = dated.distinct().alias("new")
         if self.events.is_written:
             dates = dated.agg(F.collect_set("event_date")).first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.numbers import floor_to
-from trackmart.functions.times import DAY_MS, HOUR_MS, utc_date, utc_time
+from trackmart.functions.times import DAY_MS, HOUR_MS, partition_date, utc_time
 from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import DateRewrites
 from trackmart.operators.ordering import top_per_group
@@ -24,13 +24,14 @@ class PeriodView(StreamJob):
     """A table of results per period, of which each batch recomputes only the periods that it affects.
 
     A batch is reduced to `parts`, which are appended under its number. The result for a period is made from the parts
-    of the periods at the offsets `reach` from it. Both tables have `period`, its start in epoch milliseconds.
+    of the periods at the offsets `reach` from it. A `period` is named by its start in epoch milliseconds.
     """
 
     PARTS: TableSpec
     VIEW: TableSpec
     period_ms: int
     reach: Iterable[int] = (0,)
+    batches_per_compaction = 200
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -58,6 +59,8 @@ class PeriodView(StreamJob):
             self.view.replace_partitions(fresh)
         else:
             self.view.replace(self.view.read().where(~_in_periods(affected)).unionByName(fresh))
+        if load_no % self.batches_per_compaction == 0:
+            self.parts.compact(order=list(self.PARTS.columns))
 
     def result(self) -> DataFrame:
         return self.view.read().drop("period", self.VIEW.partition_by or "period")
@@ -168,7 +171,7 @@ class UpgradeAttribution(PeriodView):
         halves = markers.withColumns({"views": in_lookback(F.count("view_ts")), "last": in_lookback(F.max("view_ts"))})
         submits = halves.where("NOT is_view").groupBy("period", "user_id", F.col("ts").alias("submit_ts"))
         linked = submits.agg(F.expr("sum(views) AS views"), F.expr("max(last) AS last_view_ts"))
-        return linked.withColumn("submit_date", utc_date(F.col("submit_ts")))
+        return linked.withColumn("submit_date", partition_date(F.col("submit_ts")))
 
 
 class ListeningSpells(StreamJob):
@@ -201,7 +204,7 @@ class ListeningSpells(StreamJob):
                 F.expr("count(*) AS events"),
                 F.expr(f"count_if({IS_PLAY}) AS plays"),
             ).drop("slot"),
-            earliest=utc_date(F.min("start_ts") - self.gap_ms),
+            earliest=partition_date(F.min("start_ts") - self.gap_ms),
         )
         dates = [day for day in self.spells.dates() if found["earliest"] and day >= found["earliest"]]
         self._rewrites.apply(load_no, dates, lambda stored: self._merged(pieces.unionByName(stored.drop("end_date"))))
@@ -219,4 +222,4 @@ class ListeningSpells(StreamJob):
             F.expr("max(end_ts) AS end_ts"),
             F.expr("sum(events) AS events"),
             F.expr("sum(plays) AS plays"),
-        ).withColumn("end_date", utc_date(F.col("end_ts")))
+        ).withColumn("end_date", partition_date(F.col("end_ts")))
