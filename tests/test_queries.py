@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 from trackmart.registry import all_queries
 
 QUERIES = all_queries()
-# What a cluster does with large tables: nothing is small enough to broadcast or to merge into one partition.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+DATA_DIRS = ("sample_dir", "awkward_dir", "empty_dir")
 
 
 def statement_of(name: str) -> str | None:
@@ -20,24 +20,39 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
 
 
-STATED = [name for name in QUERIES if statement_of(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement_of(name), sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_data_spread_over_partitions(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, statement_of(name), empty_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if statement_of(name):
+        assert_matches_sql(result, statement_of(name), data_dir)
     else:
         assert result.count() == (31 if name == "warehouse_reset" else 0)
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session that plans as for large tables: nothing is broadcast or merged into one partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, as_if_large):
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(max_workers=4), {}
+    for case in cases:
+        name, data = case["name"], case["data"]
+        session = as_if_large if data == "awkward_dir" else spark
+        started[name, data] = pool.submit(check, session, name, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [(name, data) for name in QUERIES for data in DATA_DIRS if statement_of(name) or data == "empty_dir"],
+)
+def test_query(checks, name, data):
+    checks[name, data].result()

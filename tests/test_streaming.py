@@ -35,6 +35,23 @@ def test_batches_may_be_out_of_order_empty_or_offered_twice(spark, warehouse, aw
     assert_matches_sql(job.result(), statement, awkward_dir)
 
 
+@pytest.mark.parametrize("job_class", [upserts.UserLevels, upserts.SongListeners])
+def test_a_large_table_collects_changes_before_it_is_rewritten(spark, warehouse, awkward_dir, job_class):
+    static_tables, statement = JOBS[job_class]
+    job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
+    job.small_table_bytes, job.pending_share = 0, 100
+    events = read_table(spark, awkward_dir, "activity_log")
+    for share in range(3):
+        job.process(events.where(f"pmod(hash(arrival_id), 3) = {share}"), share + 1)
+    assert job.table.read().count() > job.result().count()
+    assert_matches_sql(job.result(), statement, awkward_dir)
+
+    job.pending_share = 0.2
+    job.process(events.limit(0), 4)
+    assert job.table.read().count() == job.result().count()
+    assert_matches_sql(job.result(), statement, awkward_dir)
+
+
 def test_files_are_ingested_once_across_a_crash_in_mid_batch(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     folder, append = unpack(awkward_dir, "log_lines", tmp_path / "logs"), Table.append
 

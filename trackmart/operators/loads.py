@@ -80,7 +80,7 @@ class DateRewrites:
         self._date = table.spec.partition_by
         # Besides the new rows, the journal has a row per date, so that it also tells which dates end up empty.
         spec = TableSpec("journal", {**table.spec.columns, "_date_only": "boolean"})
-        self._journal = Table(table.spark, f"{table.location}/journal", spec)
+        self._journal = Table(table.spark, f"{table.location}_journal", spec)
 
     def recover(self) -> int:
         """Finish an interrupted load, and return the number of the last one."""

@@ -60,14 +60,15 @@ def read_lines(
             lineSep="\n",
             pathGlobFilter=f"*{escape_glob(suffix)}",
             recursiveFileLookup=True,
-        ).where(f"_metadata.file_size {'<=' if whole_files else '>'} {whole_file_bytes}")
+        )
         return text.where(path.between(*between)) if between else text
 
-    lines = _split_contents(scan(True).select(path.alias("file_path"), F.col("value").alias("content")))
+    files, is_large = scan(True), F.col("_metadata.file_size") > whole_file_bytes
+    lines = _split_contents(files.where(~is_large).select(path.alias("file_path"), F.col("value").alias("content")))
     lines = lines.withColumn("line", _without_return("line"))
-    large = scan(False)
-    if not large.isEmpty():
-        lines = lines.union(number_lines(located_lines(large, folder)))
+    # Filters on file metadata apply while a scan is planned, so this test opens no file and lists none again.
+    if files.where(is_large).rdd.getNumPartitions():
+        lines = lines.union(number_lines(located_lines(scan(False).where(is_large), folder)))
     return lines
 
 

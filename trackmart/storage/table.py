@@ -140,10 +140,9 @@ class Table:
                 self._no_rows().drop(column).write.parquet(self._home.path(name.rpartition("/")[0]), "overwrite")
         self._published()
 
-    def dates(self) -> list[date]:
-        """The dates for which a partitioned table has a folder."""
-        partitions = Folder(self.spark, self.data_folder()).glob(f"{self.spec.partition_by}=????-??-??")
-        return [date.fromisoformat(name.partition("=")[2]) for name in partitions]
+    def load_sizes(self) -> list[int]:
+        """The bytes of each write that makes up the table: the last replacement, then the appends since."""
+        return [Folder(self.spark, self._home.path(write.folder)).size() for write in self._current()]
 
     def compact(self, order: Sequence[str] = ()) -> None:
         """Rewrite the small files of many appends as one folder of well-sized files, sorted by `order` if given."""

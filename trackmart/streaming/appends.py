@@ -106,13 +106,11 @@ class ResendFilter(StreamJob):
 
     def process(self, batch: DataFrame, load_no: int) -> None:
         dated = batch.withColumn("event_date", partition_date(F.col("ts"))).select(*DISTINCT_EVENTS.columns)
-        new = dated.distinct().alias("new")
-        if self.events.is_written:
-            dates = dated.agg(F.collect_set("event_date")).first()[0]
-            seen = self.events.read().where(is_one_of("event_date", dates) | F.isnull("event_date")).alias("seen")
-            same = " AND ".join(f"new.{name} <=> seen.{name}" for name in schemas.EVENT_COLUMNS)
-            new = new.join(seen, F.expr(same), "left_anti")
-        self.events.append(new)
+        dates = dated.agg(F.collect_set("event_date")).first()[0] if self.events.is_written else []
+        seen = self.events.read().where(is_one_of("event_date", dates) | F.isnull("event_date"))
+        # One aggregation drops both the copies within the batch and the events that are stored already.
+        both = dated.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
+        self.events.append(both.groupBy(*dated.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new"))
 
     def result(self) -> DataFrame:
         return self.events.read().drop("event_date")

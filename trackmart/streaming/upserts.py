@@ -6,6 +6,7 @@ gives the same table whatever the order of the batches, and however often one is
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,51 +17,80 @@ from trackmart.operators.merge import last_per_key
 from trackmart.plans.serving import SONG_LISTENERS
 from trackmart.schemas import USERS
 from trackmart.star.events import plays
-from trackmart.storage import Warehouse
+from trackmart.storage import TableSpec, Warehouse
 from trackmart.streaming.job import StreamJob
 
 _MOMENT = "struct<ts: bigint, arrival_id: bigint>"
-LIVE_USERS = replace(USERS, name="live_users", columns={**USERS.columns, "named_at": _MOMENT, "level_at": _MOMENT})
-LIVE_SONG_LISTENERS = replace(
-    SONG_LISTENERS, name="live_song_title", columns={**SONG_LISTENERS.columns, "arrival_id": "bigint"}
-)
 
 
-class UserLevels(StreamJob):
+class KeyedUpsert(StreamJob):
+    """Upserts each batch into a table, at a cost that follows the batches rather than the table.
+
+    A small table is rewritten by every batch. A large one has the changes appended until they reach a share of its
+    size, and is rewritten only then. Meanwhile `result` merges them as it reads; a filter on the key still reaches
+    the files.
+    """
+
+    TABLE: TableSpec
+    small_table_bytes = 1 << 30
+    pending_share = 0.2
+    pending_batches = 100
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.table = warehouse.table(self.TABLE)
+
+    @abstractmethod
+    def changes(self, events: DataFrame) -> DataFrame:
+        """What events say about keys, in the table's columns."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+
+    def process(self, batch: DataFrame, load_no: int) -> None:
+        merged, *pending = self.table.load_sizes() or [0]
+        is_due = sum(pending) >= self.pending_share * merged or len(pending) >= self.pending_batches
+        if is_due or merged <= self.small_table_bytes:
+            self.table.replace(self.merge(self.changes(batch).unionByName(self.table.read())))
+        else:
+            self.table.append(self.merge(self.changes(batch)))
+
+    def result(self) -> DataFrame:
+        return self.merge(self.table.read()) if len(self.table.load_sizes()) > 1 else self.table.read()
+
+
+class UserLevels(KeyedUpsert):
     """Keeps the users dimension current by event time, so that a late play never undoes a newer level."""
 
+    TABLE = replace(USERS, name="live_users", columns={**USERS.columns, "named_at": _MOMENT, "level_at": _MOMENT})
+
     def __init__(self, warehouse: Warehouse, stored_users: DataFrame):
         super().__init__(warehouse)
-        self.users = warehouse.table(LIVE_USERS)
-        if not self.users.is_written:
+        if not self.table.is_written:
             # Nulls sort first, so stored rows count as older than any play.
-            self.users.replace(stored_users.selectExpr("*", "(NULL, NULL) AS named_at", "(NULL, NULL) AS level_at"))
+            self.table.replace(stored_users.selectExpr("*", "(NULL, NULL) AS named_at", "(NULL, NULL) AS level_at"))
 
-    def process(self, batch: DataFrame, load_no: int) -> None:
-        played = plays(batch, "user_id", "ts").selectExpr(
-            *USERS.columns, "(ts, arrival_id) AS named_at", "(ts, arrival_id) AS level_at"
-        )
-        merged = played.unionByName(self.users.read()).groupBy("user_id").agg(
-            F.expr("min((named_at, first_name, last_name, gender)) AS earliest"),
-            F.expr("max((level_at, level)) AS latest"),
-        )
-        self.users.replace(merged.select("user_id", "earliest.*", "latest.*"))
+    def changes(self, events: DataFrame) -> DataFrame:
+        played = plays(events, "user_id", "ts")
+        return played.selectExpr(*USERS.columns, "(ts, arrival_id) AS named_at", "(ts, arrival_id) AS level_at")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        earliest = F.expr("min((named_at, first_name, last_name, gender)) AS earliest")
+        latest = F.expr("max((level_at, level)) AS latest")
+        return rows.groupBy("user_id").agg(earliest, latest).select("user_id", "earliest.*", "latest.*")
 
     def result(self) -> DataFrame:
-        return self.users.read().selectExpr(*USERS.columns, "level_at.ts AS level_ts")
+        return super().result().selectExpr(*USERS.columns, "level_at.ts AS level_ts")
 
 
-class SongListeners(StreamJob):
+class SongListeners(KeyedUpsert):
     """Keeps the lookup table of listeners per title current, the row that arrived last winning."""
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.listeners = warehouse.table(LIVE_SONG_LISTENERS)
+    TABLE = replace(SONG_LISTENERS, name="live_song_title", columns={**SONG_LISTENERS.columns, "arrival_id": "bigint"})
 
-    def process(self, batch: DataFrame, load_no: int) -> None:
-        spec = self.listeners.spec
-        heard = complete_rows(batch.where("artist != ''"), spec.key).select(*spec.columns)
-        self.listeners.replace(last_per_key(heard.unionByName(self.listeners.read()), spec.key, ["arrival_id"]))
+    def changes(self, events: DataFrame) -> DataFrame:
+        return complete_rows(events.where("artist != ''"), self.TABLE.key).select(*self.TABLE.columns)
 
-    def result(self) -> DataFrame:
-        return self.listeners.read()
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.TABLE.key, ["arrival_id"])

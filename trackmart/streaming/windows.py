@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import DateRewrites
 from trackmart.operators.ordering import top_per_group
 from trackmart.star.events import IS_PLAY, SUBMIT_UPGRADE_PAGE, TRACK, UPGRADE_PAGE, plays
-from trackmart.storage import TableSpec, Warehouse, materialize_measured
+from trackmart.storage import TableSpec, Warehouse, materialize
 from trackmart.streaming.job import StreamJob
 
 HALF_HOUR_MS = HOUR_MS // 2
@@ -177,8 +178,8 @@ class UpgradeAttribution(PeriodView):
 class ListeningSpells(StreamJob):
     """Each user's spells of activity, separated by more than half an hour of silence.
 
-    The stored spells are the state. An event can only extend or join spells that end shortly before it or later, so
-    the table is split by end date and earlier dates stay untouched.
+    The stored spells are the state. They are split by end date, and a batch rewrites only the dates of the spells
+    that it adds or may extend.
     """
 
     SPELLS = TableSpec(
@@ -197,21 +198,29 @@ class ListeningSpells(StreamJob):
         # The events of one slot are closer than the gap. So a user has at most 48 pieces a day, however active.
         slot = floor_to(F.col("ts"), self.gap_ms).alias("slot")
         slots = complete_rows(batch, ["user_id", "ts"]).groupBy("user_id", slot)
-        pieces, found = materialize_measured(
-            slots.agg(
-                F.expr("min(ts) AS start_ts"),
-                F.expr("max(ts) AS end_ts"),
-                F.expr("count(*) AS events"),
-                F.expr(f"count_if({IS_PLAY}) AS plays"),
-            ).drop("slot"),
-            earliest=partition_date(F.min("start_ts") - self.gap_ms),
+        pieces = slots.agg(
+            F.expr("min(ts) AS start_ts"),
+            F.expr("max(ts) AS end_ts"),
+            F.expr("count(*) AS events"),
+            F.expr(f"count_if({IS_PLAY}) AS plays"),
         )
-        dates = [day for day in self.spells.dates() if found["earliest"] and day >= found["earliest"]]
-        self._rewrites.apply(load_no, dates, lambda stored: self._merged(pieces.unionByName(stored.drop("end_date"))))
+        pieces = materialize(pieces.drop("slot").withColumn("end_date", partition_date(F.col("end_ts"))))
+        self._rewrites.apply(load_no, self._dates_near(pieces), lambda stored: self._merged(pieces.unionByName(stored)))
 
     def result(self) -> DataFrame:
         return self.spells.read().drop("end_date")
 
+    def _dates_near(self, pieces: DataFrame) -> list[date]:
+        if not self.spells.is_written:
+            return []
+        spans = pieces.groupBy("user_id").agg(
+            (F.min("start_ts") - self.gap_ms).alias("earliest"), (F.max("end_ts") + self.gap_ms).alias("latest")
+        )
+        first_date = pieces.agg(partition_date(F.min("start_ts") - self.gap_ms)).scalar()
+        recent = self.spells.read().where(F.col("end_date") >= first_date)
+        near = recent.join(spans, "user_id").where("end_ts >= earliest AND start_ts <= latest")
+        return near.select("end_date").union(pieces.select("end_date")).agg(F.collect_set("end_date")).first()[0]
+
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("start_ts")
         reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
