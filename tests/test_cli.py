@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from trackmart import schemas
 from trackmart.cli import main
 from trackmart.registry import all_queries
@@ -37,6 +39,16 @@ def test_a_lookup_prints_its_answer(spark, sample_dir, tmp_path, capsys):
     assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]) == 2
 
 
+def test_staged_files_can_be_checked(spark, sample_dir, tmp_path, capsys):
+    target, checks = ["--warehouse", str(tmp_path)], tmp_path / "checks.json"
+    check = {"name": "has_songs", "sql": "SELECT count(*) > 0 FROM staging_songs", "expected": True}
+    checks.write_text(json.dumps([check]))
+    assert main(["check", str(checks), *target], spark) == 1
+    assert "has_songs gave false, expected true" in capsys.readouterr().err
+    assert main(["stage", "songs", table_path(sample_dir, "song_files"), *target], spark) == 0
+    assert main(["check", str(checks), *target], spark) == 0
+
+
 def test_bad_data_gives_a_message_and_a_failing_status(spark, sample_dir, tmp_path, capsys):
     logs, songs = table_path(sample_dir, "log_lines"), table_path(sample_dir, "song_files")
     config = tmp_path / "load.ini"

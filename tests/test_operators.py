@@ -118,6 +118,11 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"]))
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("per_task", [3, 1000])
 def test_salting_a_crowded_key_changes_no_row(spark, per_task):
     rows = spark.createDataFrame(list(enumerate([1, 1, 1, 2, 3, 4, None])), "row int, key int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import activity, unpack, write_files
+from tests.samples import activity, unpack, write_data_dir, write_files
 from tests.support import assert_matches_sql, rows_of
 from trackmart.functions.times import DAY_MS
 from trackmart.sources.dataset import read_table
@@ -81,3 +81,14 @@ def test_a_late_event_joins_two_spells_across_midnight(spark, warehouse):
     job.process(activity(spark, {"ts": DAY_MS, "page": "Home"}), 2)
     last = DAY_MS + 2 * gap + 1
     assert rows_of(job.result()) == [(1, DAY_MS - gap, DAY_MS + gap, 3, 2), (1, last, last, 1, 1)]
+
+
+@pytest.mark.parametrize("job_class", [appends.ResendFilter, windows.UpgradeAttribution, windows.ListeningSpells])
+def test_times_from_broken_clocks_are_kept(spark, warehouse, tmp_path, job_class):
+    times = [-(10**15), -DAY_MS, -1, 5, 17 * 10**14, 17 * 10**17]
+    steps = [(ts + offset, page) for offset, page in ((0, "Submit Upgrade"), (-6, "Upgrade")) for ts in times]
+    events = [{"arrival_id": n, "user_id": 1, "ts": ts, "page": page} for n, (ts, page) in enumerate(steps + steps[:1])]
+    data_dir, job = write_data_dir(tmp_path, activity_log=events), job_class(warehouse)
+    for load_no, batch in enumerate([(0, 4, 8), (1, 2, 3, 5), (6, 9, 10, 12), (7, 11)], start=1):
+        job.process(read_table(spark, data_dir, "activity_log").where(f"arrival_id IN {batch}"), load_no)
+    assert_matches_sql(job.result(), JOBS[job_class][1], data_dir)

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from trackmart import schemas
 from trackmart.errors import DataError
 from trackmart.plans import dated, keyed, serving, staged
 from trackmart.plans.reset import LAYOUTS, reset_warehouse
+from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.registry import all_queries
 from trackmart.session import build_session
-from trackmart.storage import Warehouse
+from trackmart.sources import staging
+from trackmart.sources.csv_records import CsvFormat
+from trackmart.storage import Warehouse, materialize, temporary_steps
 from trackmart.streaming.appends import LogIngest
 
 _LOCATIONS = {
@@ -24,6 +30,11 @@ _LOCATIONS = {
     "csv": "folder of daily CSV files, or a .parquet archive of one",
     "warehouse": "folder of the tables",
 }
+_STAGED_KINDS = {
+    "logs": (schemas.STAGING_EVENTS, schemas.LOG_FIELDS),
+    "songs": (schemas.STAGING_SONGS, schemas.SONG_FIELDS),
+    "csv": (schemas.STAGING_CSV_EVENTS, schemas.CSV_FIELDS),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -68,7 +79,7 @@ def _serving(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a question from the lookup tables."""
-    tables = serving.ServingTables(spark, args.warehouse, args.namespace)
+    tables = serving.ServingTables.at(spark, args.warehouse, args.namespace)
     if args.item:
         answer = tables.session_item(*args.item)
     else:
@@ -78,7 +89,32 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tear_down(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the three lookup tables."""
-    serving.ServingTables(spark, args.warehouse, args.namespace).tear_down()
+    serving.ServingTables.at(spark, args.warehouse, args.namespace).tear_down()
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append one kind of input files to its staging table, and their bad records to the quarantine."""
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    spec, fields = _STAGED_KINDS[args.kind]
+    tables = warehouse.table(spec), warehouse.table(schemas.QUARANTINE)
+    if args.kind == "csv":
+        csv_format = CsvFormat(args.delimiter, args.quote, args.header_lines)
+        staging.stage_csv(args.folder, fields, *tables, csv_format, args.strict)
+    elif args.paths_file:
+        staging.stage_json_by_paths(args.folder, args.paths_file, *tables, args.strict)
+    else:
+        staging.stage_json(args.folder, fields, *tables, args.strict)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL checks against a star schema, print the report, and fail if any check does."""
+    checks = [Check(**check) for check in json.loads(Path(args.checks).read_text(encoding="utf-8"))]
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = {spec.name: warehouse.table(spec).read() for specs in LAYOUTS[args.layout] for spec in specs}
+    with temporary_steps():
+        report = materialize(run_checks(spark, checks, tables, value_type="string"))
+        report.show(len(checks), truncate=False)
+        enforce_checks(report)
 
 
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +173,20 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--playlist", nargs=2, type=int, metavar=("USER", "SESSION"))
     question.add_argument("--listeners", metavar="TITLE")
 
+    options = command("stage", _stage, "warehouse")
+    options.add_argument("kind", choices=_STAGED_KINDS)
+    options.add_argument("folder", help="folder of the files, or a .parquet archive of one")
+    options.add_argument("--paths-file", help="JSON-paths file; by default, keys are matched by name")
+    options.add_argument("--delimiter", default=CsvFormat.delimiter)
+    options.add_argument("--quote", default=CsvFormat.quote)
+    options.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
+    options.add_argument("--strict", action="store_true", help="fail on any bad record")
+
+    options = command("check", _check)
+    options.add_argument("checks", help="JSON file with a list of objects that have name, sql and expected")
+    options.add_argument("--warehouse", required=True, help=_LOCATIONS["warehouse"])
+    options.add_argument("--layout", choices=LAYOUTS, default="keyed")
+
     options = command("reset", _reset, "warehouse")
     options.add_argument("--layout", choices=LAYOUTS, default="keyed")
     options.add_argument("--with-staging", action="store_true")

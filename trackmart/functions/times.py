@@ -40,10 +40,15 @@ def utc_date(millis: Column) -> Column:
     return utc_time(millis).cast("date")
 
 
-def partition_date(millis: Column) -> Column:
-    """The UTC date for laying out a table. Times from a broken clock share the first or last date of a sane range."""
+def plausible_time(millis: Column) -> Column:
+    """Epoch milliseconds, with those from a broken clock moved to the nearer end of the years 1970 to 2099."""
     first, last = epoch_ms(date(1970, 1, 1)), epoch_ms(date(2099, 12, 31))
-    return utc_date(F.when(millis < first, first).when(millis > last, last).otherwise(millis))
+    return F.when(millis < first, first).when(millis > last, last).otherwise(millis)
+
+
+def partition_date(millis: Column) -> Column:
+    """The UTC date for laying out a table, so that broken clocks cannot create partitions without end."""
+    return utc_date(plausible_time(millis))
 
 
 def week_start(day: Column) -> Column:

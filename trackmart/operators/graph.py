@@ -20,10 +20,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        links, remaining = materialize_measured(
-            links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), count=F.count("*")
-        )
-        if not remaining["count"]:
+        ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links = materialize(ordered.distinct())
+        if links.isEmpty():
             break
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = f"min(struct(xxhash64({len(merges)}, neighbour), neighbour)).neighbour AS label"

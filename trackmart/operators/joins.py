@@ -16,9 +16,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle. A lookup
     that was just aggregated by the join keys reuses that partitioning, which silently rules the split out. Joining
     on a hash of the keys as well brings the shuffle back, and lets the sort compare numbers before texts.
-
-    The key columns must have the same types on both sides.
     """
+    differing = [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]
+    if differing:
+        raise TypeError(f"the keys {differing} need the same type on both sides, or their hashes would differ")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

@@ -130,7 +130,7 @@ def serving_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serving_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> serving.ServingTables:
-    tables = serving.ServingTables(spark, scratch_folder(spark, "serving"))
+    tables = serving.ServingTables(Warehouse(spark, scratch_folder(spark, "serving")))
     tables.load(table_path(data_dir, "csv_lines"), (spec,))
     return tables
 

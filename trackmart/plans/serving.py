@@ -84,12 +84,17 @@ def heard(events: DataFrame) -> DataFrame:
 
 
 class ServingTables:
-    """The three lookup tables at a location, published in a namespace that by default is named after it."""
+    """The three lookup tables in a warehouse."""
 
-    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
-        self.spark = spark
-        namespace = namespace or f"serving_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-        self.warehouse = Warehouse(spark, location, namespace)
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, namespace: str | None = None) -> ServingTables:
+        """The tables at a location, published in a namespace that by default is named after it."""
+        default = f"serving_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+        return cls(Warehouse(spark, location, namespace or default))
 
     @temporary_steps()
     def load(self, csv_folder: str, tables: tuple[TableSpec, ...] = TABLES) -> None:
@@ -140,7 +145,7 @@ class ServingLoad(NamedTuple):
 
 def load(spark: SparkSession, csv_folder: str, location: str, namespace: str | None = None) -> ServingLoad:
     """Write a new compact CSV below `location`, and load the three tables there."""
-    tables = ServingTables(spark, location, namespace)
+    tables = ServingTables.at(spark, location, namespace)
     compact_csv = f"{tables.warehouse.location}/compact_csv/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
 
     def export() -> int:

@@ -88,13 +88,13 @@ def _problem(field: str, raw_value: str, reason: str) -> str:
 def _problems(fields: Sequence[Field], is_bad: dict[int, str]) -> str:
     cases = f"""WHEN _texts IS NULL THEN array({_problem("'*'", "line", "'malformed'")})"""
     if is_bad:
-        judged = ", ".join(
+        checked = ", ".join(
             f"named_struct('source', {sql_literal(fields[index].source)}, 'type', '{fields[index].type}', "
             f"'text', _texts[{index}], 'is_bad', {condition})"
             for index, condition in sorted(is_bad.items())
         )
         reason = f"""if(_f.type = 'string', 'too_long', {misfit_reason_sql("_f.text", "_f.type != 'double'")})"""
         problem = _problem("_f.source", "_f.text", reason)
-        listed = f"transform(filter(array({judged}), _f -> _f.is_bad), _f -> {problem})"
+        listed = f"transform(filter(array({checked}), _f -> _f.is_bad), _f -> {problem})"
         cases += f" WHEN {' OR '.join(is_bad.values())} THEN {listed}"
     return f"CASE {cases} END"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.numbers import floor_to
-from trackmart.functions.times import DAY_MS, HOUR_MS, partition_date, utc_time
+from trackmart.functions.times import DAY_MS, HOUR_MS, partition_date, plausible_time, utc_time
 from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import DateRewrites
 from trackmart.operators.ordering import top_per_group
@@ -47,9 +47,13 @@ class PeriodView(StreamJob):
     def combine(self, parts: DataFrame) -> DataFrame:
         """The results for all periods that the parts bear on."""
 
+    def period_of(self, ts: Column) -> Column:
+        """The period of an event time."""
+        return floor_to(ts, self.period_ms)
+
     def process(self, batch: DataFrame, load_no: int) -> None:
         if self.parts.last_load < load_no:
-            timed = batch.where("ts IS NOT NULL").withColumn("period", floor_to(F.col("ts"), self.period_ms))
+            timed = batch.where("ts IS NOT NULL").withColumn("period", self.period_of(F.col("ts")))
             # Sorted, so that Parquet statistics let later batches skip the periods that they do not need.
             self.parts.append(self.reduce(timed).sortWithinPartitions("period"), load_no)
         touched = self.parts.read(since=load_no).agg(F.collect_set("period")).first()[0]
@@ -147,6 +151,10 @@ class UpgradeAttribution(PeriodView):
     reach = (-1, 0)
     lookback_ms = HALF_HOUR_MS
 
+    def period_of(self, ts: Column) -> Column:
+        """A period must be a whole partition of the result, because it is overwritten as one."""
+        return super().period_of(plausible_time(ts))
+
     def reduce(self, events: DataFrame) -> DataFrame:
         steps = events.where(F.col("page").isin(UPGRADE_PAGE, SUBMIT_UPGRADE_PAGE)).where("user_id IS NOT NULL")
         return steps.select("period", "user_id", "ts", (F.col("page") == UPGRADE_PAGE).alias("is_view")).distinct()
