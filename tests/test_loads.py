@@ -73,10 +73,10 @@ def test_keyed_load_fills_every_table(spark, folders, tmp_path):
 def test_keyed_load_resumes_wherever_it_stopped(spark, folders, tmp_path, monkeypatch, failing_table, failing_load):
     location, append = str(tmp_path / "stopped"), Table.append
 
-    def append_or_stop(table, rows, load_no=None):
+    def append_or_stop(table, rows, load_no, *audit):
         if (table.spec.name, load_no) == (failing_table, failing_load):
             raise ConnectionError
-        append(table, rows, load_no)
+        append(table, rows, load_no, *audit)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "append", append_or_stop)
@@ -108,7 +108,7 @@ def test_keyed_load_commits_nothing_with_a_repeated_key(spark, folders, tmp_path
     monkeypatch.setattr(keyed, "new_keys", lambda stored, rows, key, order: rows)
     with pytest.raises(ConstraintError, match="unique_key"):
         keyed.load(spark, location=str(tmp_path / "star"), **folders)
-    assert keyed.KeyedStar(Warehouse(spark, str(tmp_path / "star"))).read(schemas.SONGS).count() == 0
+    assert not Warehouse(spark, str(tmp_path / "star")).table(schemas.SONGS).is_written
 
 
 def test_keyed_load_reads_folders_like_archives(spark, awkward_dir, tmp_path):

@@ -84,12 +84,9 @@ class DateRewrites:
 
     def recover(self) -> int:
         """Finish an interrupted load, and return the number of the last one."""
-        entry = Folder(self.table.spark, self._journal.data_folder())
-        if self._journal.is_written and not entry.glob(self._COPIED):
-            journal = self._journal.read()
-            dates = [day for (day,) in journal.where("_date_only").selectExpr(f"string({self._date})").collect()]
-            self.table.replace_partitions(journal.where("_date_only IS NULL"), dates)
-            entry.touch(self._COPIED)
+        if self._journal.is_written and not self._entry().glob(self._COPIED):
+            listed = self._journal.read().where("_date_only").selectExpr(f"string({self._date})")
+            self._copy([day for (day,) in listed.collect()])
         return max(self.table.last_load, self._journal.last_load)
 
     def apply(self, load_no: int, dates: Sequence[date | str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
@@ -103,4 +100,11 @@ class DateRewrites:
         columns = {self._date: "date", "_date_only": "boolean"}
         listed = literal_rows(self.table.spark, [(day, True) for day in dates], columns)
         self._journal.replace(rows.unionByName(listed, allowMissingColumns=True), load_no)
-        self.recover()
+        self._copy(dates)
+
+    def _entry(self) -> Folder:
+        return Folder(self.table.spark, self._journal.data_folder())
+
+    def _copy(self, dates: Sequence[date | str]) -> None:
+        self.table.replace_partitions(self._journal.read().where("_date_only IS NULL"), dates)
+        self._entry().touch(self._COPIED)

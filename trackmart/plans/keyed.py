@@ -132,16 +132,17 @@ class KeyedStar:
 
     def _commit(self, batch: _Batch, *outputs: tuple[TableSpec, Callable[[], DataFrame]]) -> None:
         def write(spec: TableSpec, rows: Callable[[], DataFrame]) -> None:
-            table = self._tables[spec.name]
-            (table.replace if spec is USERS else table.append)(rows(), batch.load_no)
-            if spec.key:
-                keys = table.read(as_of=batch.load_no, since=batch.load_no).select(*spec.required)
-                enforce_constraints(check_constraints(keys, spec), unique_keys=True)
+            table, audit = self._tables[spec.name], partial(_refuse_bad_keys, spec) if spec.key else None
+            (table.replace if spec is USERS else table.append)(rows(), batch.load_no, audit)
 
         run_together(self.spark, *(partial(write, spec, rows) for spec, rows in outputs))
         self._tables[batch.ledger.name].append(batch.files, batch.load_no)
 
 
+def _refuse_bad_keys(spec: TableSpec, rows: DataFrame) -> None:
+    enforce_constraints(check_constraints(rows.select(*spec.required), spec), unique_keys=True)
+
+
 def load(
     spark: SparkSession,
     song_folder: str,

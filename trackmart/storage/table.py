@@ -7,7 +7,7 @@ which counts once a marker file is in it. The table is the marked folders of the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -20,6 +20,8 @@ from trackmart.storage.files import Folder, OwnFolder, escape_glob
 MARKER = "_COMPLETE"
 MARKER_PATTERN = f"v[0-9]*/load=[0-9]*/{MARKER}"
 
+Audit = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -60,7 +62,8 @@ class Table:
     """A table at a location, with one writer at a time. It reads as empty until something is written.
 
     A job that can be restarted passes its own rising `load_no` with each write. Repeating a write under the same
-    number replaces the earlier attempt, and `read(as_of=...)` hides the loads after a given number.
+    number replaces the earlier attempt, and `read(as_of=...)` hides the loads after a given number. An `audit` sees
+    a write's rows before they join the table, and refuses them by raising.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
@@ -83,36 +86,34 @@ class Table:
     def read(self, as_of: int | None = None, since: int = 0) -> DataFrame:
         """The table's rows, optionally as they were after load `as_of`, or only those written `since` a load."""
         writes = [write for write in self._current(as_of) if write.load_no >= since]
-        folders = [escape_glob(self._home.path(write.folder)) for write in writes]
-        if not folders:
-            return self._no_rows()
-        rows = self.spark.read.schema(self.spec.ddl).parquet(*folders)
-        return rows.selectExpr(*map(sql_name, self.spec.columns)) if self.spec.partition_by else rows
+        return self._rows_of(writes) if writes else self._no_rows()
 
-    def append(self, rows: DataFrame, load_no: int | None = None) -> None:
+    def append(self, rows: DataFrame, load_no: int | None = None, audit: Audit | None = None) -> None:
         """Add rows without touching stored files.
 
         A table split by date keeps to one folder, so there the rows appear as Spark commits them, and loads cannot
-        be numbered.
+        be numbered or audited.
         """
         current = self._current()
         latest = max(current, default=_Write(0, 0))
-        if load_no is not None and (self.spec.partition_by or (latest.version and load_no <= current[0].load_no)):
+        if self.spec.partition_by and (load_no is not None or audit):
+            raise ValueError(f"table {self.spec.name} is split by date, so its appends cannot be numbered or audited")
+        if load_no is not None and latest.version and load_no <= current[0].load_no:
             raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
         if self.spec.partition_by and current:
             self._laid_out(rows).write.parquet(self._home.path(latest.folder), "append", self.spec.partition_by)
             self._published()
         else:
-            self._write(rows, _Write(latest.version, latest.load_no + 1 if load_no is None else load_no))
+            self._write(rows, _Write(latest.version, latest.load_no + 1 if load_no is None else load_no), audit)
 
-    def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
+    def replace(self, rows: DataFrame, load_no: int | None = None, audit: Audit | None = None) -> None:
         """Swap in new contents, which may be computed from the old. The old stay readable throughout.
 
         Superseded versions that this object wrote are removed, so that a stream does not keep a copy per batch.
         """
         write = _Write(self._unused_version(), self.last_load if load_no is None else load_no)
         version = OwnFolder(self.spark, self._home.path(f"v{write.version}"))
-        self._write(rows, write)
+        self._write(rows, write, audit)
         self._own_versions[version.location] = version
         for folder in self._own_versions.keys() & set(self.superseded()):
             self._own_versions.pop(folder).remove()
@@ -188,12 +189,19 @@ class Table:
     def _unused_version(self) -> int:
         return 1 + max((int(folder[1:]) for folder in self._home.glob("v[0-9]*")), default=0)
 
+    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
+        folders = [escape_glob(self._home.path(write.folder)) for write in writes]
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*folders)
+        return rows.selectExpr(*map(sql_name, self.spec.columns)) if self.spec.partition_by else rows
+
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {data_type}) AS {sql_name(name)}" for name, data_type in self.spec.columns.items()]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, write: _Write) -> None:
+    def _write(self, rows: DataFrame, write: _Write, audit: Audit | None) -> None:
         self._laid_out(rows).write.parquet(self._home.path(write.folder), "overwrite", self.spec.partition_by)
+        if audit:
+            audit(self._rows_of([write]))
         self._home.touch(f"{write.folder}/{MARKER}")
         self._published()
 
