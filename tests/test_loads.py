@@ -163,6 +163,12 @@ def test_a_backfill_equals_single_runs_in_any_order_with_stops_and_repeats(spark
     assert tables["artists"][0][3] == -90
 
 
+def test_the_accounts_show_a_run_that_stopped_before_its_facts(spark, config):
+    dated.run(spark, config, DAYS[0], stop_after="fact")
+    accounts = dated.row_accounts(dated.run(spark, config, DAYS[1], stop_after="stage"))
+    assert rows_of(accounts) == [(DAYS[0], 1, 0, 2, 0, 3, 1), (DAYS[1], 0, 0, 2, 1, 0, -1)]
+
+
 def test_a_date_whose_files_are_gone_ends_up_empty_and_others_stay_untouched(spark, config, tmp_path):
     songplays = dated.backfill(spark, config, DAYS[0], DAYS[2]).table(dated.SONGPLAYS)
     other_files = {path for path in songplays.read().inputFiles() if str(DAYS[0]) not in path}

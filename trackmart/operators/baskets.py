@@ -144,9 +144,10 @@ def _best_through_giants(baskets: _Baskets, count: int, block_size: int) -> Data
     in_giants = baskets.items.where(f"bit_count(mask) >= {baskets.min_support}").select("id", "mask")
     deputies = materialize(top_per_group(in_giants, ["mask"], ["id"], count + 1))
     members = deputies.selectExpr("id", "mask", f"explode(sequence(0, {baskets.giants - 1})) AS giant")
-    members = members.where("bit_get(mask, giant) = 1").drop("mask")
+    members = members.where("bit_get(mask, giant) = 1")
     large = large_groups(members.groupBy("giant").agg(F.count("*").alias("size")), block_size)
-    pairs = _both_ways(shared_groups(members, ["giant"], large).where(f"shared >= {baskets.min_support}"))
+    often_enough = f"bit_count(a_mask & b_mask) >= {baskets.min_support}"
+    pairs = _both_ways(shared_groups(members, ["giant"], large, often_enough))
 
     firsts = deputies.where("position = 1").select("id", "mask")
     with_itself = firsts.selectExpr("mask", "id AS other_id", "bigint(bit_count(mask)) AS shared")

@@ -29,7 +29,7 @@ from trackmart.sources.lines import matching_prefix, read_lines
 from trackmart.sources.records import bad_records, incomplete_rows, valid_records
 from trackmart.sources.staging import JSON_SUFFIX
 from trackmart.star import dimensions, facts
-from trackmart.star.events import plays
+from trackmart.star.events import IS_PLAY, plays
 from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
 
 _log = logging.getLogger(__name__)
@@ -104,6 +104,25 @@ def backfill(
     return job.warehouse
 
 
+def row_accounts(warehouse: Warehouse) -> DataFrame:
+    """Where each date's records ended up, counted from the written tables.
+
+    `extra_fact_rows` is what matching several catalog records added. Below zero, plays were lost, as after a run that
+    stopped before its fact step.
+    """
+    tables = (STAGING_EVENTS, EVENT_QUARANTINE, SONGPLAYS)
+    staged, quarantined, songplays = (warehouse.table(spec).read() for spec in tables)
+    is_incomplete = "array_contains(problems.reason, 'missing')"
+    outcomes = (
+        staged.selectExpr("ds", f"if({IS_PLAY}, 'staged_plays', 'other_events') AS outcome")
+        .union(quarantined.selectExpr("ds", f"if({is_incomplete}, 'incomplete_plays', 'rejected_records')"))
+        .union(songplays.selectExpr("ds", "'fact_rows'"))
+    )
+    names = ("rejected_records", "other_events", "staged_plays", "incomplete_plays", "fact_rows")
+    counts = outcomes.groupBy("ds").agg(*(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in names))
+    return counts.withColumn("extra_fact_rows", F.expr("fact_rows - (staged_plays - incomplete_plays)"))
+
+
 def dated_lines(spark: SparkSession, folder: str, template: str, dates: Sequence[date], suffix: str = "") -> DataFrame:
     """The lines of the dates' files, each with the `ds` of its file, whatever day its event is from."""
     date_of = {template.format(ds=day): day for day in dates}

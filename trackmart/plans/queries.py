@@ -91,6 +91,13 @@ def dated_star_backfill(
     return dated.backfill(spark, _dated_config(spark, data_dir), first, last).table(dated.SONGPLAYS).read()
 
 
+def dated_load_accounts(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
+) -> DataFrame:
+    """For each loaded date, how many records were rejected or staged, and how many fact rows its plays became."""
+    return dated.row_accounts(dated.backfill(spark, _dated_config(spark, data_dir), first, last, stop_after="fact"))
+
+
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and sizes of a warehouse's tables after it was filled with the stored dimensions and then reset."""
     namespace, location = f"star_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from trackmart.schemas import CSV_FIELDS, LOG_FIELDS, SONG_FIELDS, Field
 from trackmart.sources.sql import (
     FIRST_SONG_RECORDS_SQL,
+    LOG_RECORDS,
     STAGE_LOG_FILES_SQL,
     STAGE_SONG_FILES_SQL,
     csv_records_sql,
@@ -46,14 +47,17 @@ def _short_texts(fields: tuple[Field, ...]) -> str:
     return " AND ".join(f"coalesce(strlen({field.column}), 0) <= 256" for field in fields if field.type == "string")
 
 
+def _with_dates(records: str, first: str, last: str) -> str:
+    return f"""({records}) e
+        JOIN (SELECT CAST(day AS DATE) AS ds FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(day))
+          ON starts_with(file_path, strftime(ds, 'log_data/%Y/%m/%Y-%m-%d-events'))"""
+
+
 def _dated_events(first: str, last: str) -> str:
     return f"""
         SELECT ds, e.* REPLACE ({decimal_sql("trunc(length)", 18, 0)} AS length,
                                 {decimal_sql("trunc(registration)", 18, 0)} AS registration)
-        FROM ({STAGE_LOG_FILES_SQL}) e
-        JOIN (SELECT CAST(day AS DATE) AS ds FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(day))
-          ON starts_with(file_path, strftime(ds, 'log_data/%Y/%m/%Y-%m-%d-events'))
-        WHERE {_short_texts(LOG_FIELDS)}"""
+        FROM {_with_dates(STAGE_LOG_FILES_SQL, first, last)} WHERE {_short_texts(LOG_FIELDS)}"""
 
 
 def _dated_tables(first: str, last: str) -> str:
@@ -72,6 +76,16 @@ STAGE_DATED_LOGS_SQL = _dated_events("2024-12-02", "2025-01-12")
 DATED_STAR_RUN_SQL = f"{_dated_tables('2024-12-31', '2024-12-31')} SELECT * FROM songplays"
 DATED_STAR_BACKFILL_SQL = f"{_dated_tables('2024-12-02', '2025-01-12')} SELECT * FROM songplays"
 
+DATED_LOAD_ACCOUNTS_SQL = f"""{_dated_tables("2024-12-02", "2025-01-12")}
+    SELECT ds, records - staged AS rejected_records, staged - staged_plays AS other_events, staged_plays,
+           staged_plays - complete AS incomplete_plays, fact_rows, fact_rows - complete AS extra_fact_rows
+    FROM (SELECT *, (SELECT count(*) FROM staging_events WHERE ds = d.ds) AS staged,
+                 (SELECT count(*) FROM staging_events WHERE ds = d.ds AND page = 'NextSong') AS staged_plays,
+                 (SELECT count(*) FROM plays WHERE ds = d.ds) AS complete,
+                 (SELECT count(*) FROM songplays WHERE ds = d.ds) AS fact_rows
+          FROM (SELECT ds, count(*) AS records FROM {_with_dates(LOG_RECORDS, "2024-12-02", "2025-01-12")}
+                GROUP BY ds) d)"""
+
 DATED_STAR_RETRY_SQL = f"""{_dated_tables("2024-12-30", "2024-12-31")}
     SELECT 'staging_events' AS table_name, count(*) AS row_count FROM staging_events
     UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs

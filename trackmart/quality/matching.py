@@ -12,8 +12,10 @@ from trackmart.functions.sql_text import sql_literal
 from trackmart.functions.text import fold
 from trackmart.operators.filters import complete_rows
 from trackmart.operators.joins import lookup_join
+from trackmart.operators.merge import last_per_key
 from trackmart.star.events import TRACK, plays
 from trackmart.star.facts import STORED_DECIMALS
+from trackmart.storage import TableSpec
 
 _PLAYED = (*TRACK, "length")
 
@@ -86,3 +88,21 @@ def orphan_keys(link: str, referring: DataFrame, dimension: DataFrame, column: s
     return used.join(dimension.select(column), column, "left_anti").selectExpr(
         f"{sql_literal(link)} AS link", f"string({column}) AS missing_key", "count AS referring_rows"
     )
+
+
+def stale_values(stored: DataFrame, offered: DataFrame, spec: TableSpec, order: str) -> DataFrame:
+    """Each stored value that the latest offered row of its key contradicts, with both values as text."""
+    (key,) = spec.key
+    columns = [name for name in spec.columns if name != key]
+    latest = last_per_key(offered.select(*spec.columns, order), spec.key, [order])
+    cells = ", ".join(f"{sql_literal(name)}, string(stored.{name}), string(latest.{name})" for name in columns)
+    return (
+        stored.alias("stored")
+        .join(latest.alias("latest"), key)
+        .selectExpr(
+            f"{sql_literal(spec.name)} AS table_name",
+            f"string({key}) AS key",
+            f"stack({len(columns)}, {cells}) AS (column_name, stored_value, latest_value)",
+        )
+        .where("stored_value IS DISTINCT FROM latest_value")
+    )

@@ -157,6 +157,21 @@ def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, conflicts)
 
 
+def stale_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension values that the latest staged row contradicts: what first-wins loads leave out of date."""
+    events, catalog = _tables(spark, data_dir, "activity_log", "song_catalog").values()
+    offers = (
+        (schemas.USERS, plays(events), "arrival_id"),
+        (schemas.SONGS, dimensions.song_columns(catalog, "record_id"), "record_id"),
+        (schemas.ARTISTS, dimensions.artist_columns(catalog, "record_id"), "record_id"),
+    )
+    reports = []
+    for spec, rows, order in offers:
+        stored = read_table(spark, data_dir, f"stored_{spec.name}")
+        reports.append(matching.stale_values(stored, dimensions.typed_for(spec, rows), spec, order))
+    return reduce(DataFrame.union, reports)
+
+
 def hash_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed fact ids that several plays would share, telling re-sent events from different plays."""
     return deliveries.id_collisions(read_table(spark, data_dir, "activity_log"))

@@ -5,7 +5,16 @@ from __future__ import annotations
 from trackmart.schemas import EVENT_COLUMNS, LOG_FIELDS
 from trackmart.sources import sql as files
 from trackmart.sources.dataset import TYPED_TABLES
-from trackmart.star.sql import PLAY_HASH, SAME_TRACK, UTC_DATE, UTC_SECOND, decimal_sql, plays_sql
+from trackmart.star.sql import (
+    ARTIST_COLUMNS,
+    PLAY_HASH,
+    SAME_TRACK,
+    SONG_COLUMNS,
+    UTC_DATE,
+    UTC_SECOND,
+    decimal_sql,
+    plays_sql,
+)
 
 
 def fold_sql(text: str) -> str:
@@ -165,6 +174,21 @@ CATALOG_KEY_CONFLICTS_SQL = _UNION(
     for column in columns
 )
 
+STALE_DIMENSION_VALUES_SQL = _UNION(
+    f"""SELECT '{entity}s' AS table_name, CAST({entity}_id AS VARCHAR) AS key, '{column}' AS column_name,
+               CAST(s.{column} AS VARCHAR) AS stored_value, CAST(l.{column} AS VARCHAR) AS latest_value
+        FROM stored_{entity}s s
+        JOIN (SELECT {columns} FROM {source}
+              QUALIFY row_number() OVER (PARTITION BY {entity}_id ORDER BY {order} DESC) = 1) l USING ({entity}_id)
+        WHERE s.{column} IS DISTINCT FROM l.{column}"""
+    for entity, columns, source, order in (
+        ("user", "*", plays_sql(), "arrival_id"),
+        ("song", SONG_COLUMNS, "song_catalog", "record_id"),
+        ("artist", ARTIST_COLUMNS, "song_catalog", "record_id"),
+    )
+    for column in list(TYPED_TABLES[f"stored_{entity}s"].columns)[1:]
+)
+
 HASH_ID_COLLISIONS_SQL = f"""
     SELECT {PLAY_HASH} AS songplay_id, session_id, {UTC_SECOND} AS start_time, count(*) AS plays,
            count(DISTINCT (user_id, ts, item_in_session, artist, song, length)) AS distinct_plays

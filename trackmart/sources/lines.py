@@ -122,11 +122,11 @@ def _archive_lines(
         # The common prefix reaches the Parquet scan, where it skips the row groups of other dates.
         archive = archive.where(F.col("file_path").startswith(commonprefix(list(prefixes))))
         archive = archive.where(matching_prefix(F.col("file_path"), prefixes).isNotNull())
+    lines = _split_contents(archive) if "content" in archive.columns else archive.select("file_path", "line_no", "line")
     size, cores = Folder(spark, location).size(), spark.sparkContext.defaultParallelism
     if 2 * _ARCHIVE_BYTES_PER_TASK <= size < cores * _NARROW_ARCHIVE_BYTES_PER_CORE:
-        origin = [name for name in ("file_path", "line_no") if name in archive.columns]
-        archive = archive.repartition(min(cores, size // _ARCHIVE_BYTES_PER_TASK), *origin)
-    return _split_contents(archive) if "content" in archive.columns else archive.select("file_path", "line_no", "line")
+        return lines.repartition(min(cores, size // _ARCHIVE_BYTES_PER_TASK), "file_path", "line_no")
+    return lines
 
 
 def matching_prefix(path: Column, prefixes: Sequence[str]) -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.functions.times import utc_date
+from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import DateRewrites
+from trackmart.operators.merge import first_per_key
 from trackmart.schemas import HASHED_SONGPLAYS
 from trackmart.session import literal_rows
 from trackmart.star.events import plays
@@ -78,6 +81,16 @@ def rematch(table: Table, catalog: DataFrame) -> None:
     table.replace(facts.where("song_id IS NOT NULL").unionByName(found))
 
 
+def add_missing_members(table: Table, referring: DataFrame, offered: DataFrame, order: Sequence[str]) -> None:
+    """Append a row for each key in `referring` that the dimension lacks, so that inner joins lose no fact.
+
+    It is the key's first offered row if there is one, and otherwise has nothing but the key.
+    """
+    key = list(table.spec.key)
+    missing = complete_rows(referring, key).select(*key).distinct().join(table.read(), key, "left_anti")
+    table.append(missing.join(first_per_key(offered, key, order), key, "left"))
+
+
 def daily_play_counts(events: DataFrame) -> DataFrame:
     """Plays per event date and artist, with how many were paid and how many were delivered late."""
     dated = plays(events, "ts", "artist").withColumn("play_date", utc_date(F.col("ts")))

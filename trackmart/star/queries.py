@@ -252,6 +252,15 @@ def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_wins(spark, data_dir, schemas.ARTISTS, dimensions.artist_columns, "stored_artists")
 
 
+def artists_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored artists dimension with a row added for every artist that stored plays or songs refer to in vain."""
+    table = scratch_table(spark, schemas.ARTISTS, read_table(spark, data_dir, "stored_artists"))
+    played, sung = (read_table(spark, data_dir, name).select("artist_id") for name in ("stored_plays", "stored_songs"))
+    offered = dimensions.artist_columns(read_table(spark, data_dir, "song_catalog"), "record_id")
+    maintenance.add_missing_members(table, played.union(sung), dimensions.typed_for(table.spec, offered), ["record_id"])
+    return table.read()
+
+
 def time_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time dimension keyed by millisecond after two loads, the second adding only unseen instants."""
     table = scratch_table(spark, schemas.TIME)

@@ -26,8 +26,8 @@ PLAY_HASH = f"md5(session_id || strftime({UTC_SECOND}, '%Y-%m-%d %H:%M:%S'))"
 FACT_DETAILS = "user_id, level, song_id, artist_id, session_id, location, user_agent"
 SAME_TRACK = "title = song AND artist_name = artist"
 
-_SONG = f"song_id, title, artist_id, year, {decimal_sql('duration', 10, 4)} AS duration"
-_ARTIST = f"""artist_id, artist_name AS name, artist_location AS location,
+SONG_COLUMNS = f"song_id, title, artist_id, year, {decimal_sql('duration', 10, 4)} AS duration"
+ARTIST_COLUMNS = f"""artist_id, artist_name AS name, artist_location AS location,
     {decimal_sql("artist_latitude", 10, 2)} AS latitude, {decimal_sql("artist_longitude", 10, 2)} AS longitude"""
 _STORED = "(SELECT s.*, name AS artist_name FROM stored_songs s JOIN stored_artists USING (artist_id))"
 
@@ -118,16 +118,17 @@ USER_LEVEL_HISTORY_SQL = """
            valid_to IS NULL AS is_current, count(*) AS events
     FROM numbered GROUP BY user_id, version, level"""
 
-SONGS_DISTINCT_SQL = f"SELECT {_SONG} FROM (SELECT DISTINCT * FROM ({CATALOG_SONGS_SQL})) WHERE song_id IS NOT NULL"
+SONGS_DISTINCT_SQL = f"""
+    SELECT {SONG_COLUMNS} FROM (SELECT DISTINCT * FROM ({CATALOG_SONGS_SQL})) WHERE song_id IS NOT NULL"""
 ARTISTS_DISTINCT_SQL = f"""
-    SELECT {_ARTIST} FROM (SELECT DISTINCT COLUMNS('artist_') FROM song_catalog) WHERE artist_id IS NOT NULL"""
+    SELECT {ARTIST_COLUMNS} FROM (SELECT DISTINCT COLUMNS('artist_') FROM song_catalog) WHERE artist_id IS NOT NULL"""
 ARTISTS_DIMENSION_APPEND_SQL = f"SELECT * FROM stored_artists UNION ALL {ARTISTS_DISTINCT_SQL}"
 
 SONGS_KEYED_SQL = f"""
-    SELECT {_SONG} FROM song_catalog WHERE song_id IS NOT NULL
+    SELECT {SONG_COLUMNS} FROM song_catalog WHERE song_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY record_id) = 1"""
 ARTISTS_KEYED_SQL = f"""
-    SELECT {_ARTIST} FROM song_catalog WHERE artist_id IS NOT NULL
+    SELECT {ARTIST_COLUMNS} FROM song_catalog WHERE artist_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY record_id) = 1"""
 SONGS_INSERT_IGNORE_SQL = f"""
     SELECT * FROM stored_songs UNION ALL SELECT * FROM ({SONGS_KEYED_SQL}) ANTI JOIN stored_songs USING (song_id)"""
@@ -135,6 +136,12 @@ ARTISTS_INSERT_IGNORE_SQL = f"""
     SELECT * FROM stored_artists UNION ALL SELECT * FROM ({ARTISTS_KEYED_SQL}) ANTI JOIN stored_artists
       USING (artist_id)"""
 
+ARTISTS_ADD_MISSING_SQL = f"""
+    SELECT * FROM stored_artists UNION ALL
+    SELECT * FROM (SELECT artist_id FROM stored_plays UNION SELECT artist_id FROM stored_songs)
+    ANTI JOIN stored_artists USING (artist_id) LEFT JOIN ({ARTISTS_KEYED_SQL}) USING (artist_id)
+    WHERE artist_id IS NOT NULL"""
+
 TIME_KEYED_SQL = f"SELECT DISTINCT ts AS start_time, {_calendar(UTC_TIME, 'isodow({}) - 1')} FROM {plays_sql('ts')}"
 TIME_DISTINCT_SQL = f"""
     SELECT DISTINCT {UTC_SECOND} AS start_time, {_calendar(UTC_SECOND, "dayofweek({})")} FROM {plays_sql("ts")}"""
