@@ -100,6 +100,7 @@ def backfill(
         "checks": (job.check_quality,),
     }
     for step in STEPS[: STEPS.index(stop_after) + 1]:
+        _log.info("step %s for %s to %s", step, first, last)
         run_together(spark, *(partial(_with_retries, task, config) for task in tasks[step]))
     return job.warehouse
 

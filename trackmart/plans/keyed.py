@@ -7,8 +7,10 @@ was stopped shows nothing, and the next start simply writes it again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ from trackmart.star import dimensions, facts
 from trackmart.star.events import plays
 from trackmart.storage import TableSpec, Warehouse, materialize, materialize_measured, temporary_steps
 
+_log = logging.getLogger(__name__)
+
 LOADED_SONG_FILES = TableSpec("loaded_song_files", {"file_path": "string"})
 LOADED_LOG_FILES = TableSpec("loaded_log_files", {"file_path": "string"})
 _CATALOG_TABLES = (SONGS, ARTISTS, SONG_QUARANTINE, LOADED_SONG_FILES)
@@ -70,12 +74,15 @@ class KeyedStar:
             raise ValueError("files_per_commit and max_commits must be at least 1")
         parse = partial(parse_json, fields=schemas.LOG_FIELDS)
         next_logs = partial(self._next_batch, LOADED_LOG_FILES, log_folder, parse, files_per_commit)
-        _, batch = run_together(self.spark, partial(self._load_catalog, song_folder), next_logs)
-        commits = 0
-        while batch:
-            self._load_logs(batch)
-            commits += 1
-            batch = None if batch.is_last or commits == max_commits else next_logs()
+        for commit in count(1):
+            with temporary_steps():
+                # The first logs are parsed while the catalog loads; only their matching has to wait for it.
+                catalog = [partial(self._load_catalog, song_folder)] if commit == 1 else []
+                batch, *_ = run_together(self.spark, next_logs, *catalog)
+                if batch:
+                    self._load_logs(batch)
+            if not batch or batch.is_last or commit == max_commits:
+                return
 
     def _load_catalog(self, song_folder: str) -> None:
         batch = self._next_batch(
@@ -126,6 +133,7 @@ class KeyedStar:
         )
         if not found["count"]:
             return None
+        _log.info("loading %(count)d files, from %(first)s to %(last)s", found)
         lines = read_lines(self.spark, location, JSON_SUFFIX, between=(found["first"], found["last"]))
         records = materialize(parse(lines.join(files, "file_path", "left_semi")))
         return _Batch(ledger, self._tables[ledger.name].last_load + 1, files, records, found["count"] != limit)
