@@ -83,6 +83,8 @@ def recommend(model: Warehouse, count: int = 10) -> DataFrame:
         .repartition(task_count(heard), "user_id", "start")
         .selectExpr("user_id", f"explode(sequence(start, least(last, start + {_PLACES_PER_ROW - 1}))) AS place")
     )
-    unheard = lookup_join(places, ranking, ["place"], "inner").join(heard, list(HEARD.key), "left_anti")
+    # Spark would take the places to be as few as the users that they come from, and might broadcast them.
+    walked = lookup_join(places, ranking.hint("merge"), ["place"], "inner")
+    unheard = walked.join(heard, list(HEARD.key), "left_anti")
     candidates = unheard.groupBy(*HEARD.key).agg(F.max("score").alias("score"))
     return top_per_group(candidates, ["user_id"], [F.desc("score"), *TRACK], count).select(*RECOMMENDATIONS.columns)

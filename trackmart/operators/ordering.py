@@ -65,7 +65,7 @@ def running_totals(
     Keys must not be null. Positions must be whole numbers, unique within a group, so that a slice holds at most
     `slice_width` rows.
     """
-    sliced = rows.withColumn("_slice", floor_to(F.col(position), slice_width))
+    sliced = materialize(rows).withColumn("_slice", floor_to(F.col(position), slice_width))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy(*keys, "_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     carried = carried.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})

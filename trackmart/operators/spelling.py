@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.operators.joins import task_count
+
 
 def within_one_edit(texts: DataFrame, known: DataFrame, scope: str, column: str) -> DataFrame:
     """Each distinct text with every known text of the same scope that is at most one edit away.
@@ -14,22 +16,24 @@ def within_one_edit(texts: DataFrame, known: DataFrame, scope: str, column: str)
     scope with each other. Only hashes are multiplied, and the real texts decide in the end.
     """
     known_column = f"known_{column}"
-    texts, known = (rows.select(scope, column).distinct() for rows in (texts, known))
-    identity = F.xxhash64(scope, column)
-    candidates = (
-        _deletions(texts.withColumn("id", identity), scope, column)
-        .join(_deletions(known.withColumn("id", identity), scope, column).toDF("known_id", "variant"), "variant")
-        .select("id", "known_id")
-        .distinct()
-    )
+    texts, known = (_distinct_with_id(rows, scope, column) for rows in (texts, known))
+    # Spark would take the deletions to be as small as the texts that they come from, and might broadcast them.
+    known_variants = _deletions(known, scope, column).toDF("known_id", "variant").hint("merge")
+    candidates = _deletions(texts, scope, column).join(known_variants, "variant").select("id", "known_id").distinct()
+    distance = F.when(F.col(column) == F.col(known_column), 0).otherwise(F.levenshtein(column, known_column, 1))
     return (
-        candidates.join(texts.withColumn("id", identity), "id")
-        .join(known.withColumn("known_id", identity).withColumnRenamed(column, known_column), ["known_id", scope])
-        .select(scope, column, known_column, F.levenshtein(column, known_column, 1).alias("distance"))
+        candidates.join(texts, "id")
+        .join(known.toDF(scope, known_column, "known_id"), ["known_id", scope])
+        .select(scope, column, known_column, distance.alias("distance"))
         .where("distance >= 0")
     )
 
 
+def _distinct_with_id(rows: DataFrame, scope: str, column: str) -> DataFrame:
+    distinct = rows.select(scope, column).distinct().withColumn("id", F.xxhash64(scope, column))
+    return distinct.repartition(task_count(rows), "id")
+
+
 def _deletions(texts: DataFrame, scope: str, column: str) -> DataFrame:
     """A hash of the text itself and of each different text that deleting one character gives."""
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 
 from trackmart.functions.sql_text import sql_literal, sql_name
 
+# The type in which the values of each column type are compared. Any other is compared by its text.
+_KINDS = {
+    **dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "bigint"),
+    **dict.fromkeys(("float", "double"), "double"),
+    **dict.fromkeys(("date", "timestamp_ntz"), "timestamp_ntz"),
+    "timestamp": "timestamp",
+    "binary": "binary",
+}
+
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     """Any few rows. There is no sort, so Spark stops reading as soon as it has them."""
@@ -39,40 +49,32 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty texts and the exact number of distinct values of each column of each table.
 
-    Every cell becomes a narrow row, so all columns of all tables share one scan each and one shuffle by value.
+    Each column is read once. Its cells are counted by value together with those of all other columns of its kind.
     """
     columns: list[tuple[str, str]] = []
-    cells = []
+    cells: dict[str, list[DataFrame]] = defaultdict(list)
     for table, rows in tables.items():
-        own = [_cell(index, *column) for index, column in enumerate(rows.dtypes, start=len(columns))]
-        cells.append(rows.selectExpr(f"inline(array({', '.join(own)})) AS (index, text, whole, fraction)"))
-        columns += [(table, name) for name in rows.columns]
-    values = reduce(DataFrame.union, cells).groupBy("index", "text", "whole", "fraction").count()
-    # A count of zero per column keeps the columns of empty tables in the result.
-    every_column = cells[0].sparkSession.range(len(columns), numPartitions=1)
-    values = values.union(every_column.selectExpr("int(id)", "NULL", "NULL", "NULL", "0L"))
+        kinds = {name: _KINDS.get(data_type, "string") for name, data_type in rows.dtypes}
+        for kind in sorted(set(kinds.values())):
+            names = [name for name in kinds if kinds[name] == kind]
+            values = ", ".join(f"CAST({sql_name(name)} AS {kind})" for name in names)
+            listed = rows.selectExpr(f"posexplode(array({values})) AS (index, value)")
+            cells[kind].append(listed.selectExpr(f"index + {len(columns)} AS index", "value"))
+            columns += [(table, name) for name in names]
 
-    is_null = "text IS NULL AND whole IS NULL AND fraction IS NULL"
-    totals = values.groupBy("index").agg(
+    # A count of zero per column keeps the columns of empty tables in the result.
+    spark = next(iter(tables.values())).sparkSession
+    counts = spark.range(len(columns), numPartitions=1).selectExpr("int(id)", "0L", "true", "false")
+    for kind, parts in cells.items():
+        per_value = reduce(DataFrame.union, parts).groupBy("index", "value").count()
+        is_empty = "value = ''" if kind == "string" else "false"
+        counts = counts.union(per_value.selectExpr("index", "count", "value IS NULL", is_empty))
+
+    totals = counts.toDF("index", "count", "is_null", "is_empty").groupBy("index").agg(
         F.expr("sum(count) AS row_count"),
-        F.expr(f"sum(if({is_null}, count, 0)) AS null_count"),
-        F.expr("sum(if(text = '', count, 0)) AS empty_count"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+        F.expr("sum(if(is_null, count, 0)) AS null_count"),
+        F.expr("sum(if(is_empty, count, 0)) AS empty_count"),
+        F.expr("count_if(NOT is_null) AS distinct_count"),
     )
     table_name, column_name = (f"array({', '.join(map(sql_literal, names))})[index]" for names in zip(*columns))
     return totals.selectExpr(f"{table_name} AS table_name", f"{column_name} AS column_name", *totals.columns[1:])
-
-
-def _cell(index: int, name: str, data_type: str) -> str:
-    """Common types keep a cheap form of their own; any other is compared by its text."""
-    column = sql_name(name)
-    text, whole, fraction = "NULL", "NULL", "NULL"
-    if data_type in ("tinyint", "smallint", "int", "bigint"):
-        whole = column
-    elif data_type == "date":
-        whole = f"unix_date({column})"
-    elif data_type in ("float", "double"):
-        fraction = column
-    else:
-        text = f"concat('x', hex({column}))" if data_type == "binary" else column
-    return f"named_struct('a', {index}, 'b', string({text}), 'c', bigint({whole}), 'd', double({fraction}))"
