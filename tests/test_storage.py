@@ -145,6 +145,13 @@ def test_reset_drops_tables_with_their_data_and_nothing_else(spark, tmp_path, na
     assert reset_warehouse(spark, namespace, str(location), with_staging=True).describe().count() == 31 + 20 + 12
 
 
+def test_reset_refuses_the_namespace_of_another_location(spark, tmp_path, namespace):
+    Warehouse(spark, str(tmp_path / "theirs"), namespace).table(NUMBERS).append(spark.range(1))
+    with pytest.raises(ValueError, match="belongs to .*theirs"):
+        reset_warehouse(spark, namespace, str(tmp_path / "ours"))
+    assert ids(spark.table(f"{namespace}.numbers")) == [0]
+
+
 def test_reset_empties_but_does_not_delete_tables_that_the_catalog_did_not_create(spark, tmp_path, namespace):
     Warehouse(spark, str(tmp_path)).table(NUMBERS).append(spark.range(3))
     adopted = Warehouse(spark, str(tmp_path), namespace).table(NUMBERS)

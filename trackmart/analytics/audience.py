@@ -75,11 +75,11 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     weeks = plays(events, "user_id", "ts").select("user_id", week_start(utc_date(F.col("ts"))).alias("week")).distinct()
     in_cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     active = materialize(in_cohorts.groupBy("cohort_week", "week").agg(F.expr("count(*) AS active_users")))
-    last_week = F.lit(active.agg(F.max("week")).first()[0]).cast("date")
-    every_week = active.where("week = cohort_week").select(
+    cohorts = active.where("week = cohort_week").withColumn("last_week", active.agg(F.max("week")).scalar())
+    every_week = cohorts.selectExpr(
         "cohort_week",
-        F.col("active_users").alias("cohort_users"),
-        F.posexplode(F.sequence("cohort_week", last_week, F.expr("INTERVAL 7 DAYS"))).alias("week_offset", "week"),
+        "active_users AS cohort_users",
+        "posexplode(sequence(cohort_week, last_week, INTERVAL 7 DAYS)) AS (week_offset, week)",
     )
     return (
         every_week.join(active, ["cohort_week", "week"], "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,11 @@ class Warehouse:
         self.location = self._home.location
         if namespace:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(namespace)} LOCATION {sql_literal(self.location)}")
+            # A mistyped namespace must not put another warehouse's tables within reach of a reset.
+            described = dict(spark.sql(f"DESCRIBE DATABASE {sql_name(namespace)}").collect())
+            found = Folder(spark, unquote(described["Location"])).location
+            if found != self.location:
+                raise ValueError(f"the namespace {namespace} belongs to {found}, not to {self.location}")
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it empty if it is new."""
