@@ -95,6 +95,7 @@ def test_text_fields_keep_the_json_text_of_other_values(spark):
         ("int", {"2.5": "not_whole", "1e-40": "not_whole", "2147483648": "out_of_range", "1e400": "out_of_range"}),
         ("int", {'" 8"': "not_a_number", '"8d"': "not_a_number", '"."': "not_a_number", "[8]": "not_a_number"}),
         ("bigint", {"9007199254740993.0": 2**53 + 1, "9223372036854775807": 2**63 - 1, "9.3e18": "out_of_range"}),
+        ("bigint", {'"1e2147483647"': "out_of_range", '"1e-99999999999"': "not_whole", '"-9.2e18"': -92 * 10**17}),
         ("double", {'"1.5"': 1.5, '".5"': 0.5, "1e3": 1000.0, '"NaN"': "not_a_number", "1e999": "out_of_range"}),
     ],
 )

@@ -16,13 +16,13 @@ from trackmart.functions.sql_text import let
 Rounding = Literal["half_up", "cut"]
 
 # A decimal number. The groups are its whole digits, its fraction digits and its exponent.
-_DECIMAL = r"r'\A[+-]?(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z'"
+_DECIMAL = r"r'\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\z'"
 _DIGITS = r"r'\A-?\d{1,18}\z'"
 _ZERO = r"r'\A[+-]?[0.]+(?:[eE]|\z)'"
 
 
 def _is_whole(text: str) -> str:
-    """Judged on the digits, so that no fraction is too small to be noticed."""
+    """Decided on the digits, so that no fraction is too small to be noticed."""
     whole, fraction, exponent = (f"regexp_extract({text}, {_DECIMAL}, {group})" for group in (1, 2, 3))
     decimals = f"length(trim(TRAILING '0' FROM concat({whole}, {fraction}))) - length({whole})"
     return f"({decimals} <= double(if({exponent} = '', '0', {exponent})))"
@@ -37,7 +37,7 @@ def double_sql(text: str) -> str:
 def bigint_sql(text: str) -> str:
     """SQL for the bigint that the SQL expression `text` spells in any way, such as `8.0` or `1.7E+3`, or null.
 
-    The common spellings are tried first. A double holds 15 digits exactly, so it can judge any text that short.
+    The common spellings are tried first. A double holds 15 digits exactly, so it can settle any text that short.
     """
     return f"""CASE
         WHEN {text} RLIKE {_DIGITS} THEN bigint({text})
@@ -45,6 +45,7 @@ def bigint_sql(text: str) -> str:
         WHEN length({text}) <= 15 AND double({text}) BETWEEN 1 AND 1e15
             THEN if(double({text}) % 1 = 0, bigint(double({text})), NULL)
         WHEN {text} RLIKE {_ZERO} THEN 0
+        WHEN abs(double({text})) > 1e19 THEN NULL
         WHEN {_is_whole(text)} THEN try_cast(try_cast({text} AS decimal(19, 0)) AS bigint)
     END"""
 
