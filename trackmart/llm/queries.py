@@ -2,18 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackmart.llm import repeats
+from trackmart.llm import chat, decontamination, language, licenses, packing, repeats, simhash, tokens, toxicity
 from trackmart.llm.documents import read_corpus_table
 
+COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
+REPEAT_BYTES = 100
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the quarter that is held out to measure the toxicity classifier."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_in_fold(2, 4))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, in ChatML, with the spans to train on."""
+    return chat.render(chat.collapse_snapshots(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read_corpus_table(spark, data_dir), benchmark)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it exceeds a short model's context."""
+    counted = tokens.count_tokens(read_corpus_table(spark, data_dir), COUNTING_TOKENIZER)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them. The rest are `held_out` to measure it."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, 3)
+    identified = language.identify_languages(docs, language.learn_prototypes(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity: `predicted` by one threshold for all, and `rejected` by that of its language."""
+    scored = toxicity.score_toxicity(read_corpus_table(spark, data_dir), toxicity_training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
+    grouped = simhash.group_near_duplicates(read_corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats 100 bytes or more of earlier text, and a checksum of what remains."""
-    return repeats.find_repeats(read_corpus_table(spark, data_dir), window=100).selectExpr(
+    """How much of each document repeats earlier text, and a checksum of what remains."""
+    return repeats.find_repeats(read_corpus_table(spark, data_dir), REPEAT_BYTES).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and a checksum of its token ids."""
+    pieces = packing.pack(read_corpus_table(spark, data_dir), PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
