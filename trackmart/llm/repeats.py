@@ -36,8 +36,16 @@ def find_repeats(docs: DataFrame, window: int = 100, task_records: int = RANGE_R
     A null text is empty, and a text shorter than the window has no spans. Every input row gives one row, so no rows
     give none. Rows that share an id count as separate documents in the order of their texts; null ids come last.
     """
-    found = _with_repeats(keyed(id_and_text(docs)), window, task_records)
-    return found.selectExpr("doc.doc_id", "bigint(coalesce(octet_length(doc.text), 0)) AS n_bytes", "spans", "kept")
+
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(b"".join, _between_spans(texts, spans)), pa.binary())
+
+    return _with_spans(keyed(id_and_text(docs)), window, task_records).select(
+        "doc.doc_id",
+        F.expr("bigint(coalesce(octet_length(doc.text), 0)) AS n_bytes"),
+        "spans",
+        arrow_column(kept, "binary", "doc.text", "spans").alias("kept"),
+    )
 
 
 def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -47,11 +55,13 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     Documents without spans, null and empty ones included, stay as they are.
     """
 
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in utf8(kept)], pa.string())
+    def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        decoded = ("".join(part.decode(errors="ignore") for part in parts) for parts in _between_spans(texts, spans))
+        return pa.array(decoded, pa.string())
 
-    found = _with_repeats(keyed(docs), window, RANGE_RECORDS)
-    found = found.select("doc", F.expr("size(spans) > 0 AS cut"), arrow_column(decoded, "string", "kept").alias("text"))
+    found = _with_spans(keyed(docs), window, RANGE_RECORDS).select(
+        "doc", F.expr("size(spans) > 0 AS cut"), arrow_column(kept, "string", "doc.text", "spans").alias("text")
+    )
     changed = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -59,7 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     return left.select(F.when(F.col("cut"), changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")
 
 
-def _with_repeats(docs: DataFrame, window: int, task_records: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, task_records: int) -> DataFrame:
     texts = docs.select("key", "doc.text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 2 * size // (window - anchor_width(window) + 2) // task_records + 1
@@ -74,9 +84,7 @@ def _with_repeats(docs: DataFrame, window: int, task_records: int) -> DataFrame:
             parcels = _later_windows(found).union(runs.where("repeated").select("bucket", "parcel"))
             spans = Stored(per_bucket(parcels, partial(_spans_by_text, window), _SPANS_BY_TEXT)).rows
 
-    spanned = docs.join(spans.hint("shuffle_hash"), "key", "left")
-    spanned = spanned.withColumn("spans", F.coalesce("spans", F.array()))
-    return spanned.withColumn("kept", arrow_column(_without_spans, "binary", "doc.text", "spans"))
+    return docs.join(spans.hint("shuffle_hash"), "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _joined(runs: np.ndarray, gap: int) -> np.ndarray:
@@ -175,11 +183,8 @@ def _spans_by_text(window: int, parcels: pa.Table) -> pa.Table:
     return pa.table({"key": runs["key"][bounds[:-1]], "spans": pa.ListArray.from_arrays(bounds, spans)})
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def kept() -> Iterator[bytes]:
-        for rows in slices_by_bytes(texts):
-            for text, own in zip(utf8(texts[rows]), spans[rows].to_pylist()):
-                cuts = [0, *(span[end] for span in own for end in ("start", "end")), len(text)]
-                yield b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-
-    return pa.array(kept(), pa.binary())
+def _between_spans(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
+    for rows in slices_by_bytes(texts):
+        for text, own in zip(utf8(texts[rows]), spans[rows].to_pylist()):
+            cuts = [0, *(span[end] for span in own for end in ("start", "end")), len(text)]
+            yield [text[start:end] for start, end in zip(cuts[::2], cuts[1::2])]

@@ -9,8 +9,8 @@ parallel suffix array construction":
    them. That merges the remaining suffixes with the sampled ones.
 
 The text is a table of blocks of bounded size, and each sort is a sample sort of all blocks' records across the
-cluster. The recursion stops once names span `depth` bytes: suffixes that agree that far, or until one of their blocks
-ends, come in no particular order.
+cluster. A suffix ends with its block. The recursion stops once names span `depth` bytes: suffixes that agree that far
+come in no particular order.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def _triple_names(triples: np.ndarray) -> np.ndarray:
 def _merged_ranks(suffixes: np.ndarray) -> np.ndarray:
     """For each suffix, how many of the given ones are smaller.
 
-    `near` and `far` are the ranks at the first two sampled positions from the suffix's start.
+    `near` and `far` are the ranks at the first two sampled positions from the suffix's start. The comparisons look
+    differently far beyond the depth and may contradict each other there. Counting, unlike a merge, is not upset by it.
     """
     remainder, first, second, near, far = (
         np.ascontiguousarray(suffixes[name]) for name in ("remainder", "first", "second", "near", "far")
@@ -133,8 +134,15 @@ class _Level:
         }
 
     def _symbols(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """A block's symbols, all above the zeros that follow them, and its sampled positions.
+
+        The first half of these may include the end itself. That half's last triple then always holds a zero, and no
+        comparison in the reduced text runs on into the second half.
+        """
         symbols = np.frombuffer(block["symbols"], self.symbol_type)
-        return np.pad(symbols, (0, 2)), np.r_[1 : len(symbols) : 3, 2 : len(symbols) : 3]
+        if self.symbol_type is np.uint8:
+            symbols = symbols + np.uint16(1)
+        return np.pad(symbols, (0, 3)), np.r_[1 : len(symbols) + 1 : 3, 2 : len(symbols) : 3]
 
 
 def _blocks_in(batches: Batches) -> Iterator[Block]:
@@ -183,11 +191,11 @@ class _SampleSort:
         return per_bucket(dealt, lambda got: function(got, *from_parcels(got, record_type)), schema, ["bucket", "salt"])
 
     def ranks(self, blocks: DataFrame, rank_type: type) -> Stored:
-        """Parcels that tell each `block` the rank of its records. Ranks keep the order, but have gaps."""
+        """Parcels that tell each `block` the rank of its records. Ranks are positive, and have gaps."""
         stride = np.iinfo(rank_type).max // (2 * self.ranges)
 
         def reply(parcels: pa.Table, received: np.ndarray, bounds: np.ndarray) -> pa.Table:
-            ranks = self.ranks_of(received)
+            ranks = self.ranks_of(received) + 1
             if ranks.max() >= stride:
                 raise OverflowError(f"a range of the sort holds {len(received)} records, far more than its share")
             ranks = (ranks + parcels["bucket"][0].as_py() * stride).astype(rank_type)
@@ -233,7 +241,7 @@ def _byte_triple_names(level: _Level, batches: Batches) -> Batches:
     for block in _blocks_in(batches):
         triples = level.triples(block)
         first, second, third = (triples[name].astype(level.rank_type) for name in ("first", "second", "third"))
-        yield pa.record_batch({"block": [block["block"]], "symbols": [(first << 16 | second << 8 | third).tobytes()]})
+        yield pa.record_batch({"block": [block["block"]], "symbols": [(first << 18 | second << 9 | third).tobytes()]})
 
 
 def _with_sample_ranks(blocks: DataFrame, level: _Level, depth: int, range_records: int) -> Stored:
