@@ -36,8 +36,8 @@ def test_gradients_match_the_slope_of_the_loss(briefly_trained):
     rows, bounds = convnet.spaced(network.rows_of(words.hashes), words.bounds)
     *gradients, at_inputs = network.gradients(network.embeddings[rows], bounds, labels)
     weights = [network.filters[-1], network.filter_bias, network.output, network.output_bias]
-    checked = zip([*weights, network.embeddings[rows[5]]], [gradients[0][-1], *gradients[1:], at_inputs[rows == rows[5]].sum(0)])
-    for weight, gradient in checked:
+    embedding, at_embedding = network.embeddings[rows[5]], at_inputs[rows == rows[5]].sum(axis=0)
+    for weight, gradient in zip([*weights, embedding], [gradients[0][-1], *gradients[1:], at_embedding]):
         for index, slope in enumerate(gradient):
             losses = []
             for step in (1e-4, -2e-4, 1e-4):

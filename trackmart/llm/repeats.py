@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.llm.arrays import bounds_of, changes, owners, ranges, records, run_bounds, window_hashes
+from trackmart.llm.arrays import changes, owners, ranges, records, run_bounds, window_hashes
 from trackmart.llm.batches import Batches, arrow_column, binaries, bundles, map_batches, slices_by_bytes, utf8
 from trackmart.llm.documents import id_and_text, keyed
 from trackmart.llm.parcels import PARCELS, Stored, from_parcels, per_bucket
