@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.support import run_sql
-from trackmart.analytics import queries, sketches
+from trackmart.analytics import queries, sketches, sql
 from trackmart.star.sql import UTC_DATE, plays_sql
 
 
@@ -55,3 +55,9 @@ def test_heavy_tracks_are_found_among_more_tracks_than_the_sketch_can_hold(spark
     events = spark.range(400_000, numPartitions=8).selectExpr("'NextSong' AS page", "'A' AS artist", song)
     (found,) = sketches.heavy_tracks(events).collect()
     assert found.song == "just heavy" and abs(found.plays - 800) <= 400
+
+
+def test_similar_artists_are_true_pairs_and_few_are_missed(spark, data_dir):
+    exact = set(run_sql(sql.SIMILAR_ARTISTS_SQL, data_dir)[1])
+    found = set(map(tuple, queries.approx_similar_artists(spark, data_dir).collect()))
+    assert found <= exact and len(found) >= 0.95 * len(exact) > 0

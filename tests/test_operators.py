@@ -16,6 +16,7 @@ from trackmart.operators.baskets import frequent_sets, top_partners
 from trackmart.operators.conform import conform
 from trackmart.operators.graph import communities, connected_components, page_rank
 from trackmart.operators.joins import fan_out_join, lookup_join
+from trackmart.operators.minhash import likely_similar_sets
 from trackmart.operators.ordering import number_rows, running_totals, top_per_group, value_runs, with_next
 from trackmart.operators.similarity import similar_sets
 from trackmart.operators.spelling import within_one_edit
@@ -180,6 +181,18 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert_same_rows(found.collect(), expected)
 
 
+def test_minhash_reports_only_true_pairs_and_nearly_all_beside_a_member_of_every_set(spark):
+    draw = random.Random(9)
+    sets = [{"everywhere", *(f"{n % 30}-{k}" for k in draw.sample(range(14), draw.randint(4, 9)))} for n in range(300)]
+    expected = {
+        (a, b, len(one & other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if len(one & other) >= 0.25 * len(one | other)
+    }
+    found = rows_of(likely_similar_sets(basket_frame(spark, sets), "basket", "item", 0.25, min_size=5, block_size=4))
+    assert set(found) <= expected and len(set(found)) == len(found) > 0.97 * len(expected)
+
+
 def test_texts_one_edit_apart_are_all_found(spark):
     draw = random.Random(7)
     words = {"".join(draw.choices("ab𝄞", k=draw.randint(0, 4))) for _ in range(150)}

@@ -101,6 +101,11 @@ def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of artists whose audiences largely coincide."""
+    return related.artists_with_similar_audiences(_events(spark, data_dir), exact=True)
+
+
+def approx_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all pairs of artists whose audiences largely coincide, found by MinHash and verified exactly."""
     return related.artists_with_similar_audiences(_events(spark, data_dir))
 
 

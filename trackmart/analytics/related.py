@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackmart.operators.baskets import frequent_sets, top_partners
+from trackmart.operators.minhash import likely_similar_sets
 from trackmart.operators.similarity import similar_sets
 from trackmart.star.events import SESSION, TRACK, plays
 
@@ -27,7 +28,14 @@ def artists_heard_together(events: DataFrame, min_sessions: int = 5, min_share:
     return sets.withColumnRenamed("shared", "sessions")
 
 
-def artists_with_similar_audiences(events: DataFrame, threshold: float = 0.25, min_listeners: int = 5) -> DataFrame:
-    """The pairs of artists whose sets of listeners have at least this Jaccard similarity."""
-    pairs = similar_sets(plays(events, "user_id", "artist"), "artist", "user_id", threshold, min_listeners)
+def artists_with_similar_audiences(
+    events: DataFrame, threshold: float = 0.25, min_listeners: int = 5, exact: bool = False
+) -> DataFrame:
+    """The pairs of artists whose sets of listeners have at least this Jaccard similarity.
+
+    About one in a hundred of those at the threshold is missed, unless the search is `exact`. That one pairs most of the
+    artists of every listener, so it suits a part of the log, or an audit of the other.
+    """
+    search = similar_sets if exact else likely_similar_sets
+    pairs = search(plays(events, "user_id", "artist"), "artist", "user_id", threshold, min_listeners)
     return pairs.withColumnRenamed("shared", "shared_listeners")

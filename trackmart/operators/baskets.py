@@ -1,7 +1,8 @@
 """Exact mining of items that share baskets, however large a basket is.
 
 The largest baskets, the giants, are not expanded into pairs. Each item instead gets a bit for every giant that holds
-it, and the giants shared by any set of items are counted with one AND of their masks.
+it, and the giants shared by any set of items are counted with one AND of their masks. Other large baskets are
+paired in tiles, and whatever is expanded is reduced within its task before it is shuffled.
 """
 
 from __future__ import annotations
@@ -14,13 +15,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import lookup_join, task_count
+from trackmart.operators.joins import lookup_join
 from trackmart.operators.ordering import number_rows, top_per_group
-from trackmart.operators.pairing import BLOCK_SIZE, large_groups, shared_groups
+from trackmart.operators.pairing import BLOCK_SIZE, large_groups, pairs_within, shared_groups
 from trackmart.session import literal_rows
 from trackmart.storage import materialize
 
-_MASK_BITS = 63
+# A mask is a struct of as many 64-bit words as its giants need.
+_MOST_GIANTS = 1024
+# The baskets of one item that a task counts triples for.
+_BASKETS_PER_TASK = 2000
+
+
+def _words(giants: int) -> range:
+    return range(math.ceil(giants / 64))
+
+
+def _giants_in(giants: int, *masks: str) -> str:
+    """SQL for the number of giants that are in all of the masks."""
+    return " + ".join(f"bit_count({' & '.join(f'{mask}.word_{word}' for mask in masks)})" for word in _words(giants))
 
 
 class _Baskets(NamedTuple):
@@ -40,11 +53,12 @@ class _Baskets(NamedTuple):
     def frequent(self, counts: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Add the giants that hold all of `ids` to `shared`, and keep the sets that are then frequent."""
         if self.giants:
+            counts = counts.where(f"shared + {self.giants} >= {self.min_support}")
             for name in ids:
                 masks = self.items.selectExpr(f"id AS {name}", f"mask AS {name}_mask")
                 counts = lookup_join(counts, masks, [name], "inner")
-            in_all = " & ".join(f"{name}_mask" for name in ids)
-            counts = counts.selectExpr(*ids, f"shared + bit_count({in_all}) AS shared")
+            in_all = _giants_in(self.giants, *(f"{name}_mask" for name in ids))
+            counts = counts.selectExpr(*ids, f"shared + {in_all} AS shared")
         return counts.where(f"shared >= {self.min_support}")
 
     def frequent_pairs(self) -> DataFrame:
@@ -90,7 +104,7 @@ def frequent_sets(
     baskets = _encode(rows, basket, [item], min_count, min_share, block_size, giants_may_suffice=False)
     ids, names = ["a_id", "b_id", "c_id"], [f"{item}_{position}" for position in (1, 2, 3)]
     pairs = materialize(baskets.frequent_pairs())
-    triples = baskets.frequent(_triangles(baskets, pairs).groupBy(*ids).agg(F.count("*").alias("shared")), ids)
+    triples = baskets.frequent(_triple_counts(baskets, pairs, block_size), ids)
 
     sets = pairs.unionByName(triples, allowMissingColumns=True)
     for column, name in zip(ids, names):
@@ -111,19 +125,20 @@ def _encode(
     sizes = contents.groupBy(*basket).agg(F.count("*").alias("size"))
     baskets, oversized = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
     min_support = max(min_count, math.ceil(baskets * Fraction(str(min_share))))
-    giants = min(oversized, _MASK_BITS, _MASK_BITS if giants_may_suffice else min_support - 1)
+    giants = min(oversized, _MOST_GIANTS, _MOST_GIANTS if giants_may_suffice else min_support - 1)
 
     if giants:
         largest = sizes.orderBy(F.desc("size"), *basket).limit(giants)
-        bits = [(*row[:-1], 1 << position) for position, row in enumerate(largest.collect())]
-        bit_of = literal_rows(rows.sparkSession, bits, dict(largest.dtypes)).withColumnRenamed("size", "bit")
-        contents = contents.join(F.broadcast(bit_of), list(basket), "left").fillna({"bit": 0})
+        numbers = [(*row[:-1], number) for number, row in enumerate(largest.collect())]
+        number_of = literal_rows(rows.sparkSession, numbers, dict(largest.dtypes)).withColumnRenamed("size", "giant")
+        contents = contents.join(F.broadcast(number_of), list(basket), "left")
     else:
-        contents = contents.withColumn("bit", F.expr("0L"))
+        contents = contents.withColumn("giant", F.expr("bigint(NULL)"))
 
-    counted = contents.groupBy(*item).agg(F.expr("count(*) AS support"), F.expr("bit_or(bit) AS mask"))
+    words = [f"bit_or(if(giant DIV 64 = {n}, shiftleft(1L, int(giant)), 0)) AS word_{n}" for n in _words(giants or 1)]
+    counted = contents.groupBy(*item).agg(F.expr("count(*) AS support"), F.expr(f"struct({', '.join(words)}) AS mask"))
     items = number_rows(counted.where(f"support >= {min_support}"), item, "id")
-    members = lookup_join(contents.where("bit = 0"), items, item, "inner").select(*basket, "id")
+    members = lookup_join(contents.where("giant IS NULL"), items, item, "inner").select(*basket, "id")
     large = large_groups(sizes, block_size) if oversized > giants else None
     return _Baskets(basket, items, members, large, giants, min_support)
 
@@ -141,31 +156,45 @@ def _best_through_giants(baskets: _Baskets, count: int, block_size: int) -> Data
 
     Items with the same mask differ only by name here, so the first `count + 1` of each mask stand for all of them.
     """
-    in_giants = baskets.items.where(f"bit_count(mask) >= {baskets.min_support}").select("id", "mask")
+    giants = baskets.giants
+    in_giants = baskets.items.where(f"{_giants_in(giants, 'mask')} >= {baskets.min_support}").select("id", "mask")
     deputies = materialize(top_per_group(in_giants, ["mask"], ["id"], count + 1))
-    members = deputies.selectExpr("id", "mask", f"explode(sequence(0, {baskets.giants - 1})) AS giant")
-    members = members.where("bit_get(mask, giant) = 1")
+    words = ", ".join(f"mask.word_{word}" for word in _words(giants))
+    members = deputies.selectExpr("id", "mask", f"explode(sequence(0, {giants - 1})) AS giant")
+    members = members.where(f"bit_get(array({words})[int(giant DIV 64)], giant % 64) = 1")
     large = large_groups(members.groupBy("giant").agg(F.count("*").alias("size")), block_size)
-    often_enough = f"bit_count(a_mask & b_mask) >= {baskets.min_support}"
-    pairs = _both_ways(shared_groups(members, ["giant"], large, often_enough))
+
+    # The masks already tell all giants that a pair shares, so it is taken from the first alone and needs no count.
+    pairs = pairs_within(members, ["giant"], large, " AND ".join(map(_none_shared_earlier, _words(giants))))
+    pairs = pairs.withColumn("shared", F.expr(f"bigint({_giants_in(giants, 'a_mask', 'b_mask')})"))
+    pairs = _best(_both_ways(pairs.where(f"shared >= {baskets.min_support}")), "id", count + 1).drop("position")
 
     firsts = deputies.where("position = 1").select("id", "mask")
-    with_itself = firsts.selectExpr("mask", "id AS other_id", "bigint(bit_count(mask)) AS shared")
+    with_itself = firsts.selectExpr("mask", "id AS other_id", f"bigint({_giants_in(giants, 'mask')}) AS shared")
     best = _best(pairs.join(firsts, "id").drop("id").unionByName(with_itself), "mask", count + 1)
     return lookup_join(in_giants, best, ["mask"], "inner").where("id != other_id").select("id", "other_id", "shared")
 
 
-def _triangles(baskets: _Baskets, pairs: DataFrame) -> DataFrame:
-    """The triples in each ordinary basket whose three pairs are all frequent. Only frequent pairs are extended."""
+def _none_shared_earlier(word: int) -> str:
+    """SQL for whether two masks have no giant of this word in common that comes before `giant`."""
+    both = f"a_mask.word_{word} & b_mask.word_{word}"
+    return f"(giant <= {64 * word} OR shiftleft({both}, greatest({64 * word + 64} - giant, 0)) = 0)"
+
 
-    def if_frequent(candidates: DataFrame, one: str, other: str) -> DataFrame:
-        return candidates.join(pairs.selectExpr(f"a_id AS {one}", f"b_id AS {other}"), [one, other], "left_semi")
+def _triple_counts(baskets: _Baskets, pairs: DataFrame, block_size: int) -> DataFrame:
+    """How many ordinary baskets hold each triple whose first item is a frequent partner of both others.
 
-    # A list holds only frequent items, of which there are at most the mean basket size over the minimum share.
-    lists = baskets.members.repartition(task_count(pairs), *baskets.key).groupBy(*baskets.key)
-    lists = lists.agg(F.sort_array(F.collect_list("id")).alias("rest")).where("size(rest) >= 3")
-    after = "slice(rest, index + 2, size(rest)) AS rest"
-    singles = lists.selectExpr("rest", "posexplode(rest) AS (index, a_id)").selectExpr("a_id", after)
-    doubles = if_frequent(singles.selectExpr("*", "posexplode(rest) AS (index, b_id)"), "a_id", "b_id")
-    triples = doubles.selectExpr("a_id", "b_id", after).selectExpr("a_id", "b_id", "explode(rest) AS c_id")
-    return if_frequent(if_frequent(triples, "a_id", "c_id"), "b_id", "c_id")
+    A basket is first cut down, for each of its items, to that item's frequent partners, and only these are paired. An
+    item's baskets go to the same few tasks, so its triples are nearly counted before any of them is shuffled.
+    """
+    partnered = pairs.selectExpr("explode(array(a_id, b_id)) AS id").distinct()
+    members = lookup_join(baskets.members, partnered, ["id"], "left_semi")
+    tasks = baskets.items.selectExpr("id AS a_id", f"ceil(support / {_BASKETS_PER_TASK}) AS tasks")
+    frequent = materialize(pairs.join(tasks, "a_id").select("a_id", "b_id", "tasks"))
+    partners = pairs_within(members, baskets.key, baskets.large).join(frequent, ["a_id", "b_id"])
+    salt, group = F.pmod(F.xxhash64(*baskets.key), "tasks").alias("salt"), [*baskets.key, "first", "salt"]
+    partners = materialize(partners.select(*baskets.key, F.expr("a_id AS first"), salt, F.expr("b_id AS id")))
+
+    large = baskets.large and large_groups(partners.groupBy(*group).agg(F.count("*").alias("size")), block_size)
+    triples = pairs_within(partners, group, large, together=["first", "salt"])
+    return triples.groupBy("first", "a_id", "b_id").count().toDF("a_id", "b_id", "c_id", "shared")

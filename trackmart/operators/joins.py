@@ -50,9 +50,8 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], per_
 def task_count(rows: DataFrame) -> int:
     """How many tasks to ask for in a step whose work is much larger than its input.
 
-    Left to itself, Spark would merge a small input into one task. This is one per input file, within the session's
-    number of shuffle partitions, and at least one per core.
+    Left to itself, Spark would merge a small input into one task. This is the session's number of shuffle partitions,
+    and at least one per core.
     """
     spark = rows.sparkSession
-    per_file = min(len(rows.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(per_file, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

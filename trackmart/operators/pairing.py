@@ -25,26 +25,40 @@ def large_groups(sizes: DataFrame, block_size: int) -> DataFrame:
 def shared_groups(
     members: DataFrame, group: Sequence[str], large: DataFrame | None, condition: str = "true"
 ) -> DataFrame:
-    """The number of groups `shared` by each pair of members that meets a symmetric condition.
+    """The number of groups `shared` by each of the `pairs_within`. Pairs are summed as they arise, before a shuffle."""
+    pairs = pairs_within(members, group, large, condition).drop(*group)
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+
+
+def pairs_within(
+    members: DataFrame,
+    group: Sequence[str],
+    large: DataFrame | None,
+    condition: str = "true",
+    together: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each group with each pair of its members that meets a symmetric condition, to be reduced within the same task.
 
     Members have an `id` and any further columns. These come back as `a_...` and `b_...`, with `a_id` below `b_id`.
-    `large` holds the `large_groups`, if there are any. Pairs are summed as they arise, before any shuffle.
+    `large` holds the `large_groups`, if there are any. Small groups that agree in the columns `together` share a task.
     """
     columns = [name for name in members.columns if name not in group]
     a_columns, b_columns = ([f"{side}_{name}" for name in columns] for side in "ab")
     pairs = (
-        _tiles(members, group, columns, large)
-        .selectExpr(f"inline(left) AS ({', '.join(a_columns)})", "right", "diagonal")
-        .selectExpr(*a_columns, f"inline(right) AS ({', '.join(b_columns)})", "diagonal")
+        _tiles(members, group, columns, large, together or group)
+        .selectExpr(*group, f"inline(left) AS ({', '.join(a_columns)})", "right", "diagonal")
+        .selectExpr(*group, *a_columns, f"inline(right) AS ({', '.join(b_columns)})", "diagonal")
         .where(f"(a_id < b_id OR NOT diagonal) AND {condition}")
     )
     if large is not None:
         counterparts = zip(a_columns + b_columns, b_columns + a_columns)
-        pairs = pairs.selectExpr(*(f"if(a_id < b_id, {own}, {other}) AS {own}" for own, other in counterparts))
-    return pairs.groupBy(*a_columns, *b_columns).agg(F.count("*").alias("shared"))
+        pairs = pairs.selectExpr(*group, *(f"if(a_id < b_id, {own}, {other}) AS {own}" for own, other in counterparts))
+    return pairs.drop("diagonal")
 
 
-def _tiles(members: DataFrame, group: Sequence[str], columns: Sequence[str], large: DataFrame | None) -> DataFrame:
+def _tiles(
+    members: DataFrame, group: Sequence[str], columns: Sequence[str], large: DataFrame | None, together: Sequence[str]
+) -> DataFrame:
     """Each block with itself (the `diagonal`) and with each earlier block of its group, as two lists of members."""
     tasks = task_count(members)
     if large is None:
@@ -53,11 +67,12 @@ def _tiles(members: DataFrame, group: Sequence[str], columns: Sequence[str], lar
         members = lookup_join(members, large, group).fillna({"blocks": 1})
     blocks = (
         members.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-        .repartition(tasks, *group, "block")
-        .groupBy(*group, "block", "blocks")
+        .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64(*group, "block")).otherwise(F.xxhash64(*together)))
+        .repartition(tasks, "task")
+        .groupBy("task", *group, "block", "blocks")
         .agg(F.collect_list(F.struct(*columns)).alias("left"))
     )
-    diagonal = blocks.selectExpr("left", "left AS right", "true AS diagonal")
+    diagonal = blocks.selectExpr(*group, "left", "left AS right", "true AS diagonal")
     if large is None:
         return diagonal
     split = blocks.where("blocks > 1")
@@ -67,4 +82,4 @@ def _tiles(members: DataFrame, group: Sequence[str], columns: Sequence[str], lar
         .join(split.selectExpr(*group, "block AS earlier", "left AS right"), [*group, "earlier"])
         .repartition(tasks, *group, "block", "earlier")
     )
-    return diagonal.union(off_diagonal.selectExpr("left", "right", "false"))
+    return diagonal.union(off_diagonal.selectExpr(*group, "left", "right", "false"))
