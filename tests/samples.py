@@ -56,11 +56,15 @@ def frame(spark, name: str, rows):
     return spark.createDataFrame(_arrow_table(name, rows))
 
 
-def activity(spark, *events: dict):
-    """An activity log of plays that arrive in the given order; each states only what sets it apart."""
+def events_like(*events: dict) -> list[dict]:
+    """Plays that arrive in the given order; each states only what sets it apart."""
     usual = {"log_date": FIRST_DAY, "page": "NextSong", "user_id": 1, "session_id": 1, "ts": epoch_ms(FIRST_DAY)}
-    numbered = ({"arrival_id": n, "item_in_session": n, **usual, **event} for n, event in enumerate(events))
-    return frame(spark, "activity_log", numbered)
+    return [{"arrival_id": n, "item_in_session": n, **usual, **event} for n, event in enumerate(events)]
+
+
+def activity(spark, *events: dict):
+    """An activity log of `events_like` these."""
+    return frame(spark, "activity_log", events_like(*events))
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,8 +12,9 @@ import pytest
 from tests.samples import unpack, write_files
 from tests.support import assert_matches_sql, final_plan, rows_of
 from trackmart import schemas
-from trackmart.errors import ConstraintError, QualityError, RejectedRecordsError
+from trackmart.errors import ConstraintError, MissingInputError, QualityError, RejectedRecordsError
 from trackmart.plans import dated, keyed, queries, serving, sql, staged
+from trackmart.plans.schedule import HOURLY
 from trackmart.quality.checks import Check
 from trackmart.sources.csv_records import CsvFormat
 from trackmart.storage import Table, Warehouse
@@ -21,6 +22,7 @@ from trackmart.storage import Table, Warehouse
 DAYS = [date(2024, 12, 29), date(2024, 12, 30), date(2024, 12, 31)]
 # 2024-12-29, a Sunday, at 00:00:00.100 UTC.
 SUNDAY = 1_735_430_400_100
+KEYED_TABLES = (*schemas.STAR_TABLES, schemas.EVENT_QUARANTINE)
 
 
 def play(**changes) -> str:
@@ -50,7 +52,7 @@ def folders(tmp_path) -> dict[str, str]:
 
 
 def keyed_tables(star: keyed.KeyedStar) -> dict[str, list]:
-    return {spec.name: rows_of(star.read(spec)) for spec in (*schemas.STAR_TABLES, schemas.EVENT_QUARANTINE)}
+    return {spec.name: rows_of(star.read(spec)) for spec in KEYED_TABLES}
 
 
 def dated_tables(warehouse: Warehouse) -> dict[str, list]:
@@ -71,25 +73,41 @@ def test_keyed_load_fills_every_table(spark, folders, tmp_path):
     ("failing_table", "failing_load"), [("artists", 1), ("loaded_song_files", 1), ("time", 2), ("loaded_log_files", 2)]
 )
 def test_keyed_load_resumes_wherever_it_stopped(spark, folders, tmp_path, monkeypatch, failing_table, failing_load):
-    location, append = str(tmp_path / "stopped"), Table.append
+    target, draft = {"location": str(tmp_path / "stopped"), "namespace": f"stopped_in_{failing_table}"}, Table.draft
 
-    def append_or_stop(table, rows, load_no, *audit):
+    def draft_or_stop(table, rows, load_no, audit):
         if (table.spec.name, load_no) == (failing_table, failing_load):
             raise ConnectionError
-        append(table, rows, load_no, *audit)
+        draft(table, rows, load_no, audit)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", append_or_stop)
-        keyed.load(spark, location=location, files_per_commit=1, **folders)
-    visible = keyed_tables(keyed.KeyedStar(Warehouse(spark, location)))
+        patch.setattr(Table, "draft", draft_or_stop)
+        keyed.load(spark, files_per_commit=1, **target, **folders)
+    by_sql = {spec.name: rows_of(spark.table(f"{target['namespace']}.{spec.name}")) for spec in KEYED_TABLES}
+    visible = keyed_tables(keyed.KeyedStar(Warehouse(spark, **target)))
     first_file_is_in = failing_load == 2
+    assert visible == by_sql
     assert len(visible["songplays"]) == (2 if first_file_is_in else 0)
     assert [row[4] for row in visible["users"]] == (["free"] if first_file_is_in else [])
 
-    resumed = keyed_tables(keyed.load(spark, location=location, **folders))
+    resumed = keyed_tables(keyed.load(spark, **target, **folders))
     assert resumed == keyed_tables(keyed.load(spark, location=str(tmp_path / "unbroken"), **folders))
 
 
+def test_a_commit_that_stops_after_its_ledger_entry_is_published_later(spark, folders, tmp_path, monkeypatch):
+    location, publish = str(tmp_path / "star"), Table.publish
+
+    def publish_or_stop(table, *load_no, **options):
+        if table.spec.name == "songplays":
+            raise ConnectionError
+        publish(table, *load_no, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "publish", publish_or_stop)
+        keyed.load(spark, location=location, **folders)
+    assert keyed.KeyedStar(Warehouse(spark, location)).read(schemas.SONGPLAYS).count() == 4
+
+
 def test_keyed_load_takes_only_new_files(spark, folders, tmp_path):
     location = tmp_path / "star"
     before = keyed_tables(keyed.load(spark, location=str(location), **folders))
@@ -107,7 +125,8 @@ def test_keyed_load_takes_only_new_files(spark, folders, tmp_path):
 def test_keyed_load_commits_nothing_with_a_repeated_key(spark, folders, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "new_keys", lambda stored, rows, key, order: rows)
     with pytest.raises(ConstraintError, match="unique_key"):
-        keyed.load(spark, location=str(tmp_path / "star"), **folders)
+        keyed.load(spark, location=str(tmp_path / "star"), namespace="refused", **folders)
+    assert spark.table("refused.songs").count() == 0
     assert not Warehouse(spark, str(tmp_path / "star")).table(schemas.SONGS).is_written
 
 
@@ -177,6 +196,53 @@ def test_a_date_whose_files_are_gone_ends_up_empty_and_others_stay_untouched(spa
     assert other_files <= set(songplays.read().inputFiles())
 
 
+@pytest.mark.parametrize("folder", ["log_folder", "song_folder"])
+def test_a_missing_folder_fails_before_anything_is_written(spark, config, tmp_path, folder):
+    with pytest.raises(MissingInputError, match="unmounted"):
+        dated.run(spark, replace(config, **{folder: str(tmp_path / "unmounted")}), DAYS[0])
+    assert not Path(config.warehouse).exists()
+
+
+def test_lengths_of_any_size_match_in_whole_seconds(spark, config):
+    write_files(Path(config.log_folder), {log_path(DAYS[0]): play(length=1e19) + play(length=-0.5)})
+    write_files(Path(config.song_folder), {"c.json": song(song_id="Huge", duration=1e19) + song(duration=0.9)})
+    songplays = dated.run(spark, config, DAYS[0], "fact").table(dated.SONGPLAYS).read()
+    assert rows_of(songplays.select("song_id")) == [("Huge",), ("S1",)]
+
+
+def test_hourly_runs_take_their_own_logs_and_catalog_and_replace_only_their_hour(spark, tmp_path):
+    # The second hour does not exist in the session's time zone.
+    hours = [datetime(2024, 3, 9, 23), datetime(2024, 3, 10, 2)]
+    files = {f"log/{hour:%Y-%m-%d/%H}/a.json": play() for hour in hours}
+    files |= {f"songs/{day:02}/a.json": song(song_id=f"S{day}") for day in (9, 10, 11)}
+    root, templates = write_files(tmp_path / "in", files), ("log/{ds}/{at:%H}/", "songs/{at:%d}/")
+    config = dated.DatedConfig(root, root, str(tmp_path / "star"), "hourly", *templates, HOURLY, retries=0)
+    warehouse = dated.backfill(spark, config, *hours)
+    assert rows_of(spark.sql("SELECT run_hour, song_id FROM hourly.songplays")) == [(hours[0], "S9"), (hours[1], "S10")]
+    assert rows_of(warehouse.table(dated.SONGS).read().select("song_id")) == [("S10",), ("S9",)]
+    dated.run(spark, replace(config, log_template="gone/{at:%H}"), hours[1], "fact")
+    assert rows_of(spark.sql("SELECT run_hour, song_id FROM hourly.songplays")) == [(hours[0], "S9")]
+
+
+def test_callers_choose_the_query_and_mode_of_each_table(spark, config):
+    matched_only = "SELECT ds, 'id', now(), user_id, level, song_id, '', 0, '', '' FROM staging_events, staging_songs"
+    loads = {
+        "songplays": dated.TableLoad(f"{matched_only} WHERE song = title AND song_id = 'S0' AND user_id > 0"),
+        "users": dated.TableLoad(mode="append"),
+        "levels": dated.TableLoad("SELECT level, count(*) AS plays FROM songplays GROUP BY ALL"),
+        "totals": dated.TableLoad("SELECT sum(plays) AS plays FROM levels", "append"),
+    }
+    config = replace(config, loads=loads, checks=[Check("counted", "SELECT min(plays) FROM totals", 1)], retries=0)
+    for day in DAYS[:2]:
+        dated.run(spark, config, day)
+    tables = dated.DatedRun(spark, config, []).tables()
+    assert rows_of(tables["users"].select("level")) == [("free",), ("free",), ("paid",)]
+    assert (rows_of(tables["levels"]), rows_of(tables["totals"])) == ([("free", 1), ("paid", 1)], [(1,), (2,)])
+    assert (tables["songs"].count(), tables["time"].count()) == (3, 2)
+    with pytest.raises(ValueError, match="songplays has no mode 'replace'"):
+        replace(config, loads={"songplays": dated.TableLoad(mode="replace")})
+
+
 def test_a_dated_run_can_read_csv_logs_or_follow_a_paths_file(spark, config, tmp_path):
     paths = [f"$.event.{field.source}" for field in schemas.LOG_FIELDS]
     files = {

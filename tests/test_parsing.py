@@ -7,17 +7,17 @@ import io
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.samples import unpack, write_files
-from tests.support import assert_same_rows, rows_of
+from tests.samples import unpack, write_data_dir, write_files
+from tests.support import assert_same_rows, final_plan, rows_of
 from tests.support import settings as spark_settings
 from trackmart import schemas
 from trackmart.errors import RejectedRecordsError
 from trackmart.quality.files import manifest
 from trackmart.schemas import Field
-from trackmart.sources import staging
+from trackmart.sources import csv_records, staging
 from trackmart.sources.csv_records import CsvFormat, parse_csv, write_quoted_csv
 from trackmart.sources.dataset import ARCHIVES, table_path
 from trackmart.sources.json_records import json_key_types, parse_json, path_steps
@@ -53,6 +53,25 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     assert found == [*(("big.csv", number, text) for number, text in enumerate(texts, 1)), ("deep/small.csv", 1, "one")]
 
 
+def test_a_marked_file_with_crlf_gives_the_same_records_small_large_and_archived(spark, tmp_path):
+    content = '\ufeff{"a":"x"}\r\n\r\n{"a":"\ufeff"}\r\n'
+    folder = write_files(tmp_path / "files", {"f.json": content})
+    data_dir = write_data_dir(tmp_path, song_files=[{"file_path": "f.json", "content": content}])
+    for location, limit in ((folder, 1000), (folder, 1), (table_path(data_dir, "song_files"), 1000)):
+        records = parse_json(read_lines(spark, location, whole_file_bytes=limit), ABC)
+        assert rows_of(records.select("line_no", "a", "problems")) == [(1, "x", None), (3, "\ufeff", None)]
+
+
+def test_names_that_spark_takes_for_hidden_are_read_and_listed(spark, tmp_path):
+    names = [".h.json", "_late/.deep/_x.json", "_late/a.json", "_metadata.json", "_x=1.json", "x/_x.json", "x/x.json"]
+    folder = write_files(tmp_path, {**{name: name for name in names}, "_SUCCESS": ""})
+    for limit in (1, 1000):
+        assert rows_of(read_lines(spark, folder, ".json", whole_file_bytes=limit)) == [(one, 1, one) for one in names]
+    assert rows_of(read_lines(spark, folder, prefixes=[".", "_l"]).select("line")) == [(name,) for name in names[:3]]
+    listed = manifest(spark, folder, ".json").select("file_path", "records")
+    assert dict(listed.collect()) == {**dict.fromkeys(names, 1), "_SUCCESS": 0}
+
+
 def test_files_are_chosen_by_suffix_prefix_and_range(spark, tmp_path):
     folder = write_files(tmp_path, dict.fromkeys(["a/1.json", "a/1.json.tmp", "a/2/deep.json", "b/1.json"], "{}"))
 
@@ -69,6 +88,7 @@ def test_files_are_chosen_by_suffix_prefix_and_range(spark, tmp_path):
 def test_a_line_must_be_exactly_one_json_object(spark):
     broken = ['{"a":"x"', '{"a":"x"} junk', "{}{}", "{},{}", "{},null", "[{}]", "null", "17", "{'a':'x'}", '{"a":NaN}']
     broken += ['{"a":"x",}', '{"z":"\\q"}', '{"a":"\\q"}', '{"a":01}', '{}],"other":[{}', '{"a":1.}']
+    broken += ['{"a":1},null],"closed":true}', '{"a":1},null],"closed":0}']
     assert outcomes(parse_json(lines(spark, broken), ABC), "a") == ["malformed"] * len(broken)
     assert parse_json(lines(spark, ["", " \t"]), ABC).count() == 0
 
@@ -77,6 +97,9 @@ def test_text_fields_keep_the_json_text_of_other_values(spark):
     cases = {
         ' { "a" : "\\u00e9\\/" } ': "é/",
         '{"a":1.50}': "1.50",
+        '{"b":"\\"1.0","c":-12,"a":-1E400}': "-1E400",
+        '{"a":{"b":1.5}}': '{"b":1.5}',
+        '{"b":2.50,"a":[{"b":1.5}]}': '[{"b":1.5}]',
         '{"a":true}': "true",
         '{"a":{"x": [1, "y"]}}': '{"x":[1,"y"]}',
         '{"a":""}': "",
@@ -104,6 +127,17 @@ def test_numbers_fit_their_type_or_say_why_not(spark, data_type, cases):
     assert outcomes(records, "n") == list(cases.values())
 
 
+def test_an_escaped_or_repeated_key_loses_no_digit(spark):
+    texts = ['{"\\u0074s":9007199254740993.0}', '{"ts":1.5, "ts" : 9.007199254740993e15}']
+    assert outcomes(parse_json(lines(spark, texts), [Field("ts", "ts", "bigint")]), "ts") == [2**53 + 1] * 2
+
+
+def test_a_line_is_parsed_once_and_cast_in_generated_code(spark):
+    steps = final_plan(parse_json(lines(spark, ["{}"]), schemas.LOG_FIELDS).where("ts > 0")).splitlines()
+    assert sum("xxhash64" in step and "from_json" in step for step in steps) == 1
+    assert any("*(" in step and "AS _usual_15" in step for step in steps)
+
+
 def test_paths_give_null_for_any_other_shape(spark):
     cases = {
         '{"c":{"f":[{"v":"x"},{"v":4.10}]}}': "4.10",
@@ -144,6 +178,27 @@ def test_csv_needs_the_right_field_count_and_closed_quotes(spark):
     assert outcomes(records, "a") == list(cases.values())
 
 
+@settings(max_examples=2, deadline=None, database=None, phases=[Phase.generate])
+@given(st.lists(st.tuples(*[st.text("a ;'\r\n", max_size=6)] * 3), min_size=150, max_size=200))
+def test_quoted_fields_may_hold_line_breaks(spark, rows):
+    text = io.StringIO()
+    csv.writer(text, delimiter=";", quotechar="'").writerows([("the", "header", "line"), *rows])
+    records = parse_csv(lines(spark, text.getvalue().split("\n")), ABC, CsvFormat(";", "'", multiline=True))
+    assert rows_of(records.select("record_no", *"abc")) == [(number, *row) for number, row in enumerate(rows, 1)]
+
+
+def test_a_bad_record_of_several_lines_is_quarantined_whole(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_SLICE_LINES", 2)
+    content = 'a,n\r\n5" disc,1\r\n"x\r\n\r\ny",two\r\n\r\n"p\nq","2"\r\n"never closed\nb,3\n'
+    folder, fields = write_files(tmp_path / "in", {"f.csv": content}), [ABC[0], Field("n", "n", "int")]
+    table = warehouse.table(TableSpec("staged", {"record_no": "bigint", "a": "string", "n": "int"}))
+    quarantine = warehouse.table(schemas.QUARANTINE)
+    staging.stage_csv(folder, fields, table, quarantine, CsvFormat(multiline=True))
+    assert rows_of(table.read()) == [(1, '5" disc', 1), (3, "p\nq", 2)]
+    bad = [(3, '"x\r\n\r\ny",two'), (9, '"never closed\nb,3')]
+    assert rows_of(quarantine.read().select("line_no", "record")) == bad
+
+
 def test_quoted_csv_has_a_header_crlf_and_untouched_values(spark, tmp_path):
     write_quoted_csv(spark.createDataFrame([(' é"\\ ', "")], "a string, b string").coalesce(1), str(tmp_path / "out"))
     (written,) = (tmp_path / "out").glob("*.csv")

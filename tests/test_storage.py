@@ -7,15 +7,19 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from trackmart import schemas
-from trackmart.operators.loads import DateRewrites, load_dimension, load_fact
+from trackmart.operators.loads import DateRewrites, load_dimension, load_fact, upsert
 from trackmart.plans.queries import warehouse_reset
 from trackmart.plans.reset import reset_warehouse
 from trackmart.session import run_together
+from trackmart.star.erasure import erase_users
 from trackmart.storage import Table, TableSpec, Warehouse, materialize, scratch_folder, temporary_steps
+from trackmart.storage.files import Folder
+from trackmart.storage.rewrites import compact
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, required=("id",))
 DATED = TableSpec("dated", {"day": "date", "id": "bigint"}, partition_by="day")
@@ -64,7 +68,7 @@ def test_a_numbered_load_can_be_repeated_and_hidden(spark, warehouse):
     table.append(spark.range(10, 12), load_no=2)
     table.append(spark.range(20, 21), load_no=2)
     assert (ids(table.read()), ids(table.read(as_of=1)), ids(table.read(since=2))) == ([0, 20], [0], [20])
-    table.compact()
+    compact(table)
     assert (ids(table.read()), len(table.read().inputFiles()), table.last_load) == ([0, 20], 1, 2)
     with pytest.raises(ValueError, match="cannot keep load 2 apart"):
         table.append(spark.range(1), load_no=2)
@@ -75,7 +79,7 @@ def test_a_table_removes_only_superseded_versions_that_it_wrote_itself(spark, wa
     table = warehouse.table(NUMBERS)
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert sorted(path.name for path in (tmp_path / "warehouse" / "numbers").iterdir()) == ["v1", "v3", "v4"]
+    assert sorted(path.name for path in (tmp_path / "warehouse" / "numbers").glob("v*")) == ["v1", "v3", "v4"]
     assert table.superseded() == [f"{table.location}/v1"]
 
 
@@ -121,6 +125,57 @@ def test_a_rewrite_that_stops_while_copying_is_finished_not_repeated(spark, ware
     assert rows_of(table.read()) == [(TUESDAY, 101), (TUESDAY, 102), (WEDNESDAY, 3)]
 
 
+def test_an_upsert_leaves_the_files_of_other_keys_alone(spark, tmp_path, namespace):
+    spec = TableSpec("keyed", {"id": "bigint", "value": "bigint"}, key=("id",), cluster_by=("id",))
+    table = Warehouse(spark, str(tmp_path), namespace).table(spec)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        upsert(table, spark.range(100).selectExpr("id", "0L AS value"), ["value"])
+    before = set(table.read().inputFiles())
+    upsert(table, spark.sql("VALUES (3L, 1L), (3L, 2L), (500L, 1L) AS changes(id, value)"), ["value"])
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
+    expected = sorted({**dict.fromkeys(range(100), 0), 3: 2, 500: 1}.items())
+    assert rows_of(table.read()) == rows_of(spark.table(f"{namespace}.keyed")) == expected
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 2, 4])
+def test_a_compaction_spares_large_files_and_may_stop_anywhere(spark, warehouse, monkeypatch, moves_before_the_stop):
+    table, move, moves = warehouse.table(NUMBERS), Folder.move, iter(range(moves_before_the_stop))
+    table.append(spark.range(100, 3100, numPartitions=1))
+    large = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(spark.range(2, numPartitions=1))
+    expected = ids(table.read())
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *names: (next(moves), move(*names)))
+        compact(warehouse.table(NUMBERS), file_bytes=8000)
+    assert ids(table.read()) == expected
+    assert compact(table, file_bytes=8000).files_after == 2 and compact(table, file_bytes=8000) == (2, 2)
+    table.append(spark.range(5000, 5001))
+    assert ids(table.read()) == [*expected, 5000] and large < set(table.read().inputFiles())
+
+
+def test_a_table_split_by_date_is_compacted_date_by_date(spark, warehouse):
+    table = warehouse.table(DATED)
+    for number in range(3):
+        table.append(dated(spark, (MONDAY, number), (TUESDAY, number)))
+    assert compact(table) == (6, 2)
+    assert rows_of(table.read()) == [(day, number) for day in (MONDAY, TUESDAY) for number in range(3)]
+
+
+def test_erased_users_are_in_no_file_or_the_file_is_reported(spark, warehouse, tmp_path):
+    rows = spark.sql("VALUES (1L), (1L), (2L), (2L), (NULL) AS plays(user_id)").coalesce(1)
+    own, inherited = (warehouse.table(TableSpec(name, {"user_id": "bigint"})) for name in ("own", "inherited"))
+    for table in (own, own, warehouse.table(inherited.spec)):
+        table.replace(rows)
+    requests = spark.sql("VALUES (1L), (1L), (9L), (NULL) AS requests(user_id)")
+    for erased in (2, 0):
+        report = erase_users(requests, [own, inherited])
+        assert report == {"own": (erased, []), "inherited": (erased, [f"{inherited.location}/_replaced"])}
+        assert rows_of(own.read()) == rows_of(inherited.read()) == [(None,), (2,), (2,)]
+    stored = [pq.read_table(path)["user_id"].to_pylist() for path in (tmp_path / "warehouse/own").rglob("*.parquet")]
+    assert stored == [[2, 2, None]]
+
+
 def test_the_catalog_follows_every_write(spark, tmp_path, namespace):
     table = Warehouse(spark, str(tmp_path), namespace).table(NUMBERS)
     for write, added, expected in ((table.append, 1, [1]), (table.append, 2, [1, 2]), (table.replace, 3, [3])):
@@ -152,13 +207,14 @@ def test_reset_refuses_the_namespace_of_another_location(spark, tmp_path, namesp
     assert ids(spark.table(f"{namespace}.numbers")) == [0]
 
 
-def test_reset_empties_but_does_not_delete_tables_that_the_catalog_did_not_create(spark, tmp_path, namespace):
+def test_reset_empties_and_reports_tables_that_the_catalog_did_not_create(spark, tmp_path, namespace, caplog):
     Warehouse(spark, str(tmp_path)).table(NUMBERS).append(spark.range(3))
     adopted = Warehouse(spark, str(tmp_path), namespace).table(NUMBERS)
     assert ids(spark.table(f"{namespace}.numbers")) == [0, 1, 2]
     reset_warehouse(spark, namespace, str(tmp_path))
     assert ids(adopted.read()) == []
     assert list(Path(tmp_path, "numbers").rglob("*.parquet"))
+    assert f"remain in: {adopted.location}/v0" in caplog.text
 
 
 def test_a_filled_warehouse_reports_its_typed_empty_tables_after_a_reset(spark, sample_dir):

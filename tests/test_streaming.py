@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import activity, unpack, write_data_dir, write_files
-from tests.support import assert_matches_sql, rows_of
+from tests.samples import activity, frame, unpack, write_data_dir, write_files
+from tests.support import assert_matches_sql, rows_of, settings
 from trackmart.functions.times import DAY_MS
 from trackmart.sources.dataset import read_table
-from trackmart.storage import Table
+from trackmart.storage import Table, Warehouse
 from trackmart.streaming import appends, sql, upserts, windows
 
 JOBS = {
@@ -30,26 +30,52 @@ def test_batches_may_be_out_of_order_empty_or_offered_twice(spark, warehouse, aw
     events = read_table(spark, awkward_dir, "activity_log")
     for load_no, share in ((1, 2), (2, None), (3, 0), (3, 0), (4, 1)):
         job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
-        job.batches_per_compaction = 3
         job.process(events.where("false" if share is None else f"pmod(hash(arrival_id), 3) = {share}"), load_no)
     assert_matches_sql(job.result(), statement, awkward_dir)
 
 
 @pytest.mark.parametrize("job_class", [upserts.UserLevels, upserts.SongListeners])
-def test_a_large_table_collects_changes_before_it_is_rewritten(spark, warehouse, awkward_dir, job_class):
+def test_every_reader_sees_one_row_per_key_while_most_files_stay(spark, tmp_path, awkward_dir, job_class):
     static_tables, statement = JOBS[job_class]
+    warehouse = Warehouse(spark, str(tmp_path), job_class.__name__)
     job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
-    job.small_table_bytes, job.pending_share = 0, 100
-    events = read_table(spark, awkward_dir, "activity_log")
-    for share in range(3):
-        job.process(events.where(f"pmod(hash(arrival_id), 3) = {share}"), share + 1)
-    assert job.table.read().count() > job.result().count()
+    events, is_late = read_table(spark, awkward_dir, "activity_log"), "(user_id, song) <=> (10, 'ab')"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job.process(events.where(f"NOT {is_late} OR arrival_id % 2 = 0"), 1)
+    before = set(job.table.read().inputFiles())
+    job.process(events.where(is_late), 2)
+    assert len(before - set(job.table.read().inputFiles())) == 1 < len(before)
+    by_sql = spark.table(f"{warehouse.namespace}.{job.TABLE.name}")
+    assert by_sql.count() == by_sql.select(*job.TABLE.key).distinct().count() == job.result().count()
     assert_matches_sql(job.result(), statement, awkward_dir)
 
-    job.pending_share = 0.2
-    job.process(events.limit(0), 4)
-    assert job.table.read().count() == job.result().count()
+
+@pytest.mark.parametrize("job_class", [appends.SongplayFeed, windows.HourlyPlays])
+def test_a_landing_folder_is_read_in_batches_and_compacted(spark, warehouse, awkward_dir, tmp_path, job_class):
+    (static_tables, statement), landing = JOBS[job_class], str(tmp_path / "landing")
+    read_table(spark, awkward_dir, "activity_log").repartition(4).write.parquet(landing)
+    job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
+    job.batches_per_compaction = 3
+    job.follow(landing, batch_bytes=1).awaitTermination()
     assert_matches_sql(job.result(), statement, awkward_dir)
+    assert {path.name for path in tmp_path.glob("warehouse/*/v0/load=*")} == {"load=3", "load=4"}
+
+
+def test_plays_without_time_or_user_are_quarantined_once(spark, warehouse):
+    job = appends.SongplayFeed(warehouse, frame(spark, "song_catalog", []))
+    for _ in range(2):
+        job.process(activity(spark, {}, {"ts": None}, {"user_id": None}, {"ts": None, "page": "Home"}), 1)
+    assert rows_of(job.quarantine.read().select("problems.field")) == [(["ts"],), (["user_id"],)]
+    assert rows_of(job.result().select("arrival_id")) == [(0,)]
+
+
+def test_different_events_with_equal_hashes_both_pass(spark, warehouse):
+    # Spark's hash passes over nulls, so it cannot tell which column holds the text.
+    job, one, other = appends.ResendFilter(warehouse), {"artist": "x"}, {"auth": "x"}
+    for load_no, event in enumerate([one, other, one], start=1):
+        job.process(activity(spark, event), load_no)
+    assert rows_of(job.result().select("artist", "auth")) == [(None, "x"), ("x", None)]
+    assert job.events.read().select("event_hash").distinct().count() == 1
 
 
 def test_files_are_ingested_once_across_a_crash_in_mid_batch(spark, warehouse, awkward_dir, tmp_path, monkeypatch):

@@ -7,8 +7,9 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +17,17 @@ from trackmart import schemas
 from trackmart.errors import DataError
 from trackmart.plans import dated, keyed, serving, staged
 from trackmart.plans.reset import LAYOUTS, reset_warehouse
+from trackmart.plans.schedule import DAILY, HOURLY
 from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.registry import all_queries
 from trackmart.session import build_session
 from trackmart.sources import staging
 from trackmart.sources.csv_records import CsvFormat
-from trackmart.storage import Warehouse, materialize, temporary_steps
-from trackmart.streaming.appends import LogIngest
+from trackmart.star.erasure import erase_users
+from trackmart.storage import Table, Warehouse, materialize, temporary_steps
+from trackmart.storage.rewrites import FILE_BYTES, compact
+from trackmart.streaming import appends, upserts, windows
+from trackmart.streaming.job import BATCH_BYTES
 
 _LOCATIONS = {
     "logs": "folder of JSON logs, or a .parquet archive of one",
@@ -35,6 +40,18 @@ _STAGED_KINDS = {
     "songs": (schemas.STAGING_SONGS, schemas.SONG_FIELDS),
     "csv": (schemas.STAGING_CSV_EVENTS, schemas.CSV_FIELDS),
 }
+# Each streaming job, and whether it needs a static table: the song catalog or the stored users.
+_STREAM_JOBS = {
+    "log_ingest": (appends.LogIngest, False),
+    "songplays": (appends.SongplayFeed, True),
+    "drop_resent": (appends.ResendFilter, False),
+    "users": (upserts.UserLevels, True),
+    "song_listeners": (upserts.SongListeners, False),
+    "hourly_plays": (windows.HourlyPlays, False),
+    "trending_songs": (windows.TrendingSongs, False),
+    "upgrade_attribution": (windows.UpgradeAttribution, False),
+    "listening_spells": (windows.ListeningSpells, False),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -54,6 +71,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _read_json(path: str) -> Any:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _read_checks(path: str) -> list[Check]:
+    return [Check(**check) for check in _read_json(path)]
+
+
+def _date_or_hour(text: str) -> date:
+    return datetime.fromisoformat(text) if "T" in text else date.fromisoformat(text)
+
+
+def _layout_tables(spark: SparkSession, args: argparse.Namespace) -> list[Table]:
+    warehouse = Warehouse(spark, args.warehouse, getattr(args, "namespace", None))
+    return [warehouse.table(spec) for specs in LAYOUTS[args.layout] for spec in specs]
+
+
 def _keyed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new JSON files into a star schema with unique keys, resuming after any stop."""
     keyed.load(spark, args.songs, args.logs, args.warehouse, args.namespace, args.files_per_commit, args.max_commits)
@@ -65,9 +99,19 @@ def _staged(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dated(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load one date, or backfill a range of dates."""
+    """Load one date or hour, or backfill a range of them."""
+    loads = _read_json(args.loads) if args.loads else {}
     config = dated.DatedConfig(
-        args.logs, args.songs, args.warehouse, args.namespace, args.template, retry_delay_seconds=args.retry_delay
+        args.logs,
+        args.songs,
+        args.warehouse,
+        args.namespace,
+        args.template,
+        args.song_template,
+        HOURLY if args.hourly else DAILY,
+        loads={name: dated.TableLoad(**load) for name, load in loads.items()},
+        checks=_read_checks(args.checks) if args.checks else dated.KEY_CHECKS,
+        retry_delay_seconds=args.retry_delay,
     )
     dated.backfill(spark, config, args.date, args.through or args.date, args.stop_after)
 
@@ -96,9 +140,10 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one kind of input files to its staging table, and their bad records to the quarantine."""
     warehouse = Warehouse(spark, args.warehouse, args.namespace)
     spec, fields = _STAGED_KINDS[args.kind]
+    spec = schemas.STAGING_MULTILINE_CSV if args.kind == "csv" and args.multiline else spec
     tables = warehouse.table(spec), warehouse.table(schemas.QUARANTINE)
     if args.kind == "csv":
-        csv_format = CsvFormat(args.delimiter, args.quote, args.header_lines)
+        csv_format = CsvFormat(args.delimiter, args.quote, args.header_lines, args.multiline)
         staging.stage_csv(args.folder, fields, *tables, csv_format, args.strict)
     elif args.paths_file:
         staging.stage_json_by_paths(args.folder, args.paths_file, *tables, args.strict)
@@ -108,9 +153,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL checks against a star schema, print the report, and fail if any check does."""
-    checks = [Check(**check) for check in json.loads(Path(args.checks).read_text(encoding="utf-8"))]
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = {spec.name: warehouse.table(spec).read() for specs in LAYOUTS[args.layout] for spec in specs}
+    checks, tables = _read_checks(args.checks), {table.spec.name: table.read() for table in _layout_tables(spark, args)}
     with temporary_steps():
         report = materialize(run_checks(spark, checks, tables, value_type="string"))
         report.show(len(checks), truncate=False)
@@ -124,10 +167,33 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage JSON log files as they land in a folder."""
-    job = LogIngest(Warehouse(spark, args.warehouse, args.namespace))
+    job = appends.LogIngest(Warehouse(spark, args.warehouse, args.namespace))
     job.watch(args.logs, interval=args.interval).awaitTermination()
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a streaming job's tables current from Parquet files that land in a folder."""
+    job_class, needs_static = _STREAM_JOBS[args.job]
+    if needs_static != bool(args.static):
+        raise SystemExit(f"the job {args.job} {'needs' if needs_static else 'takes no'} --static")
+    static = [spark.read.parquet(args.static)] if needs_static else []
+    job = job_class(Warehouse(spark, args.warehouse, args.namespace), *static)
+    job.follow(args.landing, args.batch_bytes, args.interval).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the star and staging tables."""
+    for table in _layout_tables(spark, args):
+        print("{}: {} files before, {} after".format(table.spec.name, *compact(table, args.file_bytes)))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase users from the star and staging tables, and name the old files that remain to be deleted."""
+    tables = [table for table in _layout_tables(spark, args) if "user_id" in table.spec.columns]
+    for name, erasure in erase_users(spark.read.parquet(args.requests), tables).items():
+        print(f"{name}: {erasure.erased_rows} rows erased", *(f"delete {path}" for path in erasure.left), sep="; ")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data directory."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -160,9 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     command("staged", _staged).add_argument("config", help="INI file with a [load] section")
 
     options = command("dated", _dated, "songs", "logs", "warehouse")
-    options.add_argument("--date", type=date.fromisoformat, required=True)
-    options.add_argument("--through", type=date.fromisoformat, help="last date of a backfill")
-    options.add_argument("--template", default=dated.LOG_TEMPLATE, help="start of a date's paths below --logs")
+    options.add_argument("--date", type=_date_or_hour, required=True, help="such as 2024-12-31, or 2024-12-31T05")
+    options.add_argument("--through", type=_date_or_hour, help="last run of a backfill")
+    options.add_argument("--hourly", action="store_true", help="a run per hour; the template then needs {at:%%H}")
+    options.add_argument("--template", default=dated.LOG_TEMPLATE, help="start of a run's paths below --logs")
+    options.add_argument("--song-template", default="", help="start of a run's paths below --songs")
+    options.add_argument("--loads", help="JSON file with an object that has sql, mode or both for each table")
+    options.add_argument("--checks", help="JSON file with the checks to run instead of the usual ones")
     options.add_argument("--stop-after", choices=dated.STEPS, default=dated.STEPS[-1])
     options.add_argument("--retry-delay", type=float, default=dated.DatedConfig.retry_delay_seconds, help="in seconds")
 
@@ -180,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--delimiter", default=CsvFormat.delimiter)
     options.add_argument("--quote", default=CsvFormat.quote)
     options.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
+    options.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
     options.add_argument("--strict", action="store_true", help="fail on any bad record")
 
     options = command("check", _check)
@@ -194,6 +265,21 @@ def _parser() -> argparse.ArgumentParser:
     options = command("ingest", _ingest, "logs", "warehouse")
     options.add_argument("--interval", help="such as '1 minute'; by default, stop after catching up")
 
+    options = command("stream", _stream, "warehouse")
+    options.add_argument("job", choices=_STREAM_JOBS)
+    options.add_argument("landing", help="folder where Parquet files of events, or of log lines, land")
+    options.add_argument("--static", help="Parquet table of the song catalog for songplays, of stored users for users")
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
+    options.add_argument("--interval", help="such as '1 minute'; by default, stop after catching up")
+
+    options = command("compact", _compact, "warehouse")
+    options.add_argument("--layout", choices=LAYOUTS, required=True)
+    options.add_argument("--file-bytes", type=int, default=FILE_BYTES)
+
+    options = command("erase", _erase, "warehouse")
+    options.add_argument("requests", help="Parquet table with a column user_id")
+    options.add_argument("--layout", choices=LAYOUTS, required=True)
+
     options = command("query", _query)
     options.add_argument("name", choices=all_queries(), metavar="NAME")
     options.add_argument("data_dir")

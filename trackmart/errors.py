@@ -15,3 +15,7 @@ class ConstraintError(DataError):
 
 class QualityError(DataError):
     """At least one quality check gave an unexpected result."""
+
+
+class MissingInputError(DataError):
+    """A folder that a job is to read does not exist."""

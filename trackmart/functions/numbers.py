@@ -11,14 +11,18 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackmart.functions.sql_text import let
-
 Rounding = Literal["half_up", "cut"]
 
 # A decimal number. The groups are its whole digits, its fraction digits and its exponent.
 _DECIMAL = r"r'\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\z'"
-_DIGITS = r"r'\A-?\d{1,18}\z'"
 _ZERO = r"r'\A[+-]?[0.]+(?:[eE]|\z)'"
+# For each type, the spellings that always fit it, by the type to read them as. A double holds 15 digits exactly, which
+# covers the epoch times that spreadsheets write as `1.73312E+12`.
+_USUAL_SPELLINGS = {
+    "int": {"int": r"\d{1,9}"},
+    "bigint": {"bigint": r"\d{1,18}", "double": r"(?:\d{1,15}\.0|\d\.\d{1,10}E\+?1[0-4])"},
+    "double": {"double": r"\d{1,20}+(?:\.\d++)?(?:E[+-]?\d\d?)?"},
+}
 
 
 def _is_whole(text: str) -> str:
@@ -30,26 +34,32 @@ def _is_whole(text: str) -> str:
 
 def double_sql(text: str) -> str:
     """SQL for the finite double that the SQL expression `text` spells, or null."""
-    finite = let("if(abs(_value) < double('inf'), _value, NULL)", _value=f"try_cast({text} AS double)")
+    finite = f"nullif(nullif(double({text}), double('inf')), double('-inf'))"
     return f"if({text} RLIKE {_DECIMAL}, {finite}, NULL)"
 
 
 def bigint_sql(text: str) -> str:
-    """SQL for the bigint that the SQL expression `text` spells in any way, such as `8.0` or `1.7E+3`, or null.
-
-    The common spellings are tried first. A double holds 15 digits exactly, so it can settle any text that short.
-    """
+    """SQL for the bigint that the SQL expression `text` spells in any way, such as `8.0` or `1.7E+3`, or null."""
     return f"""CASE
-        WHEN {text} RLIKE {_DIGITS} THEN bigint({text})
         WHEN {text} IS NULL OR {text} NOT RLIKE {_DECIMAL} THEN NULL
-        WHEN length({text}) <= 15 AND double({text}) BETWEEN 1 AND 1e15
-            THEN if(double({text}) % 1 = 0, bigint(double({text})), NULL)
         WHEN {text} RLIKE {_ZERO} THEN 0
         WHEN abs(double({text})) > 1e19 THEN NULL
         WHEN {_is_whole(text)} THEN try_cast(try_cast({text} AS decimal(19, 0)) AS bigint)
     END"""
 
 
+def usual_number_sql(text: str, data_type: str) -> str:
+    """SQL for a number that is spelt so plainly that it must fit its type. Null leaves the text to the readers above.
+
+    It is a plain cast behind a pattern, short enough for Spark to compile many of them into one method.
+    """
+    casts = " ".join(
+        f"WHEN {text} RLIKE r'\\A-?{pattern}\\z' THEN CAST(CAST({text} AS {read_as}) AS {data_type})"
+        for read_as, pattern in _USUAL_SPELLINGS[data_type].items()
+    )
+    return f"CASE {casts} END"
+
+
 def misfit_reason_sql(text: str, must_be_whole: str) -> str:
     """SQL for the reason why text that is not empty gave no number of its type."""
     return f"""CASE

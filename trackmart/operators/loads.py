@@ -13,8 +13,12 @@ from trackmart.functions.times import is_one_of
 from trackmart.operators.conform import conform
 from trackmart.operators.merge import new_keys, upserted
 from trackmart.session import literal_rows
-from trackmart.storage import Table, TableSpec
+from trackmart.storage import Table, TableSpec, materialize_measured, temporary_steps
 from trackmart.storage.files import Folder
+from trackmart.storage.rewrites import Change, rewrite_files
+from trackmart.storage.table import FILE
+
+Mode = Literal["replace", "append"]
 
 
 def _rows_for(table: Table, query: DataFrame | str) -> DataFrame:
@@ -29,7 +33,7 @@ def load_fact(table: Table, query: DataFrame | str) -> None:
     table.append(_rows_for(table, query))
 
 
-def load_dimension(table: Table, query: DataFrame | str, mode: Literal["replace", "append"] = "replace") -> None:
+def load_dimension(table: Table, query: DataFrame | str, mode: Mode = "replace") -> None:
     """Replace the table with a query's rows, even if there are none, or append them."""
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
@@ -42,25 +46,35 @@ def insert_ignore(table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     table.append(new_keys(table.read(), rows, table.spec.key, order))
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str],
-    update: Sequence[str] | None = None,
-    key: Sequence[str] | None = None,
-) -> None:
+def upsert(table: Table, rows: DataFrame, order: Sequence[str], update: Sequence[str] | None = None) -> None:
     """Insert new keys, and change the columns `update` (by default all) of known ones."""
-    table.replace(upserted(table.read(), rows, key or table.spec.key, order, update))
+    merge_by_key(table, rows, lambda stored: upserted(stored, rows, table.spec.key, order, update))
+
+
+@temporary_steps()
+def merge_by_key(table: Table, rows: DataFrame, merge: Change) -> None:
+    """Replace stored rows with `merge(stored)`, which must change only the keys that occur in `rows`.
+
+    In a table that is clustered, only the files that hold one of these keys are rewritten. They are found from the key
+    columns alone, within the range of the first that the rows span.
+    """
+    if not (table.spec.cluster_by and table.is_written):
+        table.replace(merge(table.read()))
+        return
+    first, key_hash = table.spec.key[0], F.xxhash64(*table.spec.key).alias("key_hash")
+    keys = conform(rows, {name: table.spec.columns[name] for name in table.spec.key})
+    keys, span = materialize_measured(keys.select(first, key_hash).distinct(), low=F.min(first), high=F.max(first))
+    near = table.read(with_file=True).where(F.col(first).between(span["low"], span["high"]) | F.isnull(first))
+    rewrite_files(table, near.select(FILE, key_hash).join(keys, "key_hash", "left_semi"), merge)
 
 
-def next_id(table: Table, column: str, first: int = 1, step: int = 1, as_of: int | None = None) -> int:
+def next_id(table: Table, column: str, first: int = 1, step: int = 1) -> int:
     """The serial id that follows the table's largest, or `first` if it is empty.
 
     Ids rise from load to load, so the rest of the table is read only if the latest load has no rows.
     """
-    latest = table.last_load if as_of is None else as_of
-    for since in (latest, 0) if table.is_written else ():
-        largest = table.read(as_of, since).agg(F.max(column)).first()[0]
+    for since in (table.last_load, 0) if table.is_written else ():
+        largest = table.read(since=since).agg(F.max(column)).first()[0]
         if largest is not None:
             return largest + step
     return first

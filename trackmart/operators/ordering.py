@@ -6,8 +6,10 @@ parallel, and then stitch them together through one summary row per slice.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,19 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, first
     return stamped.withColumn(name, F.expr(f"{first}L + {step}L * ({position})")).drop("_stamp")
 
 
+def number_in_file_order(rows: DataFrame, name: str, first: int = 1, slice_lines: int = 1 << 20) -> DataFrame:
+    """Add a gapless serial number in the order of `file_path` and `line_no`, without writing the rows down.
+
+    The slices of a file are known beforehand, so a narrow read counts them, and only these counts are sorted together.
+    """
+    sliced = rows.withColumn("_slice", F.expr(f"line_no DIV {slice_lines}"))
+    so_far = F.sum("count").over(Window.orderBy("file_path", "_slice"))
+    before = sliced.groupBy("file_path", "_slice").count().withColumn("_before", so_far - F.col("count")).drop("count")
+    in_slice = F.row_number().over(Window.partitionBy("file_path", "_slice").orderBy("line_no"))
+    numbered = sliced.withColumn(name, in_slice).join(before, ["file_path", "_slice"])
+    return numbered.withColumn(name, F.col("_before") + F.col(name) + (first - 1)).drop("_slice", "_before")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
@@ -58,21 +73,27 @@ def with_next(
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, str], slice_width: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    totals: Mapping[str, str],
+    slice_width: int,
+    aggregate: Literal["sum", "max"] = "sum",
 ) -> DataFrame:
-    """Add running sums up to and including each row; `totals` maps each new column to the column that it sums.
+    """Add running sums, or maxima from 0, up to and including each row. `totals` maps each new column to its source.
 
     Keys must not be null. Positions must be whole numbers, unique within a group, so that a slice holds at most
     `slice_width` rows.
     """
+    total, combined = {"sum": (F.sum, operator.add), "max": (F.max, F.greatest)}[aggregate]
     sliced = materialize(rows).withColumn("_slice", floor_to(F.col(position), slice_width))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*keys, "_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    carried = carried.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
+    carried = sliced.groupBy(*keys, "_slice").agg(*(total(value).alias(name) for name, value in totals.items()))
+    carried = carried.withColumns({name: F.coalesce(total(name).over(earlier), F.lit(0)) for name in totals})
     so_far = Window.partitionBy(*keys, "_slice").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.join(carried, [*keys, "_slice"])
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})
+        .withColumns({name: combined(F.col(name), total(value).over(so_far)) for name, value in totals.items()})
         .drop("_slice")
     )
 

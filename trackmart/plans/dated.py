@@ -1,15 +1,15 @@
-"""The dated load: the job that a scheduler starts for each date, and its backfill.
+"""The dated load: the job that a scheduler starts for each date or hour, and its backfill.
 
-A run stages its dates' logs and the catalog, loads the fact table, replaces the dimensions and checks quality. It
-replaces its own dates' rows and no others, so it can be retried and repeated freely, and dates can run in any order.
+A run stages its logs and its catalog, loads the fact table, replaces the dimensions and checks quality. It replaces its
+own rows and no others, so it can be retried and repeated freely, and runs can come in any order.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -17,38 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart import schemas
-from trackmart.functions.times import days_between, is_one_of
+from trackmart.functions.numbers import whole_part
 from trackmart.operators.conform import conform
-from trackmart.operators.loads import load_dimension
+from trackmart.operators.loads import Mode, load_dimension, load_fact
+from trackmart.plans.schedule import DAILY, Schedule, fill_template
 from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.schemas import MAX_TEXT_BYTES, SONG_QUARANTINE, USERS, retyped
-from trackmart.session import literal_rows, run_together
+from trackmart.session import literal_rows, query_over, run_together
 from trackmart.sources.csv_records import CsvFormat, parse_csv
 from trackmart.sources.json_records import fields_from_paths, parse_json, read_json_paths
 from trackmart.sources.lines import matching_prefix, read_lines
 from trackmart.sources.records import bad_records, incomplete_rows, valid_records
 from trackmart.sources.staging import JSON_SUFFIX
+from trackmart.sources.tree import require_input
 from trackmart.star import dimensions, facts
 from trackmart.star.events import IS_PLAY, plays
-from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
+from trackmart.storage import Table, TableSpec, Warehouse, materialize, temporary_steps
 
 _log = logging.getLogger(__name__)
 
-# This warehouse keeps seconds and degrees as whole numbers.
-_WHOLE = "decimal(18,0)"
-
-
-def _by_date(spec: TableSpec) -> TableSpec:
-    return replace(spec, columns={"ds": "date", **spec.columns}, partition_by="ds")
-
-
-STAGING_EVENTS = _by_date(retyped(schemas.STAGING_EVENTS, length=_WHOLE, registration=_WHOLE))
-STAGING_SONGS = retyped(schemas.STAGING_SONGS, artist_latitude=_WHOLE, artist_longitude=_WHOLE, duration=_WHOLE)
-SONGPLAYS = _by_date(schemas.HASHED_SONGPLAYS)
-SONGS = retyped(schemas.SONGS, duration=_WHOLE)
-ARTISTS = retyped(schemas.ARTISTS, latitude=_WHOLE, longitude=_WHOLE)
+# This warehouse cuts seconds and degrees to whole numbers. They stay doubles, which hold any that the files can.
+STAGING_EVENTS = DAILY.split(schemas.STAGING_EVENTS)
+STAGING_SONGS = retyped(schemas.STAGING_SONGS, catalog="string")
+SONGPLAYS = DAILY.split(schemas.HASHED_SONGPLAYS)
+SONGS = retyped(schemas.SONGS, duration="double")
+ARTISTS = retyped(schemas.ARTISTS, latitude="double", longitude="double")
 TIME = schemas.TIME_BY_SECOND
-EVENT_QUARANTINE = _by_date(schemas.EVENT_QUARANTINE)
+EVENT_QUARANTINE = DAILY.split(schemas.EVENT_QUARANTINE)
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 TABLES = (*STAGING_TABLES, *STAR_TABLES)
@@ -58,15 +53,29 @@ KEY_CHECKS = (
     Check("users_null_id", "SELECT count(*) FROM users WHERE user_id IS NULL", 0),
     Check("songs_null_id", "SELECT count(*) FROM songs WHERE song_id IS NULL", 0),
 )
-STEPS = ("stage", "fact", "dimensions", "checks")
+STEPS = ("stage", "fact", "dimensions", "further", "checks")
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    """A caller's own query or mode for one table; what is not given stays as usual.
+
+    The SQL names the staging, star and earlier further tables plainly, and fills a star table's columns by position.
+    Dimensions and further tables are replaced unless the mode is `append`. Facts are history and cannot be replaced as
+    a whole: a run keeps the query's rows for its own dates, and replaces only those unless told to append.
+    """
+
+    sql: str | None = None
+    mode: Mode | None = None
 
 
 @dataclass(frozen=True)
 class DatedConfig:
     """Where the dated load reads and writes, and how it deals with failures.
 
-    `log_template` gives, for a date `ds`, the start of its log files' paths below `log_folder`. The logs are `.json`
-    files read by key name, unless a JSON-paths file or a CSV format is given.
+    The templates give the start of the paths of a run's files below their folder, from its date `{ds}` and its time
+    `{at}`; by default every run has the whole catalog. The logs are `.json` files read by key name, unless a JSON-paths
+    file or a CSV format is given. `loads` changes how star tables are filled, and adds further tables in its order.
     """
 
     log_folder: str
@@ -74,34 +83,53 @@ class DatedConfig:
     warehouse: str
     namespace: str | None = None
     log_template: str = LOG_TEMPLATE
+    song_template: str = ""
+    schedule: Schedule = DAILY
     log_paths_file: str | None = None
     log_csv_format: CsvFormat | None = None
+    loads: Mapping[str, TableLoad] = field(default_factory=dict)
     checks: Sequence[Check] = KEY_CHECKS
     retries: int = 3
     retry_delay_seconds: float = 300
 
+    def __post_init__(self) -> None:
+        from_files = {spec.name for spec in (*STAGING_TABLES, EVENT_QUARANTINE, SONG_QUARANTINE)}
+        for name, load in self.loads.items():
+            if load.mode not in (None, "append", *(() if name == SONGPLAYS.name else ("replace",))):
+                raise ValueError(f"{name} has no mode {load.mode!r}")
+            if name in from_files or not name.isidentifier():
+                raise ValueError(f"{name!r} cannot be filled by a query")
+            if name in self.further_tables and not load.sql:
+                raise ValueError(f"the further table {name} needs SQL")
+
+    @property
+    def further_tables(self) -> list[str]:
+        """The tables that `loads` adds to the star schema."""
+        return [name for name in self.loads if name not in {spec.name for spec in STAR_TABLES}]
+
 
 def run(spark: SparkSession, config: DatedConfig, ds: date, stop_after: str = STEPS[-1]) -> Warehouse:
-    """Load one date."""
+    """Load one date or, on an hourly schedule, one hour."""
     return backfill(spark, config, ds, ds, stop_after)
 
 
 def backfill(
     spark: SparkSession, config: DatedConfig, first: date, last: date, stop_after: str = STEPS[-1]
 ) -> Warehouse:
-    """Load the dates from `first` to `last` in one pass, up to and including the step `stop_after`."""
-    if first > last:
-        raise ValueError(f"the first date, {first}, is after the last, {last}")
-    job = DatedRun(spark, config, days_between(first, last))
+    """Load the runs from `first` to `last` in one pass, up to and including the step `stop_after`."""
+    job = DatedRun(spark, config, config.schedule.runs(first, last))
     tasks = {
         "stage": (job.stage_events, job.stage_songs),
         "fact": (job.load_songplays,),
         "dimensions": (job.load_users, job.load_songs, job.load_artists, job.load_time),
+        "further": [partial(job.load_further, name) for name in config.further_tables],
         "checks": (job.check_quality,),
     }
     for step in STEPS[: STEPS.index(stop_after) + 1]:
         _log.info("step %s for %s to %s", step, first, last)
-        run_together(spark, *(partial(_with_retries, task, config) for task in tasks[step]))
+        attempts = [partial(_with_retries, step, task, config) for task in tasks[step]]
+        for group in [[attempt] for attempt in attempts] if step == "further" else [attempts]:
+            run_together(spark, *group)
     return job.warehouse
 
 
@@ -124,97 +152,149 @@ def row_accounts(warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("extra_fact_rows", F.expr("fact_rows - (staged_plays - incomplete_plays)"))
 
 
-def dated_lines(spark: SparkSession, folder: str, template: str, dates: Sequence[date], suffix: str = "") -> DataFrame:
-    """The lines of the dates' files, each with the `ds` of its file, whatever day its event is from."""
-    date_of = {template.format(ds=day): day for day in dates}
-    if len(date_of) < len(dates):
-        raise ValueError(f"the template {template!r} gives several dates the same files")
-    prefixes = list(date_of)
-    lines = read_lines(spark, folder, suffix, prefixes)
-    calendar = F.broadcast(literal_rows(spark, date_of.items(), {"prefix": "string", "ds": "date"}))
-    with_prefix = lines.withColumn("prefix", matching_prefix(F.col("file_path"), prefixes))
-    return with_prefix.join(calendar, "prefix").drop("prefix")
-
-
 class DatedRun:
-    """The tasks of a run. Each reads only files and written tables, so a scheduler can also start them one by one."""
+    """The tasks of some runs. Each reads only files and written tables, so a scheduler can also start them one by one.
 
-    def __init__(self, spark: SparkSession, config: DatedConfig, dates: Sequence[date]):
+    A run without files ends up empty, but a folder that is missing altogether fails before anything is written.
+    """
+
+    def __init__(self, spark: SparkSession, config: DatedConfig, runs: Sequence[date]):
+        for folder in (config.log_folder, config.song_folder):
+            require_input(spark, folder)
         self.spark = spark
         self.config = config
-        self.dates = dates
+        self.runs = runs
+        self._run = config.schedule.column
+        self._run_of_logs = {fill_template(config.log_template, run): run for run in runs}
+        if len(self._run_of_logs) < len(runs):
+            raise ValueError(f"the template {config.log_template!r} gives several runs the same files")
+        self._runs_of_catalog: dict[str, list[date]] = {}
+        for run in runs:
+            self._runs_of_catalog.setdefault(fill_template(config.song_template, run), []).append(run)
         self.warehouse = Warehouse(spark, config.warehouse, config.namespace)
-        self._table = self.warehouse.table
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The rows of the staging, star and further tables by name."""
+        tables = {spec.name: self._table(spec).read() for spec in TABLES}
+        for name in self.config.further_tables:
+            columns = dict(query_over(self.spark, self.config.loads[name].sql, tables).dtypes)
+            tables[name] = self._table(TableSpec(name, columns)).read()
+        return tables
 
     @temporary_steps()
     def stage_events(self) -> None:
-        """Replace the dates' staged events, and their quarantined records and incomplete plays."""
+        """Replace the runs' staged events, and their quarantined records and incomplete plays."""
         records = materialize(self._log_records())
         events = valid_records(records)
-        staged = conform(events, STAGING_EVENTS.columns, rounding="cut")
-        rejected = bad_records(records, "ds").union(incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, "ds"))
+        incomplete = incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, self._run)
+        rejected = bad_records(records, self._run).union(incomplete)
         run_together(
             self.spark,
-            lambda: self._table(STAGING_EVENTS).replace_partitions(staged, self.dates),
-            lambda: self._table(EVENT_QUARANTINE).replace_partitions(rejected, self.dates),
+            lambda: self._table(STAGING_EVENTS).replace_partitions(_in_whole_numbers(events), self.runs),
+            lambda: self._table(EVENT_QUARANTINE).replace_partitions(rejected, self.runs),
         )
 
     @temporary_steps()
     def stage_songs(self) -> None:
-        """Replace the staged catalog and its quarantine."""
-        lines = read_lines(self.spark, self.config.song_folder, JSON_SUFFIX)
+        """Replace the staged songs, and their quarantine, with the runs' catalogs. `catalog` tells these apart."""
+        prefixes = list(self._runs_of_catalog)
+        lines = read_lines(self.spark, self.config.song_folder, JSON_SUFFIX, prefixes if any(prefixes) else None)
+        lines = lines.withColumn("catalog", matching_prefix(F.col("file_path"), prefixes))
         records = materialize(parse_json(lines, schemas.SONG_FIELDS, MAX_TEXT_BYTES))
-        staged = conform(valid_records(records), STAGING_SONGS.columns, rounding="cut")
         run_together(
             self.spark,
-            lambda: self._table(STAGING_SONGS).replace(staged),
+            lambda: self._table(STAGING_SONGS).replace(_in_whole_numbers(valid_records(records))),
             lambda: self._table(SONG_QUARANTINE).replace(bad_records(records)),
         )
 
     def load_songplays(self) -> None:
-        """Replace the dates' fact rows."""
-        events = self._table(STAGING_EVENTS).read().where(is_one_of("ds", self.dates))
-        rows = facts.hashed_songplays(events, self._table(STAGING_SONGS).read(), schemas.LOAD_ORDER, "ds")
-        self._table(SONGPLAYS).replace_partitions(rows, self.dates)
+        """Replace the runs' fact rows. Each play is matched against the catalog of its own run."""
+        table, is_own = self._table(SONGPLAYS), self.config.schedule.is_among
+
+        def usual() -> DataFrame:
+            catalog = F.coalesce(*(F.when(is_own(runs), prefix) for prefix, runs in self._runs_of_catalog.items()))
+            events, songs = self._table(STAGING_EVENTS).read().withColumn("catalog", catalog), self._staged_songs()
+            return facts.hashed_songplays(events, songs, schemas.LOAD_ORDER, self._run, within=["catalog"])
+
+        rows, mode = self._rows_and_mode(table, usual)
+        if mode == "append":
+            load_fact(table, rows.where(is_own(self.runs)))
+        else:
+            table.replace_partitions(rows.where(is_own(self.runs)), self.runs)
 
     def load_users(self) -> None:
-        """Rebuild users from the plays of all staged dates."""
+        """Rebuild users from the plays of all staged runs."""
         played = plays(self._table(STAGING_EVENTS).read(), *facts.HASHED_FACT_NEEDS)
-        load_dimension(self._table(USERS), dimensions.distinct_users(played))
+        self._load_dimension(USERS, lambda: dimensions.distinct_users(played))
 
     def load_songs(self) -> None:
         """Rebuild songs from the staged catalog."""
-        load_dimension(self._table(SONGS), dimensions.distinct_songs(self._table(STAGING_SONGS).read(), SONGS))
+        self._load_dimension(SONGS, lambda: dimensions.distinct_songs(self._staged_songs(), SONGS))
 
     def load_artists(self) -> None:
         """Rebuild artists from the staged catalog."""
-        load_dimension(self._table(ARTISTS), dimensions.distinct_artists(self._table(STAGING_SONGS).read(), ARTISTS))
+        self._load_dimension(ARTISTS, lambda: dimensions.distinct_artists(self._staged_songs(), ARTISTS))
 
     def load_time(self) -> None:
         """Rebuild time with a row per fact row."""
-        load_dimension(self._table(TIME), dimensions.time_per_row(self._table(SONGPLAYS).read()))
+        self._load_dimension(TIME, lambda: dimensions.time_per_row(self._table(SONGPLAYS).read()))
+
+    def load_further(self, name: str) -> None:
+        """Fill one of the caller's further tables, whose columns are those of its query."""
+        load = self.config.loads[name]
+        rows = query_over(self.spark, load.sql, self.tables())
+        load_dimension(self._table(TableSpec(name, dict(rows.dtypes))), rows, load.mode or "replace")
 
     def check_quality(self) -> None:
         """Run all checks against the written tables, and fail if any of them does."""
-        tables = {spec.name: self._table(spec).read() for spec in TABLES}
-        enforce_checks(run_checks(self.spark, self.config.checks, tables))
+        enforce_checks(run_checks(self.spark, self.config.checks, self.tables()))
+
+    def _table(self, spec: TableSpec) -> Table:
+        return self.warehouse.table(self.config.schedule.split(spec) if spec.partition_by else spec)
+
+    def _staged_songs(self) -> DataFrame:
+        return self._table(STAGING_SONGS).read()
+
+    def _rows_and_mode(self, table: Table, usual: Callable[[], DataFrame]) -> tuple[DataFrame, Mode | None]:
+        load = self.config.loads.get(table.spec.name, TableLoad())
+        if not load.sql:
+            return usual(), load.mode
+        rows = query_over(self.spark, load.sql, self.tables())
+        return conform(rows, table.spec.columns, by="position", strict=True), load.mode
+
+    def _load_dimension(self, spec: TableSpec, usual: Callable[[], DataFrame]) -> None:
+        table = self._table(spec)
+        rows, mode = self._rows_and_mode(table, usual)
+        load_dimension(table, rows, mode or "replace")
 
     def _log_records(self) -> DataFrame:
         config = self.config
-        lines = partial(dated_lines, self.spark, config.log_folder, config.log_template, self.dates)
-        if config.log_csv_format:
-            return parse_csv(lines(), schemas.CSV_FIELDS, config.log_csv_format, MAX_TEXT_BYTES)
+        if csv_format := config.log_csv_format:
+            return parse_csv(self._log_lines("", csv_format.multiline), schemas.CSV_FIELDS, csv_format, MAX_TEXT_BYTES)
         fields = schemas.LOG_FIELDS
         if config.log_paths_file:
             fields = fields_from_paths(read_json_paths(self.spark, config.log_paths_file), schemas.EVENT_COLUMNS)
-        return parse_json(lines(JSON_SUFFIX), fields, MAX_TEXT_BYTES)
+        return parse_json(self._log_lines(JSON_SUFFIX), fields, MAX_TEXT_BYTES)
+
+    def _log_lines(self, suffix: str, keep_returns: bool = False) -> DataFrame:
+        """The lines of the runs' files, each with the run of its file, whenever its event is from."""
+        prefixes = list(self._run_of_logs)
+        lines = read_lines(self.spark, self.config.log_folder, suffix, prefixes, keep_returns=keep_returns)
+        columns = {"prefix": "string", self._run: self.config.schedule.data_type}
+        calendar = F.broadcast(literal_rows(self.spark, self._run_of_logs.items(), columns))
+        with_prefix = lines.withColumn("prefix", matching_prefix(F.col("file_path"), prefixes))
+        return with_prefix.join(calendar, "prefix").drop("prefix")
+
+
+def _in_whole_numbers(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: whole_part(F.col(name)) for name, kind in records.dtypes if kind == "double"})
 
 
-def _with_retries(task: Callable[[], None], config: DatedConfig) -> None:
+def _with_retries(step: str, task: Callable[[], None], config: DatedConfig) -> None:
     for retries_left in range(config.retries, 0, -1):
         try:
             return task()
         except Exception:
-            _log.warning("task %s failed; %d retries left", task.__name__, retries_left, exc_info=True)
+            _log.warning("a task of step %s failed; %d retries left", step, retries_left, exc_info=True)
             time.sleep(config.retry_delay_seconds)
     return task()

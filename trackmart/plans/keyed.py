@@ -1,8 +1,8 @@
 """The keyed load: JSON files into a star schema with unique keys, each file exactly once.
 
-Files are loaded in numbered commits. A commit writes every table under its number, has the new keys checked, and
-only then adds its files to a ledger. The ledger's last number decides what `KeyedStar.read` shows, so a commit that
-was stopped shows nothing, and the next start simply writes it again.
+Files are loaded in numbered commits. A commit drafts every table under its number, has the new keys checked, and adds
+its files to a ledger. Only then are the drafts published. A commit that was refused or stopped before its ledger entry
+shows to no reader, and the next start writes it again; one that stopped after it is published when the star is opened.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trackmart import schemas
 from trackmart.operators.loads import next_id
 from trackmart.operators.merge import new_keys, upserted
-from trackmart.operators.ordering import number_rows
+from trackmart.operators.ordering import number_in_file_order
 from trackmart.quality.constraints import check_constraints, enforce_constraints
 from trackmart.schemas import ARTISTS, EVENT_QUARANTINE, LOAD_ORDER, SONGPLAYS, SONGS, SONG_QUARANTINE, TIME, USERS
 from trackmart.session import run_together
@@ -35,8 +35,11 @@ _log = logging.getLogger(__name__)
 
 LOADED_SONG_FILES = TableSpec("loaded_song_files", {"file_path": "string"})
 LOADED_LOG_FILES = TableSpec("loaded_log_files", {"file_path": "string"})
-_CATALOG_TABLES = (SONGS, ARTISTS, SONG_QUARANTINE, LOADED_SONG_FILES)
-_LOG_TABLES = (SONGPLAYS, USERS, TIME, EVENT_QUARANTINE, LOADED_LOG_FILES)
+# The tables that each ledger commits.
+_COMMITTED = {
+    LOADED_SONG_FILES.name: (SONGS, ARTISTS, SONG_QUARANTINE),
+    LOADED_LOG_FILES.name: (USERS, TIME, EVENT_QUARANTINE, SONGPLAYS),
+}
 
 
 class _Batch(NamedTuple):
@@ -54,12 +57,14 @@ class KeyedStar:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self._tables = {spec.name: warehouse.table(spec) for spec in (*_CATALOG_TABLES, *_LOG_TABLES)}
+        specs = chain((LOADED_SONG_FILES, LOADED_LOG_FILES), *_COMMITTED.values())
+        self._tables = {spec.name: warehouse.table(spec) for spec in specs}
+        for ledger in _COMMITTED:
+            self._publish(ledger)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The committed rows of one of the tables."""
-        ledger = LOADED_SONG_FILES if spec in _CATALOG_TABLES else LOADED_LOG_FILES
-        return self._tables[spec.name].read(as_of=self._tables[ledger.name].last_load)
+        return self._tables[spec.name].read()
 
     @temporary_steps()
     def load(
@@ -107,10 +112,10 @@ class KeyedStar:
         played, incomplete = plays(events, *facts.FACT_NEEDS), incomplete_rows(plays(events), facts.FACT_NEEDS)
 
         def songplays() -> DataFrame:
-            matched = facts.look_up_songs(played, facts.dimension_lookup(self.read(SONGS), self.read(ARTISTS)))
-            rows = matched.selectExpr(*LOAD_ORDER, "ts AS start_time", *facts.FACT_DETAILS)
-            first = next_id(self._tables[SONGPLAYS.name], "songplay_id", as_of=batch.load_no - 1)
-            return number_rows(rows, LOAD_ORDER, "songplay_id", first)
+            first = next_id(self._tables[SONGPLAYS.name], "songplay_id")
+            numbered = number_in_file_order(played, "songplay_id", first)
+            matched = facts.look_up_songs(numbered, facts.dimension_lookup(self.read(SONGS), self.read(ARTISTS)))
+            return matched.withColumnRenamed("ts", "start_time")
 
         self._commit(
             batch,
@@ -123,7 +128,8 @@ class KeyedStar:
     def _next_batch(
         self, ledger: TableSpec, location: str, parse: Callable[[DataFrame], DataFrame], limit: int | None = None
     ) -> _Batch | None:
-        listed = list_files(self.spark, location).where(F.col("file_path").endswith(JSON_SUFFIX)).distinct()
+        self._publish(ledger.name)
+        listed = list_files(self.spark, location, JSON_SUFFIX).distinct()
         pending = listed.join(self.read(ledger), "file_path", "left_anti")
         files, found = materialize_measured(
             pending.orderBy("file_path").limit(limit) if limit else pending,
@@ -139,12 +145,19 @@ class KeyedStar:
         return _Batch(ledger, self._tables[ledger.name].last_load + 1, files, records, found["count"] != limit)
 
     def _commit(self, batch: _Batch, *outputs: tuple[TableSpec, Callable[[], DataFrame]]) -> None:
-        def write(spec: TableSpec, rows: Callable[[], DataFrame]) -> None:
-            table, audit = self._tables[spec.name], partial(_refuse_bad_keys, spec) if spec.key else None
-            (table.replace if spec is USERS else table.append)(rows(), batch.load_no, audit)
+        def draft(spec: TableSpec, rows: Callable[[], DataFrame]) -> None:
+            audit = partial(_refuse_bad_keys, spec) if spec.key else None
+            self._tables[spec.name].draft(rows(), batch.load_no, audit)
 
-        run_together(self.spark, *(partial(write, spec, rows) for spec, rows in outputs))
+        run_together(self.spark, *(partial(draft, spec, rows) for spec, rows in outputs))
         self._tables[batch.ledger.name].append(batch.files, batch.load_no)
+        self._publish(batch.ledger.name)
+
+    def _publish(self, ledger: str) -> None:
+        """Publish whatever the ledger's last commit still has in drafts, the facts after their dimensions."""
+        if load_no := self._tables[ledger].last_load:
+            for spec in _COMMITTED[ledger]:
+                self._tables[spec.name].publish(load_no, replacing=spec is USERS)
 
 
 def _refuse_bad_keys(spec: TableSpec, rows: DataFrame) -> None:

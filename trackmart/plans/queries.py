@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart import schemas
-from trackmart.functions.times import days_between
 from trackmart.operators.loads import upsert
 from trackmart.plans import dated, keyed, serving, staged
 from trackmart.plans.reset import reset_warehouse
+from trackmart.plans.schedule import DAILY
+from trackmart.quality.checks import Check
 from trackmart.quality.profile import row_counts
 from trackmart.session import run_together
 from trackmart.sources.dataset import read_table, table_path
@@ -42,7 +44,7 @@ def keyed_star_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and their plays after a keyed load that stopped half-way and was started again."""
     inputs = _json_inputs(data_dir)
     start = partial(keyed.load, spark, location=scratch_folder(spark, "keyed"), **inputs)
-    log_files = list_files(spark, inputs["log_folder"]).where(F.col("file_path").endswith(JSON_SUFFIX)).distinct()
+    log_files = list_files(spark, inputs["log_folder"], JSON_SUFFIX).distinct()
     start(files_per_commit=min(max(log_files.count() // 2, 1), _FILES_PER_COMMIT), max_commits=1)
     star = start()
     per_user = star.read(schemas.SONGPLAYS).groupBy("user_id").agg(
@@ -65,7 +67,7 @@ def _dated_config(spark: SparkSession, data_dir: str) -> dated.DatedConfig:
 
 def stage_dated_logs(spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE) -> DataFrame:
     """The dated load's staged events: the files that the path template names for each date, split by that date."""
-    job = dated.DatedRun(spark, _dated_config(spark, data_dir), days_between(first, last))
+    job = dated.DatedRun(spark, _dated_config(spark, data_dir), DAILY.runs(first, last))
     job.stage_events()
     return job.warehouse.table(dated.STAGING_EVENTS).read()
 
@@ -91,6 +93,23 @@ def dated_star_backfill(
     return dated.backfill(spark, _dated_config(spark, data_dir), first, last).table(dated.SONGPLAYS).read()
 
 
+def scheduled_sql_loads(spark: SparkSession, data_dir: str, second_run: date = date(2024, 12, 23)) -> DataFrame:
+    """The two tables that a caller's own SQL fills, one appending and one replacing, after two scheduled runs."""
+    everyone = f"SELECT DISTINCT {', '.join(schemas.USERS.columns)} FROM staging_events WHERE user_id IS NOT NULL"
+    loads = {
+        "users": dated.TableLoad(everyone, "append"),
+        "user_plays": dated.TableLoad("SELECT user_id, level, count(*) AS plays FROM songplays GROUP BY ALL"),
+    }
+    uncounted = "SELECT (SELECT count(*) FROM songplays) - coalesce((SELECT sum(plays) FROM user_plays), 0)"
+    checks = (*dated.KEY_CHECKS, Check("every_play_counted", uncounted, 0))
+    config = replace(_dated_config(spark, data_dir), loads=loads, checks=checks)
+    dated.backfill(spark, config, FIRST_DATE, second_run - timedelta(days=1))
+    dated.backfill(spark, config, second_run, LAST_DATE)
+    tables = dated.DatedRun(spark, config, []).tables()
+    users, user_plays = (tables[name].select(F.lit(name).alias("table_name"), "*") for name in loads)
+    return users.unionByName(user_plays, allowMissingColumns=True)
+
+
 def dated_load_accounts(
     spark: SparkSession, data_dir: str, first: date = FIRST_DATE, last: date = LAST_DATE
 ) -> DataFrame:
@@ -117,7 +136,8 @@ def compact_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_compact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact records whose user, session, item and length are numbers, typed for the lookup tables."""
-    return serving.heard(valid_records(serving.parse_heard(read_lines(spark, table_path(data_dir, "csv_lines")))))
+    records = serving.parse_heard(read_lines(spark, table_path(data_dir, "csv_lines")))
+    return serving.heard(valid_records(records)).drop("compact")
 
 
 def compact_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from trackmart import schemas
 from trackmart.plans import dated
+from trackmart.plans.schedule import HOURLY
 from trackmart.storage import Warehouse
 
 # The star and staging tables of each load. They have the same names, but differ in some types.
@@ -14,12 +15,18 @@ LAYOUTS = {
     "staged": ((*schemas.STAR_TABLES[:-1], schemas.TIME_BY_SECOND), schemas.STAGING_TABLES),
     "dated": (dated.STAR_TABLES, dated.STAGING_TABLES),
 }
+LAYOUTS["hourly"] = tuple(
+    tuple(HOURLY.split(spec) if spec.partition_by else spec for spec in specs) for specs in LAYOUTS["dated"]
+)
 
 
 def reset_warehouse(
     spark: SparkSession, namespace: str, location: str, layout: str = "keyed", with_staging: bool = False
 ) -> Warehouse:
-    """Drop all tables of a namespace with their data, and create the empty star tables of one of the `LAYOUTS`."""
+    """Drop all tables of a namespace with their data, and create the empty star tables of one of the `LAYOUTS`.
+
+    Without a lasting metastore, the tables of earlier processes are emptied, and a warning names their old files.
+    """
     star, staging = LAYOUTS[layout]
     warehouse = Warehouse(spark, location, namespace)
     warehouse.reset((*star, *staging) if with_staging else star)

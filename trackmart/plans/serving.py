@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from trackmart.operators.filters import complete_rows
 from trackmart.operators.loads import upsert
-from trackmart.schemas import CSV_FIELDS, EVENT_COLUMNS, EVENT_QUARANTINE, LOAD_ORDER
+from trackmart.schemas import CSV_FIELDS, EVENT_COLUMNS, EVENT_QUARANTINE, LOAD_ORDER, Field
 from trackmart.session import run_together
-from trackmart.sources.csv_records import count_csv_records, parse_csv, write_quoted_csv
+from trackmart.sources.csv_records import parse_csv, write_quoted_csv
 from trackmart.sources.lines import read_lines
 from trackmart.sources.records import bad_records, incomplete_rows, valid_records
 from trackmart.storage import TableSpec, Warehouse, materialize, temporary_steps
@@ -71,10 +71,16 @@ def export_compact_csv(spark: SparkSession, csv_folder: str, output_folder: str)
 
 
 def parse_heard(lines: DataFrame) -> DataFrame:
-    """The CSV records that have an artist or are malformed, with the needed numbers typed."""
-    fields = [field if field.column in NEEDED_NUMBERS else field._replace(type="string") for field in CSV_FIELDS]
-    kept = [field.column for field in fields if field.source in COMPACT_HEADER]
-    records = parse_csv(lines, fields).select(*LOAD_ORDER, *kept, "record", "problems")
+    """The CSV records that have an artist or are malformed, with the needed numbers typed.
+
+    The struct `compact` holds a record's row of the compact CSV, where the numbers keep their spelling.
+    """
+    typed = [field if field.column in NEEDED_NUMBERS else field._replace(type="string") for field in CSV_FIELDS]
+    kept = {field.source: field.column for field in typed if field.source in COMPACT_HEADER}
+    spelt = {source: f"{column}_text" for source, column in kept.items() if column in NEEDED_NUMBERS}
+    records = parse_csv(lines, [*typed, *(Field(source, column, "string") for source, column in spelt.items())])
+    compact = F.struct(*(F.col((kept | spelt)[source]).alias(source) for source in COMPACT_HEADER)).alias("compact")
+    records = records.select(*LOAD_ORDER, *kept.values(), compact, "record", "problems")
     return records.where("artist != '' OR array_contains(problems.reason, 'malformed')")
 
 
@@ -99,7 +105,10 @@ class ServingTables:
     @temporary_steps()
     def load(self, csv_folder: str, tables: tuple[TableSpec, ...] = TABLES) -> None:
         """Upsert the files' records in file and line order, the last whole record per key winning."""
-        records = materialize(parse_heard(read_lines(self.spark, csv_folder)))
+        self.load_records(materialize(parse_heard(read_lines(self.spark, csv_folder)).drop("compact")), tables)
+
+    def load_records(self, records: DataFrame, tables: tuple[TableSpec, ...] = TABLES) -> None:
+        """Upsert written records from `parse_heard`, and quarantine those that cannot enter the tables."""
         typed = valid_records(records)
         rejected = bad_records(records).union(incomplete_rows(typed, NEEDED_NUMBERS))
         quarantine = self.warehouse.table(EVENT_QUARANTINE)
@@ -143,15 +152,14 @@ class ServingLoad(NamedTuple):
     compact_records: int
 
 
+@temporary_steps()
 def load(spark: SparkSession, csv_folder: str, location: str, namespace: str | None = None) -> ServingLoad:
-    """Write a new compact CSV below `location`, and load the three tables there."""
+    """Write a new compact CSV below `location`, and load the three tables there, from one pass over the files."""
     tables = ServingTables.at(spark, location, namespace)
     compact_csv = f"{tables.warehouse.location}/compact_csv/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-
-    def export() -> int:
-        export_compact_csv(spark, csv_folder, compact_csv)
-        return count_csv_records(spark, compact_csv)
-
-    records, _ = run_together(spark, export, lambda: tables.load(csv_folder))
-    _log.info("wrote %d records to %s", records, compact_csv)
-    return ServingLoad(tables, compact_csv, records)
+    records = materialize(parse_heard(read_lines(spark, csv_folder)))
+    compact = records.where("artist != ''").select("compact.*")
+    export = partial(write_quoted_csv, compact, compact_csv)
+    count, *_ = run_together(spark, compact.count, export, partial(tables.load_records, records.drop("compact")))
+    _log.info("wrote %d records to %s", count, compact_csv)
+    return ServingLoad(tables, compact_csv, count)

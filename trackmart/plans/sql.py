@@ -43,7 +43,8 @@ STAGED_SONGPLAYS_WITHOUT_IDS_SQL = f"""
     LEFT JOIN ({STAGE_SONG_FILES_SQL}) ON {SAME_TRACK} AND duration = length"""
 
 
-def _short_texts(fields: tuple[Field, ...]) -> str:
+def short_texts_sql(fields: tuple[Field, ...]) -> str:
+    """A condition for the records whose text fields all fit the warehouse."""
     return " AND ".join(f"coalesce(strlen({field.column}), 0) <= 256" for field in fields if field.type == "string")
 
 
@@ -55,9 +56,8 @@ def _with_dates(records: str, first: str, last: str) -> str:
 
 def _dated_events(first: str, last: str) -> str:
     return f"""
-        SELECT ds, e.* REPLACE ({decimal_sql("trunc(length)", 18, 0)} AS length,
-                                {decimal_sql("trunc(registration)", 18, 0)} AS registration)
-        FROM {_with_dates(STAGE_LOG_FILES_SQL, first, last)} WHERE {_short_texts(LOG_FIELDS)}"""
+        SELECT ds, e.* REPLACE (trunc(length) AS length, trunc(registration) AS registration)
+        FROM {_with_dates(STAGE_LOG_FILES_SQL, first, last)} WHERE {short_texts_sql(LOG_FIELDS)}"""
 
 
 def _dated_tables(first: str, last: str) -> str:
@@ -66,7 +66,7 @@ def _dated_tables(first: str, last: str) -> str:
         staging_songs AS MATERIALIZED (
             SELECT * REPLACE (trunc(duration) AS duration, trunc(artist_latitude) AS artist_latitude,
                               trunc(artist_longitude) AS artist_longitude)
-            FROM ({STAGE_SONG_FILES_SQL}) WHERE {_short_texts(SONG_FIELDS)}),
+            FROM ({STAGE_SONG_FILES_SQL}) WHERE {short_texts_sql(SONG_FIELDS)}),
         plays AS {plays_sql("ts", "user_id", "session_id", source="staging_events")},
         songplays AS (SELECT ds, {PLAY_HASH} AS songplay_id, {UTC_SECOND} AS start_time, {FACT_DETAILS}
                       FROM plays LEFT JOIN staging_songs ON {SAME_TRACK} AND duration = length)"""
@@ -76,6 +76,13 @@ STAGE_DATED_LOGS_SQL = _dated_events("2024-12-02", "2025-01-12")
 DATED_STAR_RUN_SQL = f"{_dated_tables('2024-12-31', '2024-12-31')} SELECT * FROM songplays"
 DATED_STAR_BACKFILL_SQL = f"{_dated_tables('2024-12-02', '2025-01-12')} SELECT * FROM songplays"
 
+SCHEDULED_SQL_LOADS_SQL = f"""{_dated_tables("2024-12-02", "2025-01-12")}
+    SELECT 'users' AS table_name, user_id, first_name, last_name, gender, level
+    FROM staging_events JOIN (VALUES (DATE '2024-12-22'), (DATE '2025-01-12')) runs(through) ON ds <= through
+    WHERE user_id IS NOT NULL GROUP BY through, user_id, first_name, last_name, gender, level
+    UNION ALL BY NAME
+    SELECT 'user_plays' AS table_name, user_id, level, count(*) AS plays FROM songplays GROUP BY user_id, level"""
+
 DATED_LOAD_ACCOUNTS_SQL = f"""{_dated_tables("2024-12-02", "2025-01-12")}
     SELECT ds, records - staged AS rejected_records, staged - staged_plays AS other_events, staged_plays,
            staged_plays - complete AS incomplete_plays, fact_rows, fact_rows - complete AS extra_fact_rows

@@ -19,7 +19,7 @@ from trackmart.sources.records import incomplete_rows
 from trackmart.sources.staging import refuse_any, stage_json
 from trackmart.star import dimensions, facts
 from trackmart.star.events import plays
-from trackmart.storage import Warehouse, materialize_measured, temporary_steps
+from trackmart.storage import Warehouse, temporary_steps
 
 DEFAULT_LOG_PATHS = tuple(f"$['{field.source}']" for field in schemas.LOG_FIELDS)
 
@@ -72,11 +72,13 @@ def load(spark: SparkSession, config: StagedConfig) -> Warehouse:
     def append_songplays() -> None:
         songplays = table(schemas.SONGPLAYS)
         matched = facts.join_catalog(played, catalog, schemas.LOAD_ORDER)
-        rows = matched.selectExpr("ts AS start_time", *facts.FACT_DETAILS, "monotonically_increasing_id() AS stamp")
-        # Ids may have gaps, so they need no sort. Shifting the written stamps makes them start at the next free id.
-        stamped, found = materialize_measured(rows, lowest=F.min("stamp"))
-        shift = next_id(songplays, "songplay_id", first=0) - (found["lowest"] or 0)
-        load_fact(songplays, stamped.withColumn("songplay_id", F.col("stamp") + shift))
+        # Ids may have gaps, so they need no sort. The first row takes the next free id, and stamps follow it.
+        origin = F.struct(*schemas.LOAD_ORDER, "record")
+        first_play = played.orderBy(*schemas.LOAD_ORDER).limit(1)
+        first_row = facts.first_match(first_play, catalog, schemas.LOAD_ORDER).select(origin).scalar()
+        stamp = F.when(origin == first_row, 0).otherwise(F.monotonically_increasing_id() + 1)
+        ids = {"songplay_id": stamp + next_id(songplays, "songplay_id", first=0), "start_time": F.col("ts")}
+        load_fact(songplays, matched.withColumns(ids))
 
     run_together(
         spark,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.errors import QualityError
-from trackmart.functions.sql_text import sql_name
+from trackmart.session import query_over
 
 
 class Check(NamedTuple):
@@ -46,7 +46,7 @@ def enforce_checks(report: DataFrame) -> None:
 
 
 def _result(spark: SparkSession, check: Check, tables: Mapping[str, DataFrame], value_type: str) -> DataFrame:
-    rows = _query(spark, check.sql.strip().rstrip(";"), tables)
+    rows = query_over(spark, check.sql, tables)
     first_cell = rows.toDF(*(f"_{position}" for position in range(len(rows.columns)))).limit(1).agg(F.max("_0"))
     actual, expected = first_cell[0], F.lit(check.expected)
     return first_cell.select(
@@ -55,13 +55,3 @@ def _result(spark: SparkSession, check: Check, tables: Mapping[str, DataFrame],
         expected.try_cast(value_type).alias("expected"),
         F.coalesce(actual == expected, F.lit(False)).alias("passed"),
     )
-
-
-def _query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Bind the tables for this query alone, so that no view of the session is shadowed or left behind."""
-    named = {f"table_{position}": name for position, name in enumerate(tables) if name.lower() in sql.lower()}
-    if not named:
-        return spark.sql(sql)
-    bindings = ", ".join(f"{sql_name(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in named.items())
-    body = sql.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} (\n{body}\n)", **{slot: tables[name] for slot, name in named.items()})

@@ -27,7 +27,7 @@ REJECTS = TableSpec(
 
 def manifest(spark: SparkSession, location: str, suffix: str = "", header_lines: int = 0) -> DataFrame:
     """Every file with its `lines`, `records` and `text_bytes`. A file is `loadable` if its path ends with `suffix`."""
-    counted = read_lines(spark, location).select(
+    counted = read_lines(spark, location, keep_returns=True).select(
         "file_path",
         F.lit(1).alias("lines"),
         ((F.col("line_no") > header_lines) & ~is_blank(F.col("line"))).cast("int").alias("records"),

@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("sources", "star", "plans", "quality", "analytics", "ml", "streaming")
+PACKAGES = ("sources", "star", "plans", "quality", "analytics", "ml")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

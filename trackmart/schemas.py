@@ -66,6 +66,9 @@ LOAD_ORDER = tuple(ORIGIN_COLUMNS)
 STAGING_EVENTS = TableSpec("staging_events", {**ORIGIN_COLUMNS, **EVENT_COLUMNS})
 STAGING_SONGS = TableSpec("staging_songs", {**ORIGIN_COLUMNS, **CATALOG_COLUMNS}, packed=True)
 STAGING_CSV_EVENTS = TableSpec("staging_csv_events", {**ORIGIN_COLUMNS, **columns_of(CSV_FIELDS)})
+STAGING_MULTILINE_CSV = replace(
+    STAGING_CSV_EVENTS, columns={**ORIGIN_COLUMNS, "record_no": "bigint", **columns_of(CSV_FIELDS)}
+)
 
 QUARANTINE = TableSpec(
     "quarantine",

@@ -46,3 +46,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: Ma
     document = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
     schema = f"array<struct<{', '.join(f'{sql_name(name)}: {data_type}' for name, data_type in columns.items())}>>"
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(document), schema, {"mode": "FAILFAST"})))
+
+
+def query_over(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run SQL with `tables` bound for this query alone, so that no view of the session is shadowed or left behind."""
+    sql = sql.strip().rstrip(";")
+    named = {f"table_{position}": name for position, name in enumerate(tables) if name.lower() in sql.lower()}
+    if not named:
+        return spark.sql(sql)
+    bindings = ", ".join(f"{sql_name(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in named.items())
+    body = sql.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bindings} (\n{body}\n)", **{slot: tables[name] for slot, name in named.items()})

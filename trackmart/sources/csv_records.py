@@ -8,20 +8,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.functions.sql_text import let, sql_literal
+from trackmart.functions.sql_text import sql_literal
 from trackmart.functions.text import is_blank
+from trackmart.operators.joins import lookup_join
+from trackmart.operators.ordering import running_totals
 from trackmart.schemas import Field
-from trackmart.sources.records import typed_records
-from trackmart.storage.files import escape_glob
+from trackmart.sources.lines import clean_lines, read_lines
+from trackmart.sources.records import typed_records, with_once
+from trackmart.storage import materialize
+
+# A quote that is never closed takes in the rest of its file. Such a record is quarantined in parts of so many lines.
+MOST_RECORD_LINES = 100_000
+_SLICE_LINES = 1 << 16
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How delimited files are written. A quote inside a quoted field is doubled; a record is one line."""
+    """How delimited files are written. A quote inside a quoted field is doubled.
+
+    A record is one line, so that a broken one cannot spoil the next, unless `multiline` lets quoted fields hold line
+    breaks.
+    """
 
     delimiter: str = ","
     quote: str = '"'
     header_lines: int = 1
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or len(self.quote) != 1 or self.delimiter == self.quote:
@@ -29,11 +41,19 @@ class CsvFormat:
         if self.header_lines < 0:
             raise ValueError("header_lines must not be negative")
 
-    def line_pattern(self, field_count: int) -> str:
-        """A regular expression for a line of exactly so many fields, none of them badly quoted."""
+    def pattern(self, template: str) -> str:
+        """A regular expression as SQL, from one that names `{delimiter}`, `{quote}`, `{quoted_text}` and `{field}`."""
         delimiter, quote = (f"\\x{{{ord(character):x}}}" for character in (self.delimiter, self.quote))
-        field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{delimiter}]*+)"
-        return rf"\A{field}(?:{delimiter}{field}){{{field_count - 1}}}\z"
+        quoted_text = f"(?:[^{quote}]++|{quote}{quote})*+"
+        field = f"(?:{quote}{quoted_text}{quote}|(?!{quote})[^{delimiter}]*+)"
+        return sql_literal(template.format(delimiter=delimiter, quote=quote, quoted_text=quoted_text, field=field))
+
+
+def read_csv(
+    spark: SparkSession, location: str, fields: Sequence[Field], csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """The records of every file below a location."""
+    return parse_csv(read_lines(spark, location, keep_returns=csv_format.multiline), fields, csv_format)
 
 
 def parse_csv(
@@ -42,17 +62,26 @@ def parse_csv(
     csv_format: CsvFormat = CsvFormat(),
     max_text_bytes: int | None = None,
 ) -> DataFrame:
-    """One record per line that is neither a header nor blank. Fields fill columns by position; empty text is ''."""
-    data = lines.where((F.col("line_no") > csv_format.header_lines) & ~is_blank(F.col("line")))
-    schema = ", ".join(f"_{position} string" for position in range(len(fields)))
+    """One record per line that is neither a header nor blank. Fields fill columns by position; empty text is ''.
+
+    Fields with the same source read the same position. In a multiline format the lines must have kept their carriage
+    returns; a record then has the `line_no` of its first line, and a `record_no` that counts from 1 in its file.
+    """
+    data = lines.where(F.col("line_no") > csv_format.header_lines)
+    data = _whole_records(data, csv_format) if csv_format.multiline else data.where(~is_blank(F.col("line")))
+    sources = list(dict.fromkeys(field.source for field in fields))
     delimiter, quote = sql_literal(csv_format.delimiter), sql_literal(csv_format.quote)
-    # The parser drops its second escape character, NUL by default, so it is given one that no line holds.
-    options = rf"map('sep', {delimiter}, 'quote', {quote}, 'escape', {quote}, 'charToEscapeQuoteEscaping', '\n')"
-    split = f"from_csv(line, '{schema}', {options})"
-    well_formed = f"line RLIKE {sql_literal(csv_format.line_pattern(len(fields)))}"
-    texts = let(f"array({', '.join(f'_row._{position}' for position in range(len(fields)))})", _row=split)
-    texts = f"transform({texts}, _text -> coalesce(_text, ''))"
-    return typed_records(data, fields, f"if({well_formed}, {texts}, NULL)", max_text_bytes)
+    each_field = csv_format.pattern(r"\G{delimiter}({field})")
+    split = with_once(data, _fields=f"regexp_extract_all({delimiter} || line, {each_field})")
+
+    well_formed = f"size(_fields) = {len(sources)} AND array_join(_fields, {delimiter}) = line"
+    if csv_format.multiline:
+        well_formed += " AND _part = 0"
+    chosen = ", ".join(f"_fields[{sources.index(field.source)}]" for field in fields)
+    unquoted = f"replace(substr(_field, 2, length(_field) - 2), {quote} || {quote}, {quote})"
+    texts = f"transform(array({chosen}), _field -> if(startswith(_field, {quote}), {unquoted}, _field))"
+    split = with_once(split, _texts=f"if({well_formed}, {texts}, NULL)")
+    return typed_records(split.drop("_fields", "_part"), fields, max_text_bytes)
 
 
 def write_quoted_csv(rows: DataFrame, folder: str) -> None:
@@ -69,7 +98,40 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def count_csv_records(spark: SparkSession, folder: str) -> int:
-    """The number of records in a folder from `write_quoted_csv`: its lines less one header per file."""
-    lines = spark.read.text(escape_glob(folder), lineSep="\r\n")
-    return lines.count() - len(lines.inputFiles())
+def _whole_records(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    """Join the lines of each record, without any task having to read a file from its start.
+
+    A line on its own tells whether it would end inside quotes if it began outside, and if it began inside. Where the
+    two agree, the line settles the matter; otherwise it keeps or flips the state before it. The state after each line
+    then follows from the last line that settled it and the number of flips since, and both are running aggregates.
+    """
+    rest = r"[^{delimiter}]*+{delimiter}"
+    opens = r"(?:{field}" + rest + r")*+{quote}{quoted_text}\z"
+    from_outside = csv_format.pattern(rf"\A{opens}")
+    from_inside = csv_format.pattern(r"\A{quoted_text}(?:\z|{quote}" + rest + opens + ")")
+
+    def so_far(rows: DataFrame, name: str, value: str, aggregate: str = "sum") -> DataFrame:
+        terms = rows.withColumn("_term", F.expr(value))
+        return running_totals(terms, ["file_path"], "line_no", {name: "_term"}, _SLICE_LINES, aggregate).drop("_term")
+
+    marks = lines.select(
+        "file_path",
+        "line_no",
+        is_blank(F.col("line")).alias("is_blank"),
+        F.expr(f"int(line RLIKE {from_outside}) AS from_outside"),
+        F.expr(f"int(line RLIKE {from_inside}) AS from_inside"),
+    )
+    marks = so_far(marks, "flips", "int(from_outside > from_inside)")
+    settles = "if(from_outside = from_inside, 2 * line_no + (from_outside + flips) % 2, 0)"
+    marks = so_far(marks, "settled", settles, "max").withColumn("is_open", F.expr("(settled + flips) % 2 = 1"))
+    marks = marks.where("is_open OR NOT is_blank").select("file_path", "line_no", "is_open")
+    numbered = so_far(marks, "ended", "int(NOT is_open)")
+    numbered = materialize(numbered.selectExpr("file_path", "line_no", "ended + int(is_open) AS record_no"))
+
+    starts = numbered.groupBy("file_path", "record_no").agg(F.min("line_no").alias("start"))
+    parts = lookup_join(numbered, starts, ["file_path", "record_no"], "inner")
+    parts = parts.selectExpr("file_path", "line_no", "record_no", f"(line_no - start) DIV {MOST_RECORD_LINES} AS _part")
+    placed = lines.join(parts, ["file_path", "line_no"])
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line")
+    records = placed.groupBy(*placed.drop("line_no", "line").columns).agg(F.min("line_no").alias("line_no"), joined)
+    return clean_lines(records)

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from trackmart.functions.sql_text import let, sql_literal, sql_name
 from trackmart.functions.text import is_blank
 from trackmart.schemas import Field
-from trackmart.sources.records import typed_records
+from trackmart.sources.records import typed_records, with_once
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'
 )"""
+_IS_ONE_OBJECT = """(
+    _json.error IS NULL AND _json.closed = xxhash64(line) AND size(_json.items) = 2
+    AND get(_json.items, 0) IS NOT NULL AND get(_json.items, 1) IS NULL
+)"""
+# Each match passes over strings, whole numbers and all that is no number, and ends with a number that is left.
+_FRACTIONS_QUOTED = r"""regexp_replace(
+    line, r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)([\d.eE+-]++)', '$1"$2"'
+)"""
 _PATH_STEP = re.compile(r"""\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[(\d+)\]""")
 
 
@@ -28,18 +36,27 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int |
     """
     paths = [path_steps(field.source) for field in fields]
     keys = list(dict.fromkeys(steps[0] for steps in paths))
-    text = _with_fractions_quoted(fields)
-    parsed = _only_object(text, f"struct<{', '.join(f'{sql_name(key)}: string' for key in keys)}>")
+    members = f"struct<{', '.join(f'{sql_name(key)}: string' for key in keys)}>"
     # Spark resolves names without regard to case, so the members are addressed by position.
     by_position = f"struct<{', '.join(f'_{position}: string' for position in range(len(keys)))}>"
 
-    def text_at(steps: Sequence[str | int]) -> str:
-        member = f"_members._{keys.index(steps[0])}"
-        return member if len(steps) == 1 else f"if({member} IS NULL, NULL, {_nested_text(text, steps)})"
+    def text_at(steps: Sequence[str | int], line: str, members: str) -> str:
+        member = f"{members}._{keys.index(steps[0])}"
+        return member if len(steps) == 1 else f"if({member} IS NULL, NULL, {_nested_text(line, steps)})"
+
+    parsed = with_once(lines.where(~is_blank(F.col("line"))), _json=_wrapped_parse("line", members))
+    first = [text_at(steps, "line", f"CAST(_json.items[0] AS {by_position})") for steps in paths]
+    parsed = with_once(parsed, _first=f"if({_IS_ONE_OBJECT}, array({', '.join(first)}), NULL)")
 
-    texts = f"if(_members IS NULL, NULL, array({', '.join(map(text_at, paths))}))"
-    texts = let(texts, _members=f"CAST({parsed} AS {by_position})")
-    return typed_records(lines.where(~is_blank(F.col("line"))), fields, texts, max_text_bytes)
+    # Spark passes a number with a fraction or an exponent through a double on its way to text, which would lose the
+    # last digits of a 64-bit id. The few values where that may matter are read again, with such numbers in quotes.
+    doubts = [_may_be_rounded(f"_first[{index}]", field.type) for index, field in enumerate(fields)]
+    exact = [text_at(steps, "_quoted", "_members") for steps in paths]
+    mended = ", ".join(f"if({doubt}, {exact[index]}, _first[{index}])" for index, doubt in enumerate(doubts))
+    reread = f"CAST(from_json(_quoted, {sql_literal(members)}) AS {by_position})"
+    mended = let(f"array({mended})", _quoted=_FRACTIONS_QUOTED, _members=reread)
+    texts = with_once(parsed, _texts=f"if({' OR '.join(doubts)}, {mended}, _first)")
+    return typed_records(texts.drop("_json", "_first"), fields, max_text_bytes)
 
 
 def json_key_types(lines: DataFrame) -> DataFrame:
@@ -50,7 +67,8 @@ def json_key_types(lines: DataFrame) -> DataFrame:
     last_of_each_key = let(
         """if(size(array_distinct(_keys)) = size(_keys), _all,
             filter(_all, (_one, _at) -> NOT array_contains(slice(_keys, _at + 2, size(_keys)), _one.key)))""",
-        _all=f"map_entries({_only_object(marked, 'map<string, string>')})",
+        _json=_wrapped_parse(marked, "map<string, string>"),
+        _all=f"if({_IS_ONE_OBJECT}, map_entries(_json.items[0]), NULL)",
         _keys="_all.key",
     )
     return lines.selectExpr(*carried, f"inline({last_of_each_key})").selectExpr(
@@ -96,32 +114,24 @@ def write_json_paths(spark: SparkSession, paths: Sequence[str], folder: str) ->
     return folder
 
 
-def _only_object(text: str, object_type: str) -> str:
-    """SQL for the one JSON object that the text is, or null.
+def _wrapped_parse(text: str, object_type: str) -> str:
+    """SQL that parses a line's text so that `_IS_ONE_OBJECT` can tell whether it was exactly one JSON object.
 
     `from_json` stops after the first value and would accept junk behind it. So the text is parsed as the first of two
-    array items: anything but exactly one value breaks the array or changes its size.
+    array items: anything but one value breaks the array or changes its size. Nor can junk close the array itself, as
+    it would have to spell out its own hash.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    schema = sql_literal(f"items array<{object_type}>, closed boolean, error string")
-    intact = "_json.error IS NULL AND _json.closed AND size(_json.items) = 2 AND get(_json.items, 1) IS NULL"
-    return let(f"if({intact}, _json.items[0], NULL)", _json=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
+    wrapped = f"""concat('{{"items":[', {text}, ',null],"closed":', string(xxhash64(line)), '}}')"""
+    schema = sql_literal(f"items array<{object_type}>, closed bigint, error string")
+    return f"from_json({wrapped}, {schema}, {_STRICT_JSON})"
 
 
-def _with_fractions_quoted(fields: Sequence[Field]) -> str:
-    """SQL for the line with quotes around the fields' numbers that have a fraction or an exponent.
-
-    Spark would pass them through a double on their way to text, and lose the last digits of a 64-bit id. That does no
-    harm to a plain fraction in a double field, so a quick search lets nearly all lines through as they are.
-    """
-    keys = [(re.escape(str(path_steps(field.source)[-1])), field.type) for field in fields]
-    exact = {key for key, data_type in keys if data_type != "double"}
-    lenient = "|".join(key for key, _ in keys if key not in exact)
-    needs_quotes = rf':(?:(?=\s*+-?[\d.]++[eE])|(?=\s*+-?\d++\.)(?<!"(?:{lenient})":))'
-    number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
-    member = rf'([{{,]\s*+"(?:{"|".join(key for key, _ in keys)})"\s*+:\s*+)({number})(?=\s*[,}}])'
-    quoted = f"""regexp_replace(line, {sql_literal(member)}, '$1"$2"')"""
-    return f"if(line RLIKE {sql_literal(needs_quotes)}, {quoted}, line)"
+def _may_be_rounded(text: str, data_type: str) -> str:
+    """SQL for whether a text could be that of a double, in a field that a double's precision would not do for."""
+    overflowed = f"""endswith({text}, 'Infinity"')"""
+    if data_type == "double":
+        return overflowed
+    return f"({overflowed} OR {text} >= '-' AND {text} < ':' AND contains({text}, '.'))"
 
 
 def _nested_text(text: str, steps: Sequence[str | int]) -> str:

@@ -15,16 +15,13 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackmart.sources.tree import FileTree, require_input
 from trackmart.storage import materialize
-from trackmart.storage.files import Folder, escape_glob
 
 LINES_DDL = "file_path string, line_no bigint, line string"
 
-# Files up to this size are read in one piece, which numbers their lines without a shuffle.
+# Files up to this size are read in one piece, which numbers their lines without a shuffle. The lines are the same.
 WHOLE_FILE_BYTES = 8 << 20
-# An archive with less than this per core has too few row groups to keep the cores busy with parsing.
-_NARROW_ARCHIVE_BYTES_PER_CORE = 4 << 20
-_ARCHIVE_BYTES_PER_TASK = 128 << 10
 
 
 def is_archive(location: str) -> bool:
@@ -38,77 +35,55 @@ def read_lines(
     suffix: str = "",
     prefixes: Sequence[str] | None = None,
     between: tuple[str, str] | None = None,
+    keep_returns: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The lines of the files whose path ends with `suffix`, starts with one of `prefixes` and lies `between` two.
 
-    Paths are relative to the folder, and other files are not opened. Lines count from 1 in each file, blank ones
-    included, and have no line end.
+    Paths are relative to the folder, which must exist, and other files are not opened. Lines count from 1 in each file,
+    blank ones included, and are cleaned by `clean_lines`.
     """
     if is_archive(location):
-        return _archive_lines(spark, location, suffix, prefixes, between)
-    folder = Folder(spark, location)
-    roots = [folder.location]
-    if prefixes is not None:
-        roots = sorted({folder.path(name) for prefix in prefixes for name in folder.glob(f"{escape_glob(prefix)}*")})
-    path = relative_path(F.col("_metadata.file_path"), folder)
-
-    def scan(whole_files: bool) -> DataFrame:
-        text = spark.read.text(
-            [escape_glob(root) for root in roots],
-            wholetext=whole_files,
-            lineSep="\n",
-            pathGlobFilter=f"*{escape_glob(suffix)}",
-            recursiveFileLookup=True,
-        )
-        return text.where(path.between(*between)) if between else text
-
-    files, is_large = scan(True), F.col("_metadata.file_size") > whole_file_bytes
-    lines = _split_contents(files.where(~is_large).select(path.alias("file_path"), F.col("value").alias("content")))
-    lines = lines.withColumn("line", _without_return("line"))
+        require_input(spark, location)
+        return clean_lines(_archive_lines(spark, location, suffix, prefixes, between), keep_returns)
+    tree = FileTree(spark, location, suffix, prefixes)
+    chosen = F.col("file_path").between(*between) if between else F.lit(True)
+    files, is_large = tree.scan(whole_files=True).where(chosen), F.col("file_size") > whole_file_bytes
+    lines = _split_contents(files.where(~is_large).withColumnRenamed("text", "content"))
     # Filters on file metadata apply while a scan is planned, so this test opens no file and lists none again.
     if files.where(is_large).rdd.getNumPartitions():
-        lines = lines.union(number_lines(located_lines(scan(False).where(is_large), folder)))
-    return lines
-
-
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `file_path` of every file, empty ones included; a path may come more than once."""
-    if is_archive(location):
-        return spark.read.schema("file_path string").parquet(location)
-    folder = Folder(spark, location)
-    listed = spark.read.text(escape_glob(folder.location), recursiveFileLookup=True).inputFiles()
-    uris = spark.createDataFrame([(uri,) for uri in listed], "uri string")
-    return uris.select(relative_path(F.col("uri"), folder).alias("file_path"))
+        lines = lines.union(number_lines(tree.scan(whole_files=False).where(chosen & is_large)))
+    return clean_lines(lines, keep_returns)
 
 
-def relative_path(uri: Column, folder: Folder) -> Column:
-    """A file's URI, as Spark reports it, turned into its plain path below the folder."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(F.regexp_replace(decoded, r"^(\w+):///", "$1:/"), F.lit(len(folder.location) + 2))
+def clean_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
+    """Lines without a file's byte-order mark and, unless it is kept, the carriage return of a CRLF line end."""
+    unmarked = lines.withColumn("line", F.expr(r"if(line_no = 1, trim(LEADING '\uFEFF' FROM line), line)"))
+    if keep_returns:
+        return unmarked
+    return unmarked.withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
 
 
-def located_lines(text: DataFrame, folder: Folder) -> DataFrame:
-    """The rows of a text scan with their file and the start of the block that they were read from."""
-    return text.select(
-        relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        _without_return("value").alias("line"),
-    )
+def list_files(spark: SparkSession, location: str, suffix: str = "") -> DataFrame:
+    """The `file_path` of every file that ends with `suffix`, empty ones included; a path may come more than once."""
+    if is_archive(location):
+        require_input(spark, location)
+        return spark.read.schema("file_path string").parquet(location).where(F.col("file_path").endswith(suffix))
+    return FileTree(spark, location, suffix).paths()
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number unshuffled `located_lines`, however many tasks a file was split over.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the unshuffled lines of a scan (`file_path`, `block`, `text`), however many tasks a file was split over.
 
     Each task stamps its lines in reading order. Only one row per block is then sorted to learn how many lines came
     before it. The stamps are written down first, as a second scan could be split differently.
     """
-    stamped = materialize(located.withColumn("stamp", F.monotonically_increasing_id()))
+    stamped = materialize(scanned.select("file_path", "block", "text", F.monotonically_increasing_id().alias("stamp")))
     blocks = stamped.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("stamp").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = blocks.select("file_path", "block", (lines_so_far - F.col("last")).alias("shift"))
     return stamped.join(materialize(shifts), ["file_path", "block"]).selectExpr(
-        "file_path", "stamp + shift AS line_no", "line"
+        "file_path", "stamp + shift AS line_no", "text AS line"
     )
 
 
@@ -122,11 +97,7 @@ def _archive_lines(
         # The common prefix reaches the Parquet scan, where it skips the row groups of other dates.
         archive = archive.where(F.col("file_path").startswith(commonprefix(list(prefixes))))
         archive = archive.where(matching_prefix(F.col("file_path"), prefixes).isNotNull())
-    lines = _split_contents(archive) if "content" in archive.columns else archive.select("file_path", "line_no", "line")
-    size, cores = Folder(spark, location).size(), spark.sparkContext.defaultParallelism
-    if 2 * _ARCHIVE_BYTES_PER_TASK <= size < cores * _NARROW_ARCHIVE_BYTES_PER_CORE:
-        return lines.repartition(min(cores, size // _ARCHIVE_BYTES_PER_TASK), "file_path", "line_no")
-    return lines
+    return _split_contents(archive) if "content" in archive.columns else archive.select("file_path", "line_no", "line")
 
 
 def matching_prefix(path: Column, prefixes: Sequence[str]) -> Column:
@@ -138,11 +109,6 @@ def matching_prefix(path: Column, prefixes: Sequence[str]) -> Column:
     return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
-def _without_return(column: str) -> Column:
-    """A line without the carriage return that a CRLF line end leaves on it."""
-    return F.expr(rf"if(endswith({column}, '\r'), left({column}, length({column}) - 1), {column})")
-
-
 def _split_contents(files: DataFrame) -> DataFrame:
     """Lines end at line feeds; a last line feed starts no new line, so an empty file has none."""
     pieces = files.selectExpr("file_path", r"split(content, '\n') AS pieces")

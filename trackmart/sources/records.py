@@ -11,43 +11,63 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmart.functions.numbers import bigint_sql, double_sql, misfit_reason_sql
+from trackmart.functions.numbers import bigint_sql, double_sql, misfit_reason_sql, usual_number_sql
 from trackmart.functions.sql_text import let, sql_literal, sql_name
 from trackmart.schemas import ORIGIN_COLUMNS, QUARANTINE, Field
 
+IS_BAD = "record IS NOT NULL"
+
 _WHOLE_TYPES = ("int", "bigint")
 _FIELD_TYPES = (*_WHOLE_TYPES, "double", "string")
 
 
-def typed_records(
-    lines: DataFrame, fields: Sequence[Field], texts: str, max_text_bytes: int | None = None
-) -> DataFrame:
-    """Finish a parser's work. `texts` is SQL for the array of a line's field texts, or null if it is malformed."""
+def with_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add columns, given as SQL, that are computed once per row.
+
+    Spark would copy a projection into every filter on its result, and so parse each line several times. It does not
+    look through a generator.
+    """
+    return rows.selectExpr("*", f"inline_outer(array({_struct(columns)}))")
+
+
+def typed_records(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int | None = None) -> DataFrame:
+    """Finish a parser's work. `_texts` is the array of each line's field texts, or null if it is malformed.
+
+    Plain casts in generated code settle nearly every record. Only the others reach the exact readers and the search for
+    problems, whose lambdas keep their bulk out of that code.
+    """
     unsupported = sorted({field.type for field in fields}.difference(_FIELD_TYPES))
     if unsupported:
         raise ValueError(f"a field's type must be one of {_FIELD_TYPES}, not {unsupported}")
-    whole = [index for index, field in enumerate(fields) if field.type in _WHOLE_TYPES]
-    real = [index for index, field in enumerate(fields) if field.type == "double"]
+    numbers = [index for index, field in enumerate(fields) if field.type != "string"]
+    whole = [index for index in numbers if fields[index].type in _WHOLE_TYPES]
+    real = [index for index in numbers if index not in whole]
 
-    def value(index: int) -> str:
+    def exact(index: int) -> str:
         if index in whole:
             return f"try_cast(_whole[{whole.index(index)}] AS {fields[index].type})"
-        return f"_real[{real.index(index)}]" if index in real else f"_texts[{index}]"
+        return f"_real[{real.index(index)}]"
 
-    is_bad = {index: f"({value(index)} IS NULL AND _texts[{index}] != '')" for index in whole + real}
-    if max_text_bytes is not None:
-        is_bad = {index: f"octet_length(_texts[{index}]) > {max_text_bytes}" for index in range(len(fields))} | is_bad
+    def faults(value: Callable[[int], str]) -> dict[int, str]:
+        limited = range(len(fields)) if max_text_bytes is not None else ()
+        too_long = {index: f"octet_length(_texts[{index}]) > {max_text_bytes}" for index in limited}
+        return too_long | {index: f"({value(index)} IS NULL AND _texts[{index}] != '')" for index in numbers}
 
-    members = [f"{sql_literal(field.column)}, {value(index)}" for index, field in enumerate(fields)]
-    record = f"named_struct({', '.join(members)}, 'problems', {_problems(fields, is_bad)})"
-    record = let(record, _texts=texts, _whole=_read_each(whole, bigint_sql), _real=_read_each(real, double_sql))
+    def outcome(value: Callable[[int], str], problems: str) -> str:
+        return _struct({**{f"_{index}": value(index) for index in numbers}, "problems": problems})
 
-    # Spark would copy a projection into every filter on its result, and parse each line several times. It does not
-    # look through a generator.
-    carried = [sql_name(name) for name in lines.columns if name != "line"]
-    return lines.selectExpr("*", f"inline_outer(array({record}))").selectExpr(
-        *carried, *(sql_name(field.column) for field in fields), "nvl2(problems, line, NULL) AS record", "problems"
-    )
+    usual = "_usual_{}".format
+    casts = {usual(index): usual_number_sql(f"_texts[{index}]", fields[index].type) for index in numbers}
+    examined = outcome(exact, _problems(fields, faults(exact)))
+    examined = let(examined, _whole=_read_each(whole, bigint_sql), _real=_read_each(real, double_sql))
+    is_unusual = " OR ".join(["_texts IS NULL", *faults(usual).values()])
+    cast = lines.selectExpr("*", *(f"{value} AS {name}" for name, value in casts.items()))
+    settled = with_once(cast, _outcome=f"if({is_unusual}, {examined}, {outcome(usual, 'NULL')})")
+
+    carried = [sql_name(name) for name in lines.columns if name not in ("line", "_texts")]
+    values = [f"_outcome._{index}" if index in numbers else f"_texts[{index}]" for index in range(len(fields))]
+    typed = [f"{value} AS {sql_name(field.column)}" for value, field in zip(values, fields)]
+    return settled.selectExpr(*carried, *typed, "nvl2(_outcome.problems, line, NULL) AS record", "_outcome.problems")
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -57,7 +77,7 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def bad_records(records: DataFrame, *also: str) -> DataFrame:
     """The records with problems, as quarantine rows with the columns `also` in front."""
-    return records.where("record IS NOT NULL").select(*also, *QUARANTINE.columns)
+    return records.where(IS_BAD).select(*also, *QUARANTINE.columns)
 
 
 def incomplete_rows(rows: DataFrame, required: Sequence[str], *also: str) -> DataFrame:
@@ -75,6 +95,10 @@ def incomplete_rows(rows: DataFrame, required: Sequence[str], *also: str) -> Dat
     )
 
 
+def _struct(members: dict[str, str]) -> str:
+    return f"named_struct({', '.join(f'{sql_literal(name)}, {value}' for name, value in members.items())})"
+
+
 def _read_each(indexes: Sequence[int], read: Callable[[str], str]) -> str:
     """One reader over an array keeps the plan small. A copy per field grows too large for the JVM to optimise."""
     chosen = ", ".join(f"_texts[{index}]" for index in indexes)

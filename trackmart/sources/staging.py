@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,28 +12,22 @@ from trackmart.errors import RejectedRecordsError
 from trackmart.functions.text import is_blank
 from trackmart.operators.merge import first_per_key
 from trackmart.schemas import ORIGIN_COLUMNS, Field
-from trackmart.session import run_together
-from trackmart.sources.csv_records import CsvFormat, parse_csv
+from trackmart.sources.csv_records import CsvFormat, read_csv
 from trackmart.sources.json_records import fields_from_paths, parse_json, read_json_paths
 from trackmart.sources.lines import read_lines
-from trackmart.sources.records import bad_records, valid_records
-from trackmart.storage import Table, materialize, temporary_steps
+from trackmart.sources.records import IS_BAD, bad_records
+from trackmart.storage import Table, temporary_steps
 
 JSON_SUFFIX = ".json"
 
 
-@temporary_steps()
 def stage(records: DataFrame, table: Table, quarantine: Table, strict: bool = False) -> None:
-    """Append valid records to the table and bad ones to the quarantine.
+    """Append valid records to the table and bad ones to the quarantine, parsing and writing the valid ones once.
 
     In strict mode any bad record fails the load before the table changes; the quarantine then tells why.
     """
-    # Parsed once for both outputs. Reading the copy back also packs the output of many small files into few.
-    parsed = materialize(records)
-    bad = bad_records(parsed)
-    if strict:
-        refuse_any(bad, quarantine)
-    run_together(table.spark, lambda: table.append(valid_records(parsed)), lambda: quarantine.append(bad))
+    set_aside = partial(refuse_any, quarantine=quarantine) if strict else quarantine.append
+    table.append_except(records, IS_BAD, lambda bad: set_aside(bad_records(bad)))
 
 
 def refuse_any(rejected: DataFrame, quarantine: Table) -> None:
@@ -42,6 +37,7 @@ def refuse_any(rejected: DataFrame, quarantine: Table) -> None:
         raise RejectedRecordsError(f"{rejected.count()} records cannot be loaded; see {quarantine.data_folder()}")
 
 
+@temporary_steps()
 def stage_json(location: str, fields: Sequence[Field], table: Table, quarantine: Table, strict: bool = False) -> None:
     """Stage every `.json` file below a location."""
     stage(parse_json(read_lines(table.spark, location, JSON_SUFFIX), fields), table, quarantine, strict)
@@ -54,6 +50,7 @@ def stage_json_by_paths(location: str, paths_file: str, table: Table, quarantine
     stage_json(location, fields, table, quarantine, strict)
 
 
+@temporary_steps()
 def stage_csv(
     location: str,
     fields: Sequence[Field],
@@ -63,7 +60,7 @@ def stage_csv(
     strict: bool = False,
 ) -> None:
     """Stage every delimited file below a location."""
-    stage(parse_csv(read_lines(table.spark, location), fields, csv_format), table, quarantine, strict)
+    stage(read_csv(table.spark, location, fields, csv_format), table, quarantine, strict)
 
 
 def first_records(lines: DataFrame) -> DataFrame:

@@ -38,30 +38,44 @@ def _rounded(seconds: Column, decimals: int | None) -> Column:
     return seconds if decimals is None else F.round(seconds, decimals)
 
 
-def _by_match_key(catalog: DataFrame, seconds: Column, identity: Column | str) -> DataFrame:
+def _by_match_key(catalog: DataFrame, seconds: Column, *also: Column | str) -> DataFrame:
     names = (F.col("title").alias("song"), F.col("artist_name").alias("artist"))
-    return catalog.select(*names, seconds.alias("seconds"), "song_id", "artist_id", identity)
+    return catalog.select(*names, seconds.alias("seconds"), "song_id", "artist_id", *also)
 
 
 def join_catalog(
-    played: DataFrame, catalog: DataFrame, identity: Sequence[str], whole_seconds: bool = False
+    played: DataFrame,
+    catalog: DataFrame,
+    identity: Sequence[str],
+    whole_seconds: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add `song_id` and `artist_id` of every matching catalog record, or nulls if there is none.
 
     `identity` names the columns that tell catalog records apart; they come back in the struct `record`. With
-    `whole_seconds`, lengths and durations are cut to whole numbers before they are compared.
+    `whole_seconds`, lengths and durations are cut to whole numbers before they are compared. Plays and records must
+    also agree in the columns `within`.
     """
     length, duration = F.col("length"), F.col("duration")
     if whole_seconds:
         length, duration = whole_part(length), whole_part(duration)
-    records = _by_match_key(catalog, duration, F.struct(*identity).alias("record"))
-    return fan_out_join(played.withColumn("seconds", length), records, MATCH_KEY).drop("seconds")
+    records = _by_match_key(catalog, duration, F.struct(*identity).alias("record"), *within)
+    return fan_out_join(played.withColumn("seconds", length), records, [*MATCH_KEY, *within]).drop("seconds")
 
 
-def hashed_songplays(events: DataFrame, catalog: DataFrame, identity: Sequence[str], *also: str) -> DataFrame:
+def first_match(played: DataFrame, catalog: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """A single play with the smallest `record` that `join_catalog` gives it."""
+    records = _by_match_key(catalog, F.col("duration"), F.struct(*identity).alias("record"))
+    matching = records.join(played.withColumnRenamed("length", "seconds"), list(MATCH_KEY), "left_semi")
+    return played.withColumn("record", matching.agg(F.min("record")).scalar())
+
+
+def hashed_songplays(
+    events: DataFrame, catalog: DataFrame, identity: Sequence[str], *also: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Fact rows in whole seconds whose id is a hash of session and start time, so that it needs no counter."""
     start_time = utc_second(F.col("ts"))
-    matched = join_catalog(plays(events, *HASHED_FACT_NEEDS), catalog, identity, whole_seconds=True)
+    matched = join_catalog(plays(events, *HASHED_FACT_NEEDS), catalog, identity, whole_seconds=True, within=within)
     timed = matched.withColumns({"start_time": start_time, "songplay_id": play_hash(F.col("session_id"), start_time)})
     return timed.select(*also, *HASHED_SONGPLAYS.columns)
 

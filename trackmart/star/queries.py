@@ -1,11 +1,11 @@
 """Ready-made fact and dimension jobs over a data directory.
 
-Jobs that load a table write it to scratch space and return it as read back; the data directory never changes.
+Jobs that load a table write it to scratch space and return it as read back; the data directory never changes. Those
+that set rows aside take a `quarantine` table for them, by default one in scratch space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from trackmart import schemas
 from trackmart.functions.text import play_hash
 from trackmart.functions.times import utc_second, utc_time
-from trackmart.operators import loads
 from trackmart.operators.conform import conform
-from trackmart.session import run_together
+from trackmart.operators.loads import load_dimension, upsert
 from trackmart.sources.dataset import read_table
-from trackmart.sources.records import incomplete_rows
-from trackmart.star import dimensions, facts, maintenance
+from trackmart.star import dimensions, facts, loads, maintenance, wide
 from trackmart.star.events import deliveries, plays
-from trackmart.storage import TableSpec, Warehouse, scratch_folder, scratch_table
+from trackmart.storage import Table, TableSpec, Warehouse, scratch_folder, scratch_table
 
 # Where the jobs that load in several steps cut the log, by delivery date.
 YEAR_END = ("2025-01-01",)
@@ -41,10 +39,8 @@ NUMBERED_PLAYS = TableSpec(
 )
 
 
-def _with_quarantine(spark: SparkSession, load: Callable[[], None], rows: DataFrame, required: Sequence[str]) -> None:
-    """Run a load, and meanwhile quarantine the rows that it leaves out for lack of a required value."""
-    quarantine = scratch_table(spark, schemas.QUARANTINE)
-    run_together(spark, load, lambda: quarantine.append(incomplete_rows(rows, required)))
+def _quarantine(spark: SparkSession) -> Table:
+    return scratch_table(spark, schemas.QUARANTINE)
 
 
 def staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +115,20 @@ def songplays_numbered(spark: SparkSession, data_dir: str, first_id: int = 1, st
     return table.read()
 
 
-def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_append(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The stored fact table after the staged plays are appended to it."""
     table = scratch_table(spark, schemas.HASHED_SONGPLAYS, read_table(spark, data_dir, "stored_plays"))
-    played = staged_plays(spark, data_dir)
-    _with_quarantine(
-        spark, lambda: loads.load_fact(table, songplays_hashed(spark, data_dir)), played, facts.HASHED_FACT_NEEDS
-    )
+    events, catalog = read_table(spark, data_dir, "activity_log"), read_table(spark, data_dir, "song_catalog")
+    loads.append_plays(table, events, catalog, quarantine or _quarantine(spark))
     return table.read()
 
 
+def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored play with its user, song, artist and calendar values, as one published table."""
+    star = (read_table(spark, data_dir, f"stored_{name}") for name in ("plays", "users", "songs", "artists"))
+    return wide.publish_wide(Warehouse(spark, scratch_folder(spark, "wide")), *star).read()
+
+
 def fact_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table without the copies that reruns appended, with how many there were of each row."""
     repaired = scratch_table(spark, maintenance.REPAIRED_SONGPLAYS)
@@ -174,13 +174,13 @@ def users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_dimension_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored users dimension after it is replaced by the distinct user tuples of the staged plays."""
     table = scratch_table(spark, schemas.USERS, read_table(spark, data_dir, "stored_users"))
-    loads.load_dimension(table, users_distinct(spark, data_dir))
+    load_dimension(table, users_distinct(spark, data_dir))
     return table.read()
 
 
 def _upserted_users(spark: SparkSession, data_dir: str, stored: DataFrame | None) -> DataFrame:
     table = scratch_table(spark, schemas.USERS, stored)
-    loads.upsert(table, plays(read_table(spark, data_dir, "activity_log"), "user_id"), ["arrival_id"], update=["level"])
+    upsert(table, plays(read_table(spark, data_dir, "activity_log"), "user_id"), ["arrival_id"], update=["level"])
     return table.read()
 
 
@@ -200,11 +200,10 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_table(spark, dimensions.LEVEL_HISTORY, history).read()
 
 
-def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_distinct(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """A songs dimension made of the distinct song tuples of the staged catalog."""
-    table, catalog = scratch_table(spark, schemas.SONGS), read_table(spark, data_dir, "song_catalog")
-    rows = dimensions.distinct_songs(catalog)
-    _with_quarantine(spark, lambda: loads.load_dimension(table, rows), catalog, ["song_id"])
+    table = scratch_table(spark, schemas.SONGS)
+    loads.load_distinct(table, read_table(spark, data_dir, "song_catalog"), quarantine or _quarantine(spark))
     return table.read()
 
 
@@ -213,43 +212,39 @@ def artists_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.distinct_artists(read_table(spark, data_dir, "song_catalog"))
 
 
-def artists_dimension_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_dimension_append(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The stored artists dimension after the catalog's distinct artist tuples are appended to it."""
     table = scratch_table(spark, schemas.ARTISTS, read_table(spark, data_dir, "stored_artists"))
-    catalog = read_table(spark, data_dir, "song_catalog")
-    rows = dimensions.distinct_artists(catalog)
-    _with_quarantine(spark, lambda: loads.load_dimension(table, rows, "append"), catalog, ["artist_id"])
+    loads.load_distinct(table, read_table(spark, data_dir, "song_catalog"), quarantine or _quarantine(spark), "append")
     return table.read()
 
 
 def _first_wins(
-    spark: SparkSession, data_dir: str, spec: TableSpec, project: Callable[..., DataFrame], stored: str | None = None
+    spark: SparkSession, data_dir: str, spec: TableSpec, quarantine: Table | None, stored: str | None = None
 ) -> DataFrame:
     table = scratch_table(spark, spec, read_table(spark, data_dir, stored) if stored else None)
-    catalog = read_table(spark, data_dir, "song_catalog")
-    rows = dimensions.typed_for(spec, project(catalog, "record_id"))
-    _with_quarantine(spark, lambda: loads.insert_ignore(table, rows, ["record_id"]), catalog, spec.key)
+    loads.insert_first(table, read_table(spark, data_dir, "song_catalog"), quarantine or _quarantine(spark))
     return table.read()
 
 
-def songs_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_keyed(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """A songs dimension made of the first catalog record of each song id."""
-    return _first_wins(spark, data_dir, schemas.SONGS, dimensions.song_columns)
+    return _first_wins(spark, data_dir, schemas.SONGS, quarantine)
 
 
-def artists_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_keyed(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """An artists dimension made of the first catalog record of each artist id."""
-    return _first_wins(spark, data_dir, schemas.ARTISTS, dimensions.artist_columns)
+    return _first_wins(spark, data_dir, schemas.ARTISTS, quarantine)
 
 
-def songs_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def songs_insert_ignore(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The stored songs dimension after the first catalog record of each new song id is added."""
-    return _first_wins(spark, data_dir, schemas.SONGS, dimensions.song_columns, "stored_songs")
+    return _first_wins(spark, data_dir, schemas.SONGS, quarantine, "stored_songs")
 
 
-def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_insert_ignore(spark: SparkSession, data_dir: str, quarantine: Table | None = None) -> DataFrame:
     """The stored artists dimension after the first catalog record of each new artist id is added."""
-    return _first_wins(spark, data_dir, schemas.ARTISTS, dimensions.artist_columns, "stored_artists")
+    return _first_wins(spark, data_dir, schemas.ARTISTS, quarantine, "stored_artists")
 
 
 def artists_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +273,7 @@ def time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_from_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time dimension rebuilt with one row per stored fact row."""
     table = scratch_table(spark, schemas.TIME_BY_SECOND)
-    loads.load_dimension(table, dimensions.time_per_row(read_table(spark, data_dir, "stored_plays")))
+    load_dimension(table, dimensions.time_per_row(read_table(spark, data_dir, "stored_plays")))
     return table.read()
 
 

@@ -159,3 +159,11 @@ CATALOG_CONFORM_SQL = f"""
                  {decimal_sql("trunc(artist_longitude)", 18, 0)} AS longitude_cut,
                  list_count([c.duration, artist_latitude, artist_longitude]) AS given
           FROM song_catalog c)"""
+
+SONGPLAYS_WIDE_SQL = f"""
+    SELECT songplay_id, start_time, p.user_id, p.level, p.song_id, p.artist_id, session_id, p.location, user_agent,
+           first_name, last_name, gender, u.level AS current_level, title, s.year AS release_year, duration,
+           a.name AS artist_name, a.location AS artist_location, latitude, longitude,
+           {_calendar("start_time", "dayofweek({})")}
+    FROM stored_plays p LEFT JOIN stored_users u ON u.user_id = p.user_id
+    LEFT JOIN stored_songs s ON s.song_id = p.song_id LEFT JOIN stored_artists a ON a.artist_id = p.artist_id"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -13,11 +14,21 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file of a scan, empty ones included. Spark's listing goes to the executors, not to Python."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    dataset = spark._jsparkSession.createDataset(uris.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take and return paths relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
@@ -26,14 +37,41 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def name_of(self, uri: Column) -> Column:
+        """A file's URI, as Spark reports it, turned into its plain path below the folder."""
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.substr(F.regexp_replace(decoded, r"^(\w+):///", "$1:/"), F.lit(len(self.location) + 2))
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is such an entry, by default the folder itself."""
+        return self._fs.exists(self._new_path(self.path(name)))
+
+    def is_folder(self, name: str) -> bool:
+        """Whether an entry is a folder rather than a file."""
+        return self._fs.getFileStatus(self._new_path(self.path(name))).isDirectory()
+
     def glob(self, pattern: str, limit: int | None = None) -> list[str]:
         """The entries that match a pattern, or any `limit` of them, sorted."""
         found = self._fs.globStatus(self._new_path(f"{escape_glob(self.location)}/{pattern}")) or []
         return sorted(status.getPath().toString()[len(self.location) + 1 :] for status in islice(found, limit))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and the folders above it."""
-        self._fs.create(self._new_path(self.path(name))).close()
+    def create(self) -> None:
+        """Make sure that the folder exists."""
+        self._fs.mkdirs(self._new_path(self.location))
+
+    def touch(self, name: str, text: str = "") -> None:
+        """Create a small file, and the folders above it."""
+        stream = self._fs.create(self._new_path(self.path(name)))
+        stream.write(text.encode())
+        stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._fs.open(self._new_path(self.path(name)))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within the folder."""
@@ -42,9 +80,14 @@ class Folder:
         if not self._fs.rename(self._new_path(self.path(name)), target):
             raise OSError(f"cannot move {self.path(name)} to {new_name}")
 
-    def size(self) -> int:
-        """The bytes of all files at or below the location."""
-        return self._fs.getContentSummary(self._new_path(self.location)).getLength()
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file into another folder."""
+        source, copy = self._new_path(self.path(name)), self._new_path(target.path(new_name))
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(self._fs, source, target._fs, copy, False, self._fs.getConf())
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below an entry."""
+        return self._fs.getContentSummary(self._new_path(self.path(name))).getLength()
 
 
 class OwnFolder(Folder):
@@ -52,9 +95,9 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        if self._fs.exists(self._new_path(self.location)):
+        if self.exists():
             raise FileExistsError(self.location)
 
-    def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        self._fs.delete(self._new_path(self.location), True)
+    def remove(self, name: str = "") -> None:
+        """Delete an entry, by default the folder with all that was written to it."""
+        self._fs.delete(self._new_path(self.path(name)), True)

@@ -58,6 +58,14 @@ def temporary_steps() -> Iterator[None]:
             step.remove()
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new scratch folder that goes when the enclosing `temporary_steps`, if there is one, ends."""
+    folder = scratch_folder(spark, "step")
+    if (steps := _steps.get()) is not None:
+        steps.append(OwnFolder(spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into scratch space and return them read back.
 
@@ -65,9 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the real size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    if (steps := _steps.get()) is not None:
-        steps.append(OwnFolder(spark, folder))
+    folder = step_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,24 +1,35 @@
 """A Parquet table that a failed job cannot leave half written.
 
-Each append or replacement is one Spark write into a folder of its own, `<location>/v<version>/load=<number>`,
-which counts once a marker file is in it. The table is the marked folders of the highest version.
+Each append or replacement is one Spark write, first into a draft folder that no reader sees. Once it is complete, has
+passed its audit and holds a marker file, it is renamed to `<location>/v<version>/load=<number>`. The table is the
+marked folders of the highest version.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackmart.functions.sql_text import sql_literal, sql_name
 from trackmart.storage.files import Folder, OwnFolder, escape_glob
 
 MARKER = "_COMPLETE"
 MARKER_PATTERN = f"v[0-9]*/load=[0-9]*/{MARKER}"
+# The column in which `Table.read` can name each row's file.
+FILE = "_file"
+# Parquet readers pass over folders whose names start with an underscore.
+_DRAFTS, _REPLACED, _MOVES = "_drafts", "_replaced", "_MOVES"
+# Marks a load that has taken in the rows of earlier ones.
+_MERGED = "_MERGED"
 
 Audit = Callable[[DataFrame], None]
 
@@ -29,7 +40,7 @@ class TableSpec:
 
     `columns` maps names to Spark SQL types. A write fails if a `required` column holds a null. `key` names the
     columns that should identify a row; merges use it, and `trackmart.quality.constraints` checks it together with
-    `max_text_bytes`. `partition_by` names a date column that splits the table into folders. `cluster_by` orders
+    `max_text_bytes`. `partition_by` names a date or hour column that splits the table into folders. `cluster_by` orders
     rows across and within files, so that a lookup on its leading columns skips nearly all of them. `packed` gathers
     rows that come from many small tasks into few, well-sized files.
     """
@@ -58,6 +69,11 @@ class _Write(NamedTuple):
         return f"v{self.version}/load={self.load_no}"
 
 
+def _from_the_top(name: str) -> list[str]:
+    """The folders that lead to an entry, and the entry itself."""
+    return [*map(str, reversed(PurePosixPath(name).parents[:-1])), name]
+
+
 class Table:
     """A table at a location, with one writer at a time. It reads as empty until something is written.
 
@@ -71,7 +87,7 @@ class Table:
         self.spec = spec
         self._home = Folder(spark, location)
         self.location = self._home.location
-        self._own_versions: dict[str, OwnFolder] = {}
+        self._own: dict[str, OwnFolder] = {}
 
     @property
     def is_written(self) -> bool:
@@ -83,10 +99,19 @@ class Table:
         """The number of the latest complete load; 0 if there is none."""
         return max((write.load_no for write in self._current()), default=0)
 
-    def read(self, as_of: int | None = None, since: int = 0) -> DataFrame:
+    def read(self, as_of: int | None = None, since: int = 0, with_file: bool = False) -> DataFrame:
         """The table's rows, optionally as they were after load `as_of`, or only those written `since` a load."""
-        writes = [write for write in self._current(as_of) if write.load_no >= since]
-        return self._rows_of(writes) if writes else self._no_rows()
+        folders = [write.folder for write in self._current(as_of) if write.load_no >= since]
+        rows = self._rows_of(folders) if folders else self._no_rows()
+        if with_file:
+            return rows.withColumn(FILE, self._home.name_of(F.col("_metadata.file_path")) if folders else F.lit(""))
+        return rows
+
+    def files(self) -> DataFrame:
+        """The name and `size` of each data file. The table must be written."""
+        folders = [escape_glob(self._home.path(write.folder)) for write in self._current()]
+        listed = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listed.select(self._home.name_of(F.col("_metadata.file_path")).alias(FILE), F.expr("length AS size"))
 
     def append(self, rows: DataFrame, load_no: int | None = None, audit: Audit | None = None) -> None:
         """Add rows without touching stored files.
@@ -98,25 +123,96 @@ class Table:
         latest = max(current, default=_Write(0, 0))
         if self.spec.partition_by and (load_no is not None or audit):
             raise ValueError(f"table {self.spec.name} is split by date, so its appends cannot be numbered or audited")
-        if load_no is not None and latest.version and load_no <= current[0].load_no:
-            raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
+        for write in (write for write in current if load_no is not None and write.load_no >= load_no):
+            if (write.version and write == current[0]) or self._home.exists(f"{write.folder}/{_MERGED}"):
+                raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
         if self.spec.partition_by and current:
             self._laid_out(rows).write.parquet(self._home.path(latest.folder), "append", self.spec.partition_by)
             self._published()
         else:
-            self._write(rows, _Write(latest.version, latest.load_no + 1 if load_no is None else load_no), audit)
+            load_no = latest.load_no + 1 if load_no is None else load_no
+            self.draft(rows, load_no, audit)
+            self.publish(load_no)
+
+    def append_except(self, rows: DataFrame, condition: str, set_aside: Audit, load_no: int | None = None) -> None:
+        """Append the rows that fail a condition, after giving the others to `set_aside`, which may refuse the load.
+
+        The rows are computed and written once, split by the condition. Unless the table has rules or an order of its
+        own, its part is then only renamed.
+        """
+        spec, name = self.spec, f"{_DRAFTS}/{uuid.uuid4().hex}"
+        split = OwnFolder(self.spark, self._home.path(name))
+        marked = (rows.hint("rebalance") if spec.packed else rows).withColumn("is_aside", F.expr(condition))
+        try:
+            marked.write.parquet(split.location, partitionBy="is_aside")
+            written = self.spark.read.schema(marked.schema).parquet(escape_glob(split.location))
+            set_aside(written.where("is_aside"))
+            if spec.required or spec.partition_by or spec.cluster_by or not spec.columns.items() <= set(rows.dtypes):
+                self.append(written.where("NOT is_aside"), load_no)
+            else:
+                split.touch(f"is_aside=false/{MARKER}")
+                latest = max(self._current(), default=_Write(0, 0))
+                self._move_in(f"{name}/is_aside=false", _Write(latest.version, load_no or latest.load_no + 1))
+        finally:
+            split.remove()
 
     def replace(self, rows: DataFrame, load_no: int | None = None, audit: Audit | None = None) -> None:
-        """Swap in new contents, which may be computed from the old. The old stay readable throughout.
+        """Swap in new contents, which may be computed from the old. The old stay readable throughout."""
+        load_no = self.last_load if load_no is None else load_no
+        self.draft(rows, load_no, audit)
+        self.publish(load_no, replacing=True)
+
+    def draft(self, rows: DataFrame, load_no: int, audit: Audit | None = None) -> None:
+        """Write a load where no reader sees it yet. A job that changes several tables drafts them all first."""
+        name = f"{_DRAFTS}/{load_no}"
+        self._laid_out(rows).write.parquet(self._home.path(name), "overwrite", self.spec.partition_by)
+        if audit:
+            audit(self._rows_of([name]))
+        self._home.touch(f"{name}/{MARKER}")
+
+    def publish(self, load_no: int, replacing: bool = False) -> None:
+        """Let a load's draft, if one is waiting, join or replace the table's rows.
 
         Superseded versions that this object wrote are removed, so that a stream does not keep a copy per batch.
         """
-        write = _Write(self._unused_version(), self.last_load if load_no is None else load_no)
-        version = OwnFolder(self.spark, self._home.path(f"v{write.version}"))
-        self._write(rows, write, audit)
-        self._own_versions[version.location] = version
-        for folder in self._own_versions.keys() & set(self.superseded()):
-            self._own_versions.pop(folder).remove()
+        name = f"{_DRAFTS}/{load_no}"
+        if not self._home.exists(f"{name}/{MARKER}"):
+            return
+        version = self._unused_version() if replacing else max(self._current(), default=_Write(0, 0)).version
+        self._move_in(name, _Write(version, load_no))
+        for old in self._old_versions() if replacing else ():
+            self._remove_if_own(old)
+
+    def swap_files(self, files: Sequence[str], rows: DataFrame, load_no: int | None = None, count: int = 0) -> None:
+        """Replace some files of a written table with new rows, in `count` files if given, and leave the others alone.
+
+        The new files become part of the load `load_no`, by default the latest. The swap counts once its list of renames
+        is stored, and whoever opens the table next finishes a list that a stop interrupted. Old files leave before new
+        ones come, so a reader of the bare folder may miss rows for that moment, but never sees one twice.
+        """
+        *earlier, latest = self._current()
+        target, name = _Write(latest.version, load_no or latest.load_no), uuid.uuid4().hex
+        draft, column = OwnFolder(self.spark, self._home.path(f"{_DRAFTS}/{name}")), self.spec.partition_by
+        self._laid_out(rows, count).write.parquet(draft.location, partitionBy=column)
+        written = draft.glob("*/part-*" if column else "part-*")
+        for marker in (_MERGED, MARKER):
+            if not self._home.exists(f"{target.folder}/{marker}"):
+                draft.touch(marker)
+                written.append(marker)
+        for file in written:
+            self._claim(f"{target.folder}/{file}")
+        moves = [(file, f"{_REPLACED}/{name}/{file}") for file in files]
+        moves += [(f"{_DRAFTS}/{name}/{file}", f"{target.folder}/{file}") for file in written]
+        draft.touch("_planned", json.dumps(moves))
+        draft.move("_planned", _MOVES)
+
+        for file in files:
+            self._remove_if_own(file)
+        self._finish_swaps()
+        draft.remove()
+        for write in earlier:
+            if not self._home.glob(f"{write.folder}/part-*", limit=1):
+                self._retire(write.folder)
 
     def replace_partitions(self, rows: DataFrame, dates: Iterable[date | str] = ()) -> None:
         """Overwrite the dates that occur in `rows`, and empty those of `dates` that do not.
@@ -133,7 +229,8 @@ class Table:
             return
         folder = current[0].folder
         # Spark names its files afresh in each write, so a date that keeps an old file was not overwritten.
-        old_files = [name for day in dates for name in self._home.glob(f"{folder}/{column}={day}/part-*", limit=1)]
+        partitions = (f"{folder}/{column}={str(day).replace(':', '%3A')}" for day in dates)
+        old_files = [name for partition in partitions for name in self._home.glob(f"{partition}/part-*", limit=1)]
         writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._home.path(folder), "overwrite", column)
         for name in old_files:
@@ -141,32 +238,23 @@ class Table:
                 self._no_rows().drop(column).write.parquet(self._home.path(name.rpartition("/")[0]), "overwrite")
         self._published()
 
-    def load_sizes(self) -> list[int]:
-        """The bytes of each write that makes up the table: the last replacement, then the appends since."""
-        return [Folder(self.spark, self._home.path(write.folder)).size() for write in self._current()]
-
-    def compact(self, order: Sequence[str] = ()) -> None:
-        """Rewrite the small files of many appends as one folder of well-sized files, sorted by `order` if given."""
-        rows, spec = self.read(), self.spec
-        if order:
-            rows = rows.orderBy(*order)
-        elif not (spec.partition_by or spec.cluster_by or spec.packed):
-            rows = rows.hint("rebalance")
-        self.replace(rows)
-
     def clear(self) -> None:
         """Empty the table and start its load numbers afresh."""
         self._home.touch(f"{_Write(self._unused_version(), 0).folder}/{MARKER}")
         self._published()
 
     def superseded(self) -> list[str]:
-        """The folders of old versions that a retention job can expire.
+        """The folders of old versions and replaced files that a retention job can expire.
 
         The previous version is not among them, as readers may still be on it; nor is the one before the last load.
         """
-        versions = sorted({write.version for write in self._complete()})
-        before_last_load = {write.version for write in self._current(as_of=self.last_load - 1)}
-        return [self._home.path(f"v{version}") for version in versions[:-2] if version not in before_last_load]
+        return [self._home.path(name) for name in [*self._old_versions(), *self._home.glob(f"{_REPLACED}/*")]]
+
+    def purge(self) -> list[str]:
+        """Remove every old version that this object wrote, and return the folders that still hold former rows."""
+        current = {f"v{write.version}" for write in self._current()}
+        former = [name for name in self._home.glob(f"{{v[0-9]*,{_DRAFTS},{_REPLACED}}}") if name not in current]
+        return [self._home.path(name) for name in former if not self._remove_if_own(name) and self._home.size(name)]
 
     def data_folder(self) -> str:
         """The folder below which any Parquet reader finds the current rows."""
@@ -178,7 +266,15 @@ class Table:
     def _published(self) -> None:
         """Called whenever the contents have changed."""
 
+    def _finish_swaps(self) -> None:
+        for moves in self._home.glob(f"{_DRAFTS}/*/{_MOVES}"):
+            for name, new_name in [*json.loads(self._home.read_text(moves)), (moves, f"{moves}_DONE")]:
+                if self._home.exists(name):
+                    self._home.move(name, new_name)
+            self._published()
+
     def _complete(self) -> list[_Write]:
+        self._finish_swaps()
         return [_Write(*map(int, re.findall(r"\d+", marker))) for marker in self._home.glob(MARKER_PATTERN)]
 
     def _current(self, as_of: int | None = None) -> list[_Write]:
@@ -189,32 +285,55 @@ class Table:
     def _unused_version(self) -> int:
         return 1 + max((int(folder[1:]) for folder in self._home.glob("v[0-9]*")), default=0)
 
-    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
-        folders = [escape_glob(self._home.path(write.folder)) for write in writes]
-        rows = self.spark.read.schema(self.spec.ddl).parquet(*folders)
+    def _old_versions(self) -> list[str]:
+        versions = sorted({write.version for write in self._complete()})
+        before_last_load = {write.version for write in self._current(as_of=self.last_load - 1)}
+        return [f"v{version}" for version in versions[:-2] if version not in before_last_load]
+
+    def _rows_of(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.spec.ddl).parquet(*(escape_glob(self._home.path(name)) for name in folders))
         return rows.selectExpr(*map(sql_name, self.spec.columns)) if self.spec.partition_by else rows
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {data_type}) AS {sql_name(name)}" for name, data_type in self.spec.columns.items()]
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, write: _Write, audit: Audit | None) -> None:
-        self._laid_out(rows).write.parquet(self._home.path(write.folder), "overwrite", self.spec.partition_by)
-        if audit:
-            audit(self._rows_of([write]))
-        self._home.touch(f"{write.folder}/{MARKER}")
+    def _move_in(self, draft: str, write: _Write) -> None:
+        if self._home.exists(write.folder):
+            self._retire(write.folder)
+        self._claim(write.folder)
+        self._home.move(draft, write.folder)
         self._published()
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _claim(self, name: str) -> None:
+        """Note the outermost entry that writing to this path will create. Only such entries are ever removed."""
+        for entry in _from_the_top(name):
+            if entry not in self._own and not self._home.exists(entry):
+                self._own[entry] = OwnFolder(self.spark, self._home.path(entry))
+            if entry in self._own:
+                return
+
+    def _remove_if_own(self, name: str) -> bool:
+        for entry in self._own.keys() & _from_the_top(name):
+            self._own[entry].remove(name[len(entry) + 1 :])
+            self._own.pop(name, None)
+            return True
+        return False
+
+    def _retire(self, name: str) -> None:
+        if not self._remove_if_own(name):
+            self._home.move(name, f"{_REPLACED}/{uuid.uuid4().hex}/{name}")
+
+    def _laid_out(self, rows: DataFrame, count: int = 0) -> DataFrame:
         spec = self.spec
         rows = rows.selectExpr(*(self._checked_column(name) for name in spec.columns))
         partition = [spec.partition_by] if spec.partition_by else []
         if spec.cluster_by:
             order = [*partition, *spec.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition or spec.packed:
-            rows = rows.hint("rebalance", *partition)
-        return rows
+            return rows.repartitionByRange(*([count] if count else []), *order).sortWithinPartitions(*order)
+        if count:
+            return rows.repartition(count)
+        return rows.hint("rebalance", *partition) if partition or spec.packed else rows
 
     def _checked_column(self, name: str) -> str:
         value = f"CAST({sql_name(name)} AS {self.spec.columns[name]})"

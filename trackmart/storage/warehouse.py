@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote
@@ -13,6 +14,8 @@ from trackmart.session import literal_rows
 from trackmart.storage.files import Folder
 from trackmart.storage.table import MARKER_PATTERN, Table, TableSpec
 
+_log = logging.getLogger(__name__)
+
 _DESCRIPTION = {
     "table_name": "string",
     "position": "int",
@@ -47,7 +50,7 @@ class _CatalogTable(Table):
         column = self.spec.partition_by
         if column and _catalog_details(spark, identifier)["Location"] != folder:
             for (partition,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect():
-                value = sql_literal(partition.partition("=")[2])
+                value = sql_literal(unquote(partition.partition("=")[2]))
                 moved_to = sql_literal(f"{folder}/{partition}")
                 spark.sql(f"ALTER TABLE {identifier} PARTITION ({sql_name(column)} = {value}) SET LOCATION {moved_to}")
         spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_literal(folder)}")
@@ -78,11 +81,11 @@ class Warehouse:
             return _CatalogTable(self.spark, location, spec, self._identifier(spec.name))
         return Table(self.spark, location, spec)
 
-    def drop(self, names: Iterable[str]) -> None:
-        """Drop tables; absent ones are no error.
+    def drop(self, names: Iterable[str]) -> list[str]:
+        """Drop tables, and return and log the folders whose files had to stay. Absent tables are no error.
 
         The catalog deletes the files of the tables that were created through it. Any other table loses its rows but
-        keeps its old files, which are not the catalog's to delete.
+        keeps its old files, which are neither the catalog's nor this run's to delete.
         """
         names = set(names)
         for name in sorted(names & self._published_names()):
@@ -92,14 +95,21 @@ class Warehouse:
                 # Back to the folder that the catalog created, so that earlier versions go with the table.
                 self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {sql_literal(home)}")
             self.spark.sql(f"DROP {'VIEW' if details['Type'] == 'VIEW' else 'TABLE'} {identifier}")
+        left = []
         for name in sorted(names & self._stored_names()):
-            Table(self.spark, self._home.path(name), TableSpec(name, {})).clear()
-
-    def reset(self, specs: Iterable[TableSpec]) -> None:
-        """Drop every table of the warehouse, and create the given ones empty."""
-        self.drop(self._published_names() | self._stored_names())
+            table = Table(self.spark, self._home.path(name), TableSpec(name, {}))
+            table.clear()
+            left += table.purge()
+        if left:
+            _log.warning("the tables are empty, but the files of earlier runs remain in: %s", ", ".join(left))
+        return left
+
+    def reset(self, specs: Iterable[TableSpec]) -> list[str]:
+        """Drop every table of the warehouse, and create the given ones empty. Returns what `drop` had to leave."""
+        left = self.drop(self._published_names() | self._stored_names())
         for spec in specs:
             self.table(spec)
+        return left
 
     def describe(self) -> DataFrame:
         """One row per column of each table in the namespace, as the catalog reports it, with the table's size."""

@@ -12,14 +12,14 @@ from trackmart import schemas
 from trackmart.functions.times import is_one_of, partition_date, utc_time
 from trackmart.session import run_together
 from trackmart.sources.json_records import parse_json
-from trackmart.sources.lines import located_lines, number_lines
-from trackmart.sources.records import bad_records, incomplete_rows, valid_records
+from trackmart.sources.lines import LINES_DDL, clean_lines, number_lines
+from trackmart.sources.records import IS_BAD, bad_records, incomplete_rows
 from trackmart.sources.staging import JSON_SUFFIX
 from trackmart.star import facts
 from trackmart.star.events import IS_PLAY, plays
 from trackmart.storage import Table, TableSpec, Warehouse, materialize
 from trackmart.storage.files import Folder
-from trackmart.streaming.job import StreamJob
+from trackmart.streaming.job import LANDING_OPTIONS, StreamJob
 
 LIVE_SONGPLAYS = TableSpec(
     "live_songplays",
@@ -31,7 +31,9 @@ LIVE_SONGPLAYS = TableSpec(
     key=("arrival_id",),
 )
 DISTINCT_EVENTS = TableSpec(
-    "distinct_events", {**schemas.EVENT_COLUMNS, "event_date": "date"}, partition_by="event_date"
+    "distinct_events",
+    {**schemas.EVENT_COLUMNS, "event_hash": "bigint", "event_date": "date"},
+    partition_by="event_date",
 )
 
 
@@ -44,21 +46,28 @@ def _append_once(load_no: int, *outputs: tuple[Table, DataFrame]) -> None:
 class LogIngest(StreamJob):
     """Stages a stream of numbered JSON log lines, and quarantines the bad ones with their text."""
 
+    INPUT_DDL = LINES_DDL
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.staging = warehouse.table(schemas.STAGING_EVENTS)
-        self.rejects = warehouse.table(schemas.EVENT_QUARANTINE)
+        self.staging = self.open_table(schemas.STAGING_EVENTS)
+        self.rejects = self.open_table(schemas.EVENT_QUARANTINE)
 
     def watch(self, log_folder: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        """Start on the `.json` files that are in a folder tree or land there, however old their timestamps."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-        text = reader.text(log_folder, lineSep="\n", pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True)
-        return self.start(located_lines(text, Folder(self.spark, log_folder)), interval)
+        """Start on the `.json` files that are in a folder tree or land there. `follow` takes archives of lines."""
+        reader = self.spark.readStream.options(**LANDING_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        text = reader.text(log_folder, lineSep="\n", pathGlobFilter=f"*{JSON_SUFFIX}")
+        path = Folder(self.spark, log_folder).name_of(F.col("_metadata.file_path")).alias("file_path")
+        scanned = text.select(path, F.expr("_metadata.file_block_start AS block"), F.expr("value AS text"))
+        return self.start(scanned, interval)
 
     def process(self, batch: DataFrame, load_no: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch)
-        records = materialize(parse_json(lines, schemas.LOG_FIELDS))
-        _append_once(load_no, (self.staging, valid_records(records)), (self.rejects, bad_records(records)))
+        def reject(records: DataFrame) -> None:
+            _append_once(load_no, (self.rejects, bad_records(records)))
+
+        if self.staging.last_load < load_no:
+            lines = clean_lines(batch if "line_no" in batch.columns else number_lines(batch))
+            self.staging.append_except(parse_json(lines, schemas.LOG_FIELDS), IS_BAD, reject, load_no)
 
     def result(self) -> DataFrame:
         """Per file: its staged and rejected records, its plays, and the times that it spans."""
@@ -78,8 +87,8 @@ class SongplayFeed(StreamJob):
 
     def __init__(self, warehouse: Warehouse, catalog: DataFrame):
         super().__init__(warehouse)
-        self.songplays = warehouse.table(LIVE_SONGPLAYS)
-        self.quarantine = warehouse.table(schemas.EVENT_QUARANTINE)
+        self.songplays = self.open_table(LIVE_SONGPLAYS)
+        self.quarantine = self.open_table(schemas.EVENT_QUARANTINE)
         self._lookup = materialize(facts.catalog_lookup(catalog))
 
     def process(self, batch: DataFrame, load_no: int) -> None:
@@ -97,20 +106,28 @@ class SongplayFeed(StreamJob):
 class ResendFilter(StreamJob):
     """Passes each event on once, however often and however late it is sent again.
 
-    Copies of an event have the same time, so a batch is compared only with the stored dates that it touches.
+    Every event is stored with a hash. A batch probes that one column, on the dates that it touches, and only the stored
+    events that it hits are compared whole. Batch and hits are written first, so Spark knows when it may broadcast them
+    and leave the history where it is.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.events = warehouse.table(DISTINCT_EVENTS)
+        self.events = self.open_table(DISTINCT_EVENTS)
 
     def process(self, batch: DataFrame, load_no: int) -> None:
-        dated = batch.withColumn("event_date", partition_date(F.col("ts"))).select(*DISTINCT_EVENTS.columns)
-        dates = dated.agg(F.collect_set("event_date")).first()[0] if self.events.is_written else []
-        seen = self.events.read().where(is_one_of("event_date", dates) | F.isnull("event_date"))
-        # One aggregation drops both the copies within the batch and the events that are stored already.
-        both = dated.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
-        self.events.append(both.groupBy(*dated.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new"))
+        keys = {"event_hash": F.xxhash64(*schemas.EVENT_COLUMNS), "event_date": partition_date(F.col("ts"))}
+        offered = batch.select(*schemas.EVENT_COLUMNS).distinct().withColumns(keys)
+        if self.events.is_written:
+            offered = materialize(offered)
+            hits = materialize(self._stored_like(offered).select(*keys))
+            offered = offered.subtract(self._stored_like(hits).select(*offered.columns))
+        self.events.append(offered)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("event_date")
+        return self.events.read().select(*schemas.EVENT_COLUMNS)
+
+    def _stored_like(self, probes: DataFrame) -> DataFrame:
+        dates = probes.agg(F.collect_set("event_date")).first()[0]
+        stored = self.events.read().where(is_one_of("event_date", dates) | F.isnull("event_date"))
+        return stored.join(probes.select("event_hash"), "event_hash", "left_semi")

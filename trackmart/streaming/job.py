@@ -7,7 +7,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trackmart.storage import Warehouse, temporary_steps
+from trackmart.sources.dataset import ACTIVITY_LOG
+from trackmart.storage import Table, TableSpec, Warehouse, temporary_steps
+from trackmart.storage.rewrites import compact
+
+BATCH_BYTES = 1 << 30
+# Files count whenever they land, however old their timestamps.
+LANDING_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -17,9 +23,18 @@ class StreamJob(ABC):
     however much of it had been done. That makes every row count exactly once.
     """
 
+    INPUT_DDL = ACTIVITY_LOG.ddl
+    batches_per_compaction = 50
+
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.warehouse = warehouse
+        self._tables: list[Table] = []
+
+    def open_table(self, spec: TableSpec) -> Table:
+        """One of the job's tables. Their small files are merged from time to time, so batches do not get slower."""
+        self._tables.append(self.warehouse.table(spec))
+        return self._tables[-1]
 
     @abstractmethod
     def process(self, batch: DataFrame, load_no: int) -> None:
@@ -29,6 +44,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the written tables say now."""
 
+    def follow(self, landing: str, batch_bytes: int = BATCH_BYTES, interval: str | None = None) -> StreamingQuery:
+        """Start on the Parquet files that are in a folder tree or land there, about `batch_bytes` at a time.
+
+        Files must appear whole. One whose name starts with `_` or `.` counts as still being written.
+        """
+        reader = self.spark.readStream.schema(self.INPUT_DDL).options(**LANDING_OPTIONS, maxBytesPerTrigger=batch_bytes)
+        return self.start(reader.parquet(landing), interval)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume from the saved progress. Without an `interval` the query ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -39,6 +62,13 @@ class StreamJob(ABC):
             .start()
         )
 
+    def compact_tables(self) -> None:
+        """Merge the small files that batches have left."""
+        for table in self._tables:
+            compact(table)
+
     @temporary_steps()
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id + 1)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self.compact_tables()

@@ -13,32 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.operators.filters import complete_rows
+from trackmart.operators.loads import merge_by_key
 from trackmart.operators.merge import last_per_key
 from trackmart.plans.serving import SONG_LISTENERS
 from trackmart.schemas import USERS
 from trackmart.star.events import plays
-from trackmart.storage import TableSpec, Warehouse
+from trackmart.storage import TableSpec, Warehouse, materialize
 from trackmart.streaming.job import StreamJob
 
 _MOMENT = "struct<ts: bigint, arrival_id: bigint>"
 
 
 class KeyedUpsert(StreamJob):
-    """Upserts each batch into a table, at a cost that follows the batches rather than the table.
+    """Upserts each batch into a table, which has one row per key for every reader and at every size.
 
-    A small table is rewritten by every batch. A large one has the changes appended until they reach a share of its
-    size, and is rewritten only then. Meanwhile `result` merges them as it reads; a filter on the key still reaches
-    the files.
+    The table is sorted by its key, and a batch rewrites only the files that hold one of its keys.
     """
 
     TABLE: TableSpec
-    small_table_bytes = 1 << 30
-    pending_share = 0.2
-    pending_batches = 100
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.TABLE)
+        self.table = self.open_table(self.TABLE)
 
     @abstractmethod
     def changes(self, events: DataFrame) -> DataFrame:
@@ -49,21 +45,22 @@ class KeyedUpsert(StreamJob):
         """One row per key."""
 
     def process(self, batch: DataFrame, load_no: int) -> None:
-        merged, *pending = self.table.load_sizes() or [0]
-        is_due = sum(pending) >= self.pending_share * merged or len(pending) >= self.pending_batches
-        if is_due or merged <= self.small_table_bytes:
-            self.table.replace(self.merge(self.changes(batch).unionByName(self.table.read())))
-        else:
-            self.table.append(self.merge(self.changes(batch)))
+        changes = materialize(self.merge(self.changes(batch)))
+        merge_by_key(self.table, changes, lambda stored: self.merge(changes.unionByName(stored)))
 
     def result(self) -> DataFrame:
-        return self.merge(self.table.read()) if len(self.table.load_sizes()) > 1 else self.table.read()
+        return self.table.read()
 
 
 class UserLevels(KeyedUpsert):
     """Keeps the users dimension current by event time, so that a late play never undoes a newer level."""
 
-    TABLE = replace(USERS, name="live_users", columns={**USERS.columns, "named_at": _MOMENT, "level_at": _MOMENT})
+    TABLE = replace(
+        USERS,
+        name="live_users",
+        columns={**USERS.columns, "named_at": _MOMENT, "level_at": _MOMENT},
+        cluster_by=USERS.key,
+    )
 
     def __init__(self, warehouse: Warehouse, stored_users: DataFrame):
         super().__init__(warehouse)

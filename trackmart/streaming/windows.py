@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,40 +11,41 @@ from pyspark.sql import functions as F
 from trackmart.functions.numbers import floor_to
 from trackmart.functions.times import DAY_MS, HOUR_MS, partition_date, plausible_time, utc_time
 from trackmart.operators.filters import complete_rows
-from trackmart.operators.loads import DateRewrites
+from trackmart.operators.loads import upsert
 from trackmart.operators.ordering import top_per_group
 from trackmart.star.events import IS_PLAY, SUBMIT_UPGRADE_PAGE, TRACK, UPGRADE_PAGE, plays
-from trackmart.storage import TableSpec, Warehouse, materialize
+from trackmart.storage import TableSpec, Warehouse, materialize, materialize_measured
+from trackmart.storage.rewrites import rewrite_files
 from trackmart.streaming.job import StreamJob
 
 HALF_HOUR_MS = HOUR_MS // 2
 
 
 class PeriodView(StreamJob):
-    """A table of results per period, of which each batch recomputes only the periods that it affects.
+    """A table of results per period, which a batch updates from the history of its own keys and periods alone.
 
-    A batch is reduced to `parts`, which are appended under its number. The result for a period is made from the parts
-    of the periods at the offsets `reach` from it. A `period` is named by its start in epoch milliseconds.
+    A batch is reduced to `parts`, which are appended under its number. The result for a period rests on the parts of
+    the periods at the offsets `reach` from it. A `period` is named by its start in epoch milliseconds.
     """
 
     PARTS: TableSpec
     VIEW: TableSpec
     period_ms: int
+    keys: Sequence[str]
     reach: Iterable[int] = (0,)
-    batches_per_compaction = 200
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.parts = warehouse.table(self.PARTS)
-        self.view = warehouse.table(self.VIEW)
+        self.parts = self.open_table(self.PARTS)
+        self.view = self.open_table(self.VIEW)
 
     @abstractmethod
     def reduce(self, events: DataFrame) -> DataFrame:
         """The parts for events that have a `period`."""
 
     @abstractmethod
-    def combine(self, parts: DataFrame) -> DataFrame:
-        """The results for all periods that the parts bear on."""
+    def update(self, new: DataFrame, history: DataFrame, is_affected: Column, load_no: int) -> None:
+        """Apply a batch's `new` parts. `history` has all parts of the same keys, these included, that bear on them."""
 
     def period_of(self, ts: Column) -> Column:
         """The period of an event time."""
@@ -54,23 +54,24 @@ class PeriodView(StreamJob):
     def process(self, batch: DataFrame, load_no: int) -> None:
         if self.parts.last_load < load_no:
             timed = batch.where("ts IS NOT NULL").withColumn("period", self.period_of(F.col("ts")))
-            # Sorted, so that Parquet statistics let later batches skip the periods that they do not need.
-            self.parts.append(self.reduce(timed).sortWithinPartitions("period"), load_no)
-        touched = self.parts.read(since=load_no).agg(F.collect_set("period")).first()[0]
-        affected = {period - offset * self.period_ms for period in touched for offset in self.reach}
-        needed = {period + offset * self.period_ms for period in affected for offset in self.reach}
-        fresh = self.combine(self.parts.read().where(_in_periods(needed))).where(_in_periods(affected))
-        if self.VIEW.partition_by:
-            self.view.replace_partitions(fresh)
-        else:
-            self.view.replace(self.view.read().where(~_in_periods(affected)).unionByName(fresh))
-        if load_no % self.batches_per_compaction == 0:
-            self.parts.compact(order=list(self.PARTS.columns))
+            self.parts.append(self.reduce(timed), load_no)
+        if self.view.last_load < load_no:
+            new = self.parts.read(since=load_no)
+            touched = new.agg(F.collect_set("period")).first()[0]
+            affected = {period - offset * self.period_ms for period in touched for offset in self.reach}
+            needed = {period + offset * self.period_ms for period in affected for offset in self.reach}
+            history = self.parts.read().where(_in_periods(needed)).join(new, list(self.keys), "left_semi")
+            self.update(new, history, _in_periods(affected), load_no)
 
     def result(self) -> DataFrame:
         return self.view.read().drop("period", self.VIEW.partition_by or "period")
 
 
+def _parts(name: str, **columns: str) -> TableSpec:
+    """Parts are sorted by period, so that Parquet statistics let later batches skip those that they do not need."""
+    return TableSpec(name, {"period": "bigint", **columns}, cluster_by=("period", *columns))
+
+
 def _in_periods(periods: Iterable[int]) -> Column:
     listed = ", ".join(f"{period}L" for period in sorted(periods))
     return F.expr(f"period IN ({listed})" if listed else "false")
@@ -79,10 +80,7 @@ def _in_periods(periods: Iterable[int]) -> Column:
 class HourlyPlays(PeriodView):
     """Plays, exact listeners and listening time per hour and level."""
 
-    PARTS = TableSpec(
-        "hourly_user_plays",
-        {"period": "bigint", "level": "string", "user_id": "bigint", "plays": "bigint", "seconds": "double"},
-    )
+    PARTS = _parts("hourly_user_plays", level="string", user_id="bigint", plays="bigint", seconds="double")
     VIEW = TableSpec(
         "hourly_plays",
         {
@@ -95,24 +93,25 @@ class HourlyPlays(PeriodView):
         },
     )
     period_ms = HOUR_MS
+    keys = ("period", "level", "user_id")
 
     def reduce(self, events: DataFrame) -> DataFrame:
         per_user = plays(events).fillna("unknown", ["level"]).groupBy("period", "level", "user_id")
         return per_user.agg(F.expr("count(*) AS plays"), F.expr("coalesce(sum(length), 0) AS seconds"))
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        hours = parts.groupBy("period", "level").agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("count(DISTINCT user_id) AS listeners"),
-            F.expr("sum(seconds) AS seconds"),
-        )
-        return hours.withColumn("hour_start", utc_time(F.col("period")))
+    def update(self, new: DataFrame, history: DataFrame, is_affected: Column, load_no: int) -> None:
+        """Counts are added as deltas. A user is a further listener if the batch's part is their only one."""
+        first_timers = history.groupBy(*self.keys).agg(F.expr("count(*) AS listeners")).where("listeners = 1")
+        terms = self.view.read().unionByName(new, True).unionByName(first_timers, True)
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("plays", "listeners", "seconds")]
+        hours = terms.groupBy("period", "level").agg(*sums)
+        self.view.replace(hours.withColumn("hour_start", utc_time(F.col("period"))), load_no)
 
 
 class TrendingSongs(PeriodView):
     """The five most played tracks of each 24-hour window, with a new window every six hours."""
 
-    PARTS = TableSpec("track_plays", {"period": "bigint", "artist": "string", "song": "string", "plays": "bigint"})
+    PARTS = _parts("track_plays", artist="string", song="string", plays="bigint")
     VIEW = TableSpec(
         "trending_songs",
         {
@@ -125,41 +124,52 @@ class TrendingSongs(PeriodView):
         },
     )
     period_ms = 6 * HOUR_MS
+    keys = TRACK
     reach = range(4)
     places = 5
 
     def reduce(self, events: DataFrame) -> DataFrame:
         return plays(events, *TRACK).groupBy("period", *TRACK).agg(F.expr("count(*) AS plays"))
 
-    def combine(self, parts: DataFrame) -> DataFrame:
+    def update(self, new: DataFrame, history: DataFrame, is_affected: Column, load_no: int) -> None:
+        """Plays only ever grow, so a chart can be joined only by the batch's tracks, and only these are counted."""
         windows = F.explode(F.array(*(F.col("period") - offset * self.period_ms for offset in self.reach)))
-        totals = parts.withColumn("period", windows).groupBy("period", *TRACK).agg(F.expr("sum(plays) AS plays"))
-        chart = top_per_group(totals, ["period"], [F.desc("plays"), *TRACK], self.places)
-        return chart.withColumn("window_start", utc_time(F.col("period")))
+        in_windows = history.withColumn("period", windows).where(is_affected)
+        totals = in_windows.groupBy("period", *TRACK).agg(F.expr("sum(plays) AS plays"))
+        rivals = totals.union(self.view.read().select(*totals.columns)).groupBy("period", *TRACK)
+        rivals = rivals.agg(F.expr("max(plays) AS plays"))
+        chart = top_per_group(rivals, ["period"], [F.desc("plays"), *TRACK], self.places)
+        self.view.replace(chart.withColumn("window_start", utc_time(F.col("period"))), load_no)
 
 
 class UpgradeAttribution(PeriodView):
     """Each upgrade with the user's views of the upgrade page in the half hour up to it."""
 
-    PARTS = TableSpec("upgrade_steps", {"period": "bigint", "user_id": "bigint", "ts": "bigint", "is_view": "boolean"})
+    PARTS = _parts("upgrade_steps", user_id="bigint", ts="bigint", is_view="boolean")
     VIEW = TableSpec(
         "upgrades",
         {**dict.fromkeys(("user_id", "submit_ts", "views", "last_view_ts"), "bigint"), "submit_date": "date"},
+        key=("submit_date", "user_id", "submit_ts"),
         partition_by="submit_date",
+        cluster_by=("user_id", "submit_ts"),
     )
     period_ms = DAY_MS
+    keys = ("user_id",)
     reach = (-1, 0)
     lookback_ms = HALF_HOUR_MS
 
     def period_of(self, ts: Column) -> Column:
-        """A period must be a whole partition of the result, because it is overwritten as one."""
+        """Broken clocks share the first and the last period, as they share those partitions of the result."""
         return super().period_of(plausible_time(ts))
 
     def reduce(self, events: DataFrame) -> DataFrame:
         steps = events.where(F.col("page").isin(UPGRADE_PAGE, SUBMIT_UPGRADE_PAGE)).where("user_id IS NOT NULL")
         return steps.select("period", "user_id", "ts", (F.col("page") == UPGRADE_PAGE).alias("is_view")).distinct()
 
-    def combine(self, parts: DataFrame) -> DataFrame:
+    def update(self, new: DataFrame, history: DataFrame, is_affected: Column, load_no: int) -> None:
+        upsert(self.view, materialize(self._linked(history).where(is_affected)), ["views"])
+
+    def _linked(self, parts: DataFrame) -> DataFrame:
         """Views are counted, never paired with submits.
 
         Time is cut into slots as long as the lookback. A submit's lookback is then the start of its own slot plus the
@@ -186,23 +196,25 @@ class UpgradeAttribution(PeriodView):
 class ListeningSpells(StreamJob):
     """Each user's spells of activity, separated by more than half an hour of silence.
 
-    The stored spells are the state. They are split by end date, and a batch rewrites only the dates of the spells
-    that it adds or may extend.
+    The stored spells are the state. They are split by end date and sorted by user, and a batch rewrites only the files
+    with spells that it may extend.
     """
 
     SPELLS = TableSpec(
         "listening_spells",
         {**dict.fromkeys(("user_id", "start_ts", "end_ts", "events", "plays"), "bigint"), "end_date": "date"},
         partition_by="end_date",
+        cluster_by=("user_id",),
     )
     gap_ms = HALF_HOUR_MS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.spells = warehouse.table(self.SPELLS)
-        self._rewrites = DateRewrites(self.spells)
+        self.spells = self.open_table(self.SPELLS)
 
     def process(self, batch: DataFrame, load_no: int) -> None:
+        if self.spells.last_load >= load_no:
+            return
         # The events of one slot are closer than the gap. So a user has at most 48 pieces a day, however active.
         slot = floor_to(F.col("ts"), self.gap_ms).alias("slot")
         slots = complete_rows(batch, ["user_id", "ts"]).groupBy("user_id", slot)
@@ -212,22 +224,21 @@ class ListeningSpells(StreamJob):
             F.expr("count(*) AS events"),
             F.expr(f"count_if({IS_PLAY}) AS plays"),
         )
-        pieces = materialize(pieces.drop("slot").withColumn("end_date", partition_date(F.col("end_ts"))))
-        self._rewrites.apply(load_no, self._dates_near(pieces), lambda stored: self._merged(pieces.unionByName(stored)))
-
-    def result(self) -> DataFrame:
-        return self.spells.read().drop("end_date")
-
-    def _dates_near(self, pieces: DataFrame) -> list[date]:
-        if not self.spells.is_written:
-            return []
+        pieces, found = materialize_measured(pieces.drop("slot"), since=partition_date(F.min("start_ts") - self.gap_ms))
         spans = pieces.groupBy("user_id").agg(
             (F.min("start_ts") - self.gap_ms).alias("earliest"), (F.max("end_ts") + self.gap_ms).alias("latest")
         )
-        first_date = pieces.agg(partition_date(F.min("start_ts") - self.gap_ms)).scalar()
-        recent = self.spells.read().where(F.col("end_date") >= first_date)
+        recent = self.spells.read(with_file=True).where(F.col("end_date") >= found["since"])
         near = recent.join(spans, "user_id").where("end_ts >= earliest AND start_ts <= latest")
-        return near.select("end_date").union(pieces.select("end_date")).agg(F.collect_set("end_date")).first()[0]
+
+        def extended(stored: DataFrame) -> DataFrame:
+            of_active, of_others = (stored.join(pieces, "user_id", how) for how in ("left_semi", "left_anti"))
+            return self._merged(pieces.unionByName(of_active.drop("end_date"))).drop("spell").unionByName(of_others)
+
+        rewrite_files(self.spells, near, extended, load_no)
+
+    def result(self) -> DataFrame:
+        return self.spells.read().drop("end_date")
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("start_ts")
