@@ -102,7 +102,7 @@ class Table:
     def read(self, as_of: int | None = None, since: int = 0, with_file: bool = False) -> DataFrame:
         """The table's rows, optionally as they were after load `as_of`, or only those written `since` a load."""
         folders = [write.folder for write in self._current(as_of) if write.load_no >= since]
-        rows = self._rows_of(folders) if folders else self._no_rows()
+        rows = self._rows_of(folders[:1] if self.spec.partition_by else folders) if folders else self._no_rows()
         if with_file:
             return rows.withColumn(FILE, self._home.name_of(F.col("_metadata.file_path")) if folders else F.lit(""))
         return rows
@@ -127,7 +127,7 @@ class Table:
             if (write.version and write == current[0]) or self._home.exists(f"{write.folder}/{_MERGED}"):
                 raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
         if self.spec.partition_by and current:
-            self._laid_out(rows).write.parquet(self._home.path(latest.folder), "append", self.spec.partition_by)
+            self._laid_out(rows).write.parquet(self._home.path(current[0].folder), "append", self.spec.partition_by)
             self._published()
         else:
             load_no = latest.load_no + 1 if load_no is None else load_no
@@ -190,19 +190,21 @@ class Table:
         is stored, and whoever opens the table next finishes a list that a stop interrupted. Old files leave before new
         ones come, so a reader of the bare folder may miss rows for that moment, but never sees one twice.
         """
-        *earlier, latest = self._current()
-        target, name = _Write(latest.version, load_no or latest.load_no), uuid.uuid4().hex
-        draft, column = OwnFolder(self.spark, self._home.path(f"{_DRAFTS}/{name}")), self.spec.partition_by
+        current, name, column = self._current(), uuid.uuid4().hex, self.spec.partition_by
+        numbered = _Write(current[0].version, load_no or current[-1].load_no)
+        # A table split by date keeps its rows in one folder. A later load's folder then only records its number.
+        filled = current[0] if column else numbered
+        draft = OwnFolder(self.spark, self._home.path(f"{_DRAFTS}/{name}"))
         self._laid_out(rows, count).write.parquet(draft.location, partitionBy=column)
-        written = draft.glob("*/part-*" if column else "part-*")
+        targets = {file: f"{filled.folder}/{file}" for file in draft.glob("*/part-*" if column else "part-*")}
         for marker in (_MERGED, MARKER):
-            if not self._home.exists(f"{target.folder}/{marker}"):
+            if not self._home.exists(f"{numbered.folder}/{marker}"):
                 draft.touch(marker)
-                written.append(marker)
-        for file in written:
-            self._claim(f"{target.folder}/{file}")
+                targets[marker] = f"{numbered.folder}/{marker}"
+        for target in targets.values():
+            self._claim(target)
         moves = [(file, f"{_REPLACED}/{name}/{file}") for file in files]
-        moves += [(f"{_DRAFTS}/{name}/{file}", f"{target.folder}/{file}") for file in written]
+        moves += [(f"{_DRAFTS}/{name}/{file}", target) for file, target in targets.items()]
         draft.touch("_planned", json.dumps(moves))
         draft.move("_planned", _MOVES)
 
@@ -210,7 +212,7 @@ class Table:
             self._remove_if_own(file)
         self._finish_swaps()
         draft.remove()
-        for write in earlier:
+        for write in set(current) - {filled, numbered}:
             if not self._home.glob(f"{write.folder}/part-*", limit=1):
                 self._retire(write.folder)
 
@@ -259,7 +261,7 @@ class Table:
     def data_folder(self) -> str:
         """The folder below which any Parquet reader finds the current rows."""
         current = self._current()
-        if len(current) == 1:
+        if len(current) == 1 or (current and self.spec.partition_by):
             return self._home.path(current[0].folder)
         return self._home.path(f"v{current[0].version}") if current else self.location
 
