@@ -76,7 +76,8 @@ def screen(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             segments["repeated"] = repeated[repeated | contested]
         return runs_to_parcels(segments[list(RUN.names)].astype(RUN), buckets)
 
-    return per_bucket(map_batches(texts, deal, PARCELS), judge, PARCELS)
+    # What a task settles depends on the order of its rows, which must be the same if it is run again after a loss.
+    return per_bucket(map_batches(texts.sortWithinPartitions("key"), deal, PARCELS), judge, PARCELS)
 
 
 def _pieces(batches: Batches, window: int) -> Iterator[Piece]:

@@ -79,7 +79,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, segments: int = 2
     probes = probes.where("entry ^ flip <= entry").selectExpr("fingerprint", "entry ^ flip AS entry")
     verified = f"filter(held, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}) AS near"
     matches = lookup_join(probes, tiles, ["entry"], "inner").selectExpr("fingerprint", verified)
-    return map_batches(matches, _spanning_links, "a bigint, b bigint")
+    # A task that is run again may choose another forest, so each is written whole before any of it is shuffled.
+    return materialize(map_batches(matches, _spanning_links, "a bigint, b bigint"))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
