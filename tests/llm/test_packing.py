@@ -56,6 +56,14 @@ def test_documents_on_one_topic_share_windows(spark):
     assert len(mixes) > 40 and sum(len(mix) > 1 for mix in mixes.values()) <= 5
 
 
+def test_a_document_finds_its_twin_among_many_shards_and_a_crowd_of_copies_is_split(spark):
+    twins = [(2 * seed + extra, prose(seed, 20 + extra)) for seed in range(100) for extra in (0, 1)]
+    docs = documents(spark, [*twins, *((n, prose(500, 20)) for n in range(1000, 1200))])
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pack(docs, FILE, END, shard_bytes=8000).collect()}
+    assert sum(shard_of[2 * seed] == shard_of[2 * seed + 1] for seed in range(100)) > 80
+    assert max(Counter(shard_of.values()).values()) < 40
+
+
 def test_the_index_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     draw, words = random.Random(2), prose(2, 40).split()
     corpus = [Counter(["the", *draw.choices(words, k=draw.randrange(20))]) for _ in range(50)]

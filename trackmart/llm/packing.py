@@ -1,6 +1,7 @@
 """Packing documents into training sequences, each filled with the lexical neighbours of a seed document.
 
-Documents are dealt by a hash into shards of bounded size, so no source or group of copies can crowd one. Each shard
+The corpus is laid out by the MinHash of each document's words and cut into shards of equal size. The more alike two
+documents are, the likelier they share a shard, while a crowd of copies or a hot source simply spans several. Each shard
 builds an inverted index over its own documents, scored by BM25 with the statistics of the whole corpus. A seed queries
 it with all its words, and the best unused neighbours fill the window. The one that overflows is cut, and its rest seeds
 the next sequence, so only the last sequence of a shard needs padding.
@@ -30,16 +31,19 @@ _COUNT_BITS = 12
 _K1, _B = 1.2, 0.75
 # An encoder gets faster the more text it has seen, so tasks get about this much.
 _TASK_BYTES = 256 << 20
+# What a document costs a shard besides its text.
+_ROW_BYTES = 256
 
 _CHUNKS = "bucket bigint, key bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary, postings binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 class CorpusStatistics(NamedTuple):
-    """What BM25 needs to know of the whole corpus."""
+    """What BM25 needs to know of the whole corpus, and where the bytes of each MinHash lie in its `layout`."""
 
     idf: np.ndarray
     mean_words: float
+    layout: np.ndarray
 
 
 class Bm25Index:
@@ -83,7 +87,6 @@ def pack(
     texts = keyed(id_and_text(docs)).select("key", "doc.*")
     count, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     texts = texts.coalesce(max(context.defaultParallelism, size // _TASK_BYTES))
-    shards = (size + 256 * count) // shard_bytes + 1
     vocabulary = context.broadcast(Vocabulary.read(tokenizer_file))
     corpus = context.broadcast(corpus_statistics(texts, count))
 
@@ -91,7 +94,7 @@ def pack(
         encoder = Encoder(vocabulary.value)
         for batch in batches:
             for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
-                yield _chunks(batch[rows], encoder, end_id, window, shards)
+                yield _chunks(batch[rows], encoder, corpus.value, end_id, window, shard_bytes)
 
     return per_bucket(map_batches(texts, chunk, _CHUNKS), lambda shard: _pack(shard, corpus.value, window), _PIECES)
 
@@ -120,23 +123,35 @@ def corpus_statistics(texts: DataFrame, count: int) -> CorpusStatistics:
     """Measure all `count` texts. As in classic BM25, a term that half of them have carries no weight."""
 
     def tally(batches: Batches) -> Batches:
-        totals = np.zeros((2, TERMS), np.int64)
+        totals = np.zeros((3, TERMS), np.int64)
         for batch in batches:
-            for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
-                terms, counts = np.divmod(postings_of(batch["text"][rows])[0], 1 << _COUNT_BITS)
+            for some in (batch["text"][rows] for rows in slices_by_bytes(batch["text"], BATCH_BYTES)):
+                postings, bounds = postings_of(some)
+                terms, counts = np.divmod(postings, 1 << _COUNT_BITS)
                 totals[0] += np.bincount(terms, minlength=TERMS)
                 totals[1] += np.bincount(terms, counts, TERMS).astype(np.int64)
-        seen = np.flatnonzero(totals[0])
-        yield pa.record_batch({"term": seen, "texts": totals[0, seen], "uses": totals[1, seen]})
+                np.add.at(totals[2], _least_terms(postings, bounds), np.diff(flat_bytes(some)[1]) + _ROW_BYTES)
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], ["term", "texts", "uses", "bytes"])
 
-    tallies = map_batches(texts.select("text"), tally, "term bigint, texts bigint, uses bigint")
-    terms, found_in, uses = map(np.asarray, tallies.groupBy("term").sum("texts", "uses").toArrow().columns)
+    tallies = map_batches(texts.select("text"), tally, "term bigint, texts bigint, uses bigint, bytes bigint")
+    summed = tallies.groupBy("term").sum("texts", "uses", "bytes").toArrow()
+    terms, found_in, uses, sizes = map(np.asarray, summed.columns)
     idf = np.zeros(TERMS, np.float32)
     idf[terms] = np.log((count - found_in + 0.5) / (found_in + 0.5)).clip(min=0)
-    return CorpusStatistics(idf, max(uses.sum() / max(count, 1), 1.0))
+    return CorpusStatistics(idf, max(uses.sum() / max(count, 1), 1.0), bounds_of(np.bincount(terms, sizes, TERMS)))
+
+
+def _least_terms(postings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Terms are hashes in rising order, so a text's first is its MinHash. A text without words gets 0."""
+    least, worded = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
+    least[worded] = postings[bounds[:-1][worded]] >> _COUNT_BITS
+    return least
 
 
-def _chunks(batch: pa.RecordBatch, encoder: Encoder, end_id: int, window: int, shards: int) -> pa.RecordBatch:
+def _chunks(
+    batch: pa.RecordBatch, encoder: Encoder, corpus: CorpusStatistics, end_id: int, window: int, shard_bytes: int
+) -> pa.RecordBatch:
     """Documents as chunks of at most a window. The last chunk, which needs neighbours, carries the postings."""
     ids, bounds = encoder.ids(batch["text"])
     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -146,9 +161,11 @@ def _chunks(batch: pa.RecordBatch, encoder: Encoder, end_id: int, window: int, s
     starts = (np.arange(len(document)) - chunk_bounds[document]) * window
     postings, posting_bounds = postings_of(batch["text"])
     keys = batch["key"].to_numpy()[document]
+    least, layout = _least_terms(postings, posting_bounds)[document], corpus.layout
+    draws = mixed(mixed(keys.view(np.uint64)) + starts.view(np.uint64)).view(np.int64)
     return pa.record_batch(
         {
-            "bucket": (mixed(mixed(keys.view(np.uint64)) + starts.view(np.uint64)) % shards).view(np.int64),
+            "bucket": (layout[least] + draws % (layout[least + 1] - layout[least])) // shard_bytes,
             "key": keys,
             "doc_id": batch["doc_id"].take(document),
             "start": starts,
