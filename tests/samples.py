@@ -17,12 +17,12 @@ import pyarrow.parquet as pq
 
 from trackmart.functions.times import epoch_ms
 from trackmart.schemas import CSV_FIELDS, LOG_FIELDS
-from trackmart.sources.dataset import TYPED_TABLES, table_path
+from trackmart.sources.dataset import AUDIT_TABLES, TYPED_TABLES, table_path
 
 FIRST_DAY = date(2024, 12, 2)
 _LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "line": "string"}
 _COLUMNS = {
-    **{name: spec.columns for name, spec in TYPED_TABLES.items()},
+    **{name: spec.columns for name, spec in (TYPED_TABLES | AUDIT_TABLES).items()},
     "log_lines": _LINE_COLUMNS,
     "csv_lines": _LINE_COLUMNS,
     "song_files": {"file_path": "string", "content": "string"},

@@ -160,3 +160,10 @@ def test_planted_bots_and_shared_accounts_stand_out(spark, sample_dir):
     assert (flagged[-1], flagged[-3]) == ("repeat_share", "sessions_per_hour") and -2 in flagged
     assert len(flagged) <= 3 + 0.03 * scores.count()
     assert unusual.without_unusual(events, scores).where("user_id < 0").isEmpty()
+
+
+def test_scripted_accounts_are_found_among_those_held_out(spark, large_dir):
+    reviews = read_table(spark, large_dir, "account_reviews").dropna()
+    scored = queries.scripted_account_scores(spark, large_dir).where("held_out").join(reviews, "user_id")
+    flagged = dict(scored.selectExpr("verdict", "int(probability >= 0.5) AS flag").groupBy("verdict").avg().collect())
+    assert flagged["machine"] > 0.75 and flagged["human"] < 0.03

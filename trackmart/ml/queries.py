@@ -1,4 +1,4 @@
-"""The models, each trained on a data directory, saved to scratch space and applied from the saved copy."""
+"""The models, each trained on a data directory and applied to it. What they save goes to scratch space."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.functions.times import epoch_ms
-from trackmart.ml import churn, recommend, segments, unusual, vectors
+from trackmart.ml import churn, recommend, scripted, segments, unusual, vectors
 from trackmart.sources.dataset import read_table
 from trackmart.storage import Warehouse, materialize, scratch_folder, scratch_table
 
@@ -46,3 +46,11 @@ def song_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_listener_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's score for machine-like or shared listening, with the signals behind it."""
     return unusual.score_listeners(read_table(spark, data_dir, "activity_log"))
+
+
+def scripted_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audited account's probability of being run by a script. The verdicts on a quarter of them are `held_out`."""
+    accounts = scripted.describe_accounts(read_table(spark, data_dir, "audit_log"))
+    accounts = materialize(accounts.selectExpr("*", "pmod(xxhash64(user_id), 4) = 0 AS held_out"))
+    model = scripted.train(accounts.where("NOT held_out"), read_table(spark, data_dir, "account_reviews"))
+    return scripted.score(accounts, model)

@@ -1,7 +1,9 @@
-"""The layout of a data directory: the nine Parquet tables that the ready-made queries read."""
+"""The layout of a data directory: the Parquet tables that the ready-made queries read."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart import schemas
@@ -18,6 +20,11 @@ TYPED_TABLES = {
     "stored_songs": schemas.SONGS,
     "stored_artists": schemas.ARTISTS,
 }
+# A separate delivery: the events of accounts under audit, and the verdicts on them.
+AUDIT_TABLES = {
+    "audit_log": replace(ACTIVITY_LOG, name="audit_log"),
+    "account_reviews": TableSpec("account_reviews", {"user_id": "bigint", "verdict": "string"}),
+}
 # Raw files packed into Parquet; see `trackmart.sources.lines`.
 ARCHIVES = ("log_lines", "csv_lines", "song_files")
 
@@ -29,4 +36,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the typed tables with its declared schema."""
-    return spark.read.schema(TYPED_TABLES[name].ddl).parquet(table_path(data_dir, name))
+    return spark.read.schema((TYPED_TABLES | AUDIT_TABLES)[name].ddl).parquet(table_path(data_dir, name))
