@@ -39,7 +39,7 @@ def test_every_reader_sees_one_row_per_key_while_most_files_stay(spark, tmp_path
     static_tables, statement = JOBS[job_class]
     warehouse = Warehouse(spark, str(tmp_path), job_class.__name__)
     job = job_class(warehouse, *(read_table(spark, awkward_dir, name) for name in static_tables))
-    events, is_late = read_table(spark, awkward_dir, "activity_log"), "(user_id, song) <=> (10, 'ab')"
+    events, is_late = read_table(spark, awkward_dir, "activity_log"), "(user_id <=> 10 AND song <=> 'ab')"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         job.process(events.where(f"NOT {is_late} OR arrival_id % 2 = 0"), 1)
     before = set(job.table.read().inputFiles())
@@ -100,6 +100,19 @@ def test_files_are_ingested_once_across_a_crash_in_mid_batch(spark, warehouse, a
     assert rows_of(job.staging.read().where("ts = 5").select("file_path", "line_no")) == [("late.json", 2)]
 
 
+def test_spells_of_other_dates_keep_their_files_also_for_readers_by_name(spark, tmp_path):
+    job = windows.ListeningSpells(Warehouse(spark, str(tmp_path), "spells"))
+    job.process(activity(spark, {"ts": 0}, {"ts": 5 * DAY_MS}), 1)
+    first_day = {path for path in job.spells.read().inputFiles() if "1970-01-01" in path}
+    for load_no in (2, 2, 3):
+        job.process(activity(spark, {"ts": 5 * DAY_MS + load_no}, {"ts": 9 * DAY_MS, "user_id": load_no}), load_no)
+    job.compact_tables()
+    expected = [(1, 0, 1), (1, 5 * DAY_MS + 3, 3), (2, 9 * DAY_MS, 1), (3, 9 * DAY_MS, 1)]
+    for rows in (job.result(), spark.table("spells.listening_spells")):
+        assert rows_of(rows.select("user_id", "end_ts", "events")) == expected
+    assert first_day < set(job.spells.read().inputFiles()) and job.spells.files().count() == 3
+
+
 def test_a_late_event_joins_two_spells_across_midnight(spark, warehouse):
     job, gap = windows.ListeningSpells(warehouse), windows.HALF_HOUR_MS
     job.process(activity(spark, {"ts": DAY_MS - gap}, {"ts": DAY_MS + gap}, {"ts": DAY_MS + 2 * gap + 1}), 1)

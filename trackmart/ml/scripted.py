@@ -70,8 +70,9 @@ def train(accounts: DataFrame, reviews: DataFrame) -> PipelineModel | None:
     examples = in_order.selectExpr(*SIGNALS, "int(verdict = 'machine') AS label")
     if examples.select("label").distinct().count() < 2:
         return None
-    # Leaves of several accounts keep a mistaken verdict from being learned.
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=1)
+    # Leaves of several accounts keep a mistaken verdict from being learned. Scripts lie in the far tail of a signal, so
+    # the splits need finer bins than Spark's default.
+    forest = RandomForestClassifier(numTrees=40, maxDepth=6, maxBins=256, minInstancesPerNode=3, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=list(SIGNALS), outputCol="features"), forest]).fit(examples)
 
 

@@ -186,11 +186,12 @@ class DatedRun:
         """Replace the runs' staged events, and their quarantined records and incomplete plays."""
         records = materialize(self._log_records())
         events = valid_records(records)
+        staged = _in_whole_numbers(conform(events, self.config.schedule.split(STAGING_EVENTS).columns))
         incomplete = incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, self._run)
         rejected = bad_records(records, self._run).union(incomplete)
         run_together(
             self.spark,
-            lambda: self._table(STAGING_EVENTS).replace_partitions(_in_whole_numbers(events), self.runs),
+            lambda: self._table(STAGING_EVENTS).replace_partitions(staged, self.runs),
             lambda: self._table(EVENT_QUARANTINE).replace_partitions(rejected, self.runs),
         )
 
