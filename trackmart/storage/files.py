@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,15 @@ class Folder:
         if not self._fs.rename(self._new_path(self.path(name)), target):
             raise OSError(f"cannot move {self.path(name)} to {new_name}")
 
+    def move_if_there(self, name: str, new_name: str) -> None:
+        """Rename an entry, unless an earlier attempt or another process has done so."""
+        try:
+            if self.exists(name):
+                self.move(name, new_name)
+        except (OSError, Py4JJavaError):
+            if self.exists(name):
+                raise
+
     def copy(self, name: str, target: Folder, new_name: str) -> None:
         """Copy a file into another folder."""
         source, copy = self._new_path(self.path(name)), self._new_path(target.path(new_name))

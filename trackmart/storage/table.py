@@ -123,7 +123,8 @@ class Table:
         latest = max(current, default=_Write(0, 0))
         if self.spec.partition_by and (load_no is not None or audit):
             raise ValueError(f"table {self.spec.name} is split by date, so its appends cannot be numbered or audited")
-        for write in (write for write in current if load_no is not None and write.load_no >= load_no):
+        overlaid = [write for write in current if load_no is not None and write.load_no >= load_no]
+        for write in overlaid:
             if (write.version and write == current[0]) or self._home.exists(f"{write.folder}/{_MERGED}"):
                 raise ValueError(f"table {self.spec.name} cannot keep load {load_no} apart from its other rows")
         if self.spec.partition_by and current:
@@ -271,8 +272,7 @@ class Table:
     def _finish_swaps(self) -> None:
         for moves in self._home.glob(f"{_DRAFTS}/*/{_MOVES}"):
             for name, new_name in [*json.loads(self._home.read_text(moves)), (moves, f"{moves}_DONE")]:
-                if self._home.exists(name):
-                    self._home.move(name, new_name)
+                self._home.move_if_there(name, new_name)
             self._published()
 
     def _complete(self) -> list[_Write]:
