@@ -16,10 +16,16 @@ Batches = Iterator[pa.RecordBatch]
 
 # Arrays with an entry per byte of such a slice stay in a core's cache.
 SLICE_BYTES = 1 << 17
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application found it, should it not be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package even if it is not installed, and keep the batches that they get small.
+
+    A batch size that the session sets itself stays as it is.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 8 << 20)
     environment = spark.sparkContext.environment
     paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
@@ -27,7 +33,7 @@ def share_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -36,7 +42,7 @@ def arrow_column(function: Callable[..., pa.Array], data_type: str, *columns: Co
 
     It is declared nondeterministic only so that the optimiser never copies it into a filter and runs it twice.
     """
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(lambda *arrays: function(*arrays), data_type).asNondeterministic()(*columns)
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.functions.sql_text import sql_name
 from trackmart.llm.arrays import bounds_of, changes, mixed, ranges, run_bounds, sliding_minimum, window_hashes
 from trackmart.llm.batches import Batches, arrow_column, binaries, map_batches, slices_by_bytes, utf8
 from trackmart.llm.documents import id_and_text
@@ -73,11 +74,7 @@ def digest(text: Column | str, ranks: np.ndarray) -> Column:
     A null or empty text has one empty filter. Every other has at least one feature: a text shorter than a window is its
     own. Of equally rare windows the first wins, and a repeated feature counts once.
     """
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_digests(texts[rows], ranks) for rows in slices_by_bytes(texts, row_cost=256)])
-
-    return arrow_column(of_texts, "binary", text)
+    return arrow_column(partial(_digests, ranks), "binary", text)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -86,11 +83,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     Each filter is scored against its best match in the other digest, and the scores are averaged by the filters' bits.
     Equal digests score 1, also those of empty texts; these, or a null, score 0 against any other.
     """
-
-    def of_pairs(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_likeness, utf8(ones), utf8(others)), pa.float64())
-
-    return arrow_column(of_pairs, "double", one, other)
+    return arrow_column(_likenesses, "double", one, other)
 
 
 def digest_documents(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -104,10 +97,19 @@ def compare_versions(rows: DataFrame, text: str, versions: list[str], ranks: np.
     Returns the input as a struct `row`, a struct `digests` with a field for the text and for each version, and a struct
     `likeness` with one for each version.
     """
-    digests = F.struct(*(digest(name, ranks).alias(name) for name in (text, *versions)))
-    digested = rows.select(F.struct("*").alias("row"), digests.alias("digests"))
-    like_text = partial(likeness, F.col("digests")[text])
-    return digested.withColumn("likeness", F.struct(*(like_text(F.col("digests")[one]).alias(one) for one in versions)))
+    names = [text, *versions]
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        found = [_digests(ranks, column) for column in columns]
+        alike = pa.StructArray.from_arrays([_likenesses(found[0], other) for other in found[1:]], versions)
+        return pa.StructArray.from_arrays([pa.StructArray.from_arrays(found, names), alike], ["digests", "likeness"])
+
+    def struct_of(fields: list[str], data_type: str) -> str:
+        return f"struct<{', '.join(f'{sql_name(name)}: {data_type}' for name in fields)}>"
+
+    schema = f"digests {struct_of(names, 'binary')}, likeness {struct_of(versions, 'double')}"
+    compared = rows.select(F.struct("*").alias("row"), arrow_column(compare, schema, *names).alias("compared"))
+    return compared.select("row", "compared.*")
 
 
 def _classified(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +125,11 @@ def _classified(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, bounds[:-1] + WINDOW, classes
 
 
-def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
+def _digests(ranks: np.ndarray, texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_filter_chains(texts[rows], ranks) for rows in slices_by_bytes(texts, row_cost=256)])
+
+
+def _filter_chains(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
     data, starts, classes = _classified(texts)
     winners = sliding_minimum((np.append(ranks, ENTROPY_CLASSES) << 32)[classes] | np.arange(len(classes)), WINDOW)
     votes = run_bounds(changes(winners))
@@ -142,6 +148,10 @@ def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
     return binaries(np.packbits(filters), chains * (FILTER_BITS // 8))
 
 
+def _likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array(map(_likeness, utf8(ones), utf8(others)), pa.float64())
+
+
 def _likeness(one: bytes, other: bytes) -> float:
     if one == other or not one or not other:
         return float(one == other)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackmart.llm.arrays import changes, run_bounds
-from trackmart.llm.batches import binaries, flat_bytes, share_package
+from trackmart.llm.batches import binaries, flat_bytes, prepare_workers
 from trackmart.storage import scratch_folder
 from trackmart.storage.files import OwnFolder
 
@@ -45,7 +45,7 @@ def per_bucket(
     parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, keys: Sequence[str] = ("bucket",)
 ) -> DataFrame:
     """Bring the parcels of each bucket together and apply a function to them."""
-    share_package(parcels.sparkSession)
+    prepare_workers(parcels.sparkSession)
     return parcels.groupBy(*keys).applyInArrow(lambda bucket: function(bucket), schema)
 
 
