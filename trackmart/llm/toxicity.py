@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.llm import convnet
@@ -113,14 +113,12 @@ def _sample(labelled: DataFrame, bound: SampleBound) -> DataFrame:
     """The distinct texts with the smallest hashes in each class, as far as the bound allows."""
     eligible = labelled.where(f"draw % {_CALIBRATION_FOLDS} != 0 AND size <= {bound.longest_text}")
     distinct = eligible.groupBy("draw").agg(*(F.max(name).alias(name) for name in ("key", "toxic", "size")))
-    rows, size = bound.rows // 2, bound.text_bytes // 2
-    # Thinned to about the bound first, so that the exact cut sorts only that many rows.
-    share = F.expr(f"least({rows} / count(*), {size} / (sum(size) + 1))")
-    shares = dict(distinct.groupBy("toxic").agg(share).collect())
-    thinned = distinct.where(f"draw / {_DRAWS} < if(toxic = 1, {shares.get(1, 0)}, {shares.get(0, 0)})")
-    so_far = Window.partitionBy("toxic").orderBy("draw")
-    fits = (F.count("*").over(so_far) <= rows) & (F.sum("size").over(so_far) <= size)
-    return thinned.withColumn("fits", fits).where("fits").select("key", "draw", "toxic")
+    taken = F.lit(False)
+    for label in (0, 1):
+        first = distinct.where(f"toxic = {label}").orderBy("draw").limit(bound.rows // 2).toArrow()
+        fitting = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= bound.text_bytes // 2]
+        taken |= F.expr(f"toxic = {label} AND draw <= {fitting.max(initial=-1)}")
+    return distinct.where(taken).select("key", "draw", "toxic")
 
 
 def _fit(sample: DataFrame, toxic_share: float) -> convnet.TextCnn:
