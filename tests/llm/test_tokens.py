@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, final_plan
 from trackmart.llm import tokens
-from trackmart.llm.tokens import Encoder, Vocabulary, count_tokens
+from trackmart.llm.tokens import Encoder, count_tokens
+from trackmart.llm.vocabulary import Vocabulary
 
 FRAGMENTS = [*" \n\t\r.,'sA1é́Σ東𝄞\0\x1c\x85\xa0 ᠎   　", "  ", "re", "<|endoftext|>"]
+FRAGMENTS += [" Word", "\nStraße", " ÷ÿ"]
 vocabulary = cache(Vocabulary.read)
 
 

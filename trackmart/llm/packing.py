@@ -21,7 +21,8 @@ from trackmart.llm.arrays import bounds_of, changes, mixed, owners, ranges, run_
 from trackmart.llm.batches import Batches, binaries, flat_bytes, map_batches, slices_by_bytes
 from trackmart.llm.documents import id_and_text, keyed
 from trackmart.llm.parcels import per_bucket
-from trackmart.llm.tokens import BATCH_BYTES, Encoder, Vocabulary
+from trackmart.llm.tokens import BATCH_BYTES, Encoder
+from trackmart.llm.vocabulary import Vocabulary
 from trackmart.llm.words import hashed_words
 
 # Words are hashed to this many terms, which bounds the corpus statistics that every shard receives.
@@ -29,6 +30,7 @@ TERMS = 1 << 20
 # A posting holds a term above this many bits of its count. BM25 has long levelled off at the largest count that fits.
 _COUNT_BITS = 12
 _K1, _B = 1.2, 0.75
+_DENSE_SHARE = 1 / 16
 # An encoder gets faster the more text it has seen, so tasks get about this much.
 _TASK_BYTES = 256 << 20
 # What a document costs a shard besides its text.
@@ -47,7 +49,10 @@ class CorpusStatistics(NamedTuple):
 
 
 class Bm25Index:
-    """An inverted index over the `postings` of some documents, which lie end to end between `bounds`."""
+    """An inverted index over the `postings` of some documents, which lie end to end between `bounds`.
+
+    The list of a term that many of them have is also kept as a dense row of weights, which is quicker to add up.
+    """
 
     def __init__(self, postings: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics):
         self._size, documents = len(bounds) - 1, owners(bounds)
@@ -63,11 +68,17 @@ class Bm25Index:
         self._lists, self._document_bounds = np.empty(len(terms), np.int64), np.searchsorted(telling, bounds)
         self._lists[order] = owners(self._list_bounds)
 
+        self._is_dense = np.diff(self._list_bounds) >= _DENSE_SHARE * self._size
+        self._row_of, dense = np.cumsum(self._is_dense) - 1, self._is_dense[self._lists]
+        self._rows = np.zeros((self._is_dense.sum(), self._size), np.float32)
+        self._rows[self._row_of[self._lists[dense]], documents[dense]] = weights[dense]
+
     def scores(self, seed: int) -> np.ndarray:
         """How well each document answers a query of all the seed document's terms."""
         lists = self._lists[self._document_bounds[seed] : self._document_bounds[seed + 1]]
+        rows, lists = self._rows[self._row_of[lists[self._is_dense[lists]]]], lists[~self._is_dense[lists]]
         hits = ranges(self._list_bounds[lists], self._list_bounds[lists + 1] - self._list_bounds[lists])
-        return np.bincount(self._documents[hits], self._weights[hits], self._size)
+        return rows.sum(axis=0) + np.bincount(self._documents[hits], self._weights[hits], self._size)
 
 
 def pack(

@@ -6,48 +6,25 @@ and, since the pieces are about a word long, lets a task encode each distinct pi
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
-from functools import lru_cache
-from itertools import chain
-from pathlib import Path
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from trackmart.llm.arrays import bounds_of, ranges, run_bounds
-from trackmart.llm.batches import Batches, binaries, flat_bytes, map_batches, slices_by_bytes, utf8
+from trackmart.llm.batches import Batches, binaries, flat_bytes, map_batches, slices_by_bytes
 from trackmart.llm.documents import id_and_text
+from trackmart.llm.vocabulary import Vocabulary, batch_encoder
 
 # The text that is split and looked up at once, and the new pieces that go to the library in one call.
-BATCH_BYTES = 8 << 20
-_CALL_BYTES = 16 << 10
-_REMEMBERED_PIECES = 1_500_000
+BATCH_BYTES = 10 << 20
+_CALL_BYTES = 32 << 10
+_REMEMBERED_PIECES = 800_000
 
 # The last but one byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _PROBE = "It's 12,345.6 km, e.g.  'far'.\nOf the\n\n  ends...\t \nÉté  ΟΔΟΣ 東京 a.b,c;\n<|endoftext|> in a .\n"
 
 
-class Vocabulary(NamedTuple):
-    """The contents of a tokenizer file: `.json` for the tokenizers library, or `.model` for SentencePiece."""
-
-    suffix: str
-    content: bytes
-
-    @classmethod
-    def read(cls, file: str) -> Vocabulary:
-        """Read a file on this machine. A bare name is looked up in the folder that `TOKENIZER_DIR` names."""
-        path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
-        if path.suffix not in (".json", ".model"):
-            raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
-        return cls(path.suffix, path.read_bytes())
-
-
 def safe_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Bounds that also cut where spaces or a new line begin, and between an ASCII letter and a full stop or comma."""
     cuts = np.zeros(len(data), bool)
@@ -60,22 +37,6 @@ def safe_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return run_bounds(cuts)
 
 
-@lru_cache(maxsize=2)
-def _library(vocabulary: Vocabulary) -> Callable[[pa.Array], list[list[int]]]:
-    def decoded(texts: pa.Array) -> list[str]:
-        return [text.decode(errors="replace") for text in utf8(texts)]
-
-    if vocabulary.suffix == ".model":
-        processor = SentencePieceProcessor(model_proto=vocabulary.content)
-        return lambda texts: processor.encode(decoded(texts), num_threads=1)
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(vocabulary.content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [one.ids for one in tokenizer.encode_batch_fast(decoded(texts), add_special_tokens=False)]
-
-
 class Encoder:
     """Encodes batches of texts within one task, without added special tokens. A null text is empty.
 
@@ -84,12 +45,12 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode = _library(vocabulary)
+        self._encode = batch_encoder(vocabulary)
         self._pieces = pa.array([], pa.binary())
         self._ids, self._id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
         probe, bounds = flat_bytes(pa.array([_PROBE]))
-        piecewise = chain.from_iterable(self._encode(binaries(probe, safe_bounds(probe, bounds))))
-        self.splits = [list(piecewise)] == self._encode(binaries(probe, bounds))
+        whole, piecewise = (self._encode(binaries(probe, cuts))[0] for cuts in (bounds, safe_bounds(probe, bounds)))
+        self.splits = np.array_equal(whole, piecewise)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -107,8 +68,8 @@ class Encoder:
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts as numbers of remembered pieces, and the bounds between texts."""
         if len(self._pieces) > _REMEMBERED_PIECES or self._pieces.nbytes > 4 * BATCH_BYTES:
-            # Frequent pieces are met early, so the older half is the one to keep.
-            kept = len(self._pieces) // 2
+            # Frequent pieces are met early, so the older ones are those to keep.
+            kept = len(self._pieces) * 2 // 3
             self._pieces, self._id_bounds = self._pieces[:kept], self._id_bounds[: kept + 1]
             self._ids = self._ids[: self._id_bounds[-1]]
         data, text_bounds = flat_bytes(texts)
@@ -117,11 +78,8 @@ class Encoder:
         numbered = pa.concat_arrays([self._pieces, binaries(data, bounds)]).dictionary_encode()
         self._pieces, new = numbered.dictionary, numbered.dictionary[known:]
 
-        ids, lengths = [self._ids], [np.diff(self._id_bounds)]
-        for rows in slices_by_bytes(new, _CALL_BYTES):
-            encoded = self._encode(new[rows])
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
+        encoded = [self._encode(new[rows]) for rows in slices_by_bytes(new, _CALL_BYTES if self.splits else 0)]
+        ids, lengths = zip((self._ids, np.diff(self._id_bounds)), *encoded)
         self._ids, self._id_bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
         return numbered.indices[known:].to_numpy(), np.searchsorted(bounds, text_bounds)
 
