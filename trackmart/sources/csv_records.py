@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.functions.sql_text import sql_literal
+from trackmart.functions.sql_text import let, sql_literal
 from trackmart.functions.text import is_blank
 from trackmart.operators.joins import lookup_join
 from trackmart.operators.ordering import running_totals
@@ -71,17 +71,20 @@ def parse_csv(
     data = _whole_records(data, csv_format) if csv_format.multiline else data.where(~is_blank(F.col("line")))
     sources = list(dict.fromkeys(field.source for field in fields))
     delimiter, quote = sql_literal(csv_format.delimiter), sql_literal(csv_format.quote)
-    each_field = csv_format.pattern(r"\G{delimiter}({field})")
-    split = with_once(data, _fields=f"regexp_extract_all({delimiter} || line, {each_field})")
-
-    well_formed = f"size(_fields) = {len(sources)} AND array_join(_fields, {delimiter}) = line"
-    if csv_format.multiline:
-        well_formed += " AND _part = 0"
-    chosen = ", ".join(f"_fields[{sources.index(field.source)}]" for field in fields)
-    unquoted = f"replace(substr(_field, 2, length(_field) - 2), {quote} || {quote}, {quote})"
-    texts = f"transform(array({chosen}), _field -> if(startswith(_field, {quote}), {unquoted}, _field))"
-    split = with_once(split, _texts=f"if({well_formed}, {texts}, NULL)")
-    return typed_records(split.drop("_fields", "_part"), fields, max_text_bytes)
+    # One pass in generated code takes the fields that have no quote inside. A lone quote is put behind the line, and is
+    # reached only if all its fields are of that kind.
+    plain_field = csv_format.pattern(
+        r"\G{delimiter}({quote}?)((?<={quote})[^{quote}]*+|{quote}\z|[^{delimiter}{quote}]*+)\1(?={delimiter}|\z)"
+    )
+    framed = f"concat({delimiter}, line, {delimiter}, {quote})"
+    split = with_once(data, _plain=f"regexp_extract_all({framed}, {plain_field}, 2)")
+    all_plain = f"get(_plain, {len(sources)}) = {quote}"
+    texts = f"if({all_plain}, _plain, {_any_fields(csv_format, len(sources))})"
+    if len(sources) < len(fields):
+        chosen = ", ".join(f"_all[{sources.index(field.source)}]" for field in fields)
+        texts = let(f"nvl2(_all, array({chosen}), NULL)", _all=texts)
+    split = with_once(split, _texts=f"if(_part = 0, {texts}, NULL)" if csv_format.multiline else texts)
+    return typed_records(split.drop("_plain", "_part"), fields, max_text_bytes)
 
 
 def write_quoted_csv(rows: DataFrame, folder: str) -> None:
@@ -98,6 +101,16 @@ def write_quoted_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
+def _any_fields(csv_format: CsvFormat, count: int) -> str:
+    """SQL for the texts of a line's fields however they are quoted, or null unless it has exactly so many."""
+    delimiter, quote = sql_literal(csv_format.delimiter), sql_literal(csv_format.quote)
+    each_field = csv_format.pattern(r"\G{delimiter}({field})")
+    well_formed = f"size(_fields) = {count} AND array_join(_fields, {delimiter}) = line"
+    unquoted = f"replace(substr(_field, 2, length(_field) - 2), {quote} || {quote}, {quote})"
+    texts = f"transform(_fields, _field -> if(startswith(_field, {quote}), {unquoted}, _field))"
+    return let(f"if({well_formed}, {texts}, NULL)", _fields=f"regexp_extract_all({delimiter} || line, {each_field})")
+
+
 def _whole_records(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Join the lines of each record, without any task having to read a file from its start.
 
