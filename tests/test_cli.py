@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from tests.samples import activity, write_files
+from tests.test_loads import play, song
 from trackmart import schemas
 from trackmart.cli import main
 from trackmart.registry import all_queries
@@ -56,3 +58,26 @@ def test_bad_data_gives_a_message_and_a_failing_status(spark, sample_dir, tmp_pa
     assert main(["staged", str(config)], spark) == 1
     assert "records cannot be loaded" in capsys.readouterr().err
     assert not Warehouse(spark, str(tmp_path)).table(schemas.SONGPLAYS).is_written
+
+
+def test_an_hourly_warehouse_is_loaded_compacted_and_erased_from(spark, tmp_path, capsys):
+    files = {"log/05/a.json": play() + play(userId=2), "songs/a.json": song(), "loads": '{"users": {"mode": "append"}}'}
+    root, target = write_files(tmp_path / "in", files), ["--warehouse", str(tmp_path / "out")]
+    templates = ["--template", "log/{at:%H}/", "--song-template", "songs/", "--loads", f"{root}/loads"]
+    for hour in ("2024-12-31T05", "2024-12-31T06"):
+        run = ["--hourly", "--date", hour, "--retry-delay", "0"]
+        assert main(["dated", "--logs", root, "--songs", root, *target, *templates, *run], spark) == 0
+    spark.sql("SELECT 1L AS user_id").write.parquet(f"{root}/requests")
+    for command in (["compact"], ["erase", f"{root}/requests"]):
+        assert main([*command, *target, "--layout", "hourly"], spark) == 0
+    printed = capsys.readouterr().out
+    assert "users: 2 files before, 1 after" in printed and "songplays: 1 rows erased; delete " in printed
+    users = Warehouse(spark, target[1]).table(schemas.USERS).read()
+    assert [row.user_id for row in users.collect()] == [2, 2]
+
+
+def test_a_stream_catches_up_with_a_landing_folder(spark, tmp_path):
+    activity(spark, {}, {}).write.parquet(str(tmp_path / "landing"))
+    target = ["--warehouse", str(tmp_path / "out"), "--namespace", "cli_live"]
+    assert main(["stream", "hourly_plays", str(tmp_path / "landing"), *target], spark) == 0
+    assert spark.table("cli_live.hourly_plays").first().plays == 2
