@@ -24,12 +24,13 @@ def test_exactly_the_conversations_that_begin_no_other_stay(spark, monkeypatch):
     logs += [logs[-1][:size] for size in range(1, 41)] + [logs[-1][::-1]]
     rows = [(n, position * (n % 3 + 1) - n, *turn) for n, log in enumerate(logs) for position, turn in enumerate(log)]
     expected = [
-        (n, position, *turn)
+        (n, position // 3, position, *turn)
         for n, log in enumerate(logs)
         if logs.index(log) == n and not any(other[: len(log)] == log != other for other in logs)
         for position, turn in enumerate(log)
     ]
-    assert_same_rows(collapse_snapshots(turns(spark, draw.sample(rows, len(rows))).repartition(5)).collect(), expected)
+    shuffled = turns(spark, draw.sample(rows * 2, 2 * len(rows))).repartition(5)
+    assert_same_rows(collapse_snapshots(shuffled, part_turns=3).collect(), expected)
 
 
 def test_odd_turns_are_rendered_natively_with_the_spans_to_train_on(spark):
@@ -47,8 +48,8 @@ def test_odd_turns_are_rendered_natively_with_the_spans_to_train_on(spark):
 
 
 def test_a_long_conversation_comes_in_parts(spark):
-    placed = literal_rows(spark, [(1, n, "qa"[n % 2], str(n)) for n in range(5)], COLUMNS)
-    parts = render(placed.withColumnRenamed("turn", "position"), ChatTemplate("[", "]", ";", "a"), part_turns=2)
+    said = turns(spark, [(1, n, "qa"[n % 2], str(n)) for n in range(5)])
+    parts = render(collapse_snapshots(said, part_turns=2), ChatTemplate("[", "]", ";", "a"))
     expected = [(0, "[q]0;[a]1;", [(8, 10)]), (1, "[q]2;[a]3;", [(8, 10)]), (2, "[q]4;", [])]
     assert rows_of(parts.select("part", "text", "trained_spans")) == expected
 

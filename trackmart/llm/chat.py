@@ -2,8 +2,8 @@
 
 A service that logs the whole history with every request leaves a snapshot of a conversation after each turn. Rolling
 hashes over the turns tell which logged conversations are the beginning of a longer one, and an anti-join keeps only
-the others before they are rendered. Texts are hashed at once and join in again only at the end. No step holds a whole
-conversation, which may therefore have any length.
+the others before they are rendered. That search moves only hashes, and the texts are shuffled once, into parts of a
+bounded number of turns. No step holds more of a conversation than that, so it may have any length.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from trackmart.storage import materialize
 _PREFIX = ("position", "prefix_0", "prefix_1")
 # What tells a turn from the others. None of these is ever null, so they can be joined on.
 _TURN = ("conv_id", "unnumbered", "turn", "content")
+_PART = ("conv_id", "part")
 _SLICE_TURNS = 1 << 14
 
 
@@ -35,8 +36,10 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
 
-def collapse_snapshots(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that begin no longer one: `conv_id`, `position` from 0, `role` and `text`.
+def collapse_snapshots(turns: DataFrame, part_turns: int = 1024) -> DataFrame:
+    """The turns of the conversations that begin no longer one: `conv_id`, `part`, `position`, `role` and `text`.
+
+    Positions count from 0, and every `part_turns` of them make a part.
 
     `turns` has `conv_id`, `turn`, `role` and `text`; other columns are ignored. Conversations are compared by their
     roles and texts in the order of `turn`, whatever its gaps. Of equal conversations the smallest id stays.
@@ -57,26 +60,33 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     wholes = hashed.where("is_last").groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"))
     continued = hashed.where("NOT is_last").select(*_PREFIX).distinct()
     maximal = wholes.join(continued, list(_PREFIX), "left_anti").select("conv_id")
-    places = lookup_join(hashed, maximal, ["conv_id"], "left_semi").select(*_TURN, "position")
-    once = contents.dropDuplicates(list(_TURN))
-    return once.join(places, list(_TURN)).select("conv_id", "position", "role", "text")
+    places = lookup_join(hashed, maximal, ["conv_id"], "left_semi")
+    places = materialize(places.selectExpr(*_TURN, f"position DIV {part_turns} AS part"))
+
+    # Only the rows of conversations that may need several parts have to look theirs up.
+    crowded = materialize(contents.groupBy("conv_id").count().where(f"count > {part_turns}"))
+    long, short = (contents.join(crowded, "conv_id", how) for how in ("left_semi", "left_anti"))
+    parted = long.dropDuplicates(list(_TURN)).join(places, list(_TURN)).unionByName(short.selectExpr("*", "0L AS part"))
+    # An inner join, because Spark would move a semi join below this shuffle and so shuffle the texts twice.
+    kept = parted.repartition(*_PART).join(places.select(*_PART).distinct(), list(_PART))
+    position = F.col("part") * part_turns + F.row_number().over(Window.partitionBy(*_PART).orderBy(*_TURN)) - 1
+    return kept.dropDuplicates([*_TURN, "part"]).select(*_PART, position.alias("position"), "role", "text")
 
 
-def render(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def render(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Conversations from `collapse_snapshots` as `conv_id`, `part`, `n_turns`, `text` and `trained_spans`.
 
-    A conversation gives one row for every `part_turns` turns, numbered from 0; their texts in order make up the whole.
+    A conversation gives one row for each of its parts, whose texts in order make up the whole.
     The spans mark where a model should be trained: each text of the trained role with its closing, as `start` from 0
     and `end` exclusive, in characters of the part. Texts are never altered, even if they hold the template's markers.
     """
     role = F.coalesce("role", F.lit(template.missing_role))
     head = F.concat(F.lit(template.opening), role, F.lit(template.after_role))
     body = F.concat("text", F.lit(template.closing))
-    parted = turns.withColumn("part", F.expr(f"position DIV {part_turns}"))
-    end = F.sum(F.length(head) + F.length(body)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
+    end = F.sum(F.length(head) + F.length(body)).over(Window.partitionBy(*_PART).orderBy("position"))
     span = F.when(role == template.trained_role, F.struct((end - F.length(body)).alias("start"), end.alias("end")))
     turn = F.struct("position", F.concat(head, body).alias("text"), span.alias("span")).alias("turn")
-    parts = parted.select("conv_id", "part", turn).groupBy("conv_id", "part")
+    parts = turns.select(*_PART, turn).groupBy(*_PART)
     return parts.agg(F.sort_array(F.collect_list("turn")).alias("turns")).selectExpr(
         "conv_id",
         "part",
