@@ -18,6 +18,7 @@ from trackmart.storage import materialize
 
 # A candidate is dropped unverified if its signatures put it this many standard deviations below the threshold.
 _MARGIN = 3.5
+_SIGNATURE_BITS = 5
 
 
 def likely_similar_sets(
@@ -70,10 +71,20 @@ def _candidates(minima: DataFrame, threshold: float, bands: int, block_size: int
     sizes_fit = f"least(a_size, b_size) / greatest(a_size, b_size) >= {threshold}D"
     pairs = shared_groups(bucketed, ["bucket"], None if large.isEmpty() else large, sizes_fit)
 
-    in_order = "sort_array(collect_list(struct(band, array(even, odd) AS halves))).halves"
-    signatures = minima.groupBy("id").agg(F.expr(f"transform(flatten({in_order}), hash -> smallint(hash % 32749))"))
+    # A signature keeps a few bits of every minimum, each bit of 64 bands in one number, so comparing is counting bits.
+    planes = [
+        {f"{half}_{word}_{bit}": _bit_plane(half, word, bit) for bit in range(1, _SIGNATURE_BITS + 1)}
+        for half in ("even", "odd")
+        for word in range(bands // 64 + 1)
+    ]
+    fields = ", ".join(f"{value} AS {name}" for together in planes for name, value in together.items())
+    signatures = minima.groupBy("id").agg(F.expr(f"struct({fields})"))
     for side in "ab":
         pairs = lookup_join(pairs, signatures.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
-    differing = "size(filter(zip_with(a, b, (one, other) -> NOT one <=> other), differs -> differs))"
+    differing = " + ".join(f"bit_count({' | '.join(f'(a.{name} ^ b.{name})' for name in names)})" for names in planes)
     lowest = threshold - _MARGIN * math.sqrt(threshold * (1 - threshold) / (2 * bands))
-    return pairs.where(f"1 - {differing} / {2 * bands} >= {lowest}D").select("a_id", "b_id", "a_size", "b_size")
+    return pairs.where(f"1 - ({differing}) / {2 * bands} >= {lowest}D").select("a_id", "b_id", "a_size", "b_size")
+
+
+def _bit_plane(half: str, word: int, bit: int) -> str:
+    return f"bit_or(if(band DIV 64 = {word} AND bit_get({half}, {bit}) = 1, shiftleft(1L, band), 0))"
