@@ -14,7 +14,7 @@ from trackmart.operators.joins import lookup_join
 from trackmart.operators.ordering import running_totals
 from trackmart.schemas import Field
 from trackmart.sources.lines import clean_lines, read_lines
-from trackmart.sources.records import typed_records, with_once
+from trackmart.sources.records import typed_records
 from trackmart.storage import materialize
 
 # A quote that is never closed takes in the rest of its file. Such a record is quarantined in parts of so many lines.
@@ -77,13 +77,13 @@ def parse_csv(
         r"\G{delimiter}({quote}?)((?<={quote})[^{quote}]*+|{quote}\z|[^{delimiter}{quote}]*+)\1(?={delimiter}|\z)"
     )
     framed = f"concat({delimiter}, line, {delimiter}, {quote})"
-    split = with_once(data, _plain=f"regexp_extract_all({framed}, {plain_field}, 2)")
+    split = data.selectExpr("*", f"regexp_extract_all({framed}, {plain_field}, 2) AS _plain")
     all_plain = f"get(_plain, {len(sources)}) = {quote}"
     texts = f"if({all_plain}, _plain, {_any_fields(csv_format, len(sources))})"
     if len(sources) < len(fields):
         chosen = ", ".join(f"_all[{sources.index(field.source)}]" for field in fields)
         texts = let(f"nvl2(_all, array({chosen}), NULL)", _all=texts)
-    split = with_once(split, _texts=f"if(_part = 0, {texts}, NULL)" if csv_format.multiline else texts)
+    split = split.withColumn("_texts", F.expr(f"if(_part = 0, {texts}, NULL)" if csv_format.multiline else texts))
     return typed_records(split.drop("_plain", "_part"), fields, max_text_bytes)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackmart.functions.sql_text import let, sql_literal, sql_name
 from trackmart.functions.text import is_blank
 from trackmart.schemas import Field
-from trackmart.sources.records import typed_records, with_once
+from trackmart.sources.records import typed_records
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'
@@ -44,9 +44,9 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int |
         member = f"{members}._{keys.index(steps[0])}"
         return member if len(steps) == 1 else f"if({member} IS NULL, NULL, {_nested_text(line, steps)})"
 
-    parsed = with_once(lines.where(~is_blank(F.col("line"))), _json=_wrapped_parse("line", members))
+    parsed = lines.where(~is_blank(F.col("line"))).selectExpr("*", f"{_wrapped_parse('line', members)} AS _json")
     first = [text_at(steps, "line", f"CAST(_json.items[0] AS {by_position})") for steps in paths]
-    parsed = with_once(parsed, _first=f"if({_IS_ONE_OBJECT}, array({', '.join(first)}), NULL)")
+    parsed = parsed.selectExpr("*", f"if({_IS_ONE_OBJECT}, array({', '.join(first)}), NULL) AS _first")
 
     # Spark passes a number with a fraction or an exponent through a double on its way to text, which would lose the
     # last digits of a 64-bit id. The few values where that may matter are read again, with such numbers in quotes.
@@ -55,7 +55,7 @@ def parse_json(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int |
     mended = ", ".join(f"if({doubt}, {exact[index]}, _first[{index}])" for index, doubt in enumerate(doubts))
     reread = f"CAST(from_json(_quoted, {sql_literal(members)}) AS {by_position})"
     mended = let(f"array({mended})", _quoted=_FRACTIONS_QUOTED, _members=reread)
-    texts = with_once(parsed, _texts=f"if({' OR '.join(doubts)}, {mended}, _first)")
+    texts = parsed.selectExpr("*", f"if({' OR '.join(doubts)}, {mended}, _first) AS _texts")
     return typed_records(texts.drop("_json", "_first"), fields, max_text_bytes)
 
 

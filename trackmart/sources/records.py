@@ -21,13 +21,14 @@ _WHOLE_TYPES = ("int", "bigint")
 _FIELD_TYPES = (*_WHOLE_TYPES, "double", "string")
 
 
-def with_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add columns, given as SQL, that are computed once per row.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with some of their columns computed only once, however they are used afterwards.
 
     Spark would copy a projection into every filter on its result, and so parse each line several times. It does not
-    look through a generator.
+    look through a generator. The generator only hands the values on, as it would interpret an expression of its own.
     """
-    return rows.selectExpr("*", f"inline_outer(array({_struct(columns)}))")
+    others = [sql_name(name) for name in rows.columns if name not in columns]
+    return rows.selectExpr(*others, f"inline_outer(array(struct({', '.join(map(sql_name, columns))})))")
 
 
 def typed_records(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int | None = None) -> DataFrame:
@@ -62,7 +63,8 @@ def typed_records(lines: DataFrame, fields: Sequence[Field], max_text_bytes: int
     examined = let(examined, _whole=_read_each(whole, bigint_sql), _real=_read_each(real, double_sql))
     is_unusual = " OR ".join(["_texts IS NULL", *faults(usual).values()])
     cast = lines.selectExpr("*", *(f"{value} AS {name}" for name, value in casts.items()))
-    settled = with_once(cast, _outcome=f"if({is_unusual}, {examined}, {outcome(usual, 'NULL')})")
+    settled = cast.selectExpr("*", f"if({is_unusual}, {examined}, {outcome(usual, 'NULL')}) AS _outcome")
+    settled = computed_once(settled, "_texts", "_outcome")
 
     carried = [sql_name(name) for name in lines.columns if name not in ("line", "_texts")]
     values = [f"_outcome._{index}" if index in numbers else f"_texts[{index}]" for index in range(len(fields))]
