@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,6 @@ from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 from trackmart.llm import convnet
 from trackmart.llm.toxicity import SampleBound, calibrate_thresholds, remove_toxic, score_toxicity
-from trackmart.llm.words import hashed_words
 
 INSULTS, ORDINARY = ["grubwit", "snorkle", "dullwick", "mudge"], prose(1, 300).split()
 LABELS = "doc_id bigint, toxic int"
@@ -27,16 +27,17 @@ def remark(seed: int, toxic: bool) -> str:
 @pytest.fixture
 def briefly_trained():
     labels = np.arange(12) % 2
-    words = hashed_words(pa.array([remark(seed, toxic) for seed, toxic in enumerate(labels)]))
+    words = convnet.word_forms(pa.array([remark(seed, toxic) for seed, toxic in enumerate(labels)]))
     return convnet.fit(np.split(words.hashes, words.bounds[1:-1]), labels, 0.5, steps=3), words, labels
 
 
 def test_gradients_match_the_slope_of_the_loss(briefly_trained):
     network, words, labels = briefly_trained
     rows, bounds = convnet.spaced(network.rows_of(words.hashes), words.bounds)
-    *gradients, at_inputs = network.gradients(network.embeddings[rows], bounds, labels)
+    *gradients, at_inputs = network.gradients(network.embedded(rows), bounds, labels)
     weights = [network.filters[-1], network.filter_bias, network.output, network.output_bias]
-    embedding, at_embedding = network.embeddings[rows[5]], at_inputs[rows == rows[5]].sum(axis=0)
+    row, at_rows = rows[5, 0], at_inputs.reshape(*rows.shape, -1)
+    embedding, at_embedding = network.embeddings[row], at_rows[rows == row].sum(axis=0)
     for weight, gradient in zip([*weights, embedding], [gradients[0][-1], *gradients[1:], at_embedding]):
         for index, slope in enumerate(gradient):
             losses = []
@@ -53,6 +54,14 @@ def test_scores_do_not_depend_on_how_a_text_is_cut_into_blocks(briefly_trained,
     assert network.scores(words) == pytest.approx(at_once, rel=1e-5)
 
 
+def test_an_inflection_that_training_never_met_counts_like_a_word_with_the_same_stems():
+    labels = (np.arange(200) % 5 == 0).astype(int)
+    words = convnet.word_forms(pa.array([remark(seed, toxic) for seed, toxic in enumerate(labels)]))
+    network = convnet.fit(np.split(words.hashes, words.bounds[1:-1]), labels, 0.2)
+    plurals = [re.sub(r"(\w{6,})", r"\1es", remark(seed, seed % 2)) for seed in range(1000, 1020)]
+    assert list(network.scores(convnet.word_forms(pa.array(plurals))) >= 0.3) == [False, True] * 10
+
+
 def test_unlabelled_toxic_documents_go_and_odd_rows_stay(spark, monkeypatch):
     fit, sample_sizes = convnet.fit, []
     monkeypatch.setattr(convnet, "fit", lambda texts, *more: sample_sizes.append(len(texts)) or fit(texts, *more))

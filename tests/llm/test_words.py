@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from trackmart.llm.arrays import sliding_minimum, window_hashes
 from trackmart.llm.batches import slices_by_bytes
-from trackmart.llm.words import hashed_words
+from trackmart.llm.words import hashed_forms, hashed_words
 
 quickly = settings(max_examples=100, deadline=None, database=None)
 
@@ -30,6 +30,13 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal_in_lower_case(texts):
     assert_one_to_one(sum(expected, []), hashes)
 
 
+@quickly
+@given(st.text("abÉé ", max_size=40))
+def test_stems_are_hashed_by_their_first_characters_and_apart_from_whole_words(text):
+    forms = [(length, word[:length]) for word in text.lower().split() for length in (None, 2, 3)]
+    assert_one_to_one(forms, hashed_forms(pa.array([text]), (2, 3)).hashes.ravel())
+
+
 @quickly
 @given(st.text("ab", min_size=40, max_size=90), st.integers(1, 40))
 def test_windows_are_hashed_by_content_and_minimised(text, width):

@@ -4,6 +4,9 @@ After Kim, "Convolutional neural networks for sentence classification". Words ar
 and filters of several widths slide over a text's embeddings. Max pooling keeps each filter's strongest response, and
 its mean tells one stray match from many. A logistic unit weighs both.
 
+A word's embedding is its own row beside those of its stems. So an inflection that no labelled text has still inherits
+what is known of the words with the same stems. Sharing only the shortest counts for little.
+
 From random embeddings and few labels, the network would memorise rare words long before it found the telling ones. One
 channel is therefore fixed to how strongly the labelled texts tie a word to the positive class. In training each text
 sees that evidence without its own label, as a new text will.
@@ -14,18 +17,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from trackmart.llm.arrays import bounds_of, changes, owners
-from trackmart.llm.words import Words
+from trackmart.llm.words import Words, hashed_forms
 
 BUCKETS = 1 << 19
-CHANNELS = 6
+CHANNELS = 3
+STEM_LENGTHS = (4, 6)
 FILTER_WIDTHS = np.repeat([1, 2, 3], 6)
 
 _SPAN = int(FILTER_WIDTHS.max())
+_FORMS = 1 + len(STEM_LENGTHS)
+_INPUTS = _FORMS * CHANNELS
 # All filters are stored at the widest span, with zeros beyond their own.
-_WITHIN_WIDTH = np.arange(_SPAN * CHANNELS) < CHANNELS * FILTER_WIDTHS[:, None]
+_WITHIN_WIDTH = np.arange(_SPAN * _INPUTS) < _INPUTS * FILTER_WIDTHS[:, None]
 # The row, all zeros, of the gaps between texts and of words that training did not meet.
 _BLANK = BUCKETS
 # A word's evidence is drawn towards none as if by so many more texts.
@@ -39,7 +46,7 @@ _RATE, _EMBEDDING_RATE, _DECAY = 0.04, 0.02, 1e-3
 
 @dataclass
 class TextCnn:
-    """A network's weights. `tenants` has the hash of the one word that each row is for, so no other passes as it."""
+    """A network's weights. `tenants` has the hash of the one form that each row is for, to keep others out."""
 
     tenants: np.ndarray
     embeddings: np.ndarray
@@ -49,17 +56,21 @@ class TextCnn:
     output_bias: np.ndarray
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of the embedding table for each word."""
+        """The row of the embedding table for each hash."""
         rows = (hashes & (BUCKETS - 1)).astype(np.int32)
         return np.where(self.tenants[rows] == hashes, rows, _BLANK)
 
+    def embedded(self, rows: np.ndarray) -> np.ndarray:
+        """Each word's embedding, from the rows of its forms."""
+        return self.embeddings.take(rows, axis=0).reshape(-1, _INPUTS)
+
     def scores(self, words: Words) -> np.ndarray:
-        """The probability of the positive class for each text."""
+        """The probability of the positive class for each text, given by its `word_forms`."""
         rows, bounds = spaced(self.rows_of(words.hashes), words.bounds)
         texts, (peaks, totals) = owners(bounds), np.zeros((2, len(self.filters), len(bounds) - 1))
         for start in range(0, len(texts), _WINDOWS_AT_ONCE):
             stop = start + _WINDOWS_AT_ONCE
-            responses = self._responses(_windows(self.embeddings.take(rows[start : stop + _SPAN - 1], axis=0)))
+            responses = self._responses(_windows(self.embedded(rows[start : stop + _SPAN - 1])))
             firsts = np.flatnonzero(changes(texts[start:stop]))
             seen = texts[start + firsts]
             peaks[:, seen] = np.maximum(peaks[:, seen], np.maximum.reduceat(responses, firsts, axis=1))
@@ -93,8 +104,14 @@ class TextCnn:
         return features, 0.5 + 0.5 * np.tanh((self.output @ features + self.output_bias) / 2)
 
 
+def word_forms(texts: pa.Array) -> Words:
+    """What the network reads of some texts: a row for each word, with 32-bit hashes of itself and of its stems."""
+    hashes, bounds = hashed_forms(texts, STEM_LENGTHS)
+    return Words(hashes.astype(np.uint32), bounds)
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, positive_share: float, steps: int = 400, seed: int = 0) -> TextCnn:
-    """Train on the word hashes of labelled texts. The same input always gives the same network.
+    """Train on the `word_forms` of labelled texts. The same input always gives the same network.
 
     Batches hold both classes equally, and the scores are then shifted to a population with `positive_share`. Without
     examples of both classes, every text scores that share.
@@ -107,15 +124,14 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, positive_share: float, step
     if not all(map(len, classes)):
         network.output[:], steps = 0, 0
 
-    rows_by_text = [network.rows_of(text) for text in texts]
     weights = [network.filters, network.filter_bias, network.output, network.output_bias]
     squares = [np.zeros_like(weight) for weight in weights]
     for step in range(steps):
         batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in classes])
-        chosen = [rows_by_text[text] for text in batch]
-        rows, bounds = spaced(np.concatenate(chosen), bounds_of(list(map(len, chosen))))
-        inputs = network.embeddings.take(rows, axis=0)
-        inputs[: bounds[-1], 0] = without_own[np.repeat(labels[batch], np.diff(bounds)), rows[: bounds[-1]]]
+        chosen = [texts[text] for text in batch]
+        rows, bounds = spaced(network.rows_of(np.concatenate(chosen)), bounds_of(list(map(len, chosen))))
+        inputs, own_labels = network.embedded(rows), np.repeat(labels[batch], np.diff(bounds))
+        inputs[: bounds[-1], ::CHANNELS] = without_own[own_labels[:, None], rows[: bounds[-1]]]
         *at_weights, at_inputs = network.gradients(inputs, bounds, labels[batch])
 
         # RMSProp for the shared weights, and plain descent for embeddings, so that rare words move least.
@@ -123,8 +139,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, positive_share: float, step
         for weight, square, gradient in zip(weights, squares, at_weights):
             square += (gradient**2 - square) / min(step + 1, 100)
             weight -= pace * (_RATE * gradient / (np.sqrt(square) + 1e-3) + _DECAY * weight)
+        moves = pace * _EMBEDDING_RATE * at_inputs.reshape(-1, CHANNELS)
         for channel in range(1, CHANNELS):
-            np.subtract.at(network.embeddings[:, channel], rows, pace * _EMBEDDING_RATE * at_inputs[:, channel])
+            np.subtract.at(network.embeddings[:, channel], rows.ravel(), moves[:, channel])
         network.embeddings[_BLANK] = 0
     network.output_bias += np.log(positive_share / (1 - positive_share))
     return network
@@ -132,13 +149,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, positive_share: float, step
 
 def spaced(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows with a gap before each text and after the last, so that no window spans two and every text has one."""
-    padded = np.full(len(rows) + _SPAN * len(bounds) - 1, _BLANK)
+    padded = np.full((len(rows) + _SPAN * len(bounds) - 1, _FORMS), _BLANK)
     padded[np.arange(len(rows)) + _SPAN * (owners(bounds) + 1)] = rows
     return padded, bounds + _SPAN * np.arange(len(bounds))
 
 
 def _windows(inputs: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(sliding_window_view(inputs.ravel(), _SPAN * CHANNELS)[::CHANNELS])
+    return np.ascontiguousarray(sliding_window_view(inputs.ravel(), _SPAN * _INPUTS)[::_INPUTS])
 
 
 def _untrained(tenants: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> TextCnn:
@@ -146,7 +163,7 @@ def _untrained(tenants: np.ndarray, evidence: np.ndarray, random: np.random.Gene
     embeddings[:, 0] = evidence
     filters = random.normal(0, 0.1, _WITHIN_WIDTH.shape).astype(np.float32)
     # The filters start out responding to evidence from different strengths on.
-    filters[:, ::CHANNELS] += 1 / np.sqrt(FILTER_WIDTHS[:, None])
+    filters[:, ::CHANNELS] += 1 / np.sqrt(_FORMS * FILTER_WIDTHS[:, None])
     bias = -random.uniform(0, 2, len(filters)).astype(np.float32)
     output = np.full(2 * len(filters), 0.05, np.float32)
     return TextCnn(tenants, embeddings, filters * _WITHIN_WIDTH, bias, output, np.zeros(1, np.float32))
@@ -156,11 +173,11 @@ def _count_words(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarra
     """Each row's word, and in how many negative and positive texts it occurs. The one in most positive texts wins."""
     found = []
     for label in (0, 1):
-        in_order = (np.sort(text) for text, own in zip(texts, labels) if own == label)
-        uses = np.concatenate([np.empty(0, np.uint64), *(text[changes(text)] for text in in_order)])
+        in_order = (np.sort(text, axis=None) for text, own in zip(texts, labels) if own == label)
+        uses = np.concatenate([np.empty(0, np.uint32), *(text[changes(text)] for text in in_order)])
         words, counts = np.unique(uses, return_counts=True)
         found.append((words, words & (BUCKETS - 1), counts))
-    tenants, table = np.zeros(BUCKETS, np.uint64), np.zeros((BUCKETS + 1, 2))
+    tenants, table = np.zeros(BUCKETS, np.uint32), np.zeros((BUCKETS + 1, 2))
     for words, rows, counts in found:
         order = np.lexsort([-counts, rows])
         winners = order[changes(rows[order])]

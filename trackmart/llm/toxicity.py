@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from trackmart.llm import convnet
 from trackmart.llm.batches import arrow_column, slices_by_bytes
 from trackmart.llm.documents import keyed
-from trackmart.llm.words import hashed_words
 from trackmart.operators.joins import lookup_join
 from trackmart.storage import materialize
 
@@ -60,11 +59,11 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sample
 
 
 def toxicity_score(text: Column | str, network: convnet.TextCnn) -> Column:
-    """The network's score of a whole text. The network has a fixed size, 16 MiB, and is broadcast."""
+    """The network's score of a whole text. The network has a fixed size, 8 MiB, and is broadcast."""
     shared = SparkSession.active().sparkContext.broadcast(network)
 
     def score(texts: pa.Array) -> pa.Array:
-        scores = [shared.value.scores(hashed_words(texts[rows])) for rows in slices_by_bytes(texts)]
+        scores = [shared.value.scores(convnet.word_forms(texts[rows])) for rows in slices_by_bytes(texts)]
         return pa.array(np.concatenate(scores))
 
     return arrow_column(score, "double", text)
@@ -124,6 +123,6 @@ def _sample(labelled: DataFrame, bound: SampleBound) -> DataFrame:
 def _fit(sample: DataFrame, toxic_share: float) -> convnet.TextCnn:
     examples, words = sample.select("draw", "text", "toxic").toArrow().sort_by("draw"), []
     for rows in slices_by_bytes(examples["text"]):
-        hashes, bounds = hashed_words(examples["text"][rows])
+        hashes, bounds = convnet.word_forms(examples["text"][rows])
         words += np.split(hashes, bounds[1:-1])
     return convnet.fit(words, examples["toxic"].to_numpy(), toxic_share)

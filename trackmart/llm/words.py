@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -52,6 +52,15 @@ _usual_powers = cache(_powers)
 
 def hashed_words(texts: pa.Array) -> Words:
     """A 64-bit hash of every word: a run of letters and digits in any case, or a single ideograph or kana."""
+    hashes, bounds = hashed_forms(texts, ())
+    return Words(hashes.ravel(), bounds)
+
+
+def hashed_forms(texts: pa.Array, stem_lengths: Sequence[int]) -> Words:
+    """A row of hashes for every word: its own, and one for each stem, which is its first so many characters.
+
+    Cutting words short needs no grammar, and brings most inflections and compounds together in any language.
+    """
     points, bounds = folded_characters(texts, str.isalnum)
     inside = points != 0
     joins = inside & ((points < _UNSPACED[0]) | (points > _UNSPACED[1]))
@@ -60,4 +69,6 @@ def hashed_words(texts: pa.Array) -> Words:
     # A polynomial over all characters, from which each word's share is cut and shifted back to the first power.
     powers, inverses = _usual_powers(SLICE_BYTES) if len(points) <= SLICE_BYTES else _powers(len(points))
     sums = np.cumsum(points * powers[: len(points)])
-    return Words(mixed((sums[last] - sums[before]) * inverses[before]), np.searchsorted(before, bounds))
+    ends = [last, *(np.minimum(last, before + length) for length in stem_lengths)]
+    forms = [mixed((sums[end] - sums[before]) * inverses[before] + (form << 32)) for form, end in enumerate(ends)]
+    return Words(np.column_stack(forms), np.searchsorted(before, bounds))
