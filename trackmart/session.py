@@ -20,6 +20,11 @@ SESSION_DEFAULTS = {
     # Adaptive execution sizes shuffles and splits hot join keys; the jobs count on both at scale.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No job adds classes to its session. Isolation would still give each stream a class loader of its own, which
+    # compiles all generated code afresh and asks over the network for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more than the 100 classes that Spark keeps, so the next would start with cold code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
