@@ -138,6 +138,14 @@ def test_a_line_is_parsed_once_and_cast_in_generated_code(spark):
     assert any("*(" in step and "AS _usual_15" in step for step in steps)
 
 
+@pytest.mark.parametrize("parse", [parse_json, parse_csv])
+def test_a_filter_on_records_stays_above_a_generator_that_only_hands_values_on(spark, parse):
+    steps = final_plan(parse(lines(spark, ["{}", "{}"]), schemas.CSV_FIELDS).where("artist = 'sought'")).splitlines()
+    [generator] = [at for at, step in enumerate(steps) if "Generate inline" in step]
+    assert "*(" in steps[generator]
+    assert [at < generator for at, step in enumerate(steps) if "sought" in step] == [True]
+
+
 def test_paths_give_null_for_any_other_shape(spark):
     cases = {
         '{"c":{"f":[{"v":"x"},{"v":4.10}]}}': "4.10",
