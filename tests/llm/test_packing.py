@@ -13,6 +13,7 @@ import pytest
 from tests.llm.support import documents, odd_rows, prose
 from tests.llm.test_tokens import whole_text_encoder
 from tests.support import rows_of
+from trackmart.llm import packing
 from trackmart.llm.packing import Bm25Index, corpus_statistics, pack, postings_of, to_sequences
 
 FILE, END = "word_bpe_49k.json", 2
@@ -59,9 +60,48 @@ def test_documents_on_one_topic_share_windows(spark):
 def test_a_document_finds_its_twin_among_many_shards_and_a_crowd_of_copies_is_split(spark):
     twins = [(2 * seed + extra, prose(seed, 20 + extra)) for seed in range(100) for extra in (0, 1)]
     docs = documents(spark, [*twins, *((n, prose(500, 20)) for n in range(1000, 1200))])
-    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pack(docs, FILE, END, shard_bytes=8000).collect()}
-    assert sum(shard_of[2 * seed] == shard_of[2 * seed + 1] for seed in range(100)) > 80
-    assert max(Counter(shard_of.values()).values()) < 40
+    pieces = pack(docs, FILE, END, shard_bytes=8000).collect()
+    sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces}
+    assert sum(sequence_of[2 * seed] == sequence_of[2 * seed + 1] for seed in range(100)) > 90
+    assert set(sorted(map(len, joined(pieces, "sequence_id", "offset").values()))[1:]) == {4096}
+
+
+@pytest.mark.parametrize("block_hits", [400, 1 << 21])
+def test_every_window_takes_the_best_unused_neighbours_of_all_shards(spark, monkeypatch, block_hits):
+    monkeypatch.setattr(packing, "_BLOCK_HITS", block_hits, raising=False)
+    draw, words = random.Random(3), sorted(set(prose(3, 150).split()))
+    corpus = [Counter(draw.choices(words, k=draw.randint(3, 15))) for _ in range(50)]
+    corpus += corpus[:1] * 20
+    found_in, mean = Counter(word for text in corpus for word in text), sum(text.total() for text in corpus) / 70
+    idf = {word: max(math.log((70 - count + 0.5) / (count + 0.5)), 0) for word, count in found_in.items()}
+
+    def score(query: Counter, text: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * text.total() / mean)
+        return round(sum(idf[word] * text[word] * 2.2 / (text[word] + damping) for word in query), 9)
+
+    docs = documents(spark, enumerate(" ".join(text.elements()) for text in corpus))
+    pieces = pack(docs, FILE, END, window=128, shard_bytes=2000).collect()
+    unused = set(range(70))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            query = corpus[piece.doc_id]
+        else:
+            assert piece.doc_id == min((-score(query, corpus[n]), n) for n in unused)[1]
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused
+
+
+def test_seeds_whose_hits_are_used_up_search_again(monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_HITS", 30)
+    monkeypatch.setattr(packing, "_BLOCK_SEEDS", 10)
+
+    def same_for_all(seeds, unused, depth):
+        return np.tile(np.flatnonzero(unused)[:depth], (len(seeds), 1))
+
+    places = np.array(list(packing.fill_windows(np.full(500, 3), np.full(500, 4), same_for_all, 100)))
+    assert list(np.bincount(places[:, 0], places[:, 2])) == [3] * 500
+    assert list(np.bincount(places[:, 3], places[:, 2])) == [100] * 15
 
 
 def test_the_index_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):

@@ -1,51 +1,71 @@
 """Packing documents into training sequences, each filled with the lexical neighbours of a seed document.
 
-The corpus is laid out by the MinHash of each document's words and cut into shards of equal size. The more alike two
-documents are, the likelier they share a shard, while a crowd of copies or a hot source simply spans several. Each shard
-builds an inverted index over its own documents, scored by BM25 with the statistics of the whole corpus. A seed queries
-it with all its words, and the best unused neighbours fill the window. The one that overflows is cut, and its rest seeds
-the next sequence, so only the last sequence of a shard needs padding.
+A seed queries the whole corpus with all its words, and the unused documents that BM25 scores best fill the window. The
+one that overflows is cut, and its rest is first in line to seed another, so only the last sequence needs padding.
+
+Seeds search in blocks. Tasks index all unused documents shard by shard, each shard answers every query of the block,
+and the hits are merged. Windows are then filled in turn. A seed whose hits earlier windows have used up searches again
+in a later block, so it never settles for a weaker neighbour. The work grows with sequences times documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.arrays import bounds_of, changes, mixed, owners, ranges, run_bounds
-from trackmart.llm.batches import Batches, binaries, flat_bytes, map_batches, slices_by_bytes
+from trackmart.llm.arrays import bounds_of, changes, owners, ranges, run_bounds
+from trackmart.llm.batches import Batches, binaries, bundles, flat_bytes, map_batches, slices_by_bytes
 from trackmart.llm.documents import id_and_text, keyed
-from trackmart.llm.parcels import per_bucket
+from trackmart.llm.parcels import PARCELS, Stored, per_bucket
 from trackmart.llm.tokens import BATCH_BYTES, Encoder
 from trackmart.llm.vocabulary import Vocabulary
 from trackmart.llm.words import hashed_words
+from trackmart.storage.files import Folder
+from trackmart.storage.scratch import step_folder
 
 # Words are hashed to this many terms, which bounds the corpus statistics that every shard receives.
 TERMS = 1 << 20
 # A posting holds a term above this many bits of its count. BM25 has long levelled off at the largest count that fits.
 _COUNT_BITS = 12
 _K1, _B = 1.2, 0.75
-_DENSE_SHARE = 1 / 16
+_DENSE_SHARE, _LEAST_DENSE = 1 / 16, 4
 # An encoder gets faster the more text it has seen, so tasks get about this much.
 _TASK_BYTES = 256 << 20
-# What a document costs a shard besides its text.
+# What a document costs a shard besides its postings.
 _ROW_BYTES = 256
-
-_CHUNKS = "bucket bigint, key bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary, postings binary"
+# Weights are multiples of this, so their sums are exact and a score is the same in any shard.
+_WEIGHT_STEP = 2.0**-24
+# The most seeds, bytes of queries and merged hits of one block, and how many queries are scored at once.
+_BLOCK_SEEDS, _BLOCK_BYTES, _BLOCK_HITS = 1 << 13, 16 << 20, 1 << 21
+_TILE_SEEDS = 128
+# A block has so many unused chunks for each seed, as more seeds would mostly find their hits taken.
+_CHUNKS_PER_SEED = 10
+_PLACES_AT_ONCE = 1 << 16
+# A hit holds a score above the complement of a document's number, so the greater hit is the better or the earlier.
+_NUMBER_MASK = (1 << 32) - 1
+# Small row groups let the stored chunks be read by evenly loaded tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
+_CHUNKS = "key bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary, postings binary"
+_PLACES = "key bigint, skipped bigint, length bigint, sequence_id bigint, offset bigint"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
+Search = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 
 class CorpusStatistics(NamedTuple):
-    """What BM25 needs to know of the whole corpus, and where the bytes of each MinHash lie in its `layout`."""
+    """What BM25 needs to know of the whole corpus."""
 
     idf: np.ndarray
     mean_words: float
-    layout: np.ndarray
 
 
 class Bm25Index:
@@ -55,30 +75,45 @@ class Bm25Index:
     """
 
     def __init__(self, postings: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics):
+        self._postings, self._bounds = postings, bounds
         self._size, documents = len(bounds) - 1, owners(bounds)
         terms, counts = postings >> _COUNT_BITS, postings & ((1 << _COUNT_BITS) - 1)
         damping = _K1 * (1 - _B + _B * np.diff(bounds_of(counts)[bounds]) / corpus.mean_words)
         telling = np.flatnonzero(corpus.idf[terms])
         terms, counts, documents = terms[telling], counts[telling], documents[telling]
         weights = corpus.idf[terms] * counts * (_K1 + 1) / (counts + damping[documents])
+        weights = np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
         order = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._documents, self._weights = documents[order], weights[order]
-        self._list_bounds = run_bounds(changes(terms[order]))
-        self._lists, self._document_bounds = np.empty(len(terms), np.int64), np.searchsorted(telling, bounds)
-        self._lists[order] = owners(self._list_bounds)
+        terms, self._documents, self._weights = terms[order], documents[order], weights[order]
+        list_bounds = run_bounds(changes(terms))
+        self._list_starts, self._list_sizes, lists = list_bounds[:-1], np.diff(list_bounds), owners(list_bounds)
+        self._list_of = np.full(TERMS, -1, np.int32)
+        self._list_of[terms[self._list_starts]] = np.arange(len(self._list_starts))
 
-        self._is_dense = np.diff(self._list_bounds) >= _DENSE_SHARE * self._size
-        self._row_of, dense = np.cumsum(self._is_dense) - 1, self._is_dense[self._lists]
-        self._rows = np.zeros((self._is_dense.sum(), self._size), np.float32)
-        self._rows[self._row_of[self._lists[dense]], documents[dense]] = weights[dense]
+        self._is_dense = self._list_sizes >= max(_DENSE_SHARE * self._size, _LEAST_DENSE)
+        self._row_of, dense = np.cumsum(self._is_dense) - 1, self._is_dense[lists]
+        self._rows = np.zeros((self._is_dense.sum(), self._size))
+        self._rows[self._row_of[lists[dense]], self._documents[dense]] = self._weights[dense]
 
     def scores(self, seed: int) -> np.ndarray:
-        """How well each document answers a query of all the seed document's terms."""
-        lists = self._lists[self._document_bounds[seed] : self._document_bounds[seed + 1]]
-        rows, lists = self._rows[self._row_of[lists[self._is_dense[lists]]]], lists[~self._is_dense[lists]]
-        hits = ranges(self._list_bounds[lists], self._list_bounds[lists + 1] - self._list_bounds[lists])
-        return rows.sum(axis=0) + np.bincount(self._documents[hits], self._weights[hits], self._size)
+        """How well each document answers a query of all the terms of one of them."""
+        query = self._postings[self._bounds[seed] : self._bounds[seed + 1]]
+        return self.answers(query, bounds_of([len(query)]))[0]
+
+    def answers(self, postings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row of every document's score for each query. Queries are given like documents, and may be any texts."""
+        lists = self._list_of[postings >> _COUNT_BITS]
+        lists, queries = lists[lists >= 0], owners(bounds)[lists >= 0]
+        dense, asked = self._is_dense[lists], np.zeros((len(bounds) - 1, len(self._rows)))
+        asked[queries[dense], self._row_of[lists[dense]]] = 1
+        scores, lists = asked @ self._rows, lists[~dense]
+        starts, sizes = self._list_starts[lists], self._list_sizes[lists]
+        cuts = np.searchsorted(queries[~dense], np.arange(len(bounds)))
+        for row, first, stop in zip(scores, cuts, cuts[1:]):
+            hits = ranges(starts[first:stop], sizes[first:stop])
+            np.add.at(row, self._documents.take(hits), self._weights.take(hits))
+        return scores
 
 
 def pack(
@@ -91,13 +126,17 @@ def pack(
 
     A null or empty text is the end id alone. A long text first fills whole windows by itself. Equally good neighbours
     are taken in the order of their ids. Every row is packed, also if its id is null or repeated; no rows give none.
+
+    A task indexes about `shard_bytes` of postings at a time, which has no bearing on the result. The calling process
+    keeps a few numbers for each document, to know which are still unused.
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive")
-    context = docs.sparkSession.sparkContext
+    spark, context = docs.sparkSession, docs.sparkSession.sparkContext
     texts = keyed(id_and_text(docs)).select("key", "doc.*")
     count, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    texts = texts.coalesce(max(context.defaultParallelism, size // _TASK_BYTES))
+    tasks = max(context.defaultParallelism, size // _TASK_BYTES)
+    texts = texts.coalesce(tasks)
     vocabulary = context.broadcast(Vocabulary.read(tokenizer_file))
     corpus = context.broadcast(corpus_statistics(texts, count))
 
@@ -105,9 +144,26 @@ def pack(
         encoder = Encoder(vocabulary.value)
         for batch in batches:
             for rows in slices_by_bytes(batch["text"], BATCH_BYTES):
-                yield _chunks(batch[rows], encoder, corpus.value, end_id, window, shard_bytes)
+                yield _chunks(batch[rows], encoder, end_id, window)
+
+    chunk_folder, place_folder = step_folder(spark), step_folder(spark)
+    map_batches(texts, chunk, _CHUNKS).write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(chunk_folder)
+    chunks, is_tail = spark.read.schema(_CHUNKS).parquet(chunk_folder), F.expr(f"doc_tokens - start < {window}")
+    tails = chunks.where(is_tail)
+    lasts = chunks.where(f"doc_tokens - start <= {window}")
+    sizes = lasts.selectExpr("key", f"int(doc_tokens % {window})", "octet_length(postings)").toArrow().sort_by("key")
+    keys = context.broadcast(sizes["key"].to_numpy())
+
+    search = partial(_search, tails.select("key", "postings").coalesce(tasks), keys, corpus, shard_bytes)
+    Folder(spark, place_folder).create()
+    for some in batched(fill_windows(sizes[1].to_numpy(), sizes[2].to_numpy(), search, window), _PLACES_AT_ONCE):
+        numbers, *others = np.array(some, np.int64).T
+        places = pa.table([keys.value[numbers], *others], ["key", "skipped", "length", "sequence_id", "offset"])
+        spark.createDataFrame(places).write.parquet(place_folder, "append")
 
-    return per_bucket(map_batches(texts, chunk, _CHUNKS), lambda shard: _pack(shard, corpus.value, window), _PIECES)
+    placed = tails.join(spark.read.schema(_PLACES).parquet(place_folder), "key")
+    placed = placed.unionByName(chunks.where(~is_tail), allowMissingColumns=True).drop("postings")
+    return map_batches(placed, lambda batches: (_pieces(batch, keys.value, window) for batch in batches), _PIECES)
 
 
 def to_sequences(pieces: DataFrame) -> DataFrame:
@@ -134,35 +190,24 @@ def corpus_statistics(texts: DataFrame, count: int) -> CorpusStatistics:
     """Measure all `count` texts. As in classic BM25, a term that half of them have carries no weight."""
 
     def tally(batches: Batches) -> Batches:
-        totals = np.zeros((3, TERMS), np.int64)
+        totals = np.zeros((2, TERMS), np.int64)
         for batch in batches:
             for some in (batch["text"][rows] for rows in slices_by_bytes(batch["text"], BATCH_BYTES)):
-                postings, bounds = postings_of(some)
-                terms, counts = np.divmod(postings, 1 << _COUNT_BITS)
+                terms, counts = np.divmod(postings_of(some)[0], 1 << _COUNT_BITS)
                 totals[0] += np.bincount(terms, minlength=TERMS)
                 totals[1] += np.bincount(terms, counts, TERMS).astype(np.int64)
-                np.add.at(totals[2], _least_terms(postings, bounds), np.diff(flat_bytes(some)[1]) + _ROW_BYTES)
         seen = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch([seen, *totals[:, seen]], ["term", "texts", "uses", "bytes"])
+        yield pa.record_batch([seen, *totals[:, seen]], ["term", "texts", "uses"])
 
-    tallies = map_batches(texts.select("text"), tally, "term bigint, texts bigint, uses bigint, bytes bigint")
-    summed = tallies.groupBy("term").sum("texts", "uses", "bytes").toArrow()
-    terms, found_in, uses, sizes = map(np.asarray, summed.columns)
+    tallies = map_batches(texts.select("text"), tally, "term bigint, texts bigint, uses bigint")
+    summed = tallies.groupBy("term").sum("texts", "uses").toArrow()
+    terms, found_in, uses = map(np.asarray, summed.columns)
     idf = np.zeros(TERMS, np.float32)
     idf[terms] = np.log((count - found_in + 0.5) / (found_in + 0.5)).clip(min=0)
-    return CorpusStatistics(idf, max(uses.sum() / max(count, 1), 1.0), bounds_of(np.bincount(terms, sizes, TERMS)))
+    return CorpusStatistics(idf, max(uses.sum() / max(count, 1), 1.0))
 
 
-def _least_terms(postings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Terms are hashes in rising order, so a text's first is its MinHash. A text without words gets 0."""
-    least, worded = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
-    least[worded] = postings[bounds[:-1][worded]] >> _COUNT_BITS
-    return least
-
-
-def _chunks(
-    batch: pa.RecordBatch, encoder: Encoder, corpus: CorpusStatistics, end_id: int, window: int, shard_bytes: int
-) -> pa.RecordBatch:
+def _chunks(batch: pa.RecordBatch, encoder: Encoder, end_id: int, window: int) -> pa.RecordBatch:
     """Documents as chunks of at most a window. The last chunk, which needs neighbours, carries the postings."""
     ids, bounds = encoder.ids(batch["text"])
     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -171,13 +216,9 @@ def _chunks(
     document = owners(chunk_bounds)
     starts = (np.arange(len(document)) - chunk_bounds[document]) * window
     postings, posting_bounds = postings_of(batch["text"])
-    keys = batch["key"].to_numpy()[document]
-    least, layout = _least_terms(postings, posting_bounds)[document], corpus.layout
-    draws = mixed(mixed(keys.view(np.uint64)) + starts.view(np.uint64)).view(np.int64)
     return pa.record_batch(
         {
-            "bucket": (layout[least] + draws % (layout[least + 1] - layout[least])) // shard_bytes,
-            "key": keys,
+            "key": batch["key"].take(document),
             "doc_id": batch["doc_id"].take(document),
             "start": starts,
             "doc_tokens": totals[document],
@@ -187,45 +228,127 @@ def _chunks(
     )
 
 
-def fill_windows(lengths: np.ndarray, index: Bm25Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Place every token of chunks no longer than a window, as `(chunk, start, length, sequence, offset)`."""
-    left, sequence, seed = lengths.copy(), 0, 0
-    while left.any():
-        seed = seed if left[seed] else int(left.argmax())
-        queue, offset = [seed], 0
-        if left[seed] < window:
-            unused = np.flatnonzero(left)
-            unused = unused[unused != seed]
-            queue = np.append(queue, unused[np.argsort(-index.scores(seed)[unused], kind="stable")])
-        for seed in queue:
-            length = min(left[seed], window - offset)
-            yield seed, lengths[seed] - left[seed], length, sequence, offset
-            left[seed] -= length
-            offset += length
-            if offset == window:
-                break
-        sequence += 1
-
-
-def _pack(shard: pa.Table, corpus: CorpusStatistics, window: int) -> pa.Table:
-    [chunks] = shard.sort_by([("key", "ascending"), ("start", "ascending")]).combine_chunks().to_batches()
-    starts, totals = chunks["start"].to_numpy(), chunks["doc_tokens"].to_numpy()
-    lengths = np.minimum(totals - starts, window)
-    postings, posting_bounds = flat_bytes(chunks["postings"])
-    index = Bm25Index(postings.view(np.uint32), posting_bounds // 4, corpus)
-    chunk, start, length, sequence, offset = np.array(list(fill_windows(lengths, index, window))).T
+def fill_windows(
+    lengths: np.ndarray, query_bytes: np.ndarray, search: Search, window: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Place every token of chunks shorter than a window, as `(chunk, start, length, sequence, offset)`.
+
+    `search(seeds, unused, depth)` gives a row for each seed with its `depth` best unused chunks, the best first.
+    """
+    left, sequence, most = lengths.copy(), 0, _BLOCK_SEEDS
+    while remaining := np.count_nonzero(left):
+        seeds, before = _next_seeds(lengths, left, query_bytes, most), sequence
+        depth = min(_BLOCK_HITS // len(seeds), remaining)
+        if len(seeds) == 1:
+            depth = min(max(depth, window), remaining)
+        hits_of = dict(zip(seeds.tolist(), search(seeds, left > 0, depth)))
+        for seed in seeds.tolist():
+            while left[seed] and seed in hits_of:
+                hits = hits_of[seed]
+                queue = np.append(seed, hits[(left[hits] > 0) & (hits != seed)])
+                if depth < remaining and left[queue].sum() < window:
+                    break
+                offset = 0
+                for seed in queue:
+                    length = min(left[seed], window - offset)
+                    yield seed, lengths[seed] - left[seed], length, sequence, offset
+                    left[seed] -= length
+                    offset += length
+                    if offset == window:
+                        break
+                sequence += 1
+        # Seeds that vie for the same neighbours fill few windows. Fewer seeds then get more hits each.
+        most = min(2 * (sequence - before), _BLOCK_SEEDS) or max(len(seeds) // 4, 1)
+
+
+def _next_seeds(lengths: np.ndarray, left: np.ndarray, query_bytes: np.ndarray, most: int) -> np.ndarray:
+    """The rests of cut chunks, then chunks from all over the corpus; all, once a block can rank each for each."""
+    rests, fresh = np.flatnonzero((left > 0) & (left < lengths)), np.flatnonzero((left > 0) & (left == lengths))
+    remaining = len(rests) + len(fresh)
+    count = remaining if remaining**2 <= _BLOCK_HITS else min(most, -(-remaining // _CHUNKS_PER_SEED))
+    seeds = np.append(rests, fresh[:: max(len(fresh) // max(count - len(rests), 1), 1)])[:count]
+    return seeds[bounds_of(query_bytes[seeds])[:-1] < _BLOCK_BYTES]
+
+
+def _search(
+    tails: DataFrame,
+    keys: Broadcast,
+    corpus: Broadcast,
+    shard_bytes: int,
+    seeds: np.ndarray,
+    unused: np.ndarray,
+    depth: int,
+) -> np.ndarray:
+    """Each seed's `depth` best of all unused `tails`, the best first. Both go by their number among the `keys`."""
+    spark, wanted = tails.sparkSession, keys.value[seeds]
+    asking = tails.join(F.broadcast(spark.createDataFrame(pa.table({"key": wanted}))), "key").toArrow().sort_by("key")
+    queries = asking["postings"].take(np.searchsorted(asking["key"].to_numpy(), wanted)).combine_chunks()
+    tiles = [_unpacked(queries[first : first + _TILE_SEEDS]) for first in range(0, len(seeds), _TILE_SEEDS)]
+    block = spark.sparkContext.broadcast((tiles, np.packbits(unused)))
+
+    def candidates(batches: Batches) -> Batches:
+        is_unused = np.unpackbits(block.value[1]).view(bool)
+        for batch in batches:
+            numbers = np.searchsorted(keys.value, batch["key"].to_numpy())
+            batch = pa.record_batch({"number": numbers, "postings": batch["postings"]}).filter(is_unused[numbers])
+            yield from (batch[rows] for rows in slices_by_bytes(batch["postings"], shard_bytes // 8, _ROW_BYTES))
+
+    def answer(batches: Batches) -> Batches:
+        best = {}
+        for parts in bundles(candidates(batches), lambda part: part.nbytes + _ROW_BYTES * len(part), shard_bytes):
+            shard = pa.concat_batches(parts)
+            index, ties = Bm25Index(*_unpacked(shard["postings"]), corpus.value), _NUMBER_MASK - shard[0].to_numpy()
+            for tile, asked in enumerate(block.value[0]):
+                hits = index.answers(*asked).astype(np.float32).view(np.int32).astype(np.int64)
+                hits <<= 32
+                hits |= ties
+                best[tile] = _greatest([best.get(tile, hits[:, :0]), hits], depth)
+        for tile, hits in best.items():
+            yield pa.record_batch({"bucket": [tile], "parcel": [hits.tobytes()]})
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        tile = parcels["bucket"][0].as_py()
+        height = min(len(seeds) - tile * _TILE_SEEDS, _TILE_SEEDS)
+        found = [np.frombuffer(parcel, np.int64).reshape(height, -1) for parcel in parcels["parcel"].to_pylist()]
+        numbers = ~np.sort(_greatest(found, depth))[:, ::-1] & _NUMBER_MASK
+        return pa.table({"bucket": [tile], "parcel": [numbers.astype(np.uint32).tobytes()]})
+
+    with Stored(per_bucket(map_batches(tails, answer, PARCELS), merge, PARCELS)) as merged:
+        parcels = merged.toArrow().sort_by("bucket")["parcel"].to_pylist()
+    block.destroy()
+    return np.frombuffer(b"".join(parcels), np.uint32).reshape(len(seeds), depth)
+
+
+def _unpacked(postings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(postings)
+    return data.view(np.uint32), bounds // 4
+
+
+def _greatest(parts: list[np.ndarray], depth: int) -> np.ndarray:
+    """The `depth` greatest of each row of the parts laid side by side, in any order."""
+    hits = np.hstack(parts)
+    hits.partition(max(hits.shape[1] - depth, 0))
+    return hits[:, -depth:].copy()
+
+
+def _pieces(placed: pa.RecordBatch, keys: np.ndarray, window: int) -> pa.RecordBatch:
+    """Cut the pieces out of their chunks. A chunk without a place is a whole window, and a sequence by itself."""
+    starts, totals = placed["start"].to_numpy(), placed["doc_tokens"].to_numpy()
+    skipped, lengths = placed["skipped"].fill_null(0).to_numpy(), placed["length"].fill_null(window).to_numpy()
+    by_itself = (np.searchsorted(keys, placed["key"].to_numpy()) + 1 << 32) + starts // window
 
     # Ids travel in the narrowest type that held their batch, which a chunk's bytes per token give away.
-    narrow = [np.frombuffer(ids, f"u{len(ids) // size}") for ids, size in zip(chunks["ids"].to_pylist(), lengths)]
-    ids = np.concatenate([narrow[one][at : at + size] for one, at, size in zip(chunk, start, length)], dtype="<u4")
-    return pa.table(
+    sizes = np.minimum(totals - starts, window)
+    narrow = [np.frombuffer(ids, f"u{len(ids) // size}") for ids, size in zip(placed["ids"].to_pylist(), sizes)]
+    ids = np.concatenate([one[at : at + size] for one, at, size in zip(narrow, skipped, lengths)], dtype="<u4")
+    return pa.record_batch(
         {
-            "doc_id": chunks["doc_id"].take(chunk),
-            "start": starts[chunk] + start,
-            "length": length,
-            "doc_tokens": totals[chunk],
-            "sequence_id": (chunks["bucket"][0].as_py() << 32) + sequence,
-            "offset": offset,
-            "ids": binaries(ids, bounds_of(length)),
+            "doc_id": placed["doc_id"],
+            "start": starts + skipped,
+            "length": lengths,
+            "doc_tokens": totals,
+            "sequence_id": placed["sequence_id"].fill_null(pa.array(by_itself)),
+            "offset": placed["offset"].fill_null(0),
+            "ids": binaries(ids, bounds_of(lengths)),
         }
     )
