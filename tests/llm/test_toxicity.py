@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
-from trackmart.llm import convnet
+from trackmart.llm import convnet, toxicity
 from trackmart.llm.toxicity import SampleBound, calibrate_thresholds, remove_toxic, score_toxicity
 
 INSULTS, ORDINARY = ["grubwit", "snorkle", "dullwick", "mudge"], prose(1, 300).split()
@@ -77,7 +77,23 @@ def test_each_language_gets_the_threshold_that_separates_its_examples(spark):
     examples = {"shy": (0.05, 0.125), "bold": (0.705, 0.9), "usual": (0.0, 1.0), None: (0.8, 0.9)}
     rows = [(lang, scores[toxic], toxic) for lang, scores in examples.items() for toxic in (0, 1)] * 10
     scored = spark.createDataFrame([*rows, ("rare", 0.5, 1), ("rare", 0.4, 0)], "lang string, score double, toxic int")
-    assert rows_of(calibrate_thresholds(scored)) == [("bold", 0.71), ("shy", 0.12), ("usual", 0.3)]
+    # With one example of each kind, "rare" moves a tenth of the way from the overall 0.81 to its own 0.41.
+    assert rows_of(calibrate_thresholds(scored)) == [("bold", 0.71), ("rare", 0.77), ("shy", 0.12), ("usual", 0.3)]
+
+
+def test_every_label_serves_for_calibration_with_a_score_that_has_not_seen_it(spark, monkeypatch):
+    seen = []
+
+    def calibrate(scored):
+        seen.extend(scored.collect())
+        return calibrate_thresholds(scored)
+
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", calibrate)
+    # The labels have nothing to do with the words, so only a network fitted on a text could tell its label.
+    docs = documents(spark, ((n, prose(n, 12)) for n in range(200)))
+    score_toxicity(docs, spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS))
+    clean, toxic = ([row.score for row in seen if row.toxic == label] for label in (0, 1))
+    assert len(clean) == len(toxic) == 100 and np.greater.outer(toxic, clean).mean() < 0.7
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "mudge"), (2, None)]])

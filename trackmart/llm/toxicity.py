@@ -1,8 +1,8 @@
 """Toxicity scores from a convolutional classifier, and a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled documents and sees nothing but text. Labels are scarcer in
-some languages, where it is then less sure, so each language's threshold is calibrated on all labelled documents that
-the network was not fitted on.
+some languages, where it is then less sure, so each language's threshold is calibrated on all its labelled documents.
+Those in the sample are scored for this out of fold, by networks that were fitted without them.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from trackmart.llm import convnet
 from trackmart.llm.batches import arrow_column, slices_by_bytes
 from trackmart.llm.documents import keyed
+from trackmart.llm.parcels import per_bucket
 from trackmart.operators.joins import lookup_join
 from trackmart.storage import materialize
 
 DEFAULT_THRESHOLD = 0.3
-# Thresholds are whole hundredths. A language gets its own if it has so many toxic and so many clean examples.
+# Thresholds are whole hundredths. A language's own counts in full from so many toxic and so many clean examples on.
 _STEPS = 100
 _LEAST_EXAMPLES = 10
-# One labelled text in so many is never fitted on, so that thresholds can be calibrated even if all would fit.
+# Labelled texts fall into so many folds by their hash. The network is fitted without fold 0.
 _CALIBRATION_FOLDS = 8
 _DRAWS = 1 << 62
 
@@ -46,7 +47,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Samp
 
     `labels` has `doc_id` and `toxic`, 1 or 0; a null in either says nothing, and of several labels toxic wins. Whole
     texts are scored, and a null one as empty. A document is rejected from its threshold on, which is the default where
-    `lang` is missing, null or short of examples. Without labels of both kinds all texts get one score, near 0 if none
+    `lang` is missing, null or without any label. Without labels of both kinds all texts get one score, near 0 if none
     is toxic. Every input row gives one row, whatever its id, so no rows give none.
     """
     return _judged(keyed(docs), labels, bound).select("doc_id", "score", "threshold", "rejected")
@@ -61,21 +62,22 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sample
 def toxicity_score(text: Column | str, network: convnet.TextCnn) -> Column:
     """The network's score of a whole text. The network has a fixed size, 8 MiB, and is broadcast."""
     shared = SparkSession.active().sparkContext.broadcast(network)
-
-    def score(texts: pa.Array) -> pa.Array:
-        scores = [shared.value.scores(convnet.word_forms(texts[rows])) for rows in slices_by_bytes(texts)]
-        return pa.array(np.concatenate(scores))
-
-    return arrow_column(score, "double", text)
+    return arrow_column(lambda texts: _scores(shared.value, texts), "double", text)
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
-    """The `threshold` with the best F1 for each `lang` that has enough rows of `score` and `toxic`.
+    """A `threshold` for each `lang` among rows of `score` and `toxic`: the one with the best F1.
 
-    Of equally good thresholds, the one nearest the default wins.
+    Of equally good thresholds, the one nearest the default wins. A language that is short of examples is drawn towards
+    the threshold of all rows together in proportion to what it lacks, as that one is towards the default.
     """
+    overall = _best_thresholds(scored.withColumn("lang", F.lit("")), DEFAULT_THRESHOLD).first()
+    return _best_thresholds(scored.where("lang IS NOT NULL"), overall.threshold if overall else DEFAULT_THRESHOLD)
+
+
+def _best_thresholds(scored: DataFrame, prior: float) -> DataFrame:
     step = F.least(F.floor(F.col("score") * _STEPS), F.lit(_STEPS - 1)).alias("step")
-    seen = scored.where("lang IS NOT NULL").select("lang", step, "toxic", (1 - F.col("toxic")).alias("clean"))
+    seen = scored.select("lang", step, "toxic", (1 - F.col("toxic")).alias("clean"))
     every_step = seen.select("lang").distinct().selectExpr("lang", f"explode(sequence(0, {_STEPS - 1}))", "0", "0")
     counts = seen.union(every_step).groupBy("lang", "step").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
     rated = counts.selectExpr(
@@ -86,8 +88,9 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     )
     f1 = "2 * toxic_above / (toxic_above + clean_above + toxic)"
     merit = f"struct({f1}, -abs(threshold - {DEFAULT_THRESHOLD}), threshold)"
-    rated = rated.where(f"threshold > 0 AND least(toxic, clean) >= {_LEAST_EXAMPLES}")
-    return rated.groupBy("lang").agg(F.expr(f"max({merit}).threshold AS threshold"))
+    trust = F.expr(f"least(max(least(toxic, clean)) / {_LEAST_EXAMPLES}, 1)")
+    shrunk = prior + trust * (F.expr(f"max({merit}).threshold") - prior)
+    return rated.where("threshold > 0").groupBy("lang").agg((F.round(shrunk * _STEPS) / _STEPS).alias("threshold"))
 
 
 def _judged(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
@@ -99,11 +102,13 @@ def _judged(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame
 
     sample = materialize(_sample(labelled, bound))
     share = labelled.selectExpr("(coalesce(sum(toxic), 0) + 0.01D) / (count(*) + 1)").first()[0]
-    network = _fit(texts.join(F.broadcast(sample), "key"), share)
+    examples = materialize(texts.join(F.broadcast(sample), "key").select("draw", "text", "toxic"))
+    network = _fit(examples.toArrow(), share)
 
     scored = materialize(texts.select("key", "doc_id", "lang", toxicity_score("text", network).alias("score")))
-    unseen = labelled.join(F.broadcast(sample), "draw", "left_anti").select("key", "toxic")
-    thresholds = materialize(calibrate_thresholds(scored.join(unseen, "key")))
+    unseen = labelled.join(F.broadcast(materialize(_out_of_fold(examples, share))), "draw", "left")
+    unseen = scored.join(unseen, "key").select("lang", "toxic", F.coalesce("unseen_score", "score").alias("score"))
+    thresholds = materialize(calibrate_thresholds(materialize(unseen)))
     judged = lookup_join(scored, thresholds, ["lang"]).fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
@@ -120,8 +125,26 @@ def _sample(labelled: DataFrame, bound: SampleBound) -> DataFrame:
     return distinct.where(taken).select("key", "draw", "toxic")
 
 
-def _fit(sample: DataFrame, toxic_share: float) -> convnet.TextCnn:
-    examples, words = sample.select("draw", "text", "toxic").toArrow().sort_by("draw"), []
+def _out_of_fold(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """Each example's `unseen_score` from a network fitted on the sample's other folds. Each fold is a task."""
+
+    def score_fold(sample: pa.Table) -> pa.Table:
+        inside = sample["draw"].to_numpy() % _CALIBRATION_FOLDS == sample["bucket"].to_numpy()
+        fold, network = sample.filter(inside), _fit(sample.filter(~inside), toxic_share)
+        return pa.table({"draw": fold["draw"], "unseen_score": _scores(network, fold["text"].combine_chunks())})
+
+    copies = examples.withColumn("bucket", F.expr(f"explode(sequence(1, {_CALIBRATION_FOLDS - 1}))"))
+    copies = copies.repartitionByRange(_CALIBRATION_FOLDS, "bucket")
+    return per_bucket(copies, score_fold, "draw bigint, unseen_score double")
+
+
+def _scores(network: convnet.TextCnn, texts: pa.Array) -> pa.Array:
+    scores = [network.scores(convnet.word_forms(texts[rows])) for rows in slices_by_bytes(texts)]
+    return pa.array(np.concatenate([np.empty(0), *scores]))
+
+
+def _fit(sample: pa.Table, toxic_share: float) -> convnet.TextCnn:
+    examples, words = sample.sort_by("draw"), []
     for rows in slices_by_bytes(examples["text"]):
         hashes, bounds = convnet.word_forms(examples["text"][rows])
         words += np.split(hashes, bounds[1:-1])
