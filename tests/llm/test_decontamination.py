@@ -17,9 +17,10 @@ def benchmark(spark, texts):
 
 
 def overlaps(words: list[str], item: list[str]) -> bool:
-    for shift in range(-len(item), len(words)) if len(item) >= 8 else ():
+    needed = min(11, len(item) - (len(item) >= 7))
+    for shift in range(-len(item), len(words)):
         agrees = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(item)]
-        if any(sum(agrees[start : start + 13]) >= min(11, len(item)) for start in range(len(item))):
+        if any(sum(agrees[start : start + 13]) >= needed for start in range(len(item))):
             return True
     return False
 
@@ -37,6 +38,16 @@ def test_exactly_the_overlaps_are_found_however_full_the_filter(spark, monkeypat
     assert 50 < len(expected) < 250 and rows_of(found.select("doc_id", "item_id")) == expected
 
 
+def test_short_items_are_found_whole_and_from_seven_words_on_with_any_one_replaced(spark):
+    items = [[f"w{size}x{at}" for at in range(size)] for size in range(1, 13)]
+    cases = [(item, True) for item in items]
+    cases += [([*item[:at], "other", *item[at + 1 :]], len(item) >= 7) for item in items for at in range(len(item))]
+    cases += [(["other", *item[1:-1], "other"], False) for item in items]
+    docs = documents(spark, ((n, " ".join([prose(n, n % 3), *words])) for n, (words, _) in enumerate(cases)))
+    found = flag_contaminated(docs, benchmark(spark, map(" ".join, items)))
+    assert rows_of(found) == [(n, leaked) for n, (_, leaked) in enumerate(cases)]
+
+
 def test_case_and_punctuation_hide_nothing_but_a_match_never_spans_documents(spark):
     words = prose(1, 16).split()
     rows = [(1, "Q: " + ",\n".join(words).upper()), (2, " ".join(words[:8])), (3, " ".join(words[8:]))]

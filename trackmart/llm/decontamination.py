@@ -8,7 +8,7 @@ around each hit decide. Case and punctuation do not count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -29,44 +29,58 @@ _MOST_FILTER_CELLS = 1 << 22
 _FILTER_SHIFTS = (40, 46, 52, 58)
 # What stands beyond the ends of documents and of items. Words are odd numbers, so neither agrees with anything.
 _DOCUMENT_EDGE, _ITEM_EDGE = 0, 2
+# Fits around any one substitution among seven words or more.
+_SHORT_MASK = "11011"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` consecutive words of which at most `substitutions` differ or lie beyond a text's end.
 
-    An item too short for that must occur whole, and one of fewer than `shortest_item` words proves nothing. In a mask,
-    0 marks an ignored position. Masks that could miss an overlap are refused.
+    A shorter item is its own window, with substitutions in proportion to its length, rounded down: by default one from
+    7 words on, while below that it must occur whole. Raise `shortest_item` to ignore items of fewer words, such as
+    bare answers that any text may hold. In a mask, 0 marks an ignored position. Masks that could miss an overlap are
+    refused.
     """
 
     window: int = 13
     substitutions: int = 2
-    shortest_item: int = 8
+    shortest_item: int = 1
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
 
     def __post_init__(self) -> None:
         if not all(set(mask) <= {"0", "1"} and mask[0] == mask[-1] == "1" for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and starts and ends with 1")
-        if min(map(len, self.masks)) > self.shortest_item or max(map(len, self.masks)) > self.window:
-            raise ValueError("one mask must fit the shortest item, and all must fit the window")
-        placed = [
-            {start + offset for offset in offsets}
-            for offsets in self.offsets
-            for start in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(positions.isdisjoint(replaced) for positions in placed):
-                raise ValueError(f"no mask fits between substitutions at {replaced}")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("all masks must fit the window")
+        if (replaced := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"no mask fits between substitutions at {replaced}")
 
-    @property
-    def offsets(self) -> list[list[int]]:
-        """The positions that each mask reads."""
-        return [[offset for offset, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+    def allowed(self, span: int) -> int:
+        """How many of `span` words, at most a window, may differ."""
+        return self.substitutions * span // self.window
+
+    def masks_for(self, span: int) -> tuple[str, ...]:
+        """The most selective masks that miss no overlap of `span` words. The longest unbroken run always serves."""
+        choices = (self.masks, ("1" * (span // (self.allowed(span) + 1)),), (_SHORT_MASK,))
+        safe = [masks for masks in choices if _missed(masks, span, self.allowed(span)) is None]
+        return max(safe, key=lambda masks: min(mask.count("1") for mask in masks))
 
     @property
     def reach(self) -> int:
         """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return max(span - len(mask) for span in range(1, self.window + 1) for mask in self.masks_for(span))
+
+
+def _offsets(mask: str) -> list[int]:
+    return [offset for offset, mark in enumerate(mask) if mark == "1"]
+
+
+def _missed(masks: Sequence[str], span: int, substitutions: int) -> tuple[int, ...] | None:
+    """Positions of substitutions among `span` words between which no mask fits, if there are any."""
+    placed = [{start + at for at in _offsets(mask)} for mask in masks for start in range(span - len(mask) + 1)]
+    every = combinations(range(span), substitutions)
+    return next((replaced for replaced in every if not any(read.isdisjoint(replaced) for read in placed)), None)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -97,22 +111,28 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
-    item_seeds = _seeds(items, rule, _ITEM_EDGE, lambda seeds: np.arange(len(seeds)))
-    needed = F.least("words", F.lit(rule.window - rule.substitutions)).alias("needed")
-    item_seeds = item_seeds.where(F.col("words") >= rule.shortest_item)
-    item_seeds = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed)
-    item_seeds, found = materialize_measured(item_seeds.agg(F.min("item_id").alias("item_id")), seeds=F.count("*"))
+    spans = range(1, rule.window + 1)
+    masks = sorted({mask for span in spans for mask in rule.masks_for(span)})
+    item_seeds = _seeds(items, rule, masks, _ITEM_EDGE, lambda seeds: np.arange(len(seeds)))
+    own_span = F.least("words", F.lit(rule.window)).cast("int")
+    own_masks = F.element_at(F.array(*(F.lit(list(rule.masks_for(span))) for span in spans)), own_span)
+    needed = F.element_at(F.lit([span - rule.allowed(span) for span in spans]), own_span).alias("needed")
+    item_seeds = item_seeds.where((F.col("words") >= rule.shortest_item) & F.array_contains(own_masks, F.col("mask")))
+    item_seeds = item_seeds.groupBy("seed", "mask", F.col("around").alias("expected"), needed)
+    item_seeds = item_seeds.agg(F.min("item_id").alias("item_id"))
+    item_seeds, found = materialize_measured(item_seeds, seeds=F.count("*"), masks=F.collect_set("mask"))
 
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, found["seeds"]))
     texts = docs.selectExpr("key", "bigint(doc.doc_id) AS doc_id", "doc.text")
-    seeds = _seeds(texts, rule, _DOCUMENT_EDGE, lambda seeds: _passing(cells.value, seeds))
-    return seeds.join(item_seeds, "seed").where(_most_agreeing(rule) >= F.col("needed"))
+    seeds = _seeds(texts, rule, found["masks"] or rule.masks, _DOCUMENT_EDGE, lambda seeds: _passing(cells.value, seeds))
+    return seeds.join(item_seeds, ["seed", "mask"]).where(_most_agreeing(rule) >= F.col("needed"))
 
 
 def _most_agreeing(rule: OverlapRule) -> Column:
     """The most words that agree in any window around a hit."""
-    agrees = [f"int(around[{index}] = expected[{index}])" for index in range(rule.reach + rule.window)]
-    windows = [" + ".join(agrees[start : start + rule.window]) for start in range(rule.reach + 1)]
+    reach = rule.reach
+    agrees = [f"int(around[{index}] = expected[{index}])" for index in range(reach + rule.window)]
+    windows = [" + ".join(agrees[start : start + rule.window]) for start in range(reach + 1)]
     return F.expr(f"greatest(0, {', '.join(windows)})")
 
 
@@ -132,8 +152,11 @@ def _passing(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, edge: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _seeds(
+    texts: DataFrame, rule: OverlapRule, masks: Sequence[str], edge: int, choose: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     """The chosen seeds of each `text`, with its other columns, its count of `words`, and the words `around` each."""
+    reach = rule.reach
 
     def seeds_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, bounds = hashed_words(batch["text"])
@@ -141,24 +164,25 @@ def _seeds(texts: DataFrame, rule: OverlapRule, edge: int, choose: Callable[[np.
         words = np.full(len(hashes) + rule.window * len(bounds), edge, np.uint64)
         words[np.arange(len(hashes)) + rule.window * (owners(bounds) + 1)] = hashes | 1
         starts, found = len(words) - rule.window, []
-        for offsets in rule.offsets:
+        for number, offsets in enumerate(map(_offsets, masks)):
             factors = mixed((np.array(offsets, np.uint64) + 1) * GOLDEN) | 1
             seeds = sum(words[offset : offset + starts] * factor for offset, factor in zip(offsets, factors))
             seeds = (seeds ^ seeds >> 32).view(np.int64)
             at = choose(seeds)
             at = at[(words[at] != edge) & (words[at + offsets[-1]] != edge)]
-            found.append((at, seeds[at]))
-        at, seeds = map(np.concatenate, zip(*found))
+            found.append((at, seeds[at], np.full(len(at), number)))
+        at, seeds, numbers = map(np.concatenate, zip(*found))
         row = np.searchsorted(firsts, at, "right") - 1
-        around = words[at[:, None] + np.arange(-rule.reach, rule.window)].astype(np.int32)
+        around = words[at[:, None] + np.arange(-reach, rule.window)].astype(np.int32)
         around = pa.ListArray.from_arrays(np.arange(len(at) + 1) * around.shape[1], around.ravel())
         columns = {name: batch[name].take(row) for name in batch.schema.names if name != "text"}
         columns |= {"words": lengths[row], "position": at - firsts[row], "seed": seeds, "around": around}
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | {"mask": pa.array(masks).take(numbers)})
 
     def seed(batches: Batches) -> Batches:
         per_slice = (seeds_of(batch[rows]) for batch in batches for rows in slices_by_bytes(batch["text"]))
         return map(pa.concat_batches, bundles(filter(len, per_slice), len, 10_000))
 
     carried = "".join(f"{name} {data_type}, " for name, data_type in texts.drop("text").dtypes)
-    return map_batches(texts, seed, f"{carried}words bigint, position bigint, seed bigint, around array<int>")
+    added = "words bigint, position bigint, seed bigint, around array<int>, mask string"
+    return map_batches(texts, seed, carried + added)
