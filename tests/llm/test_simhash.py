@@ -9,8 +9,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import documents, odd_rows, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 from trackmart.llm.simhash import group_near_duplicates, near_links, remove_near_duplicates
+from trackmart.storage import materialize
 
 
 def signed(bits: int) -> int:
@@ -67,3 +68,17 @@ def test_the_first_document_of_each_group_stays_once(spark):
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept.select("doc_id", "text")) == [(None, "d e"), (2, "A  b c"), (5, None)]
     assert group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_probes_and_groups_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    plans = []
+
+    def record(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("trackmart.llm.simhash.materialize", record)
+    grouped = record(group_near_duplicates(documents(spark, ((n, prose(n % 10, 20)) for n in range(20)))))
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert len(joins) == 4 and not any("Broadcast" in line for line in joins)
+    assert rows_of(grouped.select("doc_id", "component_id")) == [(n, n % 10) for n in range(20)]

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from trackmart.llm.batches import Batches, arrow_column, map_batches, slices_by_bytes, utf8
 from trackmart.llm.documents import id_and_text, keyed
 from trackmart.operators.graph import connected_components
-from trackmart.operators.joins import lookup_join
+from trackmart.operators.joins import lookup_join, shuffled_join
 from trackmart.storage import materialize
 
 _SEED = 42
@@ -78,7 +78,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, segments: int = 2
     # Of two entries in each other's balls, only the larger needs to look for the smaller.
     probes = probes.where("entry ^ flip <= entry").selectExpr("fingerprint", "entry ^ flip AS entry")
     verified = f"filter(held, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}) AS near"
-    matches = lookup_join(probes, tiles, ["entry"], "inner").selectExpr("fingerprint", verified)
+    matches = shuffled_join(probes, tiles, ["entry"], "inner").selectExpr("fingerprint", verified)
     # A task that is run again may choose another forest, so each is written whole before any of it is shuffled.
     return materialize(map_batches(matches, _spanning_links, "a bigint, b bigint"))
 
@@ -106,9 +106,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = materialize(printed.select("fingerprint").distinct())
     links = near_links(distinct, max_distance, segments=max(2, max_distance // 2 + 1))
     components = connected_components(distinct.toDF("node"), links).selectExpr("node AS fingerprint", "component")
-    members = materialize(lookup_join(printed, components, ["fingerprint"], "inner"))
+    members = materialize(shuffled_join(printed, components, ["fingerprint"], "inner"))
     firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first_key"))
-    return lookup_join(members, firsts, ["component"], "inner")
+    return shuffled_join(members, firsts, ["component"], "inner")
 
 
 def _spanning_links(batches: Batches) -> Batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import lookup_join
+from trackmart.operators.joins import lookup_join, shuffled_join
 from trackmart.storage import materialize, materialize_measured
 
 _HUB = -1
@@ -38,12 +38,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             final = _relabel(merge, "label", final)
         labels = materialize(_relabel(labels, "label", final))
     components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup_join(labels, components, ["label"], "inner").drop("label")
+    return shuffled_join(labels, components, ["label"], "inner").drop("label")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     mapping = labels.selectExpr(f"node AS {column}", "label AS _new")
-    return lookup_join(rows, mapping, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return shuffled_join(rows, mapping, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def communities(links: DataFrame, iterations: int) -> DataFrame:

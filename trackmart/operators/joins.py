@@ -1,4 +1,4 @@
-"""Equi-joins that cope with hot keys. Neither forces a broadcast: Spark picks one when it knows a side is small."""
+"""Equi-joins that cope with hot keys. None forces a broadcast: Spark picks one when it knows a side is small."""
 
 from __future__ import annotations
 
@@ -27,6 +27,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def shuffled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup_join` of two sides that both grow with the input, so that neither may be broadcast.
+
+    Spark sizes a side by its compressed files, and overlooks that `explode` multiplies rows. A few megabytes of keys
+    would pass for small, and become a hash table of hundreds in the calling process.
+    """
+    return lookup_join(rows, lookup.hint("merge"), keys, how)
+
+
 def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], per_task: int = 10_000) -> DataFrame:
     """Left-join rows to all their partners, where a key may be hot on either side.
 
