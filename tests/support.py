@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import duckdb
 
@@ -68,3 +69,18 @@ def final_plan(frame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark, action) -> int:
+    """Run an action and return the size of the shuffle files that it leaves."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    action()
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total

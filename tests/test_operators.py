@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 from itertools import accumulate, combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows_of, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings, shuffled_bytes
 from trackmart.operators import loads
 from trackmart.operators.baskets import frequent_sets, top_partners
 from trackmart.operators.conform import conform
@@ -193,6 +194,13 @@ def test_minhash_reports_only_true_pairs_and_nearly_all_beside_a_member_of_every
     assert set(found) <= expected and len(set(found)) == len(found) > 0.97 * len(expected)
 
 
+def test_members_of_similar_sets_are_not_shuffled_once_per_band(spark):
+    sets, found = [{f"{number % 39}-{item}" for item in range(60)} for number in range(40)], []
+    search = partial(likely_similar_sets, basket_frame(spark, sets), "basket", "item", 0.25, min_size=5)
+    assert shuffled_bytes(spark, lambda: found.extend(rows_of(search()))) < 300 * sum(map(len, sets))
+    assert found == [(0, 39, 60, 1.0)]
+
+
 def test_texts_one_edit_apart_are_all_found(spark):
     draw = random.Random(7)
     words = {"".join(draw.choices("ab𝄞", k=draw.randint(0, 4))) for _ in range(150)}

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import lookup_join, task_count
+from trackmart.operators.joins import lookup_join, shuffled_join, task_count
 from trackmart.operators.pairing import BLOCK_SIZE, large_groups, shared_groups
 from trackmart.storage import materialize
 
@@ -43,9 +43,9 @@ def likely_similar_sets(
     contents = materialize(rows.selectExpr(f"{name} AS name", f"{member} AS member").distinct())
     sizes = contents.groupBy("name").agg(F.count("*").alias("size")).where(f"size >= {min_size}")
     sets = materialize(sizes.withColumn("id", F.monotonically_increasing_id()))
-    members = materialize(lookup_join(contents, sets, ["name"], "inner").drop("name").repartition(task_count(sets)))
+    members = materialize(lookup_join(contents, sets, ["name"], "inner").drop("name"))
 
-    candidates = _candidates(materialize(_minima(members, bands)), threshold, bands, block_size)
+    candidates = _candidates(materialize(_minima(members, bands, block_size)), threshold, bands, block_size)
     smaller = candidates.withColumn("id", F.expr("if(a_size <= b_size, a_id, b_id)"))
     sought = lookup_join(smaller, members, ["id"], "inner").withColumn("id", F.expr("if(id = a_id, b_id, a_id)"))
     found = sought.join(members, ["id", "member"], "left_semi")
@@ -57,12 +57,20 @@ def likely_similar_sets(
     return pairs.selectExpr(f"least(a, b) AS {name}_a", f"greatest(a, b) AS {name}_b", "shared", "similarity")
 
 
-def _minima(members: DataFrame, bands: int) -> DataFrame:
-    """Each set's least `even` and `odd` hash in each band; null if it has none."""
-    banded = members.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    hashed = banded.withColumn("hash", F.xxhash64("band", "member")).groupBy("id", "size", "band")
-    halves = enumerate(("even", "odd"))
-    return hashed.agg(*(F.expr(f"min(if(hash & 1 = {bit}, hash, NULL)) AS {half}") for bit, half in halves))
+def _minima(members: DataFrame, bands: int, block_size: int) -> DataFrame:
+    """Each set's least `even` and `odd` hash in each band; null if it has none.
+
+    Members are gathered into blocks before the bands multiply them. Only a set of several blocks is shuffled again.
+    """
+    dealt = members.withColumn("block", F.expr(f"pmod(xxhash64(member), ceil(size / {block_size}))"))
+    blocks = dealt.repartition(task_count(members), "id", "block").groupBy("id", "size", "block")
+    banded = blocks.agg(F.expr("collect_list(member) AS held")).selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    hashed = banded.withColumn("hashes", F.expr("transform(held, member -> xxhash64(band, member))"))
+    halves = ("even", "odd")
+    least = (f"array_min(filter(hashes, hash -> hash & 1 = {bit})) AS {half}" for bit, half in enumerate(halves))
+    minima = hashed.selectExpr("id", "size", "band", *least)
+    split = minima.where(f"size > {block_size}").groupBy("id", "size", "band")
+    return minima.where(f"size <= {block_size}").union(split.agg(*map(F.min, halves)))
 
 
 def _candidates(minima: DataFrame, threshold: float, bands: int, block_size: int) -> DataFrame:
@@ -80,7 +88,7 @@ def _candidates(minima: DataFrame, threshold: float, bands: int, block_size: int
     fields = ", ".join(f"{value} AS {name}" for together in planes for name, value in together.items())
     signatures = minima.groupBy("id").agg(F.expr(f"struct({fields})"))
     for side in "ab":
-        pairs = lookup_join(pairs, signatures.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
+        pairs = shuffled_join(pairs, signatures.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
     differing = " + ".join(f"bit_count({' | '.join(f'(a.{name} ^ b.{name})' for name in names)})" for names in planes)
     lowest = threshold - _MARGIN * math.sqrt(threshold * (1 - threshold) / (2 * bands))
     return pairs.where(f"1 - ({differing}) / {2 * bands} >= {lowest}D").select("a_id", "b_id", "a_size", "b_size")
