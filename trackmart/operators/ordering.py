@@ -44,6 +44,18 @@ def number_in_file_order(rows: DataFrame, name: str, first: int = 1, slice_lines
     return numbered.withColumn(name, F.col("_before") + F.col(name) + (first - 1)).drop("_slice", "_before")
 
 
+def is_gathered(rows: DataFrame, column: str, file_rows: int = 5_000, task_rows: int = 750_000) -> bool:
+    """Whether written rows can be split into folders by a column as they lie, without a shuffle.
+
+    Beyond two files per folder, that must give at most one per `file_rows`. No task may sort more than `task_rows`.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), F.col(column).alias("folder")).groupBy("task", "folder")
+    files = materialize(files.count())
+    allowed = f"2 * count(DISTINCT folder) + coalesce(sum(count), 0) / {file_rows}"
+    are_few = files.selectExpr(f"count(*) <= {allowed}").first()[0]
+    return are_few and files.groupBy("task").agg(F.sum("count").alias("size")).where(f"size > {task_rows}").isEmpty()
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 

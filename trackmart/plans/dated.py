@@ -20,6 +20,7 @@ from trackmart import schemas
 from trackmart.functions.numbers import whole_part
 from trackmart.operators.conform import conform
 from trackmart.operators.loads import Mode, load_dimension, load_fact
+from trackmart.operators.ordering import is_gathered
 from trackmart.plans.schedule import DAILY, Schedule, fill_template
 from trackmart.quality.checks import Check, enforce_checks, run_checks
 from trackmart.schemas import MAX_TEXT_BYTES, SONG_QUARANTINE, USERS, retyped
@@ -54,6 +55,8 @@ KEY_CHECKS = (
     Check("songs_null_id", "SELECT count(*) FROM songs WHERE song_id IS NULL", 0),
 )
 STEPS = ("stage", "fact", "dimensions", "further", "checks")
+# Spark gives a task only so many files, so short ones bound what it sorts, however well the records compress.
+_RECORDS_PER_FILE = 20_000
 
 
 @dataclass(frozen=True)
@@ -184,14 +187,15 @@ class DatedRun:
     @temporary_steps()
     def stage_events(self) -> None:
         """Replace the runs' staged events, and their quarantined records and incomplete plays."""
-        records = materialize(self._log_records())
-        events = valid_records(records)
+        records = materialize(self._log_records(), compression="zstd", maxRecordsPerFile=_RECORDS_PER_FILE)
+        # Each log file belongs to one run, so the records seldom need a shuffle to reach their run's folder.
+        events, gathered = valid_records(records), is_gathered(records, self._run)
         staged = _in_whole_numbers(conform(events, self.config.schedule.split(STAGING_EVENTS).columns))
         incomplete = incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, self._run)
         rejected = bad_records(records, self._run).union(incomplete)
         run_together(
             self.spark,
-            lambda: self._table(STAGING_EVENTS).replace_partitions(staged, self.runs),
+            lambda: self._table(STAGING_EVENTS).replace_partitions(staged, self.runs, gathered),
             lambda: self._table(EVENT_QUARANTINE).replace_partitions(rejected, self.runs),
         )
 

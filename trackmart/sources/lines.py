@@ -78,7 +78,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     Each task stamps its lines in reading order. Only one row per block is then sorted to learn how many lines came
     before it. The stamps are written down first, as a second scan could be split differently.
     """
-    stamped = materialize(scanned.select("file_path", "block", "text", F.monotonically_increasing_id().alias("stamp")))
+    stamp = F.monotonically_increasing_id().alias("stamp")
+    stamped = materialize(scanned.select("file_path", "block", "text", stamp), compression="zstd")
     blocks = stamped.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("stamp").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = blocks.select("file_path", "block", (lines_so_far - F.col("last")).alias("shift"))

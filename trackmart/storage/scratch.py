@@ -66,15 +66,15 @@ def step_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute the rows once into scratch space and return them read back.
 
     This cuts the lineage, survives the loss of executors, and lets later steps prune columns and choose joins by
-    the real size.
+    the real size. `options` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = step_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

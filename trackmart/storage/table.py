@@ -163,10 +163,11 @@ class Table:
         self.draft(rows, load_no, audit)
         self.publish(load_no, replacing=True)
 
-    def draft(self, rows: DataFrame, load_no: int, audit: Audit | None = None) -> None:
+    def draft(self, rows: DataFrame, load_no: int, audit: Audit | None = None, gathered: bool = False) -> None:
         """Write a load where no reader sees it yet. A job that changes several tables drafts them all first."""
         name = f"{_DRAFTS}/{load_no}"
-        self._laid_out(rows).write.parquet(self._home.path(name), "overwrite", self.spec.partition_by)
+        writer = self._laid_out(rows, gathered=gathered).write
+        writer.parquet(self._home.path(name), "overwrite", self.spec.partition_by)
         if audit:
             audit(self._rows_of([name]))
         self._home.touch(f"{name}/{MARKER}")
@@ -217,24 +218,25 @@ class Table:
             if not self._home.glob(f"{write.folder}/part-*", limit=1):
                 self._retire(write.folder)
 
-    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | str] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | str] = (), gathered: bool = False) -> None:
         """Overwrite the dates that occur in `rows`, and empty those of `dates` that do not.
 
         Other dates are not touched. A stop can leave these dates incomplete until the call is repeated, so `rows`
-        must come from somewhere other than this table.
+        must come from somewhere other than this table. Rows that are `gathered` by date already are not shuffled.
         """
         column = self.spec.partition_by
         if not column:
             raise ValueError(f"table {self.spec.name} is not partitioned")
         current = self._current()
         if not current:
-            self.replace(rows)
+            self.draft(rows, 0, gathered=gathered)
+            self.publish(0, replacing=True)
             return
         folder = current[0].folder
         # Spark names its files afresh in each write, so a date that keeps an old file was not overwritten.
         partitions = (f"{folder}/{column}={str(day).replace(':', '%3A')}" for day in dates)
         old_files = [name for partition in partitions for name in self._home.glob(f"{partition}/part-*", limit=1)]
-        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._laid_out(rows, gathered=gathered).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._home.path(folder), "overwrite", column)
         for name in old_files:
             if self._home.glob(name):
@@ -326,7 +328,7 @@ class Table:
         if not self._remove_if_own(name):
             self._home.move(name, f"{_REPLACED}/{uuid.uuid4().hex}/{name}")
 
-    def _laid_out(self, rows: DataFrame, count: int = 0) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, count: int = 0, gathered: bool = False) -> DataFrame:
         spec = self.spec
         rows = rows.selectExpr(*(self._checked_column(name) for name in spec.columns))
         partition = [spec.partition_by] if spec.partition_by else []
@@ -335,7 +337,7 @@ class Table:
             return rows.repartitionByRange(*([count] if count else []), *order).sortWithinPartitions(*order)
         if count:
             return rows.repartition(count)
-        return rows.hint("rebalance", *partition) if partition or spec.packed else rows
+        return rows.hint("rebalance", *partition) if (partition or spec.packed) and not gathered else rows
 
     def _checked_column(self, name: str) -> str:
         value = f"CAST({sql_name(name)} AS {self.spec.columns[name]})"
