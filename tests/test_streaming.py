@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.samples import activity, frame, unpack, write_data_dir, write_files
 from tests.support import assert_matches_sql, rows_of, settings
@@ -131,3 +132,18 @@ def test_times_from_broken_clocks_are_kept(spark, warehouse, tmp_path, job_class
     for load_no, batch in enumerate([(0, 4, 8), (1, 2, 3, 5), (6, 9, 10, 12), (7, 11)], start=1):
         job.process(read_table(spark, data_dir, "activity_log").where(f"arrival_id IN {batch}"), load_no)
     assert_matches_sql(job.result(), JOBS[job_class][1], data_dir)
+
+
+def test_more_tracks_are_counted_by_more_tasks_not_by_larger_ones(spark, warehouse, monkeypatch):
+    top_per_group, sizes = windows.top_per_group, []
+
+    def record(totals, *more):
+        sizes.extend(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_group(totals, *more)
+
+    monkeypatch.setattr(windows, "top_per_group", record)
+    job = windows.TrendingSongs(warehouse)
+    job.parts_per_task = 20
+    job.process(activity(spark, *({"ts": 0, "artist": "a", "song": f"{n:03}"} for n in range(600))), 1)
+    assert max(sizes) <= 2 * len(job.reach) * job.parts_per_task
+    assert rows_of(job.result().groupBy("position", "song").count()) == [(n + 1, f"{n:03}", 4) for n in range(5)]

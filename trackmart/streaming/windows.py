@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackmart.functions.numbers import floor_to
 from trackmart.functions.times import DAY_MS, HOUR_MS, partition_date, plausible_time, utc_time
 from trackmart.operators.filters import complete_rows
+from trackmart.operators.joins import task_count
 from trackmart.operators.loads import upsert
 from trackmart.operators.ordering import top_per_group
 from trackmart.star.events import IS_PLAY, SUBMIT_UPGRADE_PAGE, TRACK, UPGRADE_PAGE, plays
@@ -51,6 +52,10 @@ class PeriodView(StreamJob):
         """The period of an event time."""
         return floor_to(ts, self.period_ms)
 
+    def history_of(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """Those of the `stored` parts that have the keys of a `new` one."""
+        return stored.join(new, list(self.keys), "left_semi")
+
     def process(self, batch: DataFrame, load_no: int) -> None:
         if self.parts.last_load < load_no:
             timed = batch.where("ts IS NOT NULL").withColumn("period", self.period_of(F.col("ts")))
@@ -60,7 +65,7 @@ class PeriodView(StreamJob):
             touched = new.agg(F.collect_set("period")).first()[0]
             affected = {period - offset * self.period_ms for period in touched for offset in self.reach}
             needed = {period + offset * self.period_ms for period in affected for offset in self.reach}
-            history = self.parts.read().where(_in_periods(needed)).join(new, list(self.keys), "left_semi")
+            history = self.history_of(new, self.parts.read().where(_in_periods(needed)))
             self.update(new, history, _in_periods(affected), load_no)
 
     def result(self) -> DataFrame:
@@ -127,20 +132,29 @@ class TrendingSongs(PeriodView):
     keys = TRACK
     reach = range(4)
     places = 5
+    parts_per_task = 100_000
 
     def reduce(self, events: DataFrame) -> DataFrame:
         return plays(events, *TRACK).groupBy("period", *TRACK).agg(F.expr("count(*) AS plays"))
 
+    def history_of(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """Tracks are dealt to as many tasks as keep each small. A task counts its own and passes on only the best."""
+        tasks = max(task_count(stored), -(-stored.count() // self.parts_per_task))
+        tracks = new.select(*TRACK).repartition(tasks, *TRACK).distinct()
+        return stored.repartition(tasks, *TRACK).join(tracks.hint("shuffle_hash"), list(TRACK))
+
     def update(self, new: DataFrame, history: DataFrame, is_affected: Column, load_no: int) -> None:
         """Plays only ever grow, so a chart can be joined only by the batch's tracks, and only these are counted."""
         windows = F.explode(F.array(*(F.col("period") - offset * self.period_ms for offset in self.reach)))
         in_windows = history.withColumn("period", windows).where(is_affected)
         totals = in_windows.groupBy("period", *TRACK).agg(F.expr("sum(plays) AS plays"))
-        rivals = totals.union(self.view.read().select(*totals.columns)).groupBy("period", *TRACK)
-        rivals = rivals.agg(F.expr("max(plays) AS plays"))
-        chart = top_per_group(rivals, ["period"], [F.desc("plays"), *TRACK], self.places)
+        rivals = self._chart(totals).unionByName(self.view.read().drop("window_start")).groupBy("period", *TRACK)
+        chart = self._chart(rivals.agg(F.expr("max(plays) AS plays")))
         self.view.replace(chart.withColumn("window_start", utc_time(F.col("period"))), load_no)
 
+    def _chart(self, totals: DataFrame) -> DataFrame:
+        return top_per_group(totals, ["period"], [F.desc("plays"), *TRACK], self.places)
+
 
 class UpgradeAttribution(PeriodView):
     """Each upgrade with the user's views of the upgrade page in the half hour up to it."""
