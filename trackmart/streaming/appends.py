@@ -106,9 +106,9 @@ class SongplayFeed(StreamJob):
 class ResendFilter(StreamJob):
     """Passes each event on once, however often and however late it is sent again.
 
-    Every event is stored with a hash. A batch probes that one column, on the dates that it touches, and only the stored
-    events that it hits are compared whole. Batch and hits are written first, so Spark knows when it may broadcast them
-    and leave the history where it is.
+    Every event is stored with a hash. A batch probes that one column, on the dates that it touches. Only events whose
+    hash is stored, or repeated within the batch, are compared whole. These hashes are written first, so Spark knows
+    when it may broadcast them and leave all other events where they are.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -117,12 +117,12 @@ class ResendFilter(StreamJob):
 
     def process(self, batch: DataFrame, load_no: int) -> None:
         keys = {"event_hash": F.xxhash64(*schemas.EVENT_COLUMNS), "event_date": partition_date(F.col("ts"))}
-        offered = batch.select(*schemas.EVENT_COLUMNS).distinct().withColumns(keys)
-        if self.events.is_written:
-            offered = materialize(offered)
-            hits = materialize(self._stored_like(offered).select(*keys))
-            offered = offered.subtract(self._stored_like(hits).select(*offered.columns))
-        self.events.append(offered)
+        offered = batch.select(*schemas.EVENT_COLUMNS).withColumns(keys)
+        probes = materialize(offered.groupBy(*keys).count())
+        repeated, hits = probes.where("count > 1").select(*keys), self._stored_like(probes).select(*keys)
+        suspects = materialize(repeated.union(hits))
+        fresh, doubtful = (offered.join(suspects, "event_hash", how) for how in ("left_anti", "left_semi"))
+        self.events.append(fresh.union(doubtful.subtract(self._stored_like(suspects).select(*doubtful.columns))))
 
     def result(self) -> DataFrame:
         return self.events.read().select(*schemas.EVENT_COLUMNS)
