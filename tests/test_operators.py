@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from functools import partial
 from itertools import accumulate, combinations, groupby
 
 import pytest
@@ -21,7 +20,7 @@ from trackmart.operators.minhash import likely_similar_sets
 from trackmart.operators.ordering import number_rows, running_totals, top_per_group, value_runs, with_next
 from trackmart.operators.similarity import similar_sets
 from trackmart.operators.spelling import within_one_edit
-from trackmart.storage import TableSpec
+from trackmart.storage import TableSpec, materialize
 
 PEOPLE = TableSpec("people", {"id": "bigint", "name": "string", "level": "string"}, key=("id",))
 
@@ -194,10 +193,16 @@ def test_minhash_reports_only_true_pairs_and_nearly_all_beside_a_member_of_every
     assert set(found) <= expected and len(set(found)) == len(found) > 0.97 * len(expected)
 
 
-def test_members_of_similar_sets_are_not_shuffled_once_per_band(spark):
-    sets, found = [{f"{number % 39}-{item}" for item in range(60)} for number in range(40)], []
-    search = partial(likely_similar_sets, basket_frame(spark, sets), "basket", "item", 0.25, min_size=5)
-    assert shuffled_bytes(spark, lambda: found.extend(rows_of(search()))) < 300 * sum(map(len, sets))
+def test_members_of_similar_sets_are_not_shuffled_once_per_band(spark, monkeypatch):
+    sets, steps, sizes = [{f"{number % 39}-{item}" for item in range(60)} for number in range(40)], [], []
+
+    def record(rows):
+        sizes.append(shuffled_bytes(spark, lambda: steps.append(materialize(rows))))
+        return steps[-1]
+
+    monkeypatch.setattr("trackmart.operators.minhash.materialize", record)
+    found = rows_of(likely_similar_sets(basket_frame(spark, sets), "basket", "item", 0.25, min_size=5))
+    assert max(sizes) < 100 * sum(map(len, sets))
     assert found == [(0, 39, 60, 1.0)]
 
 
