@@ -120,6 +120,29 @@ def test_the_index_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark)
         assert list(index.scores(seed)) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_whole_block_of_queries_gets_the_scores_of_each_alone():
+    draw, words = random.Random(4), prose(4, 400).split()
+    shares = [1 / rank for rank in range(1, 401)]
+    postings = postings_of(pa.array([" ".join(draw.choices(words, shares, k=n % 30)) for n in range(300)]))
+    index = Bm25Index(*postings, packing.CorpusStatistics(np.arange(packing.TERMS, dtype=np.float32) % 7, 15.0))
+    queries = packing.Queries(*postings)
+    assert len(queries.rows) and queries.list_sizes.any()
+    together = np.vstack([scores for _, scores in index.answers(queries)])
+    assert all(np.array_equal(together[:, seed], index.scores(seed)) for seed in range(0, 300, 13))
+
+
+@pytest.mark.parametrize("distinct_scores", [1, 5, 10**6])
+def test_the_best_hits_are_exact_though_few_scores_are_ranked(monkeypatch, distinct_scores):
+    draw, greatest, ranked = np.random.default_rng(5), packing._greatest, []
+    monkeypatch.setattr(packing, "_greatest", lambda parts, n: ranked.append(parts[0].size) or greatest(parts, n))
+    scores, best = draw.integers(distinct_scores, size=(50_000, 3)) / 8, packing.BestHits(3, 20)
+    for numbers in np.split(draw.permutation(50_000), 500):
+        best.add(numbers, scores[numbers])
+    found = ~np.sort(best.of(slice(3)))[:, ::-1] & 0xFFFFFFFF
+    assert np.array_equal(found, np.argsort(-scores.T, kind="stable")[:, :20])
+    assert sum(ranked) < scores.size / 10
+
+
 def test_odd_rows_are_all_packed(spark):
     pieces = pack(documents(spark, odd_rows()), FILE, END).collect()
     found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
