@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 # Columns named like those that the operators use for their own work and results.
 CLASHING = ("key", "doc", "bucket", "score", "spans", "kept", "cut", "fingerprint", "seed", "start", "rejected")
@@ -40,3 +41,13 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def in_key_order(rows):
     """Rows of id and text as the operators order them: by id with nulls last, then by text with nulls first."""
     return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] is not None, (row[1] or "").encode()))
+
+
+def peak_mib(action: Callable[[], object]) -> float:
+    """The most memory that an action holds at once in this Python process."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()

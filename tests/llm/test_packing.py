@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, peak_mib, prose
 from tests.llm.test_tokens import whole_text_encoder
 from tests.support import rows_of
 from trackmart.llm import packing
@@ -153,3 +153,9 @@ def test_odd_rows_are_all_packed(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, rows):
     assert [piece.ids for piece in pack(documents(spark, rows), FILE, END).collect()] == [b"\2\0\0\0"] * len(rows)
+
+
+def test_a_large_vocabulary_reaches_the_calling_process_only_as_weights(spark):
+    texts = spark.range(2000).selectExpr("array_join(sequence(id * 1000, id * 1000 + 999), ' ') AS text")
+    assert corpus_statistics(texts, 2000).mean_words == 1000
+    assert peak_mib(lambda: corpus_statistics(texts, 2000)) < 12

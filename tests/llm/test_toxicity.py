@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, peak_mib, prose
 from tests.support import assert_same_rows, rows_of
 from trackmart.llm import convnet, toxicity
 from trackmart.llm.toxicity import SampleBound, calibrate_thresholds, remove_toxic, score_toxicity
@@ -108,3 +108,10 @@ def test_every_label_serves_for_calibration_with_a_score_that_has_not_seen_it(sp
 def test_without_labels_nothing_is_rejected(spark, rows):
     scored = score_toxicity(documents(spark, rows), spark.createDataFrame([], LABELS))
     assert rows_of(scored.selectExpr("doc_id", "score < 0.1", "rejected")) == [(row[0], True, False) for row in rows]
+
+
+def test_the_calling_process_holds_the_network_of_8_mib_at_most_twice(spark):
+    docs, labels = documents(spark, [(1, "mudge")]), spark.createDataFrame([], LABELS)
+    # The first run imports modules, which would count.
+    score_toxicity(docs, labels)
+    assert peak_mib(lambda: score_toxicity(docs, labels)) < 20
