@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, peak_mib, prose
 from tests.llm.test_tokens import whole_text_encoder
@@ -143,6 +144,46 @@ def test_the_best_hits_are_exact_though_few_scores_are_ranked(monkeypatch, disti
     assert sum(ranked) < scores.size / 10
 
 
+def test_the_common_words_of_every_language_are_scored_without_lists(monkeypatch):
+    monkeypatch.setattr(packing, "_BAND_QUERIES", 20)
+    # Twenty made-up languages, so that no word is common among all the queries.
+    draw, languages = random.Random(6), [[f"w{n}x{word}" for word in range(30)] for n in range(20)]
+    texts = [" ".join([words[0]] * 3 + draw.sample(words, 20)) for words in languages * 20]
+    order = packing._alike_together(*postings_of(pa.array(texts)))
+    queries = packing.Queries(*postings_of(pa.array(texts).take(order)))
+    dense, lists = queries.split(queries.rank_of[postings_of(pa.array(texts[::20]))[0] >> 12], 20)
+    assert sorted(dense.sum(axis=0)) == [0] * 19 + [30] and not any(lists.to_pylist())
+
+
+@pytest.mark.parametrize("dense_share", [0, 0.01, 1])
+def test_scores_do_not_depend_on_which_terms_are_dense(monkeypatch, dense_share):
+    monkeypatch.setattr(packing, "_BAND_QUERIES", 64)
+    monkeypatch.setattr(packing, "_DENSE_SHARE", dense_share)
+    draw, words = random.Random(7), prose(7, 400).split()
+    shares = [1 / rank for rank in range(1, 401)]
+    postings, bounds = postings_of(pa.array([" ".join(draw.choices(words, shares, k=n % 40)) for n in range(300)]))
+    index = Bm25Index(postings, bounds, packing.CorpusStatistics(np.arange(packing.TERMS, dtype=np.float32) % 7, 15.0))
+    cells = np.repeat(np.arange(300), np.diff(bounds)), np.unique(postings >> 12, return_inverse=True)[1]
+    weights, asked = np.zeros((2, 300, 400))
+    weights[cells], asked[cells] = index._weights, 1
+    scores = np.vstack([scores for _, scores in index.answers(packing.Queries(postings, bounds))])
+    assert np.array_equal(scores, weights @ asked.T)
+
+
+@pytest.mark.parametrize(("task_of", "searched"), [("key % 4", [2]), ("key DIV 100", [2, 1])])
+def test_a_seed_searches_twice_only_if_one_task_has_most_of_its_neighbours(spark, monkeypatch, task_of, searched):
+    texts = [" ".join(["early"] * (n < 100) + ["third"] * (n % 3 == 0) + [f"w{n}"] * (1 + n % 7)) for n in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key bigint, text string")
+    corpus, search, calls = corpus_statistics(rows, 400), packing._search, []
+    monkeypatch.setattr(packing, "_search", lambda *given: calls.append(len(given[-3])) or search(*given))
+    postings = packing._posted(rows).repartitionByRange(4, F.expr(task_of), "key")
+    shared = map(spark.sparkContext.broadcast, (np.arange(400), corpus))
+    found = packing._search(postings, *shared, 20_000, 4, np.array([1, 300]), np.ones(400, bool), 100)
+    index = Bm25Index(*postings_of(pa.array(texts)), corpus)
+    assert np.array_equal(found, [np.argsort(-index.scores(seed), kind="stable")[:100] for seed in (1, 300)])
+    assert calls == searched
+
+
 def test_odd_rows_are_all_packed(spark):
     pieces = pack(documents(spark, odd_rows()), FILE, END).collect()
     found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
