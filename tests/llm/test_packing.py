@@ -184,6 +184,17 @@ def test_a_seed_searches_twice_only_if_one_task_has_most_of_its_neighbours(spark
     assert calls == searched
 
 
+def test_later_searches_no_longer_read_the_used_documents(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_HITS", 400)
+    draw, words = random.Random(8), prose(8, 150).split()
+    docs = documents(spark, enumerate([None, "", *(" ".join(draw.sample(words, 10)) for _ in range(60))]))
+    expected, search, read = rows_of(pack(docs, FILE, END, window=128)), packing._search, []
+    monkeypatch.setattr(packing, "_LEAST_DROPPED_BYTES", 1, raising=False)
+    monkeypatch.setattr(packing, "_search", lambda *given: read.append(given[0].count()) or search(*given))
+    assert rows_of(pack(docs, FILE, END, window=128)) == expected
+    assert read[0] == 62 and read[-1] <= 22
+
+
 def test_odd_rows_are_all_packed(spark):
     pieces = pack(documents(spark, odd_rows()), FILE, END).collect()
     found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, odd_rows, peak_mib, prose
 from tests.support import assert_same_rows, final_plan
 from trackmart.llm import tokens
+from trackmart.llm.batches import flat_bytes
 from trackmart.llm.tokens import Encoder, count_tokens
 from trackmart.llm.vocabulary import Vocabulary
 
@@ -52,6 +53,19 @@ def test_an_encoder_that_forgets_pieces_stays_exact(monkeypatch):
         assert list(encoder.ids(pa.array([text]))[0]) == whole_text_encoder("byte_bpe_50k.json")(text)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 2, 7])
+def test_cuts_do_not_depend_on_where_slices_end(monkeypatch, slice_bytes):
+    texts = flat_bytes(pa.array([first + second for first in FRAGMENTS for second in FRAGMENTS]))
+    expected = tokens.safe_bounds(*texts)
+    monkeypatch.setattr(tokens, "SLICE_BYTES", slice_bytes)
+    assert np.array_equal(tokens.safe_bounds(*texts), expected)
+
+
+def test_ids_are_gathered_without_large_arrays_for_the_whole_batch():
+    encoder, texts = Encoder(vocabulary("word_bpe_49k.json")), pa.array(["of the " * 500] * 1000)
+    assert peak_mib(lambda: encoder.ids(texts)) < 30
+
+
 def test_every_row_is_counted_without_a_shuffle(spark):
     encode, docs = whole_text_encoder("byte_bpe_50k.json"), documents(spark, odd_rows())
     counted = count_tokens(docs, "byte_bpe_50k.json")
