@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import documents, in_key_order, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -53,6 +54,44 @@ def test_suffixes_are_sorted_within_and_across_ranges_with_wide_ranks(spark, mon
     assert len(found) > 10 and sum(found, []) == sorted(expected)
 
 
+def assert_sorted(spark, texts: list[bytes], depth: int, starts_in, range_records: int):
+    blocks = spark.createDataFrame(list(enumerate(texts)), "block bigint, symbols binary").coalesce(2)
+
+    def describe(block):
+        starts = np.array(starts_in(len(block["symbols"])), np.int64)
+        return starts, {"prefix": np.array([block["symbols"][at : at + depth].hex() for at in starts], f"S{2 * depth}")}
+
+    def scan(suffixes):
+        return pa.table({"prefixes": [suffixes["prefix"].tolist()]})
+
+    with suffix_array.scan_suffix_array(blocks, depth, describe, scan, "prefixes array<binary>", range_records) as rows:
+        found = sorted((row.prefixes for row in rows.collect()), key=lambda one: (one[0], one[-1]))
+    expected = [text[at : at + depth].hex().encode() for text in texts for at in starts_in(len(text))]
+    assert sum(found, []) == sorted(expected)
+
+
+@pytest.mark.parametrize(("depth", "rank_room"), [(126, 16), (127, 1 << 32)])
+def test_scattered_suffixes_are_sorted_to_the_last_byte_of_the_depth(spark, monkeypatch, depth, rank_room):
+    monkeypatch.setattr(suffix_array, "_RANK_ROOM", rank_room)
+    draw = random.Random(3)
+    texts = [bytes(draw.choices(b"\0a\xff", [200, 1, 1], k=size)) for size in (*range(30), *range(1500, 1509))]
+    assert_sorted(spark, texts, depth, lambda size: random.Random(size).sample(range(size), size // 6), 2000)
+
+
+def test_suffixes_that_no_wanted_one_is_compared_by_are_not_ranked(spark, monkeypatch):
+    ranks, replied = suffix_array._SampleSort.ranks, []
+
+    def measured(*arguments):
+        replies = ranks(*arguments)
+        replied.extend(len(row.parcel) for row in replies.rows.collect())
+        return replies
+
+    monkeypatch.setattr(suffix_array._SampleSort, "ranks", measured)
+    texts, reply_bytes = [random.Random(seed).randbytes(9000) for seed in range(2)], 8
+    assert_sorted(spark, texts, 100, lambda size: range(0, size, 100), 50_000)
+    assert sum(replied) / reply_bytes < 0.6 * sum(map(len, texts))
+
+
 def test_repeats_are_exact_on_text_with_very_many(spark):
     draw = random.Random(2)
     ids = draw.sample(range(-(10**12), 10**12), 60)
@@ -69,6 +108,12 @@ def test_repeats_are_exact_for_copies_edits_periods_and_odd_rows(spark):
     assert_exact(spark, [*enumerate(texts, start=100), *odd_rows()], 100, task_records=2000)
 
 
+def test_null_and_repeated_ids_count_as_documents_of_their_own(spark):
+    shared = prose(12, 40)
+    rows = [(None, f"a{shared}"), (None, None), (1, f"b{shared}"), (1, f"b{shared}"), (1, f"{shared}c"), (2, "")]
+    assert_exact(spark, rows, 100)
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     rows = [(1, "xéabcdé"), (2, "yɩabcdè!"), (3, "abcd"), (4, None), (5, "")]
     docs = documents(spark, rows).selectExpr("*", "-1L AS n_chars")

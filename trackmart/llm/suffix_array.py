op8: sort only the suffixes that the windows depend on

Symptom: Finding repeated passages shuffled 15 times the bytes that it read.
Evidence: On 0.51 GB, about 5,600 of 7,813 MB came from the suffix array, which ranked every suffix at every level and recursed until a name spanned 243 bytes for a 100-byte window.
Fix: Each level tells the next which ranks it will compare, and only those are sorted and sent back. The recursion ends in one sort as soon as a few names span the window. No table is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 665 -> 545 s, shuffle 11.63 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 6.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7726 -> 5076 s, shuffle 147.05 -> 82.94 GB, spill 0.00 -> 0.00 GB, read 136.90 -> 76.98 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 304 -> 239 MB; with hot keys, at 0.6 GB of input CPU 427 -> 308 s, shuffle 4.22 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,8 +9,8 @@ parallel suffix array construction":
    them. That merges the remaining suffixes with the sampled ones.
 
 The text is a table of blocks of bounded size, and each sort is a sample sort of all blocks' records across the
-cluster. A suffix ends with its block. The recursion stops once names span `depth` bytes: suffixes that agree that far
-come in no particular order.
+cluster. A suffix ends with its block. The recursion stops once a few names span `depth` bytes: suffixes that agree
+that far come in no particular order. Each level ranks only the suffixes whose ranks the level above compares.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from trackmart.llm.batches import Batches, binaries, map_batches
 from trackmart.llm.parcels import PARCELS, Stored, from_parcels, per_bucket
 
 Block = dict[str, Any]
+Describe = Callable[[Block], tuple[np.ndarray, dict[str, np.ndarray]]]
 
 RANGE_RECORDS = 1 << 18
 # These bound what a sort collects and broadcasts, whatever the size of the text. Beyond them, ranges grow instead.
@@ -38,6 +39,8 @@ _MOST_RANGES = 1 << 19
 _SAMPLES_PER_RANGE = 16
 # How many times its expected size a range may reach before its ranks would run into those of the next.
 _RANK_ROOM = 16
+# Naming, ranking and merging one more level moves about 15 symbols' bytes per sampled suffix. Fewer are sent whole.
+_LONGEST_PREFIX = 14
 
 
 def _order_key(*columns: np.ndarray) -> np.ndarray:
@@ -63,8 +66,8 @@ def _dense_ranks(values: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _triple_names(triples: np.ndarray) -> np.ndarray:
-    return _dense_ranks(_order_key(triples["first"], triples["second"], triples["third"]))
+def _prefix_names(prefixes: np.ndarray) -> np.ndarray:
+    return _dense_ranks(_order_key(*(prefixes[name] for name in prefixes.dtype.names if name != "offset")))
 
 
 def _merged_ranks(suffixes: np.ndarray) -> np.ndarray:
@@ -99,6 +102,34 @@ def _merged_ranks(suffixes: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _sampled(size: int) -> np.ndarray:
+    """A block's sampled positions in the order of the reduced text: those at 1 modulo 3, then those at 2.
+
+    The first half of these may include the end itself. That half's last triple then always holds a zero, and no
+    comparison in the reduced text runs on into the second half.
+    """
+    return np.r_[1 : size + 1 : 3, 2:size:3]
+
+
+def _near_and_far(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first two sampled positions from each start."""
+    remainder = starts % 3
+    return starts + (remainder == 0), starts + 2 - (remainder == 1)
+
+
+def _is_compared(size: int, starts: np.ndarray) -> np.ndarray:
+    """For each sampled position of a block, whether merging the suffixes at `starts` looks at its rank."""
+    compared = np.zeros(size + 3, bool)
+    for positions in _near_and_far(starts):
+        compared[positions] = True
+    return compared[_sampled(size)]
+
+
+def _size_and_wanted(block: Block) -> tuple[int, np.ndarray]:
+    """A reduced block's number of symbols, and the starts of the suffixes that its flags mark as `wanted`."""
+    return len(block["wanted"]), np.flatnonzero(np.frombuffer(block["wanted"], bool))
+
+
 @dataclass(frozen=True)
 class _Level:
     """The text at one depth of the recursion: its number of symbols, and how blocks store symbols and ranks."""
@@ -111,38 +142,43 @@ class _Level:
         return _Level(self.size * 2 // 3, self.rank_type, self.rank_type)
 
     def triples(self, block: Block) -> np.ndarray:
-        """The sampled triples in the order of the reduced text: those at 1 modulo 3, then those at 2."""
-        symbols, starts = self._symbols(block)
-        offset = np.arange(len(starts), dtype=np.uint32)
-        return records(first=symbols[starts], second=symbols[starts + 1], third=symbols[starts + 2], offset=offset)
+        """The triples at all sampled positions."""
+        return self._prefixes(block, _sampled(len(block["symbols"]) // np.dtype(self.symbol_type).itemsize), 3)
+
+    def compared_prefixes(self, length: int, block: Block) -> np.ndarray:
+        """The first `length` symbols of the sampled suffixes whose ranks the wanted ones are compared by."""
+        size, starts = _size_and_wanted(block)
+        return self._prefixes(block, _sampled(size)[_is_compared(size, starts)], length)
 
     def suffixes(self, block: Block) -> np.ndarray:
-        offset = np.arange(len(block["symbols"]) // np.dtype(self.symbol_type).itemsize, dtype=np.uint32)
-        return records(**self.merge_keys(block, offset.astype(np.int64)), offset=offset)
+        _, starts = _size_and_wanted(block)
+        return records(**self.merge_keys(block, starts), offset=np.arange(len(starts), dtype=np.uint32))
 
     def merge_keys(self, block: Block, starts: np.ndarray) -> dict[str, np.ndarray]:
-        symbols, sampled = self._symbols(block)
-        ranks = np.zeros(len(symbols), self.rank_type)
-        ranks[sampled] = np.frombuffer(block["ranks"], self.rank_type)
-        remainder = (starts % 3).astype(np.uint8)
+        """What compares the block's wanted suffixes, at `starts`. Its `ranks` are just those that they need."""
+        symbols = self._symbols(block, 3)
+        size, ranks = len(symbols) - 3, np.zeros(len(symbols), self.rank_type)
+        ranks[_sampled(size)[_is_compared(size, starts)]] = np.frombuffer(block["ranks"], self.rank_type)
+        near, far = _near_and_far(starts)
         return {
             "first": symbols[starts],
             "second": symbols[starts + 1],
-            "remainder": remainder,
-            "near": ranks[starts + (remainder == 0)],
-            "far": ranks[starts + 2 - (remainder == 1)],
+            "remainder": (starts % 3).astype(np.uint8),
+            "near": ranks[near],
+            "far": ranks[far],
         }
 
-    def _symbols(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """A block's symbols, all above the zeros that follow them, and its sampled positions.
+    def _prefixes(self, block: Block, starts: np.ndarray, length: int) -> np.ndarray:
+        symbols = self._symbols(block, length)
+        columns = {f"symbol_{step}": symbols[starts + step] for step in range(length)}
+        return records(**columns, offset=np.arange(len(starts), dtype=np.uint32))
 
-        The first half of these may include the end itself. That half's last triple then always holds a zero, and no
-        comparison in the reduced text runs on into the second half.
-        """
+    def _symbols(self, block: Block, zeros: int) -> np.ndarray:
+        """A block's symbols, all above the `zeros` that follow them."""
         symbols = np.frombuffer(block["symbols"], self.symbol_type)
         if self.symbol_type is np.uint8:
             symbols = symbols + np.uint16(1)
-        return np.pad(symbols, (0, 3)), np.r_[1 : len(symbols) + 1 : 3, 2 : len(symbols) : 3]
+        return np.pad(symbols, (0, zeros))
 
 
 def _blocks_in(batches: Batches) -> Iterator[Block]:
@@ -153,7 +189,7 @@ def _blocks_in(batches: Batches) -> Iterator[Block]:
 
 @dataclass(frozen=True)
 class _SampleSort:
-    """A sort of about `count` records that blocks yield, in an order that `ranks_of` gives to any array of them."""
+    """A sort of up to about `count` records that blocks yield, in the order that `ranks_of` gives any of them."""
 
     records_of: Callable[[Block], np.ndarray]
     ranks_of: Callable[[np.ndarray], np.ndarray]
@@ -236,35 +272,46 @@ def _with_replies(blocks: DataFrame, replies: Stored, name: str, rank_type: type
         return Stored(blocks.groupBy("block").cogroup(parcels.groupBy("block")).applyInArrow(attach, schema))
 
 
-def _byte_triple_names(level: _Level, batches: Batches) -> Batches:
-    """Three bytes, read as one number, already sort as their triple does."""
+def _byte_triple_names(level: _Level, describe: Describe, batches: Batches) -> Batches:
+    """The first reduced text. Three bytes, read as one number, already sort as their triple does."""
+    for block in _blocks_in(batches):
+        wanted, triples = _is_compared(len(block["symbols"]), describe(block)[0]), level.triples(block)
+        first, second, third = (triples[f"symbol_{step}"].astype(level.rank_type) for step in range(3))
+        names = first << 18 | second << 9 | third
+        yield pa.record_batch({"block": [block["block"]], "symbols": [names.tobytes()], "wanted": [wanted.tobytes()]})
+
+
+def _wanted_below(batches: Batches) -> Batches:
     for block in _blocks_in(batches):
-        triples = level.triples(block)
-        first, second, third = (triples[name].astype(level.rank_type) for name in ("first", "second", "third"))
-        yield pa.record_batch({"block": [block["block"]], "symbols": [(first << 18 | second << 9 | third).tobytes()]})
-
-
-def _with_sample_ranks(blocks: DataFrame, level: _Level, depth: int, range_records: int) -> Stored:
-    """The blocks with `ranks`, which order the sampled suffixes by at least their first `depth` symbols."""
-    below, text = level.reduced(), blocks.select("block", "symbols")
-    if level.symbol_type is np.uint8:
-        named = Stored(map_batches(text, partial(_byte_triple_names, level), "block bigint, symbols binary"))
-    else:
-        names = _SampleSort(level.triples, _triple_names, below.size, range_records).ranks(text, level.rank_type)
-        if depth <= 3:
-            return _with_replies(blocks, names, "ranks", level.rank_type)
-        named = _with_replies(blocks.select("block"), names, "symbols", level.rank_type)
-    with named as reduced:
-        sampled = _with_sample_ranks(reduced, below, math.ceil(depth / 3), range_records)
-    with sampled as reduced:
-        merged = _SampleSort(below.suffixes, _merged_ranks, below.size, range_records).ranks(reduced, level.rank_type)
-    return _with_replies(blocks, merged, "ranks", level.rank_type)
+        yield pa.record_batch({"block": [block["block"]], "wanted": [_is_compared(*_size_and_wanted(block)).tobytes()]})
+
+
+def _sample_ranks(blocks: DataFrame, level: _Level, depth: int, range_records: int) -> Stored:
+    """Parcels of the ranks that merging a reduced text's wanted suffixes needs, by at least `depth` symbols."""
+    below = level.reduced()
+    if depth <= _LONGEST_PREFIX:
+        # These records are about twice as wide as those of the last merge, so a range holds half as many.
+        prefixes, per_range = partial(level.compared_prefixes, depth), math.ceil(range_records / 2)
+        return _SampleSort(prefixes, _prefix_names, below.size, per_range).ranks(blocks, level.rank_type)
+    triples = _SampleSort(level.triples, _prefix_names, below.size, range_records)
+    names = triples.ranks(blocks.drop("wanted"), level.rank_type)
+    wanted = map_batches(blocks.drop("symbols"), _wanted_below, "block bigint, wanted binary")
+    named = _with_replies(wanted, names, "symbols", level.rank_type)
+    return _wanted_ranks(named, below, math.ceil(depth / 3), range_records)
+
+
+def _wanted_ranks(text: Stored, level: _Level, depth: int, range_records: int) -> Stored:
+    """Parcels of ranks that order a reduced text's wanted suffixes by at least `depth` symbols. The text is removed."""
+    with text as blocks:
+        ranked = _with_replies(blocks, _sample_ranks(blocks, level, depth, range_records), "ranks", level.rank_type)
+    with ranked as blocks:
+        return _SampleSort(level.suffixes, _merged_ranks, level.size, range_records).ranks(blocks, level.rank_type)
 
 
 def scan_suffix_array(
     blocks: DataFrame,
     depth: int,
-    describe: Callable[[Block], tuple[np.ndarray, dict[str, np.ndarray]]],
+    describe: Describe,
     scan: Callable[[np.ndarray], pa.Table],
     schema: str,
     range_records: int = RANGE_RECORDS,
@@ -285,5 +332,8 @@ def scan_suffix_array(
     def scan_in_order(_parcels: pa.Table, suffixes: np.ndarray, _bounds: np.ndarray) -> pa.Table:
         return scan(suffixes.take(np.argsort(_merged_ranks(suffixes))))
 
-    with _with_sample_ranks(blocks, level, depth, range_records) as ranked:
+    name_triples = partial(_byte_triple_names, level, describe)
+    named = Stored(map_batches(blocks, name_triples, "block bigint, symbols binary, wanted binary"))
+    ranks = _wanted_ranks(named, level.reduced(), math.ceil(depth / 3), range_records)
+    with _with_replies(blocks, ranks, "ranks", level.rank_type) as ranked:
         return Stored(_SampleSort(wanted, _merged_ranks, size, range_records).per_range(ranked, scan_in_order, schema))
