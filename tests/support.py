@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager, suppress
@@ -71,6 +72,30 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def logged_events(spark, action, folder: Path) -> list[dict]:
+    """Run an action and return Spark's event log of it, which is written to a new folder."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, conf)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return [json.loads(line) for line in (folder / "events").read_text().splitlines()]
+
+
+def rows_read(events: list[dict]) -> int:
+    """How many rows the tasks of an event log read, shuffles aside."""
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 def shuffled_bytes(spark, action) -> int:
     """Run an action and return the size of the shuffle files that it leaves."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 from tests.samples import activity
-from tests.support import rows_of, shuffled_bytes
+from tests.support import logged_events, rows_of, rows_read, shuffled_bytes
+from trackmart.functions.times import DAY_MS
 from trackmart.streaming.appends import ResendFilter
 
 
@@ -17,3 +18,20 @@ def test_an_event_that_comes_once_is_shuffled_once(spark, warehouse):
     batch = activity(spark, *events[198:], *events[-2:])
     assert shuffled_bytes(spark, lambda: job.process(batch, 2)) < 1.5 * sum(map(len, agents[200:]))
     assert rows_of(job.result().select("user_agent")) == [(agent,) for agent in sorted(agents)]
+
+
+def test_the_hashes_of_a_batch_and_of_its_dates_are_read_once(spark, warehouse, tmp_path):
+    job, events = ResendFilter(warehouse), [{"item_in_session": 0, "ts": ts} for ts in range(600)]
+    job.process(activity(spark, *events[:300]), 1)
+    batch = activity(spark, *events[300:], events[-1])
+    log = logged_events(spark, lambda: job.process(batch, 2), tmp_path / "log")
+    assert len(events) <= rows_read(log) < 1.1 * len(events)
+    assert job.result().count() == len(events)
+
+
+def test_copies_are_dropped_whatever_their_date_and_arrival_id(spark, warehouse):
+    job, early, late = ResendFilter(warehouse), 5, 9 * DAY_MS
+    batches = [[], [None, None, early], [early, early, late, late, None], [], [late], [early, early + 1]]
+    for load_no, times in enumerate(batches, start=1):
+        job.process(activity(spark, *({"arrival_id": 1, "item_in_session": 0, "ts": ts} for ts in times)), load_no)
+    assert rows_of(job.result().select("ts")) == [(None,), (early,), (early + 1,), (late,)]

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows_of, settings
+from tests.support import logged_events, rows_of, rows_read, settings
 from trackmart import schemas
 from trackmart.operators.loads import DateRewrites, load_dimension, load_fact, upsert
 from trackmart.plans.queries import warehouse_reset
@@ -20,6 +20,7 @@ from trackmart.star.erasure import erase_users
 from trackmart.storage import Table, TableSpec, Warehouse, materialize, scratch_folder, temporary_steps
 from trackmart.storage.files import Folder
 from trackmart.storage.rewrites import compact
+from trackmart.storage.scratch import materialize_split
 
 NUMBERS = TableSpec("numbers", {"id": "bigint"}, required=("id",))
 DATED = TableSpec("dated", {"day": "date", "id": "bigint"}, partition_by="day")
@@ -98,6 +99,19 @@ def test_temporary_steps_are_removed_also_from_other_threads(spark):
     assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (kept, step)] == [True, False]
 
 
+def test_a_split_step_is_written_without_a_sort_and_read_in_parts(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "nullif(id, 0) % 40 = 0 AS is_rare")
+
+    def write_and_read():
+        assert ids(materialize_split(rows, "is_rare").where("is_rare")) == [40, 80]
+
+    log = logged_events(spark, write_and_read, tmp_path / "log")
+    assert rows_read(log) == 100 + 2
+    assert not any("Sort" in event.get("physicalPlanDescription", "") for event in log)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert rows_of(materialize_split(rows, "is_rare", maxRecordsPerFile=2)) == rows_of(rows)
+
+
 def test_replacing_partitions_empties_named_dates_and_spares_the_rest(spark, tmp_path, namespace):
     table = Warehouse(spark, str(tmp_path), namespace).table(DATED)
     table.replace_partitions(dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))

@@ -1,6 +1,13 @@
 """Where jobs put their results: Parquet tables, warehouses of them, and shared scratch space."""
 
-from trackmart.storage.scratch import materialize, materialize_measured, scratch_folder, scratch_table, temporary_steps
+from trackmart.storage.scratch import (
+    materialize,
+    materialize_measured,
+    materialize_split,
+    scratch_folder,
+    scratch_table,
+    temporary_steps,
+)
 from trackmart.storage.table import Table, TableSpec
 from trackmart.storage.warehouse import Warehouse
 
@@ -10,6 +17,7 @@ __all__ = [
     "Warehouse",
     "materialize",
     "materialize_measured",
+    "materialize_split",
     "scratch_folder",
     "scratch_table",
     "temporary_steps",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from trackmart.storage.files import OwnFolder
 from trackmart.storage.table import Table, TableSpec
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _steps: ContextVar[list[OwnFolder] | None] = ContextVar("steps", default=None)
 
 
@@ -78,6 +79,23 @@ def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_split(rows: DataFrame, flag: str, **options: str | int) -> DataFrame:
+    """`materialize` with a folder for each value of a boolean column, so that a filter on it skips the other rows.
+
+    Tasks keep a file per value open instead of sorting their rows. That is a setting of the whole session while the
+    write lasts, so do not run it together with another write that is split into folders.
+    """
+    spark = rows.sparkSession
+    folder, before = step_folder(spark), spark.conf.get(_OPEN_WRITERS)
+    # Spark sorts once it reaches this limit, which true, false and null stay below.
+    spark.conf.set(_OPEN_WRITERS, 4)
+    try:
+        rows.write.options(**options).parquet(folder, partitionBy=flag)
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates over the written rows.
 

@@ -17,7 +17,7 @@ from trackmart.sources.records import IS_BAD, bad_records, incomplete_rows
 from trackmart.sources.staging import JSON_SUFFIX
 from trackmart.star import facts
 from trackmart.star.events import IS_PLAY, plays
-from trackmart.storage import Table, TableSpec, Warehouse, materialize
+from trackmart.storage import Table, TableSpec, Warehouse, materialize, materialize_split
 from trackmart.storage.files import Folder
 from trackmart.streaming.job import LANDING_OPTIONS, StreamJob
 
@@ -108,7 +108,8 @@ class ResendFilter(StreamJob):
 
     Every event is stored with a hash. A batch probes that one column, on the dates that it touches. Only events whose
     hash is stored, or repeated within the batch, are compared whole. These hashes are written first, so Spark knows
-    when it may broadcast them and leave all other events where they are.
+    when it may broadcast them and leave all other events where they are. Stored events are read whole only on the
+    dates where a hash was found.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -118,16 +119,23 @@ class ResendFilter(StreamJob):
     def process(self, batch: DataFrame, load_no: int) -> None:
         keys = {"event_hash": F.xxhash64(*schemas.EVENT_COLUMNS), "event_date": partition_date(F.col("ts"))}
         offered = batch.select(*schemas.EVENT_COLUMNS).withColumns(keys)
-        probes = materialize(offered.groupBy(*keys).count())
-        repeated, hits = probes.where("count > 1").select(*keys), self._stored_like(probes).select(*keys)
-        suspects = materialize(repeated.union(hits))
+        # A row per hash, and one without a hash per date. Dates and repeats are written apart from the many others.
+        counts = offered.groupingSets([list(keys), ["event_date"]], *keys).count()
+        flagged = counts.withColumn("is_single", F.expr("count = 1 AND event_hash IS NOT NULL"))
+        probes = materialize_split(flagged, "is_single")
+        dates_and_repeats = probes.where("NOT is_single")
+        hits = self._stored_like(probes, dates_and_repeats).select(*keys)
+        repeated = dates_and_repeats.select("event_hash").dropna()
+        suspects = materialize(repeated.unionByName(hits, allowMissingColumns=True))
         fresh, doubtful = (offered.join(suspects, "event_hash", how) for how in ("left_anti", "left_semi"))
-        self.events.append(fresh.union(doubtful.subtract(self._stored_like(suspects).select(*doubtful.columns))))
+        known = self._stored_like(suspects, suspects).select(*doubtful.columns)
+        self.events.append(fresh.union(doubtful.subtract(known)))
 
     def result(self) -> DataFrame:
         return self.events.read().select(*schemas.EVENT_COLUMNS)
 
-    def _stored_like(self, probes: DataFrame) -> DataFrame:
-        dates = probes.agg(F.collect_set("event_date")).first()[0]
+    def _stored_like(self, probes: DataFrame, dated: DataFrame) -> DataFrame:
+        """The stored events with a hash of `probes`, on the dates of `dated` or without a date."""
+        dates = dated.agg(F.collect_set("event_date")).first()[0]
         stored = self.events.read().where(is_one_of("event_date", dates) | F.isnull("event_date"))
         return stored.join(probes.select("event_hash"), "event_hash", "left_semi")
