@@ -1,4 +1,4 @@
-"""When the dated load can stage its events without a shuffle."""
+"""What the dated load has to read and shuffle."""
 
 from __future__ import annotations
 
@@ -7,10 +7,21 @@ import random
 from datetime import date
 
 from tests.samples import write_files
-from tests.support import rows_of, shuffled_bytes
+from tests.support import logged_events, rows_of, rows_read, shuffled_bytes
 from trackmart.operators.ordering import is_gathered
 from trackmart.plans import dated
 from trackmart.plans.schedule import HOURLY
+from trackmart.storage import Table
+
+PLAY = {"page": "NextSong", "ts": 5, "userId": 1, "sessionId": 2}
+
+
+def hourly_job(spark, tmp_path, lines: dict[int, list[str]]) -> dated.DatedRun:
+    """The runs of one day over the log lines of some of its hours."""
+    files = {f"{hour:02}/a.json": "\n".join(own) for hour, own in lines.items()}
+    logs, day = write_files(tmp_path / "logs", files), date(2025, 1, 1)
+    config = dated.DatedConfig(logs, logs, str(tmp_path / "warehouse"), log_template="{at:%H}/", schedule=HOURLY)
+    return dated.DatedRun(spark, config, HOURLY.runs(day, day))
 
 
 def test_events_reach_the_folder_of_their_hour_without_a_shuffle(spark, tmp_path):
@@ -30,3 +41,36 @@ def test_scattered_rows_and_large_tasks_do_not_count_as_gathered(spark):
     rows = spark.range(1000, numPartitions=10).selectExpr("id DIV 100 AS together", "id % 10 AS scattered")
     assert is_gathered(rows, "together")
     assert not is_gathered(rows, "scattered") and not is_gathered(rows, "together", task_rows=99)
+
+
+def test_the_quarantine_does_not_read_the_other_records(spark, tmp_path):
+    lines = [json.dumps(PLAY)] * 500 + [json.dumps({**PLAY, "ts": None}), "[]"]
+    job = hourly_job(spark, tmp_path, {0: lines})
+    assert rows_read(logged_events(spark, job.stage_events, tmp_path / "log")) < 2.1 * len(lines)
+    assert job.tables()["staging_events"].count() == len(lines) - 1
+
+
+def test_bad_records_are_only_quarantined_and_incomplete_plays_also_staged(spark, tmp_path):
+    # Made-up lines, of which some are corrupted on purpose.
+    undated = json.dumps({**PLAY, "ts": None})
+    too_long = json.dumps({**PLAY, "userId": None, "song": "x" * 257})
+    lines = {0: [json.dumps(PLAY), undated, undated, "{}", "", too_long], 1: ["{broken"], 2: []}
+    job = hourly_job(spark, tmp_path, lines)
+    job.stage_events()
+    staged, quarantine = job.tables()["staging_events"], job.warehouse.table(HOURLY.split(dated.EVENT_QUARANTINE))
+    assert rows_of(staged.selectExpr("hour(run_hour)", "line_no")) == [(0, 1), (0, 2), (0, 3), (0, 4)]
+    found = rows_of(quarantine.read().selectExpr("hour(run_hour)", "line_no", "problems[0].reason", "record"))
+    assert [row[:3] for row in found] == [(0, 2, "missing"), (0, 3, "missing"), (0, 6, "too_long"), (1, 1, "malformed")]
+    assert list(json.loads(found[0][3])) == ["file_path", "line_no", "run_hour", "page", "session_id", "user_id"]
+
+
+def test_checks_open_only_the_tables_that_they_name(spark, tmp_path, monkeypatch):
+    read, opened = Table.read, []
+
+    def record(table):
+        opened.append(table.spec.name)
+        return read(table)
+
+    monkeypatch.setattr(Table, "read", record)
+    hourly_job(spark, tmp_path, {0: []}).check_quality()
+    assert opened == ["users", "songs"]

@@ -28,12 +28,12 @@ from trackmart.session import literal_rows, query_over, run_together
 from trackmart.sources.csv_records import CsvFormat, parse_csv
 from trackmart.sources.json_records import fields_from_paths, parse_json, read_json_paths
 from trackmart.sources.lines import matching_prefix, read_lines
-from trackmart.sources.records import bad_records, incomplete_rows, valid_records
+from trackmart.sources.records import IS_BAD, bad_records, incomplete_rows, valid_records
 from trackmart.sources.staging import JSON_SUFFIX
 from trackmart.sources.tree import require_input
 from trackmart.star import dimensions, facts
 from trackmart.star.events import IS_PLAY, plays
-from trackmart.storage import Table, TableSpec, Warehouse, materialize, temporary_steps
+from trackmart.storage import Table, TableSpec, Warehouse, materialize, materialize_split, temporary_steps
 
 _log = logging.getLogger(__name__)
 
@@ -176,9 +176,15 @@ class DatedRun:
             self._runs_of_catalog.setdefault(fill_template(config.song_template, run), []).append(run)
         self.warehouse = Warehouse(spark, config.warehouse, config.namespace)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The rows of the staging, star and further tables by name."""
-        tables = {spec.name: self._table(spec).read() for spec in TABLES}
+    def tables(self, queries: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The rows of the staging, star and further tables by name.
+
+        Opening a table lists all its files. Given SQL `queries`, the staging and star tables are left out that neither
+        these nor a further table's query name.
+        """
+        further = [self.config.loads[name].sql for name in self.config.further_tables]
+        specs = [spec for spec in TABLES if queries is None or spec.name in " ".join([*queries, *further]).lower()]
+        tables = {spec.name: self._table(spec).read() for spec in specs}
         for name in self.config.further_tables:
             columns = dict(query_over(self.spark, self.config.loads[name].sql, tables).dtypes)
             tables[name] = self._table(TableSpec(name, columns)).read()
@@ -187,12 +193,14 @@ class DatedRun:
     @temporary_steps()
     def stage_events(self) -> None:
         """Replace the runs' staged events, and their quarantined records and incomplete plays."""
-        records = materialize(self._log_records(), compression="zstd", maxRecordsPerFile=_RECORDS_PER_FILE)
+        routed = _with_destination(self._log_records())
+        records = materialize_split(routed, "is_aside", compression="zstd", maxRecordsPerFile=_RECORDS_PER_FILE)
+        accepted, aside = (records.where(part).drop("is_aside") for part in ("NOT is_aside", "is_aside"))
         # Each log file belongs to one run, so the records seldom need a shuffle to reach their run's folder.
-        events, gathered = valid_records(records), is_gathered(records, self._run)
+        events, gathered = valid_records(accepted), is_gathered(accepted, self._run)
         staged = _in_whole_numbers(conform(events, self.config.schedule.split(STAGING_EVENTS).columns))
-        incomplete = incomplete_rows(plays(events), facts.HASHED_FACT_NEEDS, self._run)
-        rejected = bad_records(records, self._run).union(incomplete)
+        incomplete = incomplete_rows(plays(valid_records(aside)), facts.HASHED_FACT_NEEDS, self._run)
+        rejected = bad_records(aside, self._run).union(incomplete)
         run_together(
             self.spark,
             lambda: self._table(STAGING_EVENTS).replace_partitions(staged, self.runs, gathered),
@@ -252,7 +260,8 @@ class DatedRun:
 
     def check_quality(self) -> None:
         """Run all checks against the written tables, and fail if any of them does."""
-        enforce_checks(run_checks(self.spark, self.config.checks, self.tables()))
+        checks = self.config.checks
+        enforce_checks(run_checks(self.spark, checks, self.tables([check.sql for check in checks])))
 
     def _table(self, spec: TableSpec) -> Table:
         return self.warehouse.table(self.config.schedule.split(spec) if spec.partition_by else spec)
@@ -291,6 +300,15 @@ class DatedRun:
         return with_prefix.join(calendar, "prefix").drop("prefix")
 
 
+def _with_destination(records: DataFrame) -> DataFrame:
+    """Each log record for staging or, if it `is_aside`, for the quarantine. An incomplete play goes to both."""
+    lacks_value = " OR ".join(f"{name} IS NULL" for name in facts.HASHED_FACT_NEEDS)
+    destinations = f"""CASE
+        WHEN {IS_BAD} THEN array(true) WHEN {IS_PLAY} AND ({lacks_value}) THEN array(false, true) ELSE array(false)
+    END"""
+    return records.withColumn("is_aside", F.explode(F.expr(destinations)))
+
+
 def _in_whole_numbers(records: DataFrame) -> DataFrame:
     return records.withColumns({name: whole_part(F.col(name)) for name, kind in records.dtypes if kind == "double"})
 
