@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import logged_events, rows_of, rows_read, settings
 from trackmart import schemas
@@ -112,6 +113,18 @@ def test_a_split_step_is_written_without_a_sort_and_read_in_parts(spark, tmp_pat
     assert rows_of(materialize_split(rows, "is_rare", maxRecordsPerFile=2)) == rows_of(rows)
 
 
+def test_other_jobs_keep_their_settings_while_a_split_step_is_written(spark, monkeypatch):
+    parquet, seen = DataFrameWriter.parquet, []
+
+    def record(writer, *arguments, **options):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    materialize_split(spark.range(2).selectExpr("id", "id = 0 AS is_first"), "is_first")
+    assert seen == ["0"]
+
+
 def test_replacing_partitions_empties_named_dates_and_spares_the_rest(spark, tmp_path, namespace):
     table = Warehouse(spark, str(tmp_path), namespace).table(DATED)
     table.replace_partitions(dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))

@@ -82,17 +82,15 @@ def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
 def materialize_split(rows: DataFrame, flag: str, **options: str | int) -> DataFrame:
     """`materialize` with a folder for each value of a boolean column, so that a filter on it skips the other rows.
 
-    Tasks keep a file per value open instead of sorting their rows. That is a setting of the whole session while the
-    write lasts, so do not run it together with another write that is split into folders.
+    Tasks keep a file per value open instead of sorting their rows. That is a session setting, so the write gets a copy
+    of the session and other jobs never see it change.
     """
     spark = rows.sparkSession
-    folder, before = step_folder(spark), spark.conf.get(_OPEN_WRITERS)
+    folder, session = step_folder(spark), spark._jsparkSession.cloneSession()
     # Spark sorts once it reaches this limit, which true, false and null stay below.
-    spark.conf.set(_OPEN_WRITERS, 4)
-    try:
-        rows.write.options(**options).parquet(folder, partitionBy=flag)
-    finally:
-        spark.conf.set(_OPEN_WRITERS, before)
+    session.conf().set(_OPEN_WRITERS, "4")
+    in_copy = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, rows._jdf.logicalPlan())
+    DataFrame(in_copy, spark).write.options(**options).parquet(folder, partitionBy=flag)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
